@@ -1,0 +1,52 @@
+"""Intermediate results, kept so that they survive the loss of an executor."""
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="trialhouse-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/trialhouse/{name}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to the shared folder and read them back.
+
+    This cuts the lineage, and it gives Spark the true size of the rows: a later join broadcasts
+    them only if their files are under ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for a block. As with :func:`materialize`, joins see their true size."""
+    rows = rows.persist()
+    try:
+        rows.write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
