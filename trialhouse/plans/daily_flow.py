@@ -16,13 +16,16 @@ def run_daily_flow(
     first_day: date | None = None,
     last_day: date | None = None,
     initial_trials: DataFrame | None = None,
+    database: str | None = None,
 ) -> dict[str, DataFrame]:
     """Ingest landed pages, publish the models over the new snapshot and return them by name.
 
-    Raises ``ModelTestsFailed`` if one of the declared tests fails.
+    The views are temporary unless a catalog ``database`` is given. Raises ``ModelTestsFailed`` if
+    one of the declared tests fails.
     """
-    warehouse = Warehouse(spark, warehouse_dir, view=SNAPSHOT_VIEW)
+    view = f"{database}.{SNAPSHOT_VIEW}" if database else SNAPSHOT_VIEW
+    warehouse = Warehouse(spark, warehouse_dir, view)
     run_daily_ingest(warehouse, landing_dir, first_day, last_day, initial_trials)
-    models = publish_views(spark, SNAPSHOT_VIEW)
+    models = publish_views(spark, view, database)
     require_passed(check_models(models))
     return models

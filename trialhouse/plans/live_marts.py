@@ -1,6 +1,7 @@
 """Stored marts that are kept current from changes instead of being computed afresh."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from trialhouse.operators.history import loaded_sightings, stored_sightings
 from trialhouse.operators.keys import REPLACED
 from trialhouse.operators.marts import MARTS, Mart
 from trialhouse.operators.staging import stage_columns
+from trialhouse.plans.concurrency import run_together
 from trialhouse.schemas import KEY, LOAD_ORDER, LOAD_POSITION
 from trialhouse.sources.tables import KeyedTable, Table
 
@@ -24,6 +26,7 @@ class LiveMarts:
     """
 
     def __init__(self, spark: SparkSession, path: str, names: Iterable[str] = tuple(MARTS)):
+        self.spark = spark
         counted = ", ".join(f"{name} string" for name in _COUNTED)
         schema = f"{KEY} string, {counted}, {LOAD_POSITION}, {REPLACED} struct<{counted}>"
         self.trials = KeyedTable(spark, f"{path}/counted_trials", schema, [KEY])
@@ -45,14 +48,16 @@ class LiveMarts:
         return {name: table.read() for name, table in self.marts.items()}
 
     def _catch_up(self) -> None:
-        version = self.trials.head().number
-        for name, table in self.marts.items():
-            mart, reached = MARTS[name], table.head().progress
-            if reached < 0:
-                table.replace(mart.compute(stage_columns(self.trials.read(version))), version)
-            elif reached < version:
-                changes = self.trials.appended_since(reached)
-                table.replace(_apply_changes(mart, table.read(), changes), version)
+        run_together(self.spark, *(partial(self._catch_up_mart, name) for name in self.marts))
+
+    def _catch_up_mart(self, name: str) -> None:
+        mart, table = MARTS[name], self.marts[name]
+        version, reached = self.trials.head().number, table.head().progress
+        if reached < 0:
+            table.replace(mart.compute(stage_columns(self.trials.read(version))), version)
+        elif reached < version:
+            changes = self.trials.appended_since(reached)
+            table.replace(_apply_changes(mart, table.read(), changes), version)
 
 
 def _apply_changes(mart: Mart, cells: DataFrame, changes: DataFrame) -> DataFrame:

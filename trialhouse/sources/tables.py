@@ -11,7 +11,7 @@ retention job what may go. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,13 +39,15 @@ class Version:
     folders: Sequence[str] = ()
     appended: bool = False
     progress: int = -1
+    key: Sequence[str] = ()
 
 
 class Table:
     """Files under a declared schema, optionally divided by one integer column."""
 
     file_format = "parquet"
-    file_options: dict[str, str] = {}
+    file_options: Mapping[str, str] = {}
+    key: Sequence[str] = ()
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
@@ -168,7 +170,8 @@ class Table:
     ) -> Version:
         if self.head().number != head.number:
             raise RuntimeError(f"another job wrote to {self.folder.path} in the meantime")
-        version = Version(number, folders, appended, head.progress if progress is None else progress)
+        progress = head.progress if progress is None else progress
+        version = Version(number, folders, appended, progress, self.key)
         self.folder.create_text(_manifest_name(number), json.dumps(asdict(version)))
         return version
 
@@ -217,6 +220,17 @@ class KeyedTable(Table):
         return overwrite_keys(base, changes.drop(_VERSION), self.key)
 
 
+def scan_table(spark: SparkSession, source: str, schema: str) -> DataFrame:
+    """Read a catalog table or, if ``source`` has a slash, a stored table or plain Parquet files."""
+    if "/" not in source:
+        return spark.table(source).select(*StructType.fromDDL(schema).names)
+    table = Table(spark, source, schema)
+    if not table.exists():
+        return spark.read.schema(schema).parquet(source)
+    key = table.head().key
+    return (KeyedTable(spark, source, schema, key) if key else table).read()
+
+
 def _folder_name(number: int) -> str:
     return f"{_VERSION}={number:010d}"
 

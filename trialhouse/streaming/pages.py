@@ -8,6 +8,7 @@ from trialhouse.operators.flatten import flatten_pages
 from trialhouse.operators.loads import UNREADABLE
 from trialhouse.operators.pages import STUDY_POSITION
 from trialhouse.operators.quality import NULL_KEY
+from trialhouse.plans.concurrency import run_together
 from trialhouse.schemas import KEY, LOAD_RUNS, LOADED_AT, STUDY_PAGES, TRIAL_COLUMNS, TRIALS
 from trialhouse.sources.scratch import cached
 from trialhouse.sources.tables import KeyedTable, Table
@@ -39,9 +40,13 @@ class PageIngest(StreamJob):
             studies = rows.where(F.col(KEY).isNotNull())
             keyless = F.col(KEY).isNull() & F.col("study_no").isNotNull()
             reason = F.when(~F.col("readable"), UNREADABLE).when(keyless, NULL_KEY)
-            self.log.append(studies, batch_id)
-            self.set_aside.append(rows.withColumn("reason", reason).dropna(subset="reason"), batch_id)
-            self.snapshot.upsert_newer(studies, [LOADED_AT, *STUDY_POSITION], batch_id)
+            unusable = rows.withColumn("reason", reason).dropna(subset="reason")
+            run_together(
+                self.spark,
+                lambda: self.log.append(studies, batch_id),
+                lambda: self.set_aside.append(unusable, batch_id),
+                lambda: self.snapshot.upsert_newer(studies, [LOADED_AT, *STUDY_POSITION], batch_id),
+            )
 
     def result(self) -> DataFrame:
         return self.snapshot.read().select(*TRIAL_COLUMNS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trialhouse.operators.history import loaded_sightings, stored_sightings
+from trialhouse.plans.concurrency import run_together
 from trialhouse.plans.live_marts import LiveMarts
 from trialhouse.schemas import KEY, LOAD_ORDER, LOAD_POSITION, LOAD_ROWS, STUDY, TRIAL_COLUMNS
 from trialhouse.sources.tables import KeyedTable, Table
@@ -25,8 +26,11 @@ class TrialUpsert(StreamJob):
             self.trials.create_if_absent(stored_sightings(initial_trials))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.set_aside.append(batch.where(batch[KEY].isNull()), batch_id)
-        self.trials.upsert_newer(loaded_sightings(batch), LOAD_ORDER, batch_id)
+        run_together(
+            self.spark,
+            lambda: self.set_aside.append(batch.where(batch[KEY].isNull()), batch_id),
+            lambda: self.trials.upsert_newer(loaded_sightings(batch), LOAD_ORDER, batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.trials.read().select(*TRIAL_COLUMNS)
