@@ -27,7 +27,10 @@ SIX_TRIALS = [
 
 _GOOD_DATES = ["2022-01-01", "2023-06-30", "2024-02-29", "2024-12-31", "2025-01-01", "2021-03-05"]
 _EDGE_DATES = ["2025-01-02", "2021-12-31", "0001-01-01", "1582-10-10", "9999-12-31", "2020-02-01"]
-_BAD_DATES = [None, "", "2024", "2024-03", "2023-02-29", "0000-01-01", "2024-01-01\n", " 2024-01-01"]
+_BAD_DATES = [
+    *(None, "", "2024", "2024-03", "2023-02-29", "0000-01-01"),
+    *("2024-01-01\n", " 2024-01-01"),
+]
 _CHOICES = {
     "brief_title": [
         *(None, "", " padded ", "Breast immunotherapy", 'a "quoted", two-line\r\nmelanoma title'),
@@ -41,9 +44,12 @@ _CHOICES = {
 _CONDITIONS = ["Breast Cancer", "breast cancer ", "Melanoma", "", " ", "Cancer, Lung", "肿瘤", "𝛼"]
 _COUNTRIES = [
     *("Portugal", "Spain", " Spain ", "portugal", "Korea, Republic of", "NONE", "", "Åland"),
-    *("France ; Portugal", "Belgium,\tFrance", "Italy\t", "\N{FULLWIDTH LATIN SMALL LETTER Z}", "𝛼"),
+    *("France ; Portugal", "Belgium,\tFrance", "Italy\t", "ｚ", "𝛼"),
+]
+_SEARCHES = [
+    *(None, "", " \t", " BREAST ", "%", "_", "b_east"),
+    *("100\\% dose", "a\\\\b", "\\lung", "0\\"),
 ]
-_SEARCHES = [None, "", " \t", " BREAST ", "%", "_", "b_east", "100\\% dose", "a\\\\b", "\\lung", "0\\"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:

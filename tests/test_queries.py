@@ -5,6 +5,7 @@ import pytest
 from tests.builders import write_inputs
 from tests.comparison import QUERIES, STATED_IN_SQL, assert_matches_sql
 from tests.samples import awkward_tables
+from trialhouse.operators.balance import MAX_BROADCAST_ROWS_SETTING
 from trialhouse.operators.timeline import MIN_SLICE_ROWS_SETTING
 
 
@@ -31,6 +32,7 @@ def test_on_awkward_tables_in_an_unusual_session(spark, configure, awkward_dir,
             "spark.sql.ansi.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "5",
+            MAX_BROADCAST_ROWS_SETTING: "0",
             MIN_SLICE_ROWS_SETTING: "8",
         }
     )

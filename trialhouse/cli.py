@@ -1,7 +1,6 @@
 """Jobs and reports of a warehouse that follows clinical studies."""
 
 import argparse
-import inspect
 import json
 import logging
 import sys
@@ -16,7 +15,7 @@ from trialhouse.operators.filters import TrialFilter
 from trialhouse.plans import bulk_load, models
 from trialhouse.plans.daily_flow import run_daily_flow
 from trialhouse.plans.dashboard import DashboardView, open_dashboard
-from trialhouse.plans.ingest import run_daily_ingest
+from trialhouse.plans.ingest import LoadPeriod, run_daily_ingest
 from trialhouse.plans.publish import DEFAULT_TABLE, publish_snapshot
 from trialhouse.plans.warehouse import Warehouse
 from trialhouse.queries.catalog import all_queries
@@ -25,8 +24,10 @@ from trialhouse.session import build_session
 from trialhouse.sources.csv_files import export_csv
 from trialhouse.sources.inputs import input_path, read_input
 from trialhouse.sources.jdbc import Database
+from trialhouse.sources.scratch import cached
 from trialhouse.sources.tables import scan_table
 from trialhouse.streaming.alerts import FilterAlerts
+from trialhouse.streaming.job import StreamJob
 from trialhouse.streaming.pages import PageIngest
 from trialhouse.streaming.status_feed import StatusFeed
 from trialhouse.streaming.trials import StatusMonthMart, TrialUpsert
@@ -36,20 +37,28 @@ Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 50
 _TABLE_HELP = "a stored table's folder, a Parquet path or a catalog name"
+_STREAMS = {
+    "pages": PageIngest,
+    "trials": TrialUpsert,
+    "status-mart": StatusMonthMart,
+    "status-feed": StatusFeed,
+    "volume": LoadVolume,
+    "alerts": FilterAlerts,
+}
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Apply newly landed page loads and rebuild the snapshot."""
     warehouse, trials = Warehouse(spark, args.warehouse), _initial_trials(spark, args)
-    result = run_daily_ingest(warehouse, args.data_dir, args.first_day, args.last_day, trials)
+    result = run_daily_ingest(warehouse, args.data_dir, _period(args), trials)
     _show("Loads by outcome", result.outcomes.groupBy("outcome").count().orderBy("outcome"))
     _show("Rejected loads", result.rejections().orderBy("load_id"))
 
 
 def daily(spark: SparkSession, args: Arguments) -> None:
     """Ingest, publish the models and test them."""
-    period, trials = (args.first_day, args.last_day), _initial_trials(spark, args)
-    published = run_daily_flow(spark, args.data_dir, args.warehouse, *period, trials, args.database)
+    period, trials = _period(args), _initial_trials(spark, args)
+    published = run_daily_flow(spark, args.data_dir, args.warehouse, period, trials, args.database)
     print("Published and tested:", ", ".join(published))
 
 
@@ -79,16 +88,17 @@ def build_models(spark: SparkSession, args: Arguments) -> None:
 
 def check_models(spark: SparkSession, args: Arguments) -> None:
     """Run the declared data tests; the exit status is 1 if any fails."""
-    verdicts = models.check_models(models.build_models(scan_table(spark, args.snapshot, TRIALS)))
-    models.require_passed(verdicts)
+    built = models.build_models(scan_table(spark, args.snapshot, TRIALS))
+    with cached(models.check_models(built)) as verdicts:
+        _show("Model tests", verdicts)
+        models.require_passed(verdicts)
     print("All model tests passed.")
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> None:
     """Compute the dashboard's tables for a filter."""
-    view = _dashboard_view(spark, args)
-    for table in fields(view):
-        _deliver(table.name, getattr(view, table.name), args.output and f"{args.output}/{table.name}")
+    for name, rows in vars(_dashboard_view(spark, args)).items():
+        _deliver(name, rows, args.output and f"{args.output}/{name}")
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
@@ -106,17 +116,7 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over a landing folder, resuming from its saved progress."""
-    if args.job in ("pages", "alerts") and not args.data_dir:
-        raise SystemExit(f"the {args.job} stream needs --data-dir")
-    jobs = {
-        "pages": lambda: PageIngest(spark, args.state, input_path(args.data_dir, "load_runs")),
-        "trials": lambda: TrialUpsert(spark, args.state, _initial_trials(spark, args)),
-        "status-mart": lambda: StatusMonthMart(spark, args.state, _initial_trials(spark, args)),
-        "status-feed": lambda: StatusFeed(spark, args.state),
-        "volume": lambda: LoadVolume(spark, args.state),
-        "alerts": lambda: FilterAlerts(spark, args.state, input_path(args.data_dir, "filter_states")),
-    }
-    job = jobs[args.job]()
+    job = _stream_job(spark, args)
     job.start(args.landing, args.interval, args.max_batch_bytes).awaitTermination()
     _show(args.job, job.result())
 
@@ -156,8 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument("--warehouse", required=True, help="the folder of the stored tables")
         loading.add_argument("--initial-trials", help=f"for a new warehouse: {_TABLE_HELP}")
         if run in (ingest, daily):
-            loading.add_argument("--first-day", type=date.fromisoformat, help="a UTC day")
-            loading.add_argument("--last-day", type=date.fromisoformat, help="a UTC day, included")
+            _add_period_options(loading)
         if run is daily:
             loading.add_argument("--database", help="the catalog database for lasting views")
 
@@ -181,9 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("--connections", type=int, default=Database.connections)
 
     streaming = command(stream)
-    streaming.add_argument(
-        "job", choices=("pages", "trials", "status-mart", "status-feed", "volume", "alerts")
-    )
+    streaming.add_argument("job", choices=_STREAMS)
     streaming.add_argument("--landing", required=True, help="the folder in which files arrive")
     streaming.add_argument("--state", required=True, help="the folder of the job's own tables")
     streaming.add_argument("--data-dir", help="the folder with load_runs or filter_states")
@@ -191,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--interval", help="keep running, with a batch every e.g. '5 minutes'")
     streaming.add_argument("--max-batch-bytes", type=int)
 
-    summaries = (f"{name}: {inspect.getdoc(run).splitlines()[0]}" for name, run in all_queries().items())
+    summaries = (f"{name}: {run.__doc__.splitlines()[0]}" for name, run in all_queries().items())
     querying = command(
         query, epilog="\n".join(summaries), formatter_class=argparse.RawDescriptionHelpFormatter
     )
@@ -201,6 +198,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_period_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--first-day", type=date.fromisoformat, help="a UTC day")
+    parser.add_argument("--last-day", type=date.fromisoformat, help="a UTC day, included")
+    parser.add_argument(
+        "--wait-from", type=date.fromisoformat, help="loads from this day on wait for missing pages"
+    )
+
+
 def _add_filter_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--today", type=date.fromisoformat, default=date.today())
     parser.add_argument("--start-month", type=date.fromisoformat, help="any day of the month")
@@ -212,11 +217,27 @@ def _add_filter_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--search-text")
 
 
+def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
+    job = _STREAMS[args.job]
+    if job in (TrialUpsert, StatusMonthMart):
+        return job(spark, args.state, _initial_trials(spark, args))
+    if job in (StatusFeed, LoadVolume):
+        return job(spark, args.state)
+    side_input = "load_runs" if job is PageIngest else "filter_states"
+    if not args.data_dir:
+        raise SystemExit(f"the {args.job} stream needs --data-dir, the folder with {side_input}")
+    return job(spark, args.state, input_path(args.data_dir, side_input))
+
+
 def _dashboard_view(spark: SparkSession, args: Arguments) -> DashboardView:
     choice = TrialFilter(**{field.name: getattr(args, field.name) for field in fields(TrialFilter)})
     return open_dashboard(scan_table(spark, args.snapshot, TRIALS), args.today, choice)
 
 
+def _period(args: Arguments) -> LoadPeriod:
+    return LoadPeriod(args.first_day, args.last_day, args.wait_from)
+
+
 def _initial_trials(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return scan_table(spark, args.initial_trials, TRIALS) if args.initial_trials else None
 

@@ -44,14 +44,14 @@ def only_integer(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """The name of a variant's JSON type, or ``absent`` where there is no value at all."""
-    by_first_character = {
-        '"': "string",
-        "[": "array",
-        "{": "object",
-        "t": "boolean",
-        "f": "boolean",
-        "n": "null",
-    }
-    names = F.create_map(*(F.lit(item) for pair in by_first_character.items() for item in pair))
-    name = F.try_element_at(names, F.substring(F.to_json(value), 1, 1))
-    return F.when(value.isNull(), "absent").otherwise(F.coalesce(name, F.lit("number")))
+    # The casts tell containers apart without working out the schema of all that is in them.
+    scalar_type = F.schema_of_variant(value)
+    return (
+        F.when(value.isNull(), "absent")
+        .when(F.is_variant_null(value), "null")
+        .when(value.try_cast("array<boolean>").isNotNull(), "array")
+        .when(value.try_cast("map<string, boolean>").isNotNull(), "object")
+        .when(scalar_type == "STRING", "string")
+        .when(scalar_type == "BOOLEAN", "boolean")
+        .otherwise("number")
+    )

@@ -22,8 +22,7 @@ _MAX_ITERATIONS = 15
 
 
 def text_terms() -> Column:
-    """The words of a trial's title and conditions, plus one term that keeps the vocabulary from
-    ever being empty."""
+    """The words of title and conditions, and one fixed term so that no vocabulary is empty."""
     return F.array_append(words(F.concat_ws(" ", "brief_title", "condition")), "<trial>")
 
 
@@ -39,27 +38,25 @@ def train(examples: DataFrame, path: str, penalty: float, min_labels: int) -> bo
         labels = sorted(row.label for row in rows.select("label").distinct().collect())
         if len(labels) < min_labels:
             return False
-        stages = [
-            StringIndexerModel.from_labels(labels, "label", "label_no"),
-            CountVectorizer(
-                inputCol="terms",
-                outputCol="features",
-                minDF=_MIN_TERM_SHARE,
-                vocabSize=_MAX_TERMS,
-                binary=True,
-            ),
-            LogisticRegression(
-                labelCol="label_no", maxIter=_MAX_ITERATIONS, regParam=penalty, elasticNetParam=0.5
-            ),
-        ]
-        Pipeline(stages=stages).fit(rows).save(path)
+        indexer = StringIndexerModel.from_labels(labels, "label", "label_no")
+        vectorizer = CountVectorizer(
+            inputCol="terms",
+            outputCol="features",
+            minDF=_MIN_TERM_SHARE,
+            vocabSize=_MAX_TERMS,
+            binary=True,
+        )
+        regression = LogisticRegression(
+            labelCol="label_no", maxIter=_MAX_ITERATIONS, regParam=penalty, elasticNetParam=0.5
+        )
+        Pipeline(stages=[indexer, vectorizer, regression]).fit(rows).save(path)
     return True
 
 
 def score(rows: DataFrame, path: str) -> DataFrame:
     """Add ``chances``, a map from each label of the stored model to its probability."""
     indexer, vectorizer, regression = PipelineModel.load(path).stages
-    scored = regression.transform(vectorizer.transform(rows))
+    scored = regression.setRawPredictionCol("").transform(vectorizer.transform(rows))
     probabilities = F.slice(vector_to_array(F.col("probability")), 1, len(indexer.labels))
     chances = F.map_from_arrays(F.lit(indexer.labels), probabilities)
     return scored.select(*rows.columns, chances.alias("chances"))

@@ -38,7 +38,8 @@ def predict_early_stop(trials: DataFrame, model_dir: str, test_from_year: int) -
     )
     columns = (KEY, "role", "label", "risk")
     if not classifier.train(examples, model_dir, _PENALTY, min_labels=2):
-        return RiskScores(examples.withColumn("risk", F.expr("double(NULL)")).select(*columns), None)
+        unscored = examples.withColumn("risk", F.lit(None).cast("double"))
+        return RiskScores(unscored.select(*columns), None)
     risks = score_risk(examples, model_dir).select(*columns)
     area = area_under_roc(risks.where(F.col("role") == classifier.TEST), "risk", "label")
     report_metric(trials.sparkSession, model_dir, "area_under_roc", area)
@@ -52,11 +53,11 @@ def score_risk(trials: DataFrame, model_dir: str) -> DataFrame:
 
 
 def _terms() -> Column:
-    """What is known when a trial is registered: its words, its type, its countries, their number."""
+    """What is known of a trial from the start: words, type, countries and their number."""
     countries = F.coalesce(host_countries(), F.array())
     design = F.array(
-        F.format_string("type=%s", F.upper(F.trim("study_type"))),
-        F.format_string("countries=%d", F.least(F.size(countries), F.lit(_MANY_COUNTRIES))),
+        F.concat_ws("=", F.lit("<type>"), F.upper(F.trim("study_type"))),
+        F.concat_ws("=", F.lit("<countries>"), F.least(F.size(countries), F.lit(_MANY_COUNTRIES))),
     )
-    sites = F.transform(countries, lambda country: F.concat(F.lit("country="), country))
+    sites = F.transform(countries, lambda country: F.concat_ws("=", F.lit("<country>"), country))
     return F.concat(classifier.text_terms(), design, sites)

@@ -1,7 +1,7 @@
 """Research topics: k-means over the TF-IDF vectors of titles and conditions."""
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame
@@ -45,13 +45,11 @@ def train_topics(trials: DataFrame, model_dir: str, topics: int = DEFAULT_TOPICS
         ).fit(documents)
         if not vectorizer.vocabulary:
             return False
-        stages = [
-            IDF(inputCol="counts", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-            KMeans(k=topics, maxIter=_MAX_ITERATIONS, seed=0),
-        ]
-        fitted = Pipeline(stages=stages).fit(vectorizer.transform(documents).where(_has_terms()))
-        PipelineModel([vectorizer, *fitted.stages]).save(model_dir)
+        idf = IDF(inputCol="counts", outputCol="weighted").fit(vectorizer.transform(documents))
+        stages = [vectorizer, idf, Normalizer(inputCol="weighted", outputCol="features")]
+        with cached(PipelineModel(stages).transform(documents).select("features")) as vectors:
+            clusters = KMeans(k=topics, maxIter=_MAX_ITERATIONS, seed=0)
+            PipelineModel([*stages, clusters.fit(vectors.where(_has_terms()))]).save(model_dir)
     return True
 
 
@@ -78,7 +76,7 @@ def _with_terms(trials: DataFrame) -> DataFrame:
 
 
 def _has_terms() -> Column:
-    return F.size(F.unwrap_udt("counts")["values"]) > 0
+    return F.size(F.unwrap_udt("features")["values"]) > 0
 
 
 def _name(center: np.ndarray, vocabulary: np.ndarray) -> str:

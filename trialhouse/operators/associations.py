@@ -73,7 +73,9 @@ def condition_groups(trials: DataFrame, min_shared: int = 2, one_in: int = 10) -
     )
 
 
-def _condition_links(lists: DataFrame, totals: DataFrame, min_shared: int, one_in: int) -> DataFrame:
+def _condition_links(
+    lists: DataFrame, totals: DataFrame, min_shared: int, one_in: int
+) -> DataFrame:
     """The linked pairs. Those that cannot qualify by their totals alone are never formed.
 
     That rules out a condition with under ``min_shared`` trials, which is most of the long tail,
@@ -111,9 +113,10 @@ def _trials_per_name(lists: DataFrame) -> DataFrame:
 
 def _shared_trials(lists: DataFrame, partners: Column | None = None) -> DataFrame:
     """The trials ``shared`` by each name ``a`` and each of its partners ``b`` later in a list."""
+    partners = _later_names() if partners is None else partners
     return (
         lists.select("names", "trials", F.posexplode_outer("names").alias("at", "a"))
-        .select("a", F.explode(_later_names() if partners is None else partners).alias("b"), "trials")
+        .select("a", F.explode(partners).alias("b"), "trials")
         .groupBy("a", "b")
         .agg(F.sum("trials").alias("shared"))
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialhouse.functions.dates import date_problem
+from trialhouse.functions.dates import date_problem, month_of, typed_date
 from trialhouse.functions.documents import json_type
 from trialhouse.functions.lists import country_pieces
 from trialhouse.functions.text import strip
-from trialhouse.operators.pages import explode_studies, parse_pages
+from trialhouse.operators.pages import SKIP_STUDIES, explode_studies, parse_pages
 from trialhouse.schemas import DATE_COLUMNS, KEY
 
 # The paths under protocolSection that flattening reads.
@@ -39,13 +39,25 @@ def date_quality_audit(trials: DataFrame) -> DataFrame:
     return audited.where(F.col("problem").isNotNull())
 
 
+def month_only_starts(trials: DataFrame) -> DataFrame:
+    """Per month, the starts that reports count and those they miss for lack of a day."""
+    day, first_of_month = typed_date("start_date"), typed_date(F.concat("start_date", F.lit("-01")))
+    by_text = trials.groupBy("start_date").count()
+    months = by_text.groupBy(month_of(F.coalesce(day, first_of_month)).alias("month")).agg(
+        F.sum(F.when(day.isNotNull(), F.col("count")).otherwise(0)).alias("counted"),
+        F.sum(F.when(day.isNull(), F.col("count")).otherwise(0)).alias("missed"),
+    )
+    missed_share = F.col("missed") / (F.col("counted") + F.col("missed"))
+    return months.dropna(subset="month").withColumn("missed_share", missed_share)
+
+
 def page_chain_audit(pages: DataFrame) -> DataFrame:
     """Per load, whether all pages are readable, linked by their tokens and as many as announced.
 
     Each page is parsed once and yields two notes: one on itself, and one that expects its token
     at the next page number. Grouping the notes by page matches them up and removes copies.
     """
-    parsed = parse_pages(pages).select(
+    parsed = parse_pages(pages, SKIP_STUDIES).select(
         "load_id",
         "page_no",
         "page_token",

@@ -1,8 +1,13 @@
-"""Keeping work evenly spread over the cluster."""
+"""Joins and scans that keep work evenly spread over the cluster."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS_SETTING = "spark.trialhouse.maxBroadcastRows"
+_DEFAULT_MAX_BROADCAST_ROWS = "500000"
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, of which one key may hold a large share, to a table without null keys.
@@ -10,12 +15,27 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     Spark broadcasts ``lookup`` if it is small. If not, adaptive execution splits the hot key over
     many tasks, but only when both sides are shuffled for this join alone: it gives up where an
     aggregate before or after the join shares its partitioning. Null-safe equality partitions on
-    derived expressions that no aggregate shares, so the split is always possible.
+    derived expressions that no aggregate shares, so the split stays possible.
     """
     renamed = lookup.withColumnRenamed(key, "lookup_key")
     return rows.join(renamed, F.col(key).eqNullSafe(F.col("lookup_key")), how).drop("lookup_key")
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Count a table and mark it for broadcast if it is within the limit; else leave it to Spark."""
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
+
+
+def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops the rows not among ``keys`` if those are few enough to broadcast.
+
+    With more keys it keeps all rows, so it suits only jobs in which the others do no harm.
+    """
+    if not _is_small(keys):
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Repartition a scan that has too few splits to occupy the cores; otherwise do nothing.
 
@@ -23,3 +43,8 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *by) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
+def _is_small(rows: DataFrame) -> bool:
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, _DEFAULT_MAX_BROADCAST_ROWS)
+    return rows.count() <= int(limit)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trialhouse.functions.lists import country_pieces, stored_countries
 from trialhouse.functions.text import longest, lowered, strip, words
-from trialhouse.operators.balance import join_lookup
+from trialhouse.operators.balance import broadcast_if_small, join_lookup
 from trialhouse.schemas import KEY, STUDY_COLUMNS
 from trialhouse.sources.scratch import materialize
 
@@ -38,7 +38,7 @@ def select_cohort(
     term = term.lower()
     on_topic = F.lower("condition").contains(term) | F.lower("brief_title").contains(term)
     sites = load_rows.where(on_topic).withColumn("country", F.explode(stored_countries()))
-    in_place = join_lookup(sites, wanted, "country", "left_semi")
+    in_place = join_lookup(sites, broadcast_if_small(wanted), "country", "left_semi")
     return in_place.select("load_id", "row_no", *STUDY_COLUMNS).distinct()
 
 
@@ -70,11 +70,12 @@ def replay_searches(searches: DataFrame, trials: DataFrame, country_places: Data
     )
     distinct = materialize(distinct, "searches")
     on_topic = _match_conditions(trials, distinct.select("query_condition").distinct())
-    countries = F.array_union(country_pieces(lowered("location_country"), True), F.lit([_ANYWHERE]))
+    names = country_pieces(lowered("location_country"), whole_names=True)
+    countries = F.array_union(names, F.lit([_ANYWHERE]))
     site = F.struct("query_condition", "country").alias("site")
     sites = on_topic.withColumn("country", F.explode(countries)).select(KEY, site)
     wanted = _wanted_countries(distinct, country_places).select(*distinct.columns, site)
-    found = join_lookup(sites, wanted, "site")
+    found = join_lookup(sites, broadcast_if_small(wanted), "site")
     return found.select("first_search_id", "n_searches", *EXPRESSIONS, KEY).distinct()
 
 
@@ -101,7 +102,7 @@ def _match_conditions(trials: DataFrame, conditions: DataFrame) -> DataFrame:
     def occurs(phrase: Column) -> Column:
         return F.col("text").contains(phrase)
 
-    candidates = join_lookup(indexed, _alternatives(conditions), "word")
+    candidates = join_lookup(indexed, broadcast_if_small(_alternatives(conditions)), "word")
     return candidates.where(F.forall("required", occurs) & ~F.exists("excluded", occurs))
 
 
@@ -116,7 +117,7 @@ def _alternatives(conditions: DataFrame) -> DataFrame:
 
     return (
         conditions.withColumn("alternative", F.explode(F.split("query_condition", _OR)))
-        .select("query_condition", phrases(False).alias("required"), phrases(True).alias("excluded"))
+        .withColumns({"required": phrases(negated=False), "excluded": phrases(negated=True)})
         .withColumn("word", longest(F.split(F.array_join("required", ""), " ")))
     )
 
@@ -128,7 +129,7 @@ def _wanted_countries(searches: DataFrame, country_places: DataFrame) -> DataFra
     members = country_places.select(
         F.lower("place").alias("place"), F.lower("country").alias("country")
     ).where(F.col("country") != _ANYWHERE)
-    in_regions = places.join(members, "place").drop("place")
+    in_regions = join_lookup(places, members.dropna(), "place").drop("place")
     return places.withColumnRenamed("place", "country").unionByName(in_regions)
 
 

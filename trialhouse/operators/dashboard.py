@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trialhouse.functions.dates import month_of, typed_date
 from trialhouse.functions.labels import status_label, type_label
+from trialhouse.functions.lists import country_pieces
 from trialhouse.functions.text import has_text
 from trialhouse.operators.marts import explode_countries
 from trialhouse.schemas import KEY
@@ -20,6 +21,7 @@ TOP_COUNTRIES = 20
 TRAILING_MONTHS = 24
 LISTING_ROWS = 500
 
+PANEL_CELL = "panel string, month date, label string"
 LISTING_COLUMNS = (
     KEY,
     "brief_title",
@@ -46,13 +48,13 @@ def country_facet(trials: DataFrame, k: int = COUNTRY_CHOICES) -> DataFrame:
     return top_countries(trials, k).select(F.col("country").alias("c"))
 
 
-def top_countries(trials: DataFrame, k: int = TOP_COUNTRIES, per: Sequence[str] = ()) -> DataFrame:
-    """The ``k`` most listed countries with their count ``n``, overall or ``per`` group.
+def top_countries(trials: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
+    """The ``k`` most listed countries with their count ``n``, most frequent first.
 
     All countries of the trials count, not only those that a filter selected.
     """
-    counts = explode_countries(trials).groupBy(*per, "country").agg(F.count("*").alias("n"))
-    return top_k(counts, k, [F.desc("n"), F.asc("country")], per)
+    counts = explode_countries(trials).groupBy("country").agg(F.count("*").alias("n"))
+    return top_k(counts, k, [F.desc("n"), F.asc("country")])
 
 
 def recent_trials(trials: DataFrame, k: int = LISTING_ROWS, per: Sequence[str] = ()) -> DataFrame:
@@ -86,29 +88,39 @@ def status_month_pivot(starts: DataFrame, statuses: Sequence[str] | None = None)
 def chart_panels(trials: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The four charts over filtered trials as rows of ``panel, month, label, n``.
 
-    ``monthly``, ``status`` and ``month_status`` count trials and share one aggregation;
-    ``countries`` holds :func:`top_countries`.
+    ``monthly``, ``status`` and ``month_status`` count trials, and ``countries`` holds
+    :func:`top_countries`. Each trial names the cells that it adds to, so one pass fills them all.
     """
-    month = month_of(typed_date("start_date")).alias("month")
-    cells = trials.groupBy(*per, month, status_label().alias("label")).count()
-    panel = (
-        F.when(F.grouping("label") == 1, "monthly")
-        .when(F.grouping("month") == 1, "status")
-        .otherwise("month_status")
-    )
-    groupings = [[*per, "month"], [*per, "label"], [*per, "month", "label"]]
-    counts = cells.groupingSets(groupings, *per, "month", "label").agg(
-        panel.alias("panel"), F.sum("count").alias("n")
+
+    def cell(panel: str, month: Column | None = None, label: Column | None = None) -> Column:
+        return F.struct(F.lit(panel), F.lit(month), F.lit(label)).cast(f"struct<{PANEL_CELL}>")
+
+    month, status = F.col("month"), F.col("status")
+    cells = F.concat(
+        F.array(
+            cell("monthly", month),
+            cell("status", label=status),
+            cell("month_status", month, status),
+        ),
+        F.transform("countries", lambda country: cell("countries", label=country)),
     )
-    countries = top_countries(trials, per=per).select(
-        *per, F.lit("countries").alias("panel"), F.col("country").alias("label"), "n"
+    charted = trials.select(
+        *per,
+        month_of(typed_date("start_date")).alias("month"),
+        status_label().alias("status"),
+        F.coalesce(country_pieces(), F.array()).alias("countries"),
     )
-    panels = counts.unionByName(countries, allowMissingColumns=True)
-    return panels.select(*per, "panel", "month", "label", "n")
+    added = charted.select(*per, F.inline(cells))
+    counts = added.groupBy(*added.columns).agg(F.count("*").alias("n"))
+    # Only countries compete for a place; every other cell is a contest of its own.
+    contest = F.when(F.col("panel") != "countries", F.struct("panel", "month", "label"))
+    order = [F.desc("n"), F.asc("label")]
+    shown = top_k(counts.withColumn("contest", contest), TOP_COUNTRIES, order, [*per, "contest"])
+    return shown.drop("contest")
 
 
 def top_k(rows: DataFrame, k: int, order: Sequence[Column], per: Sequence[str] = ()) -> DataFrame:
-    """The first ``k`` rows in ``order``. Each task keeps only ``k`` per group before the shuffle."""
+    """The first ``k`` rows in ``order``. A task sends on at most ``k`` rows per group."""
     if not per:
         return rows.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order))

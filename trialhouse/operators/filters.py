@@ -86,7 +86,7 @@ def filter_countries(trials: DataFrame, countries: Selection) -> DataFrame:
 
 
 def search_text(trials: DataFrame, search: str | None) -> DataFrame:
-    """Trials whose title or conditions match a search in any case; ``%`` and ``_`` are wildcards."""
+    """Trials whose title or conditions match in any case; ``%`` and ``_`` are wildcards."""
     if not search or not search.strip():
         return trials
     pattern = search_pattern(F.lit(search))

@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialhouse.functions.dates import typed_date, utc_day, utc_midnight
+from trialhouse.functions.dates import SECONDS_PER_DAY, typed_date, utc_day, utc_midnight
 from trialhouse.functions.labels import status_label
 from trialhouse.operators.balance import join_lookup
 from trialhouse.operators.keys import latest_per_key
@@ -150,9 +150,9 @@ def status_sightings(rows: DataFrame) -> DataFrame:
     return rows.select(KEY, *LOAD_ORDER, status_label().alias("to_status"))
 
 
-def with_previous_status(statuses: DataFrame) -> DataFrame:
+def with_previous_status(statuses: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """Add ``from_status`` to :func:`status_sightings`; null in each trial's first."""
-    timeline = Timeline.of(statuses, KEY, LOAD_ORDER)
+    timeline = Timeline.of(statuses, KEY, LOAD_ORDER, sample_from)
     return timeline.annotate(from_status=previous(F.col("to_status"))).rows()
 
 
@@ -166,6 +166,26 @@ def status_transitions(trials: DataFrame, load_rows: DataFrame) -> DataFrame:
     )
 
 
+def status_durations(trials: DataFrame, load_rows: DataFrame) -> DataFrame:
+    """Per status, the spells that trials spent in it, and the mean days of those that have ended.
+
+    A spell runs from the first sighting with a status to the next sighting with another one.
+    """
+    status, began = F.col("to_status"), F.unix_seconds(LOADED_AT)
+    spells = (
+        Timeline.of(status_sightings(sightings(trials, load_rows)), KEY, LOAD_ORDER)
+        .annotate(from_status=previous(status))
+        .where(~status.eqNullSafe(F.col("from_status")))
+        .annotate(ended=following(began))
+        .rows()
+    )
+    return spells.groupBy(status.alias("overall_status")).agg(
+        F.count("*").alias("n_spells"),
+        F.count("ended").alias("n_ended"),
+        (F.avg(F.col("ended") - began) / SECONDS_PER_DAY).alias("mean_days"),
+    )
+
+
 def daily_status_counts(
     trials: DataFrame, load_rows: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:

@@ -34,11 +34,11 @@ def newer_rows(
     """The arriving rows that have a new key or come after the stored row in ``order``.
 
     Both sides have one row per key. The added struct ``replaced`` holds the stored row, null for a
-    new key. The semi-join comes first so that a small batch never shuffles the stored table.
+    new key.
     """
     position = F.struct(*order)
     others = [name for name in stored.columns if name not in (*key, REPLACED)]
-    known = stored.join(arriving, list(key), "left_semi").select(
+    known = stored.select(
         *key, position.alias("stored_position"), F.struct(*others).alias(REPLACED)
     )
     is_newer = F.coalesce(position > F.col("stored_position"), F.lit(True))

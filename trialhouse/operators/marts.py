@@ -103,7 +103,7 @@ def stack_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def with_counts_before(cells: DataFrame, before: DataFrame) -> DataFrame:
-    """Stacked mart ``cells`` with each one's count in ``before`` as ``n_before``; 0 if it is new."""
+    """Stacked mart ``cells`` with their counts in ``before`` as ``n_before``; 0 if new."""
     cell = F.struct("model", "month", "label").alias("cell")
     earlier = before.select(cell, F.col("n").alias("n_before"))
     return cells.select("*", cell).join(earlier, "cell", "left").drop("cell").fillna(0, "n_before")

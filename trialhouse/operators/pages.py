@@ -1,6 +1,6 @@
 """Landed registry responses: parsing them and taking out their study documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialhouse.functions.documents import (
@@ -16,6 +16,10 @@ from trialhouse.schemas import KEY, LOADED_AT, STUDY_DOCUMENT
 
 STUDY_POSITION = ("load_id", "page_no", "study_no")
 
+# Study schemas that keep all of a document, and none of it.
+WHOLE_STUDIES = "variant"
+SKIP_STUDIES = "boolean"
+
 _FIRST_ERROR_STATUS = 400
 _KEY_PATH = "$.protocolSection.identificationModule.nctId"
 
@@ -24,7 +28,7 @@ def parse_pages(pages: DataFrame, study_schema: str = STUDY_DOCUMENT) -> DataFra
     """Replace each page's ``body`` by ``readable``, ``studies``, ``next_token``, ``total_count``.
 
     A page is readable if the request succeeded and the body is one valid JSON object; if not, the
-    other three are null. Pass ``"variant"`` as ``study_schema`` to keep the documents whole.
+    other three are null.
     """
     allow_repeated_keys(pages.sparkSession)
     answer = F.when(F.col("http_status") < _FIRST_ERROR_STATUS, F.col("body"))
@@ -57,26 +61,28 @@ def explode_studies(parsed: DataFrame, keep_empty_pages: bool = False) -> DataFr
     return studies if keep_empty_pages else studies.where(F.col("study_no").isNotNull())
 
 
-def within_page_cap(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows of known loads up to each run's page cap, with the run's time as ``_loaded_at``.
-
-    Only a cap typed as plain digits applies, and it always allows the first page.
-    """
+def page_cap() -> Column:
+    """The last page that a run allows, at least 1; null unless ``max_pages`` is plain digits."""
     typed = F.col("max_pages")
     cap = F.when(typed.rlike(r"\A[0-9]+\z"), typed.try_cast("int"))
-    loads = runs.select("load_id", F.col("loaded_at").alias(LOADED_AT), cap.alias("cap"))
-    allowed = F.col("cap").isNull() | (F.col("page_no") <= F.greatest("cap", F.lit(1)))
+    return F.when(cap == 0, 1).otherwise(cap)
+
+
+def within_page_cap(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of known loads up to each run's page cap, with the run's time as ``_loaded_at``."""
+    loads = runs.select("load_id", F.col("loaded_at").alias(LOADED_AT), page_cap().alias("cap"))
+    allowed = F.col("cap").isNull() | (F.col("page_no") <= F.col("cap"))
     return join_lookup(rows, loads, "load_id").where(allowed).drop("cap")
 
 
 def scan_study_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Every study document of the readable pages within the caps, as JSON text, with its key."""
-    studies = explode_studies(parse_pages(pages, "variant")).select(
+    studies = explode_studies(parse_pages(pages, WHOLE_STUDIES)).select(
         *STUDY_POSITION,
         empty_as_null(F.try_variant_get("study", _KEY_PATH, "string")).alias(KEY),
         F.to_json("study").alias("study"),
     )
-    return within_page_cap(studies, runs).drop(LOADED_AT).dropDuplicates(list(STUDY_POSITION))
+    return within_page_cap(studies, runs).drop(LOADED_AT).distinct()
 
 
 def unreadable_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -87,6 +93,6 @@ def unreadable_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
         .when(status >= _FIRST_ERROR_STATUS, "http_error")
         .otherwise("invalid_json")
     )
-    unreadable = parse_pages(pages).where(~F.col("readable"))
+    unreadable = parse_pages(pages, SKIP_STUDIES).where(~F.col("readable"))
     report = unreadable.select("load_id", "page_no", "http_status", problem.alias("problem"))
     return within_page_cap(report, runs).drop(LOADED_AT).distinct()

@@ -19,7 +19,7 @@ from trialhouse.functions.text import (
     lowered,
     search_pattern,
 )
-from trialhouse.operators.balance import join_lookup
+from trialhouse.operators.balance import broadcast_if_small, join_lookup
 from trialhouse.operators.filters import DEFAULT_WINDOW_MONTHS
 from trialhouse.schemas import KEY
 
@@ -50,7 +50,7 @@ def match_saved_filters(
         & _unless_unset("countries", F.arrays_overlap("countries", "pieces"))
         & _unless_unset("pattern", _is_hit("condition_text") | _is_hit("title_text"))
     )
-    candidates = join_lookup(facts, _criteria_by_year(filters), "start_year")
+    candidates = join_lookup(facts, broadcast_if_small(_criteria_by_year(filters)), "start_year")
     return candidates.where(passes).select("filter_id", *keep)
 
 
@@ -102,7 +102,7 @@ def _joined_hits(texts: DataFrame, patterns: DataFrame) -> DataFrame:
         for length in range(_GRAM_LENGTH + 1)
     ]
     indexed = texts.withColumn("gram", F.explode(F.array_distinct(F.concat(*grams))))
-    return join_lookup(indexed, anchored, "gram").select(
+    return join_lookup(indexed, broadcast_if_small(anchored), "gram").select(
         "pattern",
         _is_hit("title_text").alias("in_title"),
         _is_hit("condition_text").alias("in_condition"),
@@ -128,7 +128,10 @@ def _criteria_by_year(filters: DataFrame) -> DataFrame:
 
 
 def _searched_texts() -> list[Column]:
-    return [lowered("brief_title").alias("title_text"), lowered("condition").alias("condition_text")]
+    return [
+        lowered("brief_title").alias("title_text"),
+        lowered("condition").alias("condition_text"),
+    ]
 
 
 def _pattern() -> Column:

@@ -86,7 +86,5 @@ def frequent_conditions(load_rows: DataFrame, min_share: float = 0.005) -> DataF
         F.sum("mentions").alias("total_mentions"),
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {2 * int(1 / threshold)})")
-    return (
-        merged.select(F.inline(top).alias("condition", "approx_mentions"), "total_mentions")
-        .where(F.col("approx_mentions") >= threshold * F.col("total_mentions"))
-    )
+    counts = merged.select(F.inline(top).alias("condition", "approx_mentions"), "total_mentions")
+    return counts.where(F.col("approx_mentions") >= threshold * F.col("total_mentions"))

@@ -13,14 +13,14 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 MIN_SLICE_ROWS_SETTING = "spark.trialhouse.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = "20000"
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
-# Bounds the cuts that are collected and, at two slices per cut, the summaries that are broadcast.
-_MAX_CUTS = 50_000
+# At most twice as many cuts are collected, and four times as many summaries are broadcast.
+_MAX_SLICES = 50_000
 
 _SLICE = "slice_no"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
@@ -100,14 +100,14 @@ class Timeline:
 
         ``sample_from`` may name a table that is cheaper to read and distributed like ``rows``.
         """
-        large_keys, cuts = _choose_cuts(rows if sample_from is None else sample_from, key, order)
+        positions = (rows if sample_from is None else sample_from).select(key, *order)
+        cuts = _choose_cuts(positions, key, order)
         sliced = None
-        if large_keys:
-            is_large = F.col(key).isin(large_keys)
-            slice_no = _count_cuts_up_to(F.struct(key, *order), cuts)
-            sliced = rows.where(is_large).distinct().withColumn(_SLICE, slice_no)
+        if cuts:
+            is_large = F.col(key).isin(sorted({cut[key] for cut in cuts}))
+            sliced = _number_slices(rows.where(is_large).distinct(), cuts, positions.schema)
             rows = rows.where(~is_large)
-        # Copies of an ordinary key are few and lie side by side, so they need no shuffle of their own.
+        # An ordinary key's copies are few and lie side by side, so they need no extra shuffle.
         window = Window.partitionBy(key).orderBy(*order)
         is_first = F.row_number().over(window) == F.rank().over(window)
         whole = rows.withColumn("is_first", is_first).where("is_first").drop("is_first")
@@ -146,32 +146,37 @@ class Timeline:
         return joined.withColumns(answers).drop(*carried)
 
 
-def _choose_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[list, Column | None]:
-    """The keys with more than a slice of rows, and a sorted literal array of where to cut them."""
-    conf = rows.sparkSession.conf
-    positions = rows.select(key, *order)
+def _choose_cuts(positions: DataFrame, key: str, order: Sequence[str]) -> list[dict]:
+    """Sorted positions about a slice apart. A key with less than a slice of rows gets none."""
+    conf = positions.sparkSession.conf
     total = positions.count()
-    slices = min(int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, _MAX_CUTS)
+    slices = min(int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, _MAX_SLICES)
     slice_rows = max(total / slices, int(conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS)))
     if total <= slice_rows:
-        return [], None
+        return []
     step = min(_SAMPLES_PER_SLICE, int(slice_rows))
     number = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    chosen = (
+    cuts = (
         positions.sample(step / slice_rows, seed=0)
         .select(F.struct(key, *order).alias("cut"), number.alias("number"))
         .where(F.col("number") % step == 0)
+        .orderBy("cut")
+        .limit(2 * slices)
     )
-    as_json = chosen.agg(F.to_json(F.sort_array(F.collect_set("cut")), _EXACT_TIMES)).first()[0]
-    large_keys = sorted({cut[key] for cut in json.loads(as_json)})
-    return large_keys, F.from_json(F.lit(as_json), ArrayType(positions.schema), _EXACT_TIMES)
+    return [json.loads(row[0]) for row in cuts.select(F.to_json("cut", _EXACT_TIMES)).collect()]
 
 
-def _count_cuts_up_to(position: Column, cuts: Column) -> Column:
-    """Binary search: advance by each power of two that does not pass the position."""
-    strides = [2**power for power in reversed(range(_MAX_CUTS.bit_length()))]
+def _number_slices(rows: DataFrame, cuts: list[dict], position_type: StructType) -> DataFrame:
+    """Add the number of cuts up to each row's position, found by binary search in a constant."""
+    sorted_cuts = F.from_json(F.lit(json.dumps(cuts)), ArrayType(position_type), _EXACT_TIMES)
+    strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
 
     def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, count + stride - 1) <= position, count + stride).otherwise(count)
+        is_passed = F.get(sorted_cuts, count + stride - 1) <= F.col("position")
+        return F.when(is_passed, count + stride).otherwise(count)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    return (
+        rows.withColumn("position", F.struct(*position_type.names))
+        .withColumn(_SLICE, F.aggregate(F.lit(strides), F.lit(0), advance))
+        .drop("position")
+    )

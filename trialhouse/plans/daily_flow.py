@@ -1,10 +1,8 @@
 """Everything that happens once a day: ingest, models and their tests."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from trialhouse.plans.ingest import run_daily_ingest
+from trialhouse.plans.ingest import ALL_DAYS, LoadPeriod, run_daily_ingest
 from trialhouse.plans.models import SNAPSHOT_VIEW, check_models, publish_views, require_passed
 from trialhouse.plans.warehouse import Warehouse
 
@@ -13,8 +11,7 @@ def run_daily_flow(
     spark: SparkSession,
     landing_dir: str,
     warehouse_dir: str,
-    first_day: date | None = None,
-    last_day: date | None = None,
+    period: LoadPeriod = ALL_DAYS,
     initial_trials: DataFrame | None = None,
     database: str | None = None,
 ) -> dict[str, DataFrame]:
@@ -25,7 +22,7 @@ def run_daily_flow(
     """
     view = f"{database}.{SNAPSHOT_VIEW}" if database else SNAPSHOT_VIEW
     warehouse = Warehouse(spark, warehouse_dir, view)
-    run_daily_ingest(warehouse, landing_dir, first_day, last_day, initial_trials)
+    run_daily_ingest(warehouse, landing_dir, period, initial_trials)
     models = publish_views(spark, view, database)
     require_passed(check_models(models))
     return models

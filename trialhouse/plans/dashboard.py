@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from trialhouse.sources.tables import Table
 MAX_INLINE_CHOICES = 1000
 
 LISTING_SCHEMA = ", ".join(f"{name} string" for name in dashboard.LISTING_COLUMNS)
-_PANELS_SCHEMA = "filter_id bigint, panel string, month date, label string, n bigint"
+_PANELS_SCHEMA = f"filter_id bigint, {dashboard.PANEL_CELL}, n bigint"
 
 
 @dataclass(frozen=True)
@@ -40,8 +39,11 @@ class DashboardView:
             "country_facet": self.country_facet,
             "listing": self.listing.select(KEY),
         }
-        panels = [rows.toDF("label").withColumn("panel", F.lit(name)) for name, rows in lists.items()]
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), panels, self.charts)
+        panels = self.charts
+        for name, rows in lists.items():
+            panel = rows.toDF("label").withColumn("panel", F.lit(name))
+            panels = panels.unionByName(panel, allowMissingColumns=True)
+        return panels
 
 
 def open_dashboard(

@@ -5,20 +5,37 @@ of the one before it that it reflects. Wherever a run stops, the next one sees f
 what is left to do, so no load is lost or applied twice.
 """
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialhouse.functions.dates import utc_midnight
 from trialhouse.operators import loads
-from trialhouse.operators.balance import spread
+from trialhouse.operators.balance import prefilter, spread
 from trialhouse.plans.warehouse import Warehouse
+from trialhouse.schemas import KEY
 from trialhouse.sources.inputs import read_input
 from trialhouse.sources.scratch import cached
 
-MAX_BROADCAST_LOADS = 5_000_000
+
+@dataclass(frozen=True)
+class LoadPeriod:
+    """The UTC days whose loads a run takes up; by default all.
+
+    Pages may land days late, and a load is validated only once. Loads from ``wait_from`` on are
+    therefore left for a later run while some of their pages are missing. Earlier ones are taken
+    as they are.
+    """
+
+    first_day: date | None = None
+    last_day: date | None = None
+    wait_from: date | None = None
+
+
+ALL_DAYS = LoadPeriod()
 
 
 class IngestResult(NamedTuple):
@@ -35,59 +52,60 @@ class IngestResult(NamedTuple):
 def run_daily_ingest(
     warehouse: Warehouse,
     landing_dir: str,
-    first_day: date | None = None,
-    last_day: date | None = None,
+    period: LoadPeriod = ALL_DAYS,
     initial_trials: DataFrame | None = None,
 ) -> IngestResult:
-    """Apply the new loads of a period of UTC days and rebuild the snapshot.
+    """Apply the loads of a period that are not in the ledger yet, and rebuild the snapshot.
 
-    ``landing_dir`` holds the input tables ``study_pages`` and ``load_runs``. A load is judged once,
-    by the pages that have landed when it is first seen; one without pages waits for a later run.
+    ``landing_dir`` holds the input tables ``study_pages`` and ``load_runs``. Where they land in
+    daily folders, a glob over the recent ones spares reading the rest.
     """
     warehouse.create_if_absent(initial_trials)
-    outcomes = upsert_new_loads(warehouse, landing_dir, first_day, last_day)
+    outcomes = upsert_new_loads(warehouse, landing_dir, period)
     return IngestResult(warehouse.refresh_snapshot(), outcomes)
 
 
-def upsert_new_loads(
-    warehouse: Warehouse,
-    landing_dir: str,
-    first_day: date | None = None,
-    last_day: date | None = None,
-) -> DataFrame:
+def upsert_new_loads(warehouse: Warehouse, landing_dir: str, period: LoadPeriod) -> DataFrame:
     """The first half of the job, up to the current table. Returns the new ledger rows."""
     _apply_recorded_batch(warehouse)
     ledger_before = warehouse.ledger.head().number
-
-    runs = read_input(warehouse.spark, landing_dir, "load_runs")
-    if first_day:
-        runs = runs.where(F.col("loaded_at") >= utc_midnight(first_day))
-    if last_day:
-        runs = runs.where(F.col("loaded_at") < utc_midnight(last_day + timedelta(days=1)))
-    new_runs = runs.join(warehouse.ledger.read(), "load_id", "left_anti")
-    _replace_batch(warehouse, read_input(warehouse.spark, landing_dir, "study_pages"), new_runs)
+    _replace_batch(warehouse, landing_dir, period)
     _record_batch(warehouse)
     _apply_recorded_batch(warehouse)
     return warehouse.ledger.appended_since(ledger_before)
 
 
-def _replace_batch(warehouse: Warehouse, pages: DataFrame, runs: DataFrame) -> None:
-    with cached(runs.select("load_id", "loaded_at", "max_pages")) as runs:
-        # Pages of other loads are dropped unparsed if that needs no shuffle of their bodies.
-        # Otherwise they fall away after flattening.
-        if runs.count() <= MAX_BROADCAST_LOADS:
-            pages = pages.join(F.broadcast(runs.select("load_id")), "load_id", "left_semi")
-        warehouse.batch.replace(loads.batch_from_pages(spread(pages), runs))
+def _replace_batch(warehouse: Warehouse, landing_dir: str, period: LoadPeriod) -> None:
+    """Flatten the pages of the loads that are due into the batch table."""
+    pages = spread(read_input(warehouse.spark, landing_dir, "study_pages"))
+    runs = read_input(warehouse.spark, landing_dir, "load_runs")
+    if period.first_day:
+        runs = runs.where(_loaded_from(period.first_day))
+    if period.last_day:
+        runs = runs.where(~_loaded_from(period.last_day + timedelta(days=1)))
+    new_runs = runs.join(warehouse.ledger.read(), "load_id", "left_anti")
+    with cached(new_runs.select("load_id", "loaded_at", "max_pages")) as due:
+        # Pages of other loads that this lets through fall away after flattening.
+        pages = pages.transform(prefilter(due.select("load_id")))
+        if period.wait_from:
+            unfinished = loads.loads_missing_pages(pages, due.where(_loaded_from(period.wait_from)))
+            due = due.join(unfinished, "load_id", "left_anti")
+        warehouse.batch.replace(loads.batch_from_pages(pages, due))
+
+
+def _loaded_from(day: date) -> Column:
+    return F.col("loaded_at") >= utc_midnight(day)
 
 
 def _record_batch(warehouse: Warehouse) -> None:
-    """Judge the stored batch against the trials as they are before it is applied."""
+    """Validate the stored batch, and record what applying it will do to the current table."""
     version = warehouse.batch.head().number
     batch = warehouse.batch.read(version)
     if batch.isEmpty():
         return
     with cached(loads.rejected_loads(batch)) as rejected:
-        outcomes = loads.load_outcomes(batch, rejected, warehouse.current.read())
+        known = warehouse.current.read_keys(batch.select(KEY).distinct())
+        outcomes = loads.load_outcomes(batch, rejected, known)
         warehouse.ledger.append(outcomes, progress=version)
 
 

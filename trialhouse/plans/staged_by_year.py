@@ -27,11 +27,11 @@ class StagedByYear:
         self.table.create_if_absent(_by_year(_staged(stored_sightings(trials))))
 
     def refresh(self, load_rows: DataFrame) -> list[int | None]:
-        """Merge loaded rows in, rewriting and returning only the years that trials enter or leave."""
+        """Merge loaded rows in. Rewrites and returns the years that trials enter or leave."""
         stored = self.table.read()
         latest = _staged(latest_per_key(loaded_sightings(load_rows), [KEY], LOAD_ORDER))
         with cached(latest) as arriving:
-            newer = newer_rows(stored, arriving, [KEY], LOAD_ORDER)
+            newer = newer_rows(stored.join(arriving, KEY, "left_semi"), arriving, [KEY], LOAD_ORDER)
             with cached(newer.withColumn(REPLACED, F.col(REPLACED)[YEAR])) as changes:
                 # At most 10,000 values: the years 1 to 9999, and null.
                 touched = changes.select(F.explode(F.array(YEAR, REPLACED))).distinct()

@@ -101,7 +101,8 @@ WHERE {_IN_WINDOW} AND {TYPE} IN ('INTERVENTIONAL', 'Unknown') GROUP BY ALL"""
 
 FILTERED_STATUS_STARTS_MONTHLY = f"""
 SELECT {MONTH} AS month, {STATUS} AS overall_status, count(*)::INTEGER AS trials_started
-FROM trials WHERE {_IN_WINDOW} AND {STATUS} IN ('recruiting', 'completed', 'unknown') GROUP BY ALL"""
+FROM trials WHERE {_IN_WINDOW} AND {STATUS} IN ('recruiting', 'completed', 'unknown')
+GROUP BY ALL"""
 
 _PIVOTED = ("active_not_recruiting", "completed", "recruiting", "terminated", "unknown")
 _CELLS = ", ".join(f"count(*) FILTER ({STATUS} = '{name}') AS \"{name}\"" for name in _PIVOTED)

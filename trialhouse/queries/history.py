@@ -45,6 +45,11 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_transitions(*_trials_and_log(spark, data_dir))
 
 
+def status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long trials were seen in each recruitment status before they moved on."""
+    return history.status_durations(*_trials_and_log(spark, data_dir))
+
+
 def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status distribution after each day of the first quarter of 2025."""
     return history.daily_status_counts(*_trials_and_log(spark, data_dir), *QUARTER)

@@ -66,6 +66,16 @@ FROM (SELECT nct_id, lag({STATUS}) OVER ({_IN_ORDER}) AS from_status, {STATUS} A
       FROM sightings)
 WHERE from_status <> to_status GROUP BY ALL"""
 
+STATUS_DURATIONS = f"""
+WITH {SIGHTINGS},
+beginnings AS (
+    SELECT nct_id, seq, {STATUS} AS status, floor(epoch(_loaded_at)) AS began FROM sightings
+    QUALIFY status IS DISTINCT FROM lag(status) OVER ({_IN_ORDER})
+)
+SELECT status AS overall_status, count(*) AS n_spells, count(ended) AS n_ended,
+       avg(ended - began) / 86400 AS mean_days
+FROM (SELECT *, lead(began) OVER ({_IN_ORDER}) AS ended FROM beginnings) GROUP BY status"""
+
 DAILY_STATUS_COUNTS = f"""
 WITH {SIGHTINGS},
 dated AS (SELECT *, (_loaded_at AT TIME ZONE 'UTC')::DATE AS since FROM sightings),

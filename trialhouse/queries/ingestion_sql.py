@@ -113,7 +113,8 @@ INGEST_TO_MARTS = f"WITH ingested AS ({DAILY_INGEST}) {stacked_marts('ingested')
 INGEST_RESTART = f"""
 WITH {PAGE_LOADS},
 first_rows AS (
-    SELECT load_id FROM flat ANTI JOIN rejected_pages USING (load_id) ANTI JOIN trials USING (nct_id)
+    SELECT load_id
+    FROM flat ANTI JOIN rejected_pages USING (load_id) ANTI JOIN trials USING (nct_id)
     QUALIFY row_number() OVER (PARTITION BY nct_id ORDER BY _loaded_at, load_id) = 1
 ),
 sizes AS (

@@ -52,7 +52,7 @@ WITH hosted AS (SELECT nct_id, unnest({HOSTS}) AS country FROM trials),
 studied AS (SELECT nct_id, unnest({CONDITIONS}) AS condition FROM trials),
 totals AS (SELECT country, count(*) AS total FROM hosted GROUP BY country)
 SELECT country,
-       (row_number() OVER (PARTITION BY country ORDER BY count(*) DESC, condition))::INTEGER AS rank,
+       row_number() OVER (PARTITION BY country ORDER BY count(*) DESC, condition)::INTEGER AS rank,
        condition, count(*) AS n_trials, count(*) / total AS share
 FROM hosted JOIN studied USING (nct_id) JOIN totals USING (country)
 GROUP BY country, condition, total QUALIFY rank <= 10"""

@@ -16,9 +16,12 @@ from trialhouse.sources.scratch import scratch_path
 FIRST_REFRESH_AT = datetime(2025, 2, 15, tzinfo=UTC)
 
 
-def stage_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trial with its conditions lower-cased and its two dates typed."""
-    return staging.stage_trials(read_input(spark, data_dir, "trials"))
+def stage_trials(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every trial with its conditions lower-cased and its two dates typed.
+
+    With ``strict``, an impossible day such as 2024-02-30 fails the query instead of becoming null.
+    """
+    return staging.stage_trials(read_input(spark, data_dir, "trials"), strict)
 
 
 def filter_condition(spark: SparkSession, data_dir: str) -> DataFrame:

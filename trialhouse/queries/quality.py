@@ -34,6 +34,11 @@ def date_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.date_quality_audit(read_input(spark, data_dir, "trials"))
 
 
+def month_only_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the monthly reports fall short because some trials state only a month."""
+    return audits.month_only_starts(read_input(spark, data_dir, "trials")).orderBy("month")
+
+
 def country_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country names that reports break apart at commas and semicolons."""
     return audits.country_split_audit(read_input(spark, data_dir, "trials"))

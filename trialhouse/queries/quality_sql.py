@@ -29,6 +29,14 @@ SELECT nct_id, column_name, date_text,
 FROM trials UNPIVOT INCLUDE NULLS (date_text FOR column_name IN (start_date, last_update_post_date))
 WHERE {typed("date_text")} IS NULL"""
 
+MONTH_ONLY_STARTS = f"""
+SELECT (start_date[:7] || '-01')::DATE AS month,
+       count(*) FILTER (length(start_date) = 10) AS counted,
+       count(*) FILTER (length(start_date) = 7) AS missed, missed / count(*) AS missed_share
+FROM trials
+WHERE {typed("start_date")} IS NOT NULL OR {typed("(start_date || '-01')")} IS NOT NULL
+GROUP BY month"""
+
 COUNTRY_SPLIT_AUDIT = f"""
 SELECT stored_name, generate_subscripts({pieces("stored_name")}, 1)::INTEGER AS piece_no,
        unnest({pieces("stored_name")}) AS piece, n_trials

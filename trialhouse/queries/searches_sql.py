@@ -3,9 +3,10 @@
 from trialhouse.queries.sql_fragments import STUDY
 
 SELECT_COHORT = f"""
+WITH wanted AS (
+    SELECT country FROM country_places WHERE place IN ('Portugal', 'Europe')
+    UNION VALUES ('Portugal'), ('Europe')
+)
 SELECT DISTINCT load_id, row_no, {STUDY} FROM load_rows
 WHERE (contains(lower(brief_title), 'cancer') OR contains(lower(condition), 'cancer'))
-  AND list_has_any(
-      string_split(location_country, '|'),
-      list_concat(['Portugal', 'Europe'],
-                  (SELECT list(country) FROM country_places WHERE place IN ('Portugal', 'Europe'))))"""
+  AND list_has_any(string_split(location_country, '|'), (SELECT list(country) FROM wanted))"""

@@ -43,7 +43,10 @@ class Version:
 
 
 class Table:
-    """Files under a declared schema, optionally divided by one integer column."""
+    """Files under a declared schema, optionally divided by one integer column.
+
+    Writes match columns by name. Others are left out, and missing ones are stored as null.
+    """
 
     file_format = "parquet"
     file_options: Mapping[str, str] = {}
@@ -208,16 +211,25 @@ class KeyedTable(Table):
         The outcome does not depend on how rows are divided over calls, or how often they come.
         """
         with cached(latest_per_key(rows, self.key, order)) as arriving:
-            return self.upsert(newer_rows(self.read(), arriving, self.key, order), progress)
+            newer = newer_rows(self.read_keys(arriving), arriving, self.key, order)
+            return self.upsert(newer.hint("rebalance"), progress)
 
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        base = super()._rows(folders[:1])
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows of some distinct keys. If these are few, the table is not shuffled."""
+        return self._rows(self.head().folders, keys.select(*self.key))
+
+    def _rows(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        def scan(some: Sequence[str]) -> DataFrame:
+            rows = self._scan(some)
+            return rows if keys is None else rows.join(keys, self.key, "left_semi")
+
+        base = scan(folders[:1]).drop(_VERSION)
         if len(folders) <= 1:
             return base
-        changes = self._scan(folders[1:])
+        changes = scan(folders[1:])
         if len(folders) > 2:
             changes = latest_per_key(changes, self.key, [_VERSION])
-        return overwrite_keys(base, changes.drop(_VERSION), self.key)
+        return overwrite_keys(base, changes, self.key)
 
 
 def scan_table(spark: SparkSession, source: str, schema: str) -> DataFrame:

@@ -24,10 +24,10 @@ class FilterAlerts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         filters = self.spark.read.schema(FILTER_STATES).parquet(self.filters_path)
-        rows = batch.where(F.col(KEY).isNotNull()).withColumnRenamed("landed_at", "first_landed_at")
-        matches = match_saved_filters(rows, filters, keep=[KEY, "first_landed_at"])
+        matches = match_saved_filters(batch.dropna(subset=KEY), filters, keep=[KEY, "landed_at"])
+        first = matches.groupBy("filter_id", KEY).agg(F.min("landed_at").alias("first_landed_at"))
         earliest_wins = [-F.unix_micros("first_landed_at")]
-        self.alerts.upsert_newer(matches, earliest_wins, batch_id)
+        self.alerts.upsert_newer(first, earliest_wins, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

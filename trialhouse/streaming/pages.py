@@ -44,7 +44,7 @@ class PageIngest(StreamJob):
             run_together(
                 self.spark,
                 lambda: self.log.append(studies, batch_id),
-                lambda: self.set_aside.append(unusable, batch_id),
+                lambda: self.set_aside.append(unusable.hint("rebalance"), batch_id),
                 lambda: self.snapshot.upsert_newer(studies, [LOADED_AT, *STUDY_POSITION], batch_id),
             )
 

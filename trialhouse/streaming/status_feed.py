@@ -1,12 +1,10 @@
 """A feed of recruitment status changes that late rows can correct."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialhouse.functions.dates import utc_day
-from trialhouse.operators.balance import join_lookup
+from trialhouse.operators.balance import prefilter
 from trialhouse.operators.history import loaded_sightings, status_sightings, with_previous_status
 from trialhouse.operators.keys import latest_per_key
 from trialhouse.schemas import KEY, LOAD_ORDER, LOAD_POSITION, LOADED_AT
@@ -14,8 +12,7 @@ from trialhouse.sources.scratch import cached
 from trialhouse.sources.tables import KeyedTable, Table
 from trialhouse.streaming.job import StreamJob
 
-_SIGHTING = f"{KEY} string, {LOAD_POSITION}, to_status string"
-_SIGHTING_COLUMNS = (KEY, *LOAD_ORDER, "to_status")
+_SIGHTING = f"{KEY} string, {LOAD_POSITION}, day date, to_status string"
 _ROW_ID = ["load_id", "row_no"]
 
 
@@ -23,55 +20,44 @@ class StatusFeed(StreamJob):
     """Reports each row whose status differs from the trial's row before it.
 
     ``log`` holds the status of every row. ``entries`` holds the rows that are or once were a
-    trial's first or a change, with the status before them. A batch re-examines a trial only from
-    its earliest new row on, and reads only the days of the log that this needs.
+    trial's first or a change, with the status before them. A batch examines the log again only
+    from the day of its earliest row on, and writes only the entries that turn out different.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.log = Table(spark, f"{path}/log", f"{_SIGHTING}, day date")
+        self.log = Table(spark, f"{path}/log", _SIGHTING)
         schema = f"{_SIGHTING}, from_status string"
         self.entries = KeyedTable(spark, f"{path}/entries", schema, _ROW_ID)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = status_sightings(loaded_sightings(batch))
-        self.log.append(arrived.withColumn("day", utc_day(LOADED_AT)), batch_id)
-        with cached(arrived.groupBy(KEY).agg(F.min(_position()).alias("since"))) as touched:
-            first_day = touched.agg(F.min(utc_day(f"since.{LOADED_AT}"))).first()[0]
+        arrived = status_sightings(loaded_sightings(batch)).withColumn("day", utc_day(LOADED_AT))
+        with cached(arrived.groupBy(KEY).agg(F.min("day").alias("day"))) as touched:
+            first_day = touched.agg(F.min("day")).first()[0]
             if first_day is None:
                 return
-            with cached(self._rows_to_examine(touched, first_day)) as rows:
-                self.entries.upsert(self._corrections(rows), batch_id)
+            self.log.append(arrived.distinct(), batch_id)
+            only_touched = prefilter(touched.select(KEY))
+            log, entries = only_touched(self.log.read()), only_touched(self.entries.read())
+            self.entries.upsert(_corrections(log, entries, F.col("day") >= first_day), batch_id)
 
     def result(self) -> DataFrame:
         changes = self.entries.read().where(F.col("from_status") != F.col("to_status"))
         changed_at = F.col(LOADED_AT).alias("changed_at")
         return changes.select(*_ROW_ID, KEY, "from_status", "to_status", changed_at)
 
-    def _rows_to_examine(self, touched: DataFrame, first_day: date) -> DataFrame:
-        """Each touched trial's rows from ``since`` on, after one settled row that precedes them.
-
-        The status cannot have changed after the last earlier entry, so that entry stands in for
-        the whole earlier log.
-        """
-        recent = join_lookup(self.log.read().where(F.col("day") >= first_day), touched, KEY)
-        open_rows = recent.where(_position() >= F.col("since")).select(*_SIGHTING_COLUMNS)
-        earlier = join_lookup(self.entries.read(), touched, KEY).where(_position() < F.col("since"))
-        settled = latest_per_key(earlier.select(*_SIGHTING_COLUMNS), [KEY], LOAD_ORDER)
-        return open_rows.withColumn("is_open", F.lit(True)).unionByName(
-            settled.withColumn("is_open", F.lit(False))
-        )
 
-    def _corrections(self, rows: DataFrame) -> DataFrame:
-        """The open rows whose previous status is not the one that the entries imply."""
-        entered = self.entries.read().join(rows, _ROW_ID, "left_semi")
-        entered = entered.select(*_ROW_ID, F.struct("from_status").alias("entry"))
-        implied = F.when(F.col("entry").isNull(), F.col("to_status")).otherwise(
-            F.col("entry.from_status")
-        )
-        examined = with_previous_status(rows).where("is_open").join(entered, _ROW_ID, "left")
-        return examined.where(~F.col("from_status").eqNullSafe(implied))
+def _corrections(log: DataFrame, entries: DataFrame, is_open: Column) -> DataFrame:
+    """The rows of the open days whose previous status is not the one that the entries imply.
 
-
-def _position() -> Column:
-    return F.struct(*LOAD_ORDER)
+    A trial's status did not change between its last settled entry and the open days, so that entry
+    stands in for its whole earlier log.
+    """
+    open_rows = log.where(is_open)
+    settled = latest_per_key(entries.where(~is_open).drop("from_status"), [KEY], LOAD_ORDER)
+    examined = with_previous_status(open_rows.unionByName(settled), sample_from=open_rows)
+    entered = entries.where(is_open).select(*_ROW_ID, F.struct("from_status").alias("entry"))
+    entry = F.col("entry")
+    implied = F.when(entry.isNull(), F.col("to_status")).otherwise(entry["from_status"])
+    compared = examined.where(is_open).join(entered, _ROW_ID, "left")
+    return compared.where(~F.col("from_status").eqNullSafe(implied))

@@ -26,9 +26,10 @@ class TrialUpsert(StreamJob):
             self.trials.create_if_absent(stored_sightings(initial_trials))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        keyless = batch.where(batch[KEY].isNull())
         run_together(
             self.spark,
-            lambda: self.set_aside.append(batch.where(batch[KEY].isNull()), batch_id),
+            lambda: self.set_aside.append(keyless.hint("rebalance"), batch_id),
             lambda: self.trials.upsert_newer(loaded_sightings(batch), LOAD_ORDER, batch_id),
         )
 

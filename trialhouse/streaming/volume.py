@@ -46,9 +46,11 @@ class LoadVolume(StreamJob):
 def _as_bits(rows: DataFrame) -> DataFrame:
     word, bit = F.expr("shiftright(row_no, 6)"), F.expr("shiftleft(1L, row_no & 63)")
     delay = F.unix_micros("landed_at") - F.unix_micros(LOADED_AT)
-    counted = (F.lit(True), F.col(KEY).isNull(), delay > LATE_AFTER_SECONDS * 1_000_000)
+    is_late = delay > LATE_AFTER_SECONDS * 1_000_000
     return rows.groupBy("hour", "load_id", word.alias("word")).agg(
-        *(F.bit_or(F.when(test, bit).otherwise(0)).alias(name) for name, test in zip(_MASKS, counted))
+        F.bit_or(bit).alias("n_rows"),
+        F.bit_or(F.when(F.col(KEY).isNull(), bit).otherwise(0)).alias("keyless"),
+        F.bit_or(F.when(is_late, bit).otherwise(0)).alias("late_rows"),
     )
 
 
