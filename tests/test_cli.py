@@ -1,8 +1,21 @@
+from pathlib import Path
+
 import pytest
 
-from tests.builders import frame, load_row, load_run, page, study, trial, values, write_inputs
+from tests.builders import (
+    frame,
+    load_row,
+    load_run,
+    page,
+    saved_filter,
+    study,
+    trial,
+    values,
+    write_inputs,
+)
 from tests.samples import SIX_TRIALS
 from trialhouse.cli import main
+from trialhouse.plans.live_marts import LiveMarts
 from trialhouse.plans.publish import read_published
 from trialhouse.schemas import LOAD_ROWS, TRIALS
 from trialhouse.sources.jdbc import embedded_database
@@ -18,6 +31,7 @@ def run(spark, tmp_path, capsys):
         study_pages=[page(1, 1, study("P")), page(2, 1, study(None))],
         csv_lines=[(3, 1, "C,,,,,,,")],
         load_rows=[load_row(4, 1, "R")],
+        filter_states=[saved_filter(1)],
     )
 
     def run_line(line: str, status: int = 0) -> str:
@@ -59,6 +73,19 @@ def test_the_dashboard_and_its_export_take_the_same_filter(spark, run, tmp_path)
     assert "nothing was written" in run(f"export {choice} --search-text zzz --output ~/none")
 
 
+def test_stored_tables_are_refreshed_in_place(spark, run, tmp_path):
+    inputs = "--snapshot ~/trials.parquet --rows ~/load_rows.parquet"
+    for rewritten in (1, 0):
+        assert f"Rewrote {rewritten} " in run(f"refresh-staged {inputs} --state ~/staged")
+    run(f"refresh-marts {inputs} --state ~/marts")
+    statuses = LiveMarts(spark, str(tmp_path / "marts")).read()["status_distribution"]
+    assert ("unknown", 2) in values(statuses)
+
+    inputs = "--snapshot ~/trials.parquet --filters ~/filter_states.parquet"
+    folder = run(f"refresh-saved-filters {inputs} --state ~/saved").split("file:")[1].strip()
+    assert len(list(Path(folder).glob("filter_id=1/*.csv"))) == 1
+
+
 def test_a_stream_and_a_query(run, tmp_path):
     frame(LOAD_ROWS, [load_row(1, 1, "STREAMED")]).write.parquet(str(tmp_path / "landing"))
     assert "STREAMED" in run("stream trials --landing ~/landing --state ~/state")

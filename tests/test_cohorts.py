@@ -41,7 +41,7 @@ def test_a_search_asks_what_it_last_sent(spark):
 def test_search_expressions(places):
     trials = [
         trial("A", condition="Oral Cancer; Lung Cancer", location_country="Peru|Spain"),
-        trial("B", condition="Head and Neck Cancer", location_country="Korea, Republic of"),
+        trial("B", condition="Head and Neck Neoplasms", location_country="Korea, Republic of"),
         trial("C", brief_title="Behavioral study of LUNG-cancer", location_country="spain"),
         trial("D", condition="Lung; Cancer"),
         trial("E"),
@@ -50,6 +50,7 @@ def test_search_expressions(places):
         ("oral", ""): "A",
         ("lung cancer", ""): "AC",
         ("head and neck", ""): "B",
+        ("neck tumor", ""): "B",
         ("lung AND cancer", ""): "ACD",
         ("oral OR neck OR oral", ""): "AB",
         ("cancer NOT lung", ""): "B",
@@ -81,6 +82,7 @@ def test_replayed_searches_equal_a_scan_of_the_sample_trials(spark, data_root):
         wanted = asked + [country for country, place in members if place in asked]
         sites = {name.strip(" ").lower() for name in countries.split("|")}
         pattern = r"(?<![^\W_])" + r"[\W_]+".join(phrase.split()) + r"(?![^\W_])"
+        pattern = pattern.replace("cancer", "(cancers?|neoplasms?|tumou?rs?|malignanc(y|ies))")
         on_topic = any(re.search(pattern, text.lower()) for text in [title, *conditions.split(";")])
         return on_topic and not sites.isdisjoint(map(str.lower, wanted))
 

@@ -103,10 +103,7 @@ def test_topics_recover_planted_groups_and_place_unseen_trials(model_dir):
     titles = ["A study of exercise", "A study of diet", "A study of sleep", None]
     planted = [{"condition": c, "brief_title": t} for c in conditions for t in titles * 3]
     names = [row[2] for row in values(trial_topics(numbered(*planted, {}), model_dir, topics=3))]
-    assert names.pop() is None
-    assert len(set(names)) == 3
-    for given, name in zip(planted, names):
-        assert name.startswith(", ".join(sorted(given["condition"].lower().split())))
+    assert names == ["breast"] * 12 + ["hodgkin, lymphoma"] * 12 + ["melanoma, uveal"] * 12 + [None]
     unseen = assign_topics(numbered({"brief_title": "Vaccine for lymphoma"}), model_dir)
     assert "lymphoma" in values(unseen, "topic")[0]
 

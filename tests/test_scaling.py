@@ -89,7 +89,7 @@ def test_a_hot_key_is_sliced_evenly_although_all_its_rows_share_one_time(spark,
         "if(id % 3 = 0, 'hot', string(id % 999)) AS k", "timestamp_micros(7) AS at", "id"
     )
     arranged = timeline.Timeline.of(rows, "k", ["at", "id"])
-    sizes = [row["count"] for row in arranged.sliced.groupBy("k", "slice_no").count().collect()]
+    sizes = [row["count"] for row in arranged.sliced.groupBy("k", "_slice").count().collect()]
     assert sum(sizes) == 32_000
     assert max(sizes) < 6_000
 

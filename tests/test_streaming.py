@@ -75,6 +75,7 @@ def test_results_survive_disorder_restarts_and_a_replay(spark, tmp_path, monkeyp
 def test_pages_are_logged_once_and_the_unusable_set_aside(spark, tmp_path):
     runs = input_path(write_inputs(tmp_path, load_runs=[load_run(1)]), "load_runs")
     landed = [page(1, 1, study("A", "x"), {}, study("A", "y")), page(1, 2, body=None), page(1, 3)]
+    landed.append(page(2, 7, study("B")))
     job = PageIngest(spark, str(tmp_path / "state"), runs)
     landing = land(tmp_path / "landing", STUDY_PAGES, landed * 2)
     job.catch_up(landing)
@@ -83,7 +84,7 @@ def test_pages_are_logged_once_and_the_unusable_set_aside(spark, tmp_path):
     assert values(job.result(), "brief_title") == ["y"]
     assert values(job.log.read(), "brief_title") == ["x", "y"]
     aside = values(job.set_aside.read(), "reason", "page_no", "study_no")
-    assert aside == [("null_key", 1, 2), ("unreadable", 2, None)]
+    assert aside == [("null_key", 1, 2), ("unknown_load", 7, None), ("unreadable", 2, None)]
 
 
 def test_a_late_row_replaces_nothing_and_keyless_rows_are_set_aside(spark, tmp_path):

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, plan_of, values
+from trialhouse import scratch
 from trialhouse.operators.keys import latest_per_key
-from trialhouse.sources import scratch
 from trialhouse.sources.tables import KeyedTable, Table, scan_table
 
 SCHEMA = "k string, v int"

@@ -14,17 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from trialhouse.operators.filters import TrialFilter
 from trialhouse.plans import bulk_load, models
 from trialhouse.plans.daily_flow import run_daily_flow
-from trialhouse.plans.dashboard import DashboardView, open_dashboard
+from trialhouse.plans.dashboard import (
+    DashboardView,
+    export_filter_listings,
+    open_dashboard,
+    store_filter_panels,
+)
 from trialhouse.plans.ingest import LoadPeriod, run_daily_ingest
+from trialhouse.plans.live_marts import LiveMarts
 from trialhouse.plans.publish import DEFAULT_TABLE, publish_snapshot
+from trialhouse.plans.staged_by_year import StagedByYear
 from trialhouse.plans.warehouse import Warehouse
 from trialhouse.queries.catalog import all_queries
-from trialhouse.schemas import TRIALS
+from trialhouse.schemas import FILTER_STATES, LOAD_ROWS, TRIALS
+from trialhouse.scratch import cached
 from trialhouse.session import build_session
 from trialhouse.sources.csv_files import export_csv
 from trialhouse.sources.inputs import input_path, read_input
 from trialhouse.sources.jdbc import Database
-from trialhouse.sources.scratch import cached
 from trialhouse.sources.tables import scan_table
 from trialhouse.streaming.alerts import FilterAlerts
 from trialhouse.streaming.job import StreamJob
@@ -95,6 +102,30 @@ def check_models(spark: SparkSession, args: Arguments) -> None:
     print("All model tests passed.")
 
 
+def refresh_staged(spark: SparkSession, args: Arguments) -> None:
+    """Merge loaded rows into the staged table that is divided by start year."""
+    staged = StagedByYear(spark, args.state)
+    staged.create_if_absent(scan_table(spark, args.snapshot, TRIALS))
+    years = staged.refresh(scan_table(spark, args.rows, LOAD_ROWS))
+    print(f"Rewrote {len(years)} partitions.")
+
+
+def refresh_marts(spark: SparkSession, args: Arguments) -> None:
+    """Update the four stored marts by the changes that loaded rows bring."""
+    marts = LiveMarts(spark, args.state)
+    marts.create_if_absent(scan_table(spark, args.snapshot, TRIALS))
+    marts.refresh(scan_table(spark, args.rows, LOAD_ROWS))
+
+
+def refresh_saved_filters(spark: SparkSession, args: Arguments) -> None:
+    """Replace the stored charts and the CSV downloads of all saved filters."""
+    trials = scan_table(spark, args.snapshot, TRIALS)
+    filters = scan_table(spark, args.filters, FILTER_STATES)
+    store_filter_panels(trials, filters, f"{args.state}/panels")
+    exports = export_filter_listings(trials, filters, f"{args.state}/exports")
+    print("Downloads are in", *exports.current_folders())
+
+
 def dashboard(spark: SparkSession, args: Arguments) -> None:
     """Compute the dashboard's tables for a filter."""
     for name, rows in vars(_dashboard_view(spark, args)).items():
@@ -166,6 +197,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command(check_models).add_argument("--snapshot", required=True, help=_TABLE_HELP)
 
+    for run in (refresh_staged, refresh_marts, refresh_saved_filters):
+        refreshing = command(run)
+        refreshing.add_argument("--snapshot", required=True, help=_TABLE_HELP)
+        other_input = "--filters" if run is refresh_saved_filters else "--rows"
+        refreshing.add_argument(other_input, required=True, help=_TABLE_HELP)
+        refreshing.add_argument("--state", required=True, help="the folder of the job's own tables")
+
     for run in (dashboard, export):
         filtering = command(run)
         filtering.add_argument("--snapshot", required=True, help=_TABLE_HELP)

@@ -6,6 +6,19 @@ from pyspark.sql import functions as F
 # Every white space character; the last one is the ideographic space, U+3000.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
+# Words that mean the same as "cancer".
+CANCER_SYNONYMS = (
+    "cancers",
+    "malignancies",
+    "malignancy",
+    "neoplasm",
+    "neoplasms",
+    "tumor",
+    "tumors",
+    "tumour",
+    "tumours",
+)
+
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 

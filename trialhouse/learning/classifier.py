@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialhouse.functions.text import words
-from trialhouse.sources.scratch import cached
+from trialhouse.scratch import cached
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 

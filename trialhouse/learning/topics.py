@@ -7,12 +7,19 @@ from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemove
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialhouse.functions.text import words
+from trialhouse.functions.text import CANCER_SYNONYMS, words
 from trialhouse.operators.balance import spread
 from trialhouse.schemas import KEY
-from trialhouse.sources.scratch import cached
+from trialhouse.scratch import cached
 
-DEFAULT_TOPICS = 24
+DEFAULT_TOPICS = 32
+
+# Words for any cancer, its stage or any study, which do not say what is studied.
+GENERIC_WORDS = (
+    *("cancer", "carcinoma", *CANCER_SYNONYMS),
+    *("advanced", "metastatic", "recurrent", "refractory", "relapsed"),
+    *("phase", "study", "trial"),
+)
 
 # A word is used if it is in between these shares of the trials.
 _MIN_TERM_SHARE, _MAX_TERM_SHARE = 0.002, 0.5
@@ -20,7 +27,8 @@ _MAX_TERMS = 20_000
 # Titles mostly describe the design; conditions say what is studied and count this many times.
 _CONDITION_WEIGHT = 3
 _MAX_ITERATIONS = 12
-_NAME_WORDS = 3
+# A name has up to this many words, each with this share of the weight of the first.
+_NAME_WORDS, _MIN_NAME_WEIGHT = 3, 0.3
 
 
 def trial_topics(trials: DataFrame, model_dir: str, topics: int = DEFAULT_TOPICS) -> DataFrame:
@@ -68,11 +76,13 @@ def assign_topics(trials: DataFrame, model_dir: str) -> DataFrame:
 
 
 def _with_terms(trials: DataFrame) -> DataFrame:
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    conditions = F.array_repeat(F.array_distinct(words("condition")), _CONDITION_WEIGHT)
-    terms = F.concat(F.array_distinct(words("brief_title")), F.flatten(conditions))
-    telling = F.filter(terms, lambda term: (F.length(term) > 2) & ~term.isin(stop_words))
-    return trials.select(KEY, telling.alias("terms"))
+    stop_words = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *GENERIC_WORDS])
+    title, conditions = (
+        F.array_except(words(name), F.split(F.lit(stop_words), " "))
+        for name in ("brief_title", "condition")
+    )
+    terms = F.concat(title, F.flatten(F.array_repeat(conditions, _CONDITION_WEIGHT)))
+    return trials.select(KEY, F.filter(terms, lambda term: F.length(term) > 2).alias("terms"))
 
 
 def _has_terms() -> Column:
@@ -81,4 +91,4 @@ def _has_terms() -> Column:
 
 def _name(center: np.ndarray, vocabulary: np.ndarray) -> str:
     heaviest = np.lexsort((vocabulary, -center))[:_NAME_WORDS]
-    return ", ".join(vocabulary[index] for index in heaviest if center[index] > 0)
+    return ", ".join(vocabulary[heaviest[center[heaviest] >= _MIN_NAME_WEIGHT * center.max()]])

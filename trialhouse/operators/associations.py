@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trialhouse.functions.lists import condition_names, host_countries
 from trialhouse.operators.balance import join_lookup
 from trialhouse.operators.graphs import connected_components, weighted_pagerank
-from trialhouse.sources.scratch import materialize
+from trialhouse.scratch import materialize
 
 TOP_CONDITIONS = 10
 

@@ -17,8 +17,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     aggregate before or after the join shares its partitioning. Null-safe equality partitions on
     derived expressions that no aggregate shares, so the split stays possible.
     """
-    renamed = lookup.withColumnRenamed(key, "lookup_key")
-    return rows.join(renamed, F.col(key).eqNullSafe(F.col("lookup_key")), how).drop("lookup_key")
+    renamed = lookup.withColumnRenamed(key, "_lookup")
+    return rows.join(renamed, F.col(key).eqNullSafe(F.col("_lookup")), how).drop("_lookup")
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

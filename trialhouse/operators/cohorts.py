@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialhouse.functions.lists import country_pieces, stored_countries
-from trialhouse.functions.text import longest, lowered, strip, words
+from trialhouse.functions.text import CANCER_SYNONYMS, longest, lowered, strip, words
 from trialhouse.operators.balance import broadcast_if_small, join_lookup
 from trialhouse.schemas import KEY, STUDY_COLUMNS
-from trialhouse.sources.scratch import materialize
+from trialhouse.scratch import materialize
 
 # What a search asks for when it does not say.
 DEFAULT_TERM = "cancer"
@@ -58,8 +58,8 @@ def replay_searches(searches: DataFrame, trials: DataFrame, country_places: Data
 
     A condition is phrases joined by upper-case ``OR``, ``AND`` and ``NOT``, with ``OR`` binding
     weakest and no grouping. A phrase matches whole consecutive words, in any case, within the
-    title or one condition. A location is countries or regions joined by ``OR``. A blank
-    expression restricts nothing.
+    title or one condition, and "cancer" and its synonyms match each other. A location is countries
+    or regions joined by ``OR``. A blank expression restricts nothing.
 
     Searches that ask the same share their rows, which name the ``first_search_id`` and the number
     ``n_searches`` of them; otherwise the result would grow with searches times trials. Use
@@ -135,4 +135,5 @@ def _wanted_countries(searches: DataFrame, country_places: DataFrame) -> DataFra
 
 def _spaced(text: Column) -> Column:
     """Words between single spaces, so that containment respects word boundaries."""
-    return F.concat(F.lit(" "), F.array_join(words(text), " "), F.lit(" "))
+    spaced = F.concat(F.lit(" "), F.array_join(words(text), " "), F.lit(" "))
+    return F.regexp_replace(spaced, f" (?:{'|'.join(CANCER_SYNONYMS)})(?= )", " cancer")

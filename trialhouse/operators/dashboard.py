@@ -124,4 +124,4 @@ def top_k(rows: DataFrame, k: int, order: Sequence[Column], per: Sequence[str] =
     if not per:
         return rows.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
+    return rows.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")

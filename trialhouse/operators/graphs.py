@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialhouse.operators.balance import join_lookup
-from trialhouse.sources.scratch import materialize
+from trialhouse.scratch import materialize
 
 DAMPING = 0.85
 MAX_LOCAL_EDGES = 100_000

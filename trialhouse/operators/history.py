@@ -109,15 +109,20 @@ def trial_history(trials: DataFrame, load_rows: DataFrame) -> DataFrame:
 
 
 def load_change_counts(trials: DataFrame, load_rows: DataFrame) -> DataFrame:
-    """Per load, how many rows were new, changed, merely fetched again, or without a key."""
+    """Per load, how many rows were new, changed, merely fetched again, or without a key.
+
+    Rows are compared by the SHA-256 digest of their attributes, so no text is shuffled.
+    """
+    digest = F.unhex(F.sha2(F.to_json(_content()), 256)).alias("digest")
+    digests = sightings(trials, load_rows).select(KEY, *LOAD_ORDER, digest)
     kind = (
         F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before") == _content(), "unchanged")
+        .when(F.col("before") == F.col("digest"), "unchanged")
         .otherwise("changed")
     )
     keyed = (
-        Timeline.of(sightings(trials, load_rows), KEY, LOAD_ORDER)
-        .annotate(before=previous(_content()))
+        Timeline.of(digests, KEY, LOAD_ORDER)
+        .annotate(before=previous(F.col("digest")))
         .rows()
         .where(F.col("load_id").isNotNull())
         .select("load_id", kind.alias("kind"))

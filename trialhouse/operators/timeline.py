@@ -22,7 +22,7 @@ _SAMPLES_PER_SLICE = 16
 # At most twice as many cuts are collected, and four times as many summaries are broadcast.
 _MAX_SLICES = 50_000
 
-_SLICE = "slice_no"
+_SLICE = "_slice"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
 
@@ -110,7 +110,7 @@ class Timeline:
         # An ordinary key's copies are few and lie side by side, so they need no extra shuffle.
         window = Window.partitionBy(key).orderBy(*order)
         is_first = F.row_number().over(window) == F.rank().over(window)
-        whole = rows.withColumn("is_first", is_first).where("is_first").drop("is_first")
+        whole = rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
         return cls(key, order, whole, sliced)
 
     def annotate(self, **lookups: Lookup) -> Self:
@@ -172,11 +172,11 @@ def _number_slices(rows: DataFrame, cuts: list[dict], position_type: StructType)
     strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
 
     def advance(count: Column, stride: Column) -> Column:
-        is_passed = F.get(sorted_cuts, count + stride - 1) <= F.col("position")
+        is_passed = F.get(sorted_cuts, count + stride - 1) <= F.col("_position")
         return F.when(is_passed, count + stride).otherwise(count)
 
     return (
-        rows.withColumn("position", F.struct(*position_type.names))
+        rows.withColumn("_position", F.struct(*position_type.names))
         .withColumn(_SLICE, F.aggregate(F.lit(strides), F.lit(0), advance))
-        .drop("position")
+        .drop("_position")
     )

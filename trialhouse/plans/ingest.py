@@ -17,8 +17,8 @@ from trialhouse.operators import loads
 from trialhouse.operators.balance import prefilter, spread
 from trialhouse.plans.warehouse import Warehouse
 from trialhouse.schemas import KEY
+from trialhouse.scratch import cached
 from trialhouse.sources.inputs import read_input
-from trialhouse.sources.scratch import cached
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialhouse.operators.history import loaded_sightings, stored_sightings
+from trialhouse.operators.history import stored_sightings
 from trialhouse.operators.keys import REPLACED
 from trialhouse.operators.marts import MARTS, Mart
 from trialhouse.operators.staging import stage_columns
@@ -15,6 +15,7 @@ from trialhouse.schemas import KEY, LOAD_ORDER, LOAD_POSITION
 from trialhouse.sources.tables import KeyedTable, Table
 
 _COUNTED = ("condition", "overall_status", "start_date", "location_country")
+NEEDED_COLUMNS = (KEY, *_COUNTED, *LOAD_ORDER)
 
 
 class LiveMarts:
@@ -39,7 +40,7 @@ class LiveMarts:
 
     def refresh(self, load_rows: DataFrame) -> None:
         """Apply loaded rows, in any order and as often as they come."""
-        rows = loaded_sightings(load_rows).select(KEY, *_COUNTED, *LOAD_ORDER)
+        rows = load_rows.select(*NEEDED_COLUMNS).dropna(subset=KEY)
         self.trials.upsert_newer(rows, LOAD_ORDER)
         self._catch_up()
 

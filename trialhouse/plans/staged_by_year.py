@@ -10,7 +10,7 @@ from trialhouse.operators.history import loaded_sightings, stored_sightings
 from trialhouse.operators.keys import REPLACED, latest_per_key, newer_rows, overwrite_keys
 from trialhouse.operators.staging import stage_columns
 from trialhouse.schemas import KEY, LOAD_ORDER, LOAD_POSITION, STAGED, STUDY_COLUMNS
-from trialhouse.sources.scratch import cached
+from trialhouse.scratch import cached
 from trialhouse.sources.tables import Table
 
 YEAR = "start_year"

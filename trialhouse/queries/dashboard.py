@@ -14,9 +14,9 @@ from trialhouse.plans.dashboard import (
     open_dashboard,
     store_filter_panels,
 )
+from trialhouse.scratch import scratch_path
 from trialhouse.sources.csv_files import export_csv, read_csv
 from trialhouse.sources.inputs import read_input
-from trialhouse.sources.scratch import scratch_path
 from trialhouse.sources.tables import Table
 
 # On this day the default window runs from 2022-01-01 to 2025-01-01.

@@ -5,8 +5,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from trialhouse.operators import history
+from trialhouse.scratch import scratch_path
 from trialhouse.sources.inputs import read_input
-from trialhouse.sources.scratch import scratch_path
 from trialhouse.sources.tables import Table
 
 PAST_MOMENT = datetime(2025, 2, 15, 12, tzinfo=UTC)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialhouse.learning import early_stop, study_type, topics
 from trialhouse.operators import associations, sketches, trends
+from trialhouse.scratch import scratch_path
 from trialhouse.sources.inputs import read_input
-from trialhouse.sources.scratch import scratch_path
 from trialhouse.sources.tables import Table
 
 # Trends cover the years 2022 to 2024.

@@ -10,8 +10,8 @@ from trialhouse.plans.live_marts import LiveMarts
 from trialhouse.plans.models import SNAPSHOT_VIEW, build_models, check_models, publish_views
 from trialhouse.plans.staged_by_year import StagedByYear
 from trialhouse.schemas import KEY
+from trialhouse.scratch import scratch_path
 from trialhouse.sources.inputs import read_input
-from trialhouse.sources.scratch import scratch_path
 
 FIRST_REFRESH_AT = datetime(2025, 2, 15, tzinfo=UTC)
 

@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from trialhouse.operators.marts import int_counts
+from trialhouse.scratch import scratch_path
 from trialhouse.sources.inputs import input_path, read_input
-from trialhouse.sources.scratch import scratch_path
 from trialhouse.streaming.alerts import FilterAlerts
 from trialhouse.streaming.job import StreamJob
 from trialhouse.streaming.pages import PageIngest

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialhouse.operators.flatten import blank_to_null
 from trialhouse.schemas import STUDY
+from trialhouse.scratch import cached
 from trialhouse.sources.files import Folder
-from trialhouse.sources.scratch import cached
 from trialhouse.sources.tables import Table
 
 # By default Spark escapes quotes with a backslash, trims padding and writes "" for empty text.

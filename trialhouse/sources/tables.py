@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trialhouse.operators.keys import latest_per_key, newer_rows, overwrite_keys
+from trialhouse.scratch import cached
 from trialhouse.sources.files import Folder
-from trialhouse.sources.scratch import cached
 
 _VERSION = "version"
 _MANIFESTS = "_manifests"
@@ -125,6 +125,10 @@ class Table:
         """Rewrite the current rows into one folder."""
         return self.replace(self.read())
 
+    def current_folders(self) -> list[str]:
+        """Where the files of the current version lie."""
+        return [self.folder.child(folder) for folder in self.head().folders]
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier or failed writes that the current version does not need."""
         head = self.head()

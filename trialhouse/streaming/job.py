@@ -20,6 +20,8 @@ class StreamJob(ABC):
     """Reads a landing folder of Parquet files; keeps its tables and its progress under ``path``."""
 
     input_schema = LOAD_ROWS
+    # Spark cannot prune columns through foreachBatch, so a job names the ones that it needs.
+    input_columns: Sequence[str] = ("*",)
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -43,7 +45,9 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             reader.parquet(landing)
+            .select(*self.input_columns)
             .writeStream.foreachBatch(self.process)
+            .queryName(f"{type(self).__name__} {self.path}")
             .option("checkpointLocation", f"{self.path}/progress")
             .trigger(**trigger)
             .start()

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialhouse.operators.balance import spread
+from trialhouse.operators.balance import join_lookup, spread
 from trialhouse.operators.flatten import flatten_pages
 from trialhouse.operators.loads import UNREADABLE
 from trialhouse.operators.pages import STUDY_POSITION
 from trialhouse.operators.quality import NULL_KEY
 from trialhouse.plans.concurrency import run_together
 from trialhouse.schemas import KEY, LOAD_RUNS, LOADED_AT, STUDY_PAGES, TRIAL_COLUMNS, TRIALS
-from trialhouse.sources.scratch import cached
+from trialhouse.scratch import cached
 from trialhouse.sources.tables import KeyedTable, Table
 from trialhouse.streaming.job import StreamJob
 
+UNKNOWN_LOAD = "unknown_load"
+
 _STUDIES = f"load_id bigint, page_no int, study_no int, {TRIALS}"
 
 
@@ -21,7 +23,8 @@ class PageIngest(StreamJob):
     """Folds pages into a snapshot as they land, however late.
 
     Unlike the daily job it never waits for a whole load, so it rejects none. Every study with a
-    key goes to ``log``; unreadable pages and the other studies go to ``set_aside``.
+    key goes to ``log``. The other studies, unreadable pages and the pages of loads that are not
+    registered go to ``set_aside``.
     """
 
     input_schema = STUDY_PAGES
@@ -38,15 +41,22 @@ class PageIngest(StreamJob):
         runs = self.spark.read.schema(LOAD_RUNS).parquet(self.runs_path)
         with cached(flatten_pages(spread(batch), runs, keep_empty_pages=True)) as rows:
             studies = rows.where(F.col(KEY).isNotNull())
-            keyless = F.col(KEY).isNull() & F.col("study_no").isNotNull()
-            reason = F.when(~F.col("readable"), UNREADABLE).when(keyless, NULL_KEY)
-            unusable = rows.withColumn("reason", reason).dropna(subset="reason")
+            unusable = _unusable(rows, batch, runs).hint("rebalance")
             run_together(
                 self.spark,
                 lambda: self.log.append(studies, batch_id),
-                lambda: self.set_aside.append(unusable.hint("rebalance"), batch_id),
+                lambda: self.set_aside.append(unusable, batch_id),
                 lambda: self.snapshot.upsert_newer(studies, [LOADED_AT, *STUDY_POSITION], batch_id),
             )
 
     def result(self) -> DataFrame:
         return self.snapshot.read().select(*TRIAL_COLUMNS)
+
+
+def _unusable(flat: DataFrame, pages: DataFrame, runs: DataFrame) -> DataFrame:
+    keyless = F.col(KEY).isNull() & F.col("study_no").isNotNull()
+    reason = F.when(~F.col("readable"), UNREADABLE).when(keyless, NULL_KEY)
+    faulty = flat.withColumn("reason", reason).dropna(subset="reason")
+    strays = join_lookup(pages.select("load_id", "page_no"), runs, "load_id", "left_anti")
+    unknown = strays.distinct().withColumn("reason", F.lit(UNKNOWN_LOAD))
+    return faulty.unionByName(unknown, allowMissingColumns=True)

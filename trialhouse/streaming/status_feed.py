@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from trialhouse.functions.dates import utc_day
 from trialhouse.operators.balance import prefilter
-from trialhouse.operators.history import loaded_sightings, status_sightings, with_previous_status
+from trialhouse.operators.history import status_sightings, with_previous_status
 from trialhouse.operators.keys import latest_per_key
 from trialhouse.schemas import KEY, LOAD_ORDER, LOAD_POSITION, LOADED_AT
-from trialhouse.sources.scratch import cached
+from trialhouse.scratch import cached
 from trialhouse.sources.tables import KeyedTable, Table
 from trialhouse.streaming.job import StreamJob
 
@@ -24,6 +24,8 @@ class StatusFeed(StreamJob):
     from the day of its earliest row on, and writes only the entries that turn out different.
     """
 
+    input_columns = (KEY, *LOAD_ORDER, "overall_status")
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.log = Table(spark, f"{path}/log", _SIGHTING)
@@ -31,13 +33,13 @@ class StatusFeed(StreamJob):
         self.entries = KeyedTable(spark, f"{path}/entries", schema, _ROW_ID)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = status_sightings(loaded_sightings(batch)).withColumn("day", utc_day(LOADED_AT))
-        with cached(arrived.groupBy(KEY).agg(F.min("day").alias("day"))) as touched:
-            first_day = touched.agg(F.min("day")).first()[0]
+        statuses = status_sightings(batch.dropna(subset=KEY)).distinct()
+        with cached(statuses.withColumn("day", utc_day(LOADED_AT))) as arrived:
+            first_day = arrived.agg(F.min("day")).first()[0]
             if first_day is None:
                 return
-            self.log.append(arrived.distinct(), batch_id)
-            only_touched = prefilter(touched.select(KEY))
+            self.log.append(arrived, batch_id)
+            only_touched = prefilter(arrived.select(KEY).distinct())
             log, entries = only_touched(self.log.read()), only_touched(self.entries.read())
             self.entries.upsert(_corrections(log, entries, F.col("day") >= first_day), batch_id)
 

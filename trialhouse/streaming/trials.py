@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialhouse.operators.history import loaded_sightings, stored_sightings
 from trialhouse.plans.concurrency import run_together
-from trialhouse.plans.live_marts import LiveMarts
+from trialhouse.plans.live_marts import NEEDED_COLUMNS, LiveMarts
 from trialhouse.schemas import KEY, LOAD_ORDER, LOAD_POSITION, LOAD_ROWS, STUDY, TRIAL_COLUMNS
 from trialhouse.sources.tables import KeyedTable, Table
 from trialhouse.streaming.job import StreamJob
@@ -40,6 +40,8 @@ class TrialUpsert(StreamJob):
 class StatusMonthMart(StreamJob):
     """Keeps the starts per month and status current while rows move trials between cells."""
 
+    input_columns = NEEDED_COLUMNS
+
     def __init__(self, spark: SparkSession, path: str, initial_trials: DataFrame | None = None):
         super().__init__(spark, path)
         self.marts = LiveMarts(spark, path, [_MART])

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialhouse.functions.dates import SECONDS_PER_HOUR, hour_number
-from trialhouse.schemas import KEY, LOADED_AT
+from trialhouse.schemas import KEY, LOAD_ORDER, LOADED_AT
+from trialhouse.scratch import cached
 from trialhouse.sources.tables import KeyedTable, Table
 from trialhouse.streaming.job import StreamJob
 
@@ -22,6 +23,8 @@ class LoadVolume(StreamJob):
     of hours that it touches.
     """
 
+    input_columns = (KEY, *LOAD_ORDER, "landed_at")
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         seen_schema = f"hour bigint, load_id bigint, word int, {_MASK_SCHEMA}"
@@ -30,11 +33,11 @@ class LoadVolume(StreamJob):
         self.counts = KeyedTable(spark, f"{path}/counts", counts_schema, ["hour"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("hour", hour_number(LOADED_AT))
-        first_hour, last_hour = rows.agg(F.min("hour"), F.max("hour")).first()
-        if first_hour is None:
-            return
-        self.seen.append(_as_bits(rows), batch_id)
+        with cached(_as_bits(batch)) as words:
+            first_hour, last_hour = words.agg(F.min("hour"), F.max("hour")).first()
+            if first_hour is None:
+                return
+            self.seen.append(words, batch_id)
         touched = self.seen.read().where(F.col("hour").between(first_hour, last_hour))
         self.counts.upsert(_count_bits(touched), batch_id)
 
@@ -47,7 +50,7 @@ def _as_bits(rows: DataFrame) -> DataFrame:
     word, bit = F.expr("shiftright(row_no, 6)"), F.expr("shiftleft(1L, row_no & 63)")
     delay = F.unix_micros("landed_at") - F.unix_micros(LOADED_AT)
     is_late = delay > LATE_AFTER_SECONDS * 1_000_000
-    return rows.groupBy("hour", "load_id", word.alias("word")).agg(
+    return rows.groupBy(hour_number(LOADED_AT).alias("hour"), "load_id", word.alias("word")).agg(
         F.bit_or(bit).alias("n_rows"),
         F.bit_or(F.when(F.col(KEY).isNull(), bit).otherwise(0)).alias("keyless"),
         F.bit_or(F.when(is_late, bit).otherwise(0)).alias("late_rows"),
