@@ -5,6 +5,15 @@ from pyspark.sql import functions as F
 
 _END_MARK = "end of document 5f1c9e"
 
+# The JSON types by Spark's names for them. All other names are those of numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "ARRAY": "array",
+    "OBJECT": "object",
+    "VOID": "null",
+}
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of an object's repeated keys hold, instead of refusing the document.
@@ -44,14 +53,6 @@ def only_integer(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """The name of a variant's JSON type, or ``absent`` where there is no value at all."""
-    # The casts tell containers apart without working out the schema of all that is in them.
-    scalar_type = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), "absent")
-        .when(F.is_variant_null(value), "null")
-        .when(value.try_cast("array<boolean>").isNotNull(), "array")
-        .when(value.try_cast("map<string, boolean>").isNotNull(), "object")
-        .when(scalar_type == "STRING", "string")
-        .when(scalar_type == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    name = F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1))
+    return F.when(value.isNull(), "absent").otherwise(F.coalesce(name, F.lit("number")))

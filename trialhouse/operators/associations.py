@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialhouse.functions.lists import condition_names, host_countries
-from trialhouse.operators.balance import join_lookup
+from trialhouse.operators.balance import broadcast_if_small, join_lookup
 from trialhouse.operators.graphs import connected_components, weighted_pagerank
 from trialhouse.scratch import materialize
 
@@ -82,7 +82,7 @@ def _condition_links(
     and any two of which one is over ``one_in`` times as frequent as the other.
     """
     mentions = lists.select("list_id", "trials", F.explode_outer("names").alias("name"))
-    frequent = totals.where(F.col("n_trials") >= min_shared)
+    frequent = broadcast_if_small(totals.where(F.col("n_trials") >= min_shared))
     rarest_first = (
         join_lookup(mentions, frequent, "name")
         .groupBy("list_id", "trials")

@@ -21,7 +21,6 @@ TOP_COUNTRIES = 20
 TRAILING_MONTHS = 24
 LISTING_ROWS = 500
 
-PANEL_CELL = "panel string, month date, label string"
 LISTING_COLUMNS = (
     KEY,
     "brief_title",
@@ -89,29 +88,34 @@ def chart_panels(trials: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The four charts over filtered trials as rows of ``panel, month, label, n``.
 
     ``monthly``, ``status`` and ``month_status`` count trials, and ``countries`` holds
-    :func:`top_countries`. Each trial names the cells that it adds to, so one pass fills them all.
+    :func:`top_countries`. One pass fills them all: a trial gives one row for itself and one for
+    each country, and the three counting panels are rolled up from the sums.
     """
-
-    def cell(panel: str, month: Column | None = None, label: Column | None = None) -> Column:
-        return F.struct(F.lit(panel), F.lit(month), F.lit(label)).cast(f"struct<{PANEL_CELL}>")
-
-    month, status = F.col("month"), F.col("status")
-    cells = F.concat(
-        F.array(
-            cell("monthly", month),
-            cell("status", label=status),
-            cell("month_status", month, status),
-        ),
-        F.transform("countries", lambda country: cell("countries", label=country)),
-    )
     charted = trials.select(
         *per,
         month_of(typed_date("start_date")).alias("month"),
         status_label().alias("status"),
         F.coalesce(country_pieces(), F.array()).alias("countries"),
     )
-    added = charted.select(*per, F.inline(cells))
-    counts = added.groupBy(*added.columns).agg(F.count("*").alias("n"))
+    itself_and_countries = F.array_prepend("countries", F.lit(None).cast("string"))
+    is_trial = F.col("country").isNull()
+    sums = (
+        charted.withColumn("country", F.explode(itself_and_countries))
+        .withColumns({name: F.when(is_trial, F.col(name)) for name in ("month", "status")})
+        .groupBy(*per, "month", "status", "country")
+        .count()
+    )
+    cells = """stack(4,
+        'monthly', month, NULL,
+        'status', NULL, status,
+        'month_status', month, status,
+        'countries', NULL, country) AS (panel, month, label)"""
+    counts = (
+        sums.select(*per, "count", F.expr(cells))
+        .dropna(how="all", subset=["month", "label"])
+        .groupBy(*per, "panel", "month", "label")
+        .agg(F.sum("count").alias("n"))
+    )
     # Only countries compete for a place; every other cell is a contest of its own.
     contest = F.when(F.col("panel") != "countries", F.struct("panel", "month", "label"))
     order = [F.desc("n"), F.asc("label")]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trialhouse.functions.dates import SECONDS_PER_DAY, typed_date, utc_day, utc_midnight
 from trialhouse.functions.labels import status_label
-from trialhouse.operators.balance import join_lookup
+from trialhouse.operators.balance import broadcast_if_small, join_lookup
 from trialhouse.operators.keys import latest_per_key
 from trialhouse.operators.timeline import (
     Timeline,
@@ -23,6 +23,7 @@ from trialhouse.operators.timeline import (
     rows_before,
 )
 from trialhouse.schemas import ATTRIBUTES, KEY, LOAD_ORDER, LOADED_AT, TRIAL_COLUMNS
+from trialhouse.scratch import materialize
 
 HISTORY_SCHEMA = (
     f"{KEY} string, version_no int, {', '.join(f'{name} string' for name in ATTRIBUTES)}, "
@@ -231,11 +232,12 @@ def vanished_trials(load_rows: DataFrame, runs: DataFrame) -> DataFrame:
     delivered = runs.select("load_id", "search_id", "loaded_at").join(
         load_rows.select("load_id").distinct(), "load_id", "left_semi"
     )
-    loads = (
+    numbered = (
         Timeline.of(delivered, "search_id", ["loaded_at", "load_id"], sample_from=runs)
         .annotate(later_loads=rows_after())
         .rows()
     )
+    loads = broadcast_if_small(materialize(numbered, "loads"))
     return (
         join_lookup(loaded_sightings(load_rows), loads, "load_id")
         .groupBy("search_id", KEY)

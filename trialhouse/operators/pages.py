@@ -11,7 +11,7 @@ from trialhouse.functions.documents import (
     whole_document,
 )
 from trialhouse.functions.text import empty_as_null
-from trialhouse.operators.balance import join_lookup
+from trialhouse.operators.balance import broadcast_if_small, join_lookup
 from trialhouse.schemas import KEY, LOADED_AT, STUDY_DOCUMENT
 
 STUDY_POSITION = ("load_id", "page_no", "study_no")
@@ -72,7 +72,7 @@ def within_page_cap(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows of known loads up to each run's page cap, with the run's time as ``_loaded_at``."""
     loads = runs.select("load_id", F.col("loaded_at").alias(LOADED_AT), page_cap().alias("cap"))
     allowed = F.col("cap").isNull() | (F.col("page_no") <= F.col("cap"))
-    return join_lookup(rows, loads, "load_id").where(allowed).drop("cap")
+    return join_lookup(rows, broadcast_if_small(loads), "load_id").where(allowed).drop("cap")
 
 
 def scan_study_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ The rules are those of :mod:`trialhouse.operators.filters`, with the choices in
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trialhouse.functions.dates import month_of, typed_date
@@ -25,6 +25,8 @@ from trialhouse.schemas import KEY
 
 MAX_INLINE_SEARCHES = 64
 _GRAM_LENGTH = 3
+# A LIKE pattern, the longest text that every match contains, and whether that is all it asks.
+_SEARCH = ("pattern", "needle", "needle_suffices")
 
 
 def match_saved_filters(
@@ -43,12 +45,13 @@ def match_saved_filters(
         country_pieces().alias("pieces"),
         *_searched_texts(),
     ).withColumn("start_year", F.year("start_day"))
+    in_title, in_condition = _hits(*map(F.col, _SEARCH))
     passes = (
         F.col("start_day").between(F.col("first_day"), F.col("last_day"))
         & _unless_unset("statuses", F.array_contains("statuses", F.col("status_label")))
         & _unless_unset("study_types", F.array_contains("study_types", F.col("type_label")))
         & _unless_unset("countries", F.arrays_overlap("countries", "pieces"))
-        & _unless_unset("pattern", _is_hit("condition_text") | _is_hit("title_text"))
+        & _unless_unset("pattern", in_condition | in_title)
     )
     candidates = join_lookup(facts, broadcast_if_small(_criteria_by_year(filters)), "start_year")
     return candidates.where(passes).select("filter_id", *keep)
@@ -63,9 +66,9 @@ def search_hit_counts(
     to the trials whose text holds the first characters of what they look for.
     """
     searches = filters.select("filter_id", _pattern()).where(F.col("pattern").isNotNull())
-    patterns = searches.select("pattern").distinct()
+    patterns = _with_needle(searches.select("pattern").distinct())
     texts = trials.select(*_searched_texts())
-    first_patterns = [row.pattern for row in patterns.take(max_inline + 1)]
+    first_patterns = patterns.take(max_inline + 1)
     if 0 < len(first_patterns) <= max_inline:
         hits = _inline_hits(texts, first_patterns)
     else:
@@ -82,31 +85,30 @@ def search_hit_counts(
     return join_lookup(searches, counts, "pattern", "left").drop("pattern").fillna(0)
 
 
-def _inline_hits(texts: DataFrame, patterns: Sequence[str]) -> DataFrame:
-    tests = [
-        F.struct(
-            pattern.alias("pattern"),
-            F.like("title_text", pattern).alias("in_title"),
-            F.like("condition_text", pattern).alias("in_condition"),
-        )
-        for pattern in map(F.lit, patterns)
-    ]
+def _inline_hits(texts: DataFrame, patterns: Sequence[Row]) -> DataFrame:
+    tests = [F.struct(*_hit_columns(*map(F.lit, pattern))) for pattern in patterns]
     return texts.select(F.inline(F.array(*tests)))
 
 
 def _joined_hits(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    anchored = _with_needle(patterns).withColumn("gram", F.substring("needle", 1, _GRAM_LENGTH))
+    anchored = patterns.withColumn("gram", F.substring("needle", 1, _GRAM_LENGTH))
     both = F.concat("title_text", "condition_text")
     grams = [
         F.regexp_extract_all(both, F.lit(f"(?s)(?=(.{{{length}}}))"))
         for length in range(_GRAM_LENGTH + 1)
     ]
     indexed = texts.withColumn("gram", F.explode(F.array_distinct(F.concat(*grams))))
-    return join_lookup(indexed, broadcast_if_small(anchored), "gram").select(
-        "pattern",
-        _is_hit("title_text").alias("in_title"),
-        _is_hit("condition_text").alias("in_condition"),
-    )
+    candidates = join_lookup(indexed, broadcast_if_small(anchored), "gram")
+    return candidates.select(*_hit_columns(*map(F.col, _SEARCH)))
+
+
+def _hit_columns(pattern: Column, needle: Column, needle_suffices: Column) -> list[Column]:
+    in_title, in_condition = _hits(pattern, needle, needle_suffices)
+    return [
+        pattern.alias("pattern"),
+        in_title.alias("in_title"),
+        in_condition.alias("in_condition"),
+    ]
 
 
 def _criteria_by_year(filters: DataFrame) -> DataFrame:
@@ -147,10 +149,12 @@ def _with_needle(patterns: DataFrame) -> DataFrame:
     )
 
 
-def _is_hit(text: str) -> Column:
-    # LIKE compiles a pattern from a column anew for every row, so a substring test goes first.
-    confirmed = F.col("needle_suffices") | F.like(text, "pattern")
-    return F.col(text).contains(F.col("needle")) & confirmed
+def _hits(pattern: Column, needle: Column, needle_suffices: Column) -> list[Column]:
+    """Whether title and conditions match. LIKE is slow, so a substring test goes first."""
+    return [
+        F.col(text).contains(needle) & (needle_suffices | F.like(text, pattern))
+        for text in ("title_text", "condition_text")
+    ]
 
 
 def _unless_unset(criterion: str, test: Column) -> Column:
