@@ -17,6 +17,7 @@ from tests.samples import SIX_TRIALS
 from trialhouse.cli import main
 from trialhouse.plans.live_marts import LiveMarts
 from trialhouse.plans.publish import read_published
+from trialhouse.plans.staged_by_year import StagedByYear
 from trialhouse.schemas import LOAD_ROWS, TRIALS
 from trialhouse.sources.jdbc import embedded_database
 
@@ -77,6 +78,8 @@ def test_stored_tables_are_refreshed_in_place(spark, run, tmp_path):
     inputs = "--snapshot ~/trials.parquet --rows ~/load_rows.parquet"
     for rewritten in (1, 0):
         assert f"Rewrote {rewritten} " in run(f"refresh-staged {inputs} --state ~/staged")
+    assert run("compact ~/staged").count("version=") == 2
+    assert StagedByYear(spark, str(tmp_path / "staged")).read().count() == 7
     run(f"refresh-marts {inputs} --state ~/marts")
     statuses = LiveMarts(spark, str(tmp_path / "marts")).read()["status_distribution"]
     assert ("unknown", 2) in values(statuses)

@@ -71,6 +71,15 @@ def test_search_expressions(places):
     assert values(replayed.where("n_searches > 1")) == [(0, 2, "oral", "", "A")]
 
 
+def test_searches_that_cannot_be_replayed_have_no_size(places):
+    islands = "Virgin Islands (U.S.)"
+    trials = frame(TRIALS, [trial("A", condition="Lung (Left)", location_country=islands)])
+    asked = [("(lung OR neck) AND left", ""), ("", "Europe NOT Spain"), ("lung (left)", islands)]
+    searches = frame(SEARCHES, [(number, *pair) for number, pair in enumerate(asked)])
+    sizes = cohorts.search_result_sizes(searches, cohorts.replay_searches(searches, trials, places))
+    assert values(sizes, "search_id", "n_trials") == [(0, None), (1, None), (2, 1)]
+
+
 def test_replayed_searches_equal_a_scan_of_the_sample_trials(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     members = values(read_input(spark, data_dir, "country_places"))

@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.builders import write_inputs
+from tests.builders import values, write_inputs
 from tests.comparison import QUERIES, STATED_IN_SQL, assert_matches_sql
 from tests.samples import awkward_tables
 from trialhouse.operators.balance import MAX_BROADCAST_ROWS_SETTING
 from trialhouse.operators.timeline import MIN_SLICE_ROWS_SETTING
+from trialhouse.sources.inputs import read_input
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,12 @@ def test_on_awkward_tables_in_an_unusual_session(spark, configure, awkward_dir,
     assert assert_matches_sql(spark, name, awkward_dir) > 0
 
 
+@pytest.mark.parametrize("name", ["impute_study_type", "predict_early_stop", "trial_topics"])
+def test_models_score_every_awkward_trial(spark, awkward_dir, name):
+    keys = values(read_input(spark, awkward_dir, "trials"), "nct_id")
+    assert [row[0] for row in values(QUERIES[name](spark, awkward_dir))] == keys
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
     if name in STATED_IN_SQL:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame, plan_of, values
 from trialhouse import scratch
 from trialhouse.operators.keys import latest_per_key
-from trialhouse.sources.tables import KeyedTable, Table, scan_table
+from trialhouse.sources.tables import KeyedTable, Table, open_table, scan_table
 
 SCHEMA = "k string, v int"
 
@@ -119,6 +119,13 @@ def test_scan_table_reads_all_three_kinds_of_source(spark, keyed, tmp_path):
         assert values(scan_table(spark, source, SCHEMA)) == [("a", 2)]
 
 
+def test_a_table_remembers_its_columns(spark, table):
+    with pytest.raises(FileNotFoundError):
+        open_table(spark, table.folder.path)
+    table.create_if_absent()
+    assert open_table(spark, table.folder.path).read().columns == ["k", "v"]
+
+
 def test_scratch_paths_are_new_and_in_the_shared_folder(spark):
     first, second = scratch.scratch_path(spark, "x"), scratch.scratch_path(spark, "x")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -20,7 +20,7 @@ from trialhouse.plans.dashboard import (
     open_dashboard,
     store_filter_panels,
 )
-from trialhouse.plans.ingest import LoadPeriod, run_daily_ingest
+from trialhouse.plans.ingest import IngestResult, LoadPeriod, run_daily_ingest
 from trialhouse.plans.live_marts import LiveMarts
 from trialhouse.plans.publish import DEFAULT_TABLE, publish_snapshot
 from trialhouse.plans.staged_by_year import StagedByYear
@@ -32,7 +32,7 @@ from trialhouse.session import build_session
 from trialhouse.sources.csv_files import export_csv
 from trialhouse.sources.inputs import input_path, read_input
 from trialhouse.sources.jdbc import Database
-from trialhouse.sources.tables import scan_table
+from trialhouse.sources.tables import open_table, scan_table
 from trialhouse.streaming.alerts import FilterAlerts
 from trialhouse.streaming.job import StreamJob
 from trialhouse.streaming.pages import PageIngest
@@ -57,16 +57,15 @@ _STREAMS = {
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Apply newly landed page loads and rebuild the snapshot."""
     warehouse, trials = Warehouse(spark, args.warehouse), _initial_trials(spark, args)
-    result = run_daily_ingest(warehouse, args.data_dir, _period(args), trials)
-    _show("Loads by outcome", result.outcomes.groupBy("outcome").count().orderBy("outcome"))
-    _show("Rejected loads", result.rejections().orderBy("load_id"))
+    _report_loads(run_daily_ingest(warehouse, args.data_dir, _period(args), trials))
 
 
 def daily(spark: SparkSession, args: Arguments) -> None:
     """Ingest, publish the models and test them."""
     period, trials = _period(args), _initial_trials(spark, args)
-    published = run_daily_flow(spark, args.data_dir, args.warehouse, period, trials, args.database)
-    print("Published and tested:", ", ".join(published))
+    result = run_daily_flow(spark, args.data_dir, args.warehouse, period, trials, args.database)
+    _report_loads(result.ingested)
+    print("Published and tested:", ", ".join(result.models))
 
 
 def load_csv(spark: SparkSession, args: Arguments) -> None:
@@ -75,7 +74,7 @@ def load_csv(spark: SparkSession, args: Arguments) -> None:
     lines, runs = (read_input(spark, args.data_dir, name) for name in ("csv_lines", "load_runs"))
     rejected = bulk_load.load_csv(warehouse, lines, runs, _initial_trials(spark, args))
     warehouse.refresh_snapshot()
-    _show("Rejected loads", rejected.orderBy("load_id"))
+    _show("Rejected loads (all are in the rejections table)", rejected.orderBy("load_id"))
 
 
 def load_rows(spark: SparkSession, args: Arguments) -> None:
@@ -84,7 +83,7 @@ def load_rows(spark: SparkSession, args: Arguments) -> None:
     rows = read_input(spark, args.data_dir, "load_rows")
     rejected = bulk_load.load_flat_rows(warehouse, rows, _initial_trials(spark, args))
     warehouse.refresh_snapshot()
-    _show("Rejected loads", rejected.orderBy("load_id"))
+    _show("Rejected loads (all are in the rejections table)", rejected.orderBy("load_id"))
 
 
 def build_models(spark: SparkSession, args: Arguments) -> None:
@@ -152,6 +151,13 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     _show(args.job, job.result())
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a stored table into one folder, and list the folders that are no longer needed."""
+    table = open_table(spark, args.table)
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query."""
     _deliver(args.name, all_queries()[args.name](spark, args.data_dir), args.output)
@@ -226,6 +232,8 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--interval", help="keep running, with a batch every e.g. '5 minutes'")
     streaming.add_argument("--max-batch-bytes", type=int)
 
+    command(compact).add_argument("table", help="the folder of a table that no job is writing to")
+
     summaries = (f"{name}: {run.__doc__.splitlines()[0]}" for name, run in all_queries().items())
     querying = command(
         query, epilog="\n".join(summaries), formatter_class=argparse.RawDescriptionHelpFormatter
@@ -280,6 +288,11 @@ def _initial_trials(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return scan_table(spark, args.initial_trials, TRIALS) if args.initial_trials else None
 
 
+def _report_loads(result: IngestResult) -> None:
+    _show("Loads by outcome", result.outcomes.groupBy("outcome").count().orderBy("outcome"))
+    _show("Rejected loads (all are in the ledger table)", result.rejections().orderBy("load_id"))
+
+
 def _deliver(title: str, rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)

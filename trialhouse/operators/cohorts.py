@@ -57,15 +57,17 @@ def replay_searches(searches: DataFrame, trials: DataFrame, country_places: Data
     """The trials that each distinct pair of expressions finds.
 
     A condition is phrases joined by upper-case ``OR``, ``AND`` and ``NOT``, with ``OR`` binding
-    weakest and no grouping. A phrase matches whole consecutive words, in any case, within the
-    title or one condition, and "cancer" and its synonyms match each other. A location is countries
-    or regions joined by ``OR``. A blank expression restricts nothing.
+    weakest. A phrase matches whole consecutive words, in any case, within the title or one
+    condition, and "cancer" and its synonyms match each other. A location is countries or regions
+    joined by ``OR``. A blank expression restricts nothing. A search that goes beyond this, by
+    grouping with parentheses for example, is left out rather than answered wrongly.
 
     Searches that ask the same share their rows, which name the ``first_search_id`` and the number
     ``n_searches`` of them; otherwise the result would grow with searches times trials. Use
     :func:`trials_per_search` to spell it out.
     """
-    distinct = searches.groupBy(*EXPRESSIONS).agg(
+    supported = searches.where(_is_supported())
+    distinct = supported.groupBy(*EXPRESSIONS).agg(
         F.min("search_id").alias("first_search_id"), F.count("*").alias("n_searches")
     )
     distinct = materialize(distinct, "searches")
@@ -85,10 +87,18 @@ def trials_per_search(searches: DataFrame, replayed: DataFrame) -> DataFrame:
 
 
 def search_result_sizes(searches: DataFrame, replayed: DataFrame) -> DataFrame:
-    """Each search with the number ``n_trials`` that it finds, 0 included."""
+    """Each search with the number ``n_trials`` that it finds; null if it cannot be replayed."""
     asked = F.struct(*EXPRESSIONS).alias("asked")
-    sizes = replayed.groupBy(asked).agg(F.count("*").alias("n_trials"))
-    return join_lookup(searches.select("*", asked), sizes, "asked", "left").drop("asked").fillna(0)
+    sizes = replayed.groupBy(asked).count()
+    return join_lookup(searches.select("*", asked), sizes, "asked", "left").select(
+        *searches.columns, F.when(_is_supported(), F.zeroifnull("count")).alias("n_trials")
+    )
+
+
+def _is_supported() -> Column:
+    condition, location = map(F.col, EXPRESSIONS)
+    is_grouped = condition.contains("(") & condition.rlike(r"\b(OR|AND|NOT)\b")
+    return ~is_grouped & ~location.rlike(r"\b(AND|NOT)\b|(\A|\bOR)\s*\(")
 
 
 def _match_conditions(trials: DataFrame, conditions: DataFrame) -> DataFrame:

@@ -1,12 +1,21 @@
 """Everything that happens once a day: ingest, models and their tests."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from trialhouse.plans.ingest import ALL_DAYS, LoadPeriod, run_daily_ingest
+from trialhouse.plans.ingest import ALL_DAYS, IngestResult, LoadPeriod, run_daily_ingest
 from trialhouse.plans.models import SNAPSHOT_VIEW, check_models, publish_views, require_passed
 from trialhouse.plans.warehouse import Warehouse
 
 
+class FlowResult(NamedTuple):
+    """What was ingested, and the published models by name."""
+
+    ingested: IngestResult
+    models: dict[str, DataFrame]
+
+
 def run_daily_flow(
     spark: SparkSession,
     landing_dir: str,
@@ -14,15 +23,15 @@ def run_daily_flow(
     period: LoadPeriod = ALL_DAYS,
     initial_trials: DataFrame | None = None,
     database: str | None = None,
-) -> dict[str, DataFrame]:
-    """Ingest landed pages, publish the models over the new snapshot and return them by name.
+) -> FlowResult:
+    """Ingest landed pages, publish the models over the new snapshot and test them.
 
     The views are temporary unless a catalog ``database`` is given. Raises ``ModelTestsFailed`` if
     one of the declared tests fails.
     """
     view = f"{database}.{SNAPSHOT_VIEW}" if database else SNAPSHOT_VIEW
     warehouse = Warehouse(spark, warehouse_dir, view)
-    run_daily_ingest(warehouse, landing_dir, period, initial_trials)
+    ingested = run_daily_ingest(warehouse, landing_dir, period, initial_trials)
     models = publish_views(spark, view, database)
     require_passed(check_models(models))
-    return models
+    return FlowResult(ingested, models)

@@ -1,8 +1,9 @@
 """The daily job: from landed registry pages to a fresh snapshot.
 
-It writes four tables in a fixed order: batch, ledger, current, snapshot. Each records the version
-of the one before it that it reflects. Wherever a run stops, the next one sees from the tables alone
-what is left to do, so no load is lost or applied twice.
+It writes four tables in a fixed order: batch, ledger, current, snapshot. Ledger and current table
+each record the last batch that they reflect, and the snapshot its version of the current table.
+Wherever a run stops, the next one sees from the tables alone what is left to do, so no load is lost
+or applied twice.
 """
 
 from dataclasses import dataclass
@@ -111,11 +112,11 @@ def _record_batch(warehouse: Warehouse) -> None:
 
 def _apply_recorded_batch(warehouse: Warehouse) -> None:
     """Merge the batch that the ledger recorded last, unless that has been done."""
-    recorded, applied = warehouse.ledger.head(), warehouse.current.head().progress
-    if not recorded.folders or applied >= recorded.number:
+    recorded = warehouse.ledger.head().progress
+    if warehouse.current.head().progress >= recorded:
         return
-    rejected = warehouse.ledger.appended_since(applied).where(F.col("reason").isNotNull())
-    rows = loads.accepted_rows(warehouse.batch.read(recorded.progress), rejected)
+    rejected = warehouse.ledger.read().where(F.col("reason").isNotNull())
+    rows = loads.accepted_rows(warehouse.batch.read(recorded), rejected)
     # Any load replaces an initial row, but one that comes late does not replace a later load.
     order = [F.col("load_id").isNotNull(), *loads.APPLY_ORDER]
-    warehouse.current.upsert_newer(rows, order, progress=recorded.number)
+    warehouse.current.upsert_newer(rows, order, progress=recorded)

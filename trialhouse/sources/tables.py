@@ -39,7 +39,9 @@ class Version:
     folders: Sequence[str] = ()
     appended: bool = False
     progress: int = -1
+    schema: str = ""
     key: Sequence[str] = ()
+    partition_by: str | None = None
 
 
 class Table:
@@ -178,7 +180,9 @@ class Table:
         if self.head().number != head.number:
             raise RuntimeError(f"another job wrote to {self.folder.path} in the meantime")
         progress = head.progress if progress is None else progress
-        version = Version(number, folders, appended, progress, self.key)
+        version = Version(
+            number, folders, appended, progress, self.schema, self.key, self.partition_by
+        )
         self.folder.create_text(_manifest_name(number), json.dumps(asdict(version)))
         return version
 
@@ -236,15 +240,24 @@ class KeyedTable(Table):
         return overwrite_keys(base, changes, self.key)
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """An existing Parquet table, under the schema that it was last written with."""
+    head = Table(spark, path, schema="").head()
+    if not head.number:
+        raise FileNotFoundError(f"no stored table at {path}")
+    if head.key:
+        return KeyedTable(spark, path, head.schema, head.key)
+    return Table(spark, path, head.schema, head.partition_by)
+
+
 def scan_table(spark: SparkSession, source: str, schema: str) -> DataFrame:
     """Read a catalog table or, if ``source`` has a slash, a stored table or plain Parquet files."""
+    columns = StructType.fromDDL(schema).names
     if "/" not in source:
-        return spark.table(source).select(*StructType.fromDDL(schema).names)
-    table = Table(spark, source, schema)
-    if not table.exists():
-        return spark.read.schema(schema).parquet(source)
-    key = table.head().key
-    return (KeyedTable(spark, source, schema, key) if key else table).read()
+        return spark.table(source).select(*columns)
+    if Folder(spark, source).has(_MANIFESTS):
+        return open_table(spark, source).read().select(*columns)
+    return spark.read.schema(schema).parquet(source)
 
 
 def _folder_name(number: int) -> str:
