@@ -22,7 +22,7 @@ def _pieces(text: Column | str, separator: str, delimiter: str) -> Column:
     the expression in generated code and spares ``split`` from compiling the pattern for each row.
     The look-ahead only lets the search skip letters faster.
     """
-    tidy = F.trim(F.regexp_replace(text, rf"(?=\W) *(?:{separator}) *", delimiter))
+    tidy = F.trim(F.regexp_replace(text, rf"(?=\W) *+(?:{separator}) *", delimiter))
     return F.array_remove(F.split(tidy, re.escape(delimiter)), "")
 
 
