@@ -4,10 +4,12 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.builders import plan_of
 from tests.comparison import QUERIES
-from trialhouse.operators import balance, timeline
+from trialhouse.operators import balance, loads, timeline
+from trialhouse.schemas import LOAD_ROWS
 
 
 @pytest.fixture
@@ -32,6 +34,10 @@ def test_top_rows_need_no_global_sort(plan, name):
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
 
 
+def test_top_rows_per_group_are_picked_before_the_shuffle(plan):
+    assert re.search("WindowGroupLimit.*Partial", plan("top_conditions_by_country"))
+
+
 @pytest.mark.parametrize(
     "name", ["scan_study_pages", "flatten_studies", "page_chain_audit", "document_shape_audit"]
 )
@@ -57,16 +63,31 @@ def test_no_cross_join_and_no_python_in_tasks(plan, name):
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow", plan(name))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_hot_join_key_is_split_even_between_two_aggregates(spark, configure, how):
+@pytest.fixture
+def nothing_is_small(configure):
+    """Settings under which a few megabytes are joined like terabytes."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
             "spark.sql.shuffle.partitions": "40",
+            balance.MAX_BROADCAST_ROWS_SETTING: "0",
         }
     )
+
+
+def test_a_load_with_a_third_of_all_rows_is_split_over_tasks(spark, nothing_is_small):
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS load_id", "int(id) AS row_no", "nullif(string(id), '1') AS nct_id"
+    )
+    batch = loads.batch_from_rows(rows.to(StructType.fromDDL(LOAD_ROWS)))
+    merged = loads.last_accepted_rows(batch, loads.rejected_loads(batch))
+    assert "skew=true" in plan_of(merged.groupBy().count())
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_join_key_is_split_even_between_two_aggregates(spark, nothing_is_small, how):
     ids = spark.range(90_000, numPartitions=8)
     rows = ids.selectExpr("if(id % 3 = 0, 0, id) AS k", "hash(id) AS v")
     lookup = spark.range(50_000).groupBy(F.col("id").alias("k")).count()

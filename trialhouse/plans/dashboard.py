@@ -73,22 +73,27 @@ def open_dashboard(
 def store_filter_panels(trials: DataFrame, filters: DataFrame, path: str) -> Table:
     """Store the charts of every saved filter, divided by ``filter_id``."""
     charted = ("overall_status", "start_date", "location_country")
-    panels = dashboard.chart_panels(match_saved_filters(trials, filters, charted), ["filter_id"])
+    matches = match_saved_filters(trials, filters, charted)
     table = Table(trials.sparkSession, path, _PANELS_SCHEMA, partition_by="filter_id")
-    table.replace(panels.hint("rebalance", "filter_id"))
+    table.replace(_by_filter(dashboard.chart_panels(matches, per=["filter_id"])))
     return table
 
 
 def export_filter_listings(trials: DataFrame, filters: DataFrame, path: str) -> CsvTable:
     """Export each saved filter's listing as one CSV file, in place of all earlier exports."""
     matches = match_saved_filters(trials, filters, dashboard.LISTING_COLUMNS)
-    listings = dashboard.recent_trials(matches, per=["filter_id"]).repartition("filter_id")
+    listings = _by_filter(dashboard.recent_trials(matches, per=["filter_id"]))
     schema = f"filter_id bigint, {LISTING_SCHEMA}"
     exports = CsvTable(trials.sparkSession, path, schema, partition_by="filter_id")
     exports.replace(listings.sortWithinPartitions("filter_id", *dashboard.listing_order()))
     return exports
 
 
+def _by_filter(rows: DataFrame) -> DataFrame:
+    """Each filter's few result rows in one task, with all cores sharing the many small files."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "filter_id")
+
+
 def _select_all(trials: DataFrame, label: Column, facet: DataFrame) -> DataFrame:
     """The trials whose label is in the facet; all of them if the facet is empty."""
     choices = [row[0] for row in facet.take(MAX_INLINE_CHOICES + 1)]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialhouse.operators import dashboard, filters, marts, saved_filters
+from trialhouse.operators.balance import spread
 from trialhouse.operators.cube import CUBE_SCHEMA, build_cube
 from trialhouse.operators.staging import stage_trials
 from trialhouse.plans.dashboard import (
@@ -164,7 +165,7 @@ def _trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trials_and_filters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _trials(spark, data_dir), read_input(spark, data_dir, "filter_states")
+    return spread(_trials(spark, data_dir)), read_input(spark, data_dir, "filter_states")
 
 
 def _selected(spark: SparkSession, data_dir: str, **choices) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialhouse.operators.balance import spread
 from trialhouse.operators.saved_filters import match_saved_filters
 from trialhouse.schemas import FILTER_STATES, KEY
 from trialhouse.sources.tables import KeyedTable
@@ -24,7 +25,8 @@ class FilterAlerts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         filters = self.spark.read.schema(FILTER_STATES).parquet(self.filters_path)
-        matches = match_saved_filters(batch.dropna(subset=KEY), filters, keep=[KEY, "landed_at"])
+        rows = spread(batch).dropna(subset=KEY)
+        matches = match_saved_filters(rows, filters, keep=[KEY, "landed_at"])
         first = matches.groupBy("filter_id", KEY).agg(F.min("landed_at").alias("first_landed_at"))
         earliest_wins = [-F.unix_micros("first_landed_at")]
         self.alerts.upsert_newer(first, earliest_wins, batch_id)
