@@ -22,7 +22,9 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["k"], compact_after=3)
+    table = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["k"])
+    table.max_folders = 3
+    return table
 
 
 def test_a_table_is_created_once(table):
@@ -88,6 +90,22 @@ def test_the_last_upsert_wins_before_and_after_compaction(keyed):
         assert len(keyed.head().folders) <= 3
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, keyed):
+    first = keyed.upsert(spark.range(50_000).selectExpr("string(id) AS k", "hash(id) AS v"))
+    for number in range(5):
+        version = keyed.upsert(rows(("0", number), (f"new {number}", number)))
+        assert version.folders[0] == first.folders[0] and len(version.folders) <= 3
+    assert values(keyed.read().where("k = '0'")) == [("0", 4)]
+    assert keyed.read().count() == 50_005
+
+
+def test_merging_the_folders_of_a_log_keeps_its_rows_and_its_progress(table):
+    table.max_folders = 2
+    for number in (0, 1, 2, 2, 3):
+        assert len(table.append(rows(("a", number)), number).folders) <= 2
+    assert values(table.read(), "v") == values(table.appended_since(0), "v") == [0, 1, 2, 3]
+
+
 def test_upsert_newer_stores_only_the_rows_that_win(keyed):
     first = keyed.upsert_newer(rows(("a", 5), ("b", 5), ("c", 5)), ["v"])
     keyed.upsert_newer(rows(("a", 4), ("b", 5), ("c", 6), ("c", 7), ("d", 1)), ["v"])

@@ -22,6 +22,10 @@ class Folder:
         """Whether the entry exists."""
         return self._files.exists(self._locate(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or below a folder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -24,6 +24,7 @@ from trialhouse.sources.files import Folder
 _VERSION = "version"
 _MANIFESTS = "_manifests"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DWARFS = 5
 
 
 @dataclass(frozen=True)
@@ -47,12 +48,14 @@ class Version:
 class Table:
     """Files under a declared schema, optionally divided by one integer column.
 
-    Writes match columns by name. Others are left out, and missing ones are stored as null.
+    Writes match columns by name. Others are left out, and missing ones are stored as null. When
+    appends have piled up over ``max_folders`` folders, the recent ones are merged.
     """
 
     file_format = "parquet"
     file_options: Mapping[str, str] = {}
     key: Sequence[str] = ()
+    max_folders = 24
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
@@ -108,7 +111,8 @@ class Table:
             return head
         number = self._write(head, rows)
         folders = [*head.folders, _folder_name(number)]
-        return self._commit(head, number, folders, progress, appended=True)
+        version = self._commit(head, number, folders, progress, appended=True)
+        return self._merge_recent(folders) if len(folders) > self.max_folders else version
 
     def replace_partitions(self, rows: DataFrame, values: Collection[int | None]) -> Version:
         """Replace the partitions in ``values`` by ``rows``; the others keep their files."""
@@ -123,9 +127,11 @@ class Table:
         ]
         return self._commit(head, number, [*kept, *self._partitions(_folder_name(number))])
 
-    def compact(self) -> Version:
-        """Rewrite the current rows into one folder."""
-        return self.replace(self.read())
+    def compact(self, keep: int = 0) -> Version:
+        """Rewrite all current folders but the first ``keep`` into one."""
+        head = self.head()
+        number = self._write(head, self._rows(head.folders[keep:]))
+        return self._commit(head, number, [*head.folders[:keep], _folder_name(number)])
 
     def current_folders(self) -> list[str]:
         """Where the files of the current version lie."""
@@ -141,6 +147,14 @@ class Table:
             if name not in used and name < _folder_name(head.number)
         ]
 
+    def _merge_recent(self, folders: Sequence[str]) -> Version:
+        """Compact, but spare old folders that dwarf all that came after them."""
+        sizes = [self.folder.size(folder) for folder in folders]
+        keep = 0
+        while keep < len(sizes) - 2 and sizes[keep] > _DWARFS * sum(sizes[keep + 1 :]):
+            keep += 1
+        return self.compact(keep)
+
     def _rows(self, folders: Sequence[str]) -> DataFrame:
         return self._scan(folders).drop(_VERSION)
 
@@ -190,26 +204,16 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, where an upsert costs the size of the batch.
 
-    An upsert stores only the incoming rows, which hide older rows of their keys when the table is
-    read. After ``compact_after`` upserts the table is rewritten once, to keep reads cheap.
+    An upsert stores only the incoming rows. They hide older rows of their keys on reading.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        compact_after: int = 24,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self.compact_after = compact_after
 
     def upsert(self, rows: DataFrame, progress: int | None = None) -> Version:
         """Insert or overwrite unconditionally. ``rows`` must have unique, non-null keys."""
-        version = self.append(rows, progress)
-        return self.compact() if len(version.folders) > self.compact_after else version
+        return self.append(rows, progress)
 
     def upsert_newer(
         self, rows: DataFrame, order: Sequence[Column | str], progress: int | None = None
