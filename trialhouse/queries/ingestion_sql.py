@@ -106,6 +106,13 @@ SELECT 'pages' AS form, * FROM rejected_pages
 UNION ALL SELECT 'csv', * FROM rejected_csv
 UNION ALL SELECT 'rows', * FROM ({_bad_keys("(SELECT DISTINCT * FROM load_rows)")})"""
 
+SEARCH_HEALTH = f"""
+SELECT search_id, count(*) AS n_loads, count(*) FILTER (attempt > 1) AS n_retries,
+       count(*) FILTER (refused) AS n_rejected, max(loaded_at) FILTER (NOT refused) AS last_good_at,
+       last(refused ORDER BY loaded_at, load_id) AS failing
+FROM (SELECT *, load_id IN (SELECT load_id FROM ({REJECTED_LOADS})) AS refused FROM load_runs)
+GROUP BY search_id"""
+
 DAILY_INGEST = f"WITH {PAGE_LOADS} {_upserted('flat', 'rejected_pages')}"
 
 INGEST_TO_MARTS = f"WITH ingested AS ({DAILY_INGEST}) {stacked_marts('ingested')}"

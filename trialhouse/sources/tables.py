@@ -24,7 +24,8 @@ from trialhouse.sources.files import Folder
 _VERSION = "version"
 _MANIFESTS = "_manifests"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_DWARFS = 5
+# A folder that is this many times as large as all later ones together is not merged with them.
+_SPARED_SIZE_RATIO = 5
 
 
 @dataclass(frozen=True)
@@ -151,7 +152,7 @@ class Table:
         """Compact, but spare old folders that dwarf all that came after them."""
         sizes = [self.folder.size(folder) for folder in folders]
         keep = 0
-        while keep < len(sizes) - 2 and sizes[keep] > _DWARFS * sum(sizes[keep + 1 :]):
+        while keep < len(sizes) - 2 and sizes[keep] > _SPARED_SIZE_RATIO * sum(sizes[keep + 1 :]):
             keep += 1
         return self.compact(keep)
 

@@ -57,6 +57,7 @@ def _unusable(flat: DataFrame, pages: DataFrame, runs: DataFrame) -> DataFrame:
     keyless = F.col(KEY).isNull() & F.col("study_no").isNotNull()
     reason = F.when(~F.col("readable"), UNREADABLE).when(keyless, NULL_KEY)
     faulty = flat.withColumn("reason", reason).dropna(subset="reason")
-    strays = join_lookup(pages.select("load_id", "page_no"), runs, "load_id", "left_anti")
-    unknown = strays.distinct().withColumn("reason", F.lit(UNKNOWN_LOAD))
+    landed = pages.select("load_id", "page_no").distinct()
+    strays = join_lookup(landed, runs, "load_id", "left_anti")
+    unknown = strays.withColumn("reason", F.lit(UNKNOWN_LOAD))
     return faulty.unionByName(unknown, allowMissingColumns=True)
