@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, plan_of, values
+from tests.builders import day, frame, plan_of, values
 from trialhouse import scratch
 from trialhouse.operators.keys import latest_per_key
 from trialhouse.sources.tables import KeyedTable, Table, open_table, scan_table
@@ -113,6 +113,15 @@ def test_upsert_newer_stores_only_the_rows_that_win(keyed):
     assert values(keyed.appended_since(first.number)) == [("c", 7), ("d", 1)]
 
 
+def test_pruning_by_time_still_sees_every_stored_row_that_can_win(spark, tmp_path):
+    schema = "k string, at timestamp, n int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["k"])
+    stored = [("old", day(1), 9), ("tied", day(2), 9), ("newer", day(3), 0)]
+    for batch in (stored, [], [(key, day(2), 1) for key, _, _ in stored]):
+        table.upsert_newer(frame(schema, batch), ["at", "n"], prune_by="at")
+    assert values(table.read(), "k", "n") == [("newer", 0), ("old", 1), ("tied", 9)]
+
+
 def test_reading_a_few_keys_does_not_shuffle_the_table(keyed):
     keyed.upsert(rows(("a", 1), ("b", 1), ("c", 1)))
     keyed.upsert(rows(("a", 2)))

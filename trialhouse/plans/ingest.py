@@ -17,7 +17,7 @@ from trialhouse.functions.dates import utc_midnight
 from trialhouse.operators import loads
 from trialhouse.operators.balance import prefilter, spread
 from trialhouse.plans.warehouse import Warehouse
-from trialhouse.schemas import KEY
+from trialhouse.schemas import KEY, LOADED_AT
 from trialhouse.scratch import cached
 from trialhouse.sources.inputs import read_input
 
@@ -119,4 +119,4 @@ def _apply_recorded_batch(warehouse: Warehouse) -> None:
     rows = loads.accepted_rows(warehouse.batch.read(recorded), rejected)
     # Any load replaces an initial row, but one that comes late does not replace a later load.
     order = [F.col("load_id").isNotNull(), *loads.APPLY_ORDER]
-    warehouse.current.upsert_newer(rows, order, progress=recorded)
+    warehouse.current.upsert_newer(rows, order, progress=recorded, prune_by=LOADED_AT)

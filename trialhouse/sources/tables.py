@@ -15,6 +15,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialhouse.operators.keys import latest_per_key, newer_rows, overwrite_keys
@@ -217,14 +218,25 @@ class KeyedTable(Table):
         return self.append(rows, progress)
 
     def upsert_newer(
-        self, rows: DataFrame, order: Sequence[Column | str], progress: int | None = None
+        self,
+        rows: DataFrame,
+        order: Sequence[Column | str],
+        progress: int | None = None,
+        prune_by: str | None = None,
     ) -> Version:
         """Keep for each key the last row in ``order``, be it stored or among ``rows``.
 
         The outcome does not depend on how rows are divided over calls, or how often they come.
+
+        ``prune_by`` may name a timestamp by which an older stored row always loses. Rows older than
+        the whole batch are then skipped at the scan, and so cannot be recorded as ``replaced``.
         """
         with cached(latest_per_key(rows, self.key, order)) as arriving:
-            newer = newer_rows(self.read_keys(arriving), arriving, self.key, order)
+            rivals = self.read_keys(arriving)
+            if prune_by:
+                earliest = arriving.agg(F.min(F.unix_micros(prune_by))).first()[0]
+                rivals = rivals.where(F.col(prune_by) >= F.timestamp_micros(F.lit(earliest)))
+            newer = newer_rows(rivals, arriving, self.key, order)
             return self.upsert(newer.hint("rebalance"), progress)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:

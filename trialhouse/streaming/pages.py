@@ -17,6 +17,7 @@ from trialhouse.streaming.job import StreamJob
 UNKNOWN_LOAD = "unknown_load"
 
 _STUDIES = f"load_id bigint, page_no int, study_no int, {TRIALS}"
+_ORDER = (LOADED_AT, *STUDY_POSITION)
 
 
 class PageIngest(StreamJob):
@@ -46,7 +47,7 @@ class PageIngest(StreamJob):
                 self.spark,
                 lambda: self.log.append(studies, batch_id),
                 lambda: self.set_aside.append(unusable, batch_id),
-                lambda: self.snapshot.upsert_newer(studies, [LOADED_AT, *STUDY_POSITION], batch_id),
+                lambda: self.snapshot.upsert_newer(studies, _ORDER, batch_id, prune_by=LOADED_AT),
             )
 
     def result(self) -> DataFrame:

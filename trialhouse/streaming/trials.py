@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from trialhouse.operators.history import loaded_sightings, stored_sightings
 from trialhouse.plans.concurrency import run_together
 from trialhouse.plans.live_marts import NEEDED_COLUMNS, LiveMarts
-from trialhouse.schemas import KEY, LOAD_ORDER, LOAD_POSITION, LOAD_ROWS, STUDY, TRIAL_COLUMNS
+from trialhouse.schemas import (
+    KEY,
+    LOAD_ORDER,
+    LOAD_POSITION,
+    LOAD_ROWS,
+    LOADED_AT,
+    STUDY,
+    TRIAL_COLUMNS,
+)
 from trialhouse.sources.tables import KeyedTable, Table
 from trialhouse.streaming.job import StreamJob
 
@@ -26,11 +34,11 @@ class TrialUpsert(StreamJob):
             self.trials.create_if_absent(stored_sightings(initial_trials))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        keyless = batch.where(batch[KEY].isNull())
+        keyed, keyless = loaded_sightings(batch), batch.where(batch[KEY].isNull())
         run_together(
             self.spark,
             lambda: self.set_aside.append(keyless.hint("rebalance"), batch_id),
-            lambda: self.trials.upsert_newer(loaded_sightings(batch), LOAD_ORDER, batch_id),
+            lambda: self.trials.upsert_newer(keyed, LOAD_ORDER, batch_id, prune_by=LOADED_AT),
         )
 
     def result(self) -> DataFrame:
