@@ -21,9 +21,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return rows.join(renamed, F.col(key).eqNullSafe(F.col("_lookup")), how).drop("_lookup")
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Count a table and tell whether it is within the limit for a broadcast."""
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, _DEFAULT_MAX_BROADCAST_ROWS)
+    return rows.count() <= int(limit)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Count a table and mark it for broadcast if it is within the limit; else leave it to Spark."""
-    return F.broadcast(lookup) if _is_small(lookup) else lookup
+    """Mark a table for broadcast if it :func:`is_small`; otherwise leave the join to Spark."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -31,7 +37,7 @@ def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
     With more keys it keeps all rows, so it suits only jobs in which the others do no harm.
     """
-    if not _is_small(keys):
+    if not is_small(keys):
         return lambda rows: rows
     return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
@@ -43,8 +49,3 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *by) if 2 * rows.rdd.getNumPartitions() < cores else rows
-
-
-def _is_small(rows: DataFrame) -> bool:
-    limit = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, _DEFAULT_MAX_BROADCAST_ROWS)
-    return rows.count() <= int(limit)

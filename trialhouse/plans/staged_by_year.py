@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialhouse.operators.balance import is_small
 from trialhouse.operators.filters import filter_start_window
 from trialhouse.operators.history import loaded_sightings, stored_sightings
 from trialhouse.operators.keys import REPLACED, latest_per_key, newer_rows, overwrite_keys
@@ -53,8 +54,14 @@ class StagedByYear:
         in_years = F.col(YEAR).isin([year for year in years if year is not None])
         if None in years:
             in_years |= F.col(YEAR).isNull()
-        merged = overwrite_keys(stored.where(in_years), changes, [KEY])
-        self.table.replace_partitions(_by_year(merged), years)
+        touched, keys = stored.where(in_years), changes.select(KEY)
+        if is_small(keys):
+            # The kept rows are then copied without a shuffle, and stay grouped by year.
+            kept = touched.join(F.broadcast(keys), KEY, "left_anti")
+            merged = kept.unionByName(_by_year(changes.drop(REPLACED)))
+        else:
+            merged = _by_year(overwrite_keys(touched, changes, [KEY]))
+        self.table.replace_partitions(merged, years)
 
 
 def _staged(rows: DataFrame) -> DataFrame:
