@@ -53,8 +53,8 @@ def filter_trials(trials: DataFrame, choice: TrialFilter, today: date | None = N
     trials = filter_start_window(trials, *choice.window(today))
     trials = filter_status(trials, choice.statuses)
     trials = filter_study_type(trials, choice.study_types)
-    trials = filter_countries(trials, choice.countries)
-    return search_text(trials, choice.search_text)
+    trials = search_text(trials, choice.search_text)
+    return filter_countries(trials, choice.countries)
 
 
 def filter_start_window(trials: DataFrame, first_day: date, last_day: date) -> DataFrame:
