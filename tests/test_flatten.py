@@ -5,11 +5,22 @@ import random
 
 import pytest
 
-from tests.builders import frame, in_order, load_run, page, plan_of, study, values
+from tests.builders import (
+    day,
+    frame,
+    in_order,
+    load_run,
+    page,
+    plan_of,
+    study,
+    values,
+    write_inputs,
+)
 from trialhouse.operators import flatten, pages
 from trialhouse.operators.csv_records import parse_csv_records
 from trialhouse.schemas import LOAD_RUNS, STUDY_COLUMNS, STUDY_PAGES
 from trialhouse.sources.csv_files import read_csv_batch
+from trialhouse.sources.inputs import read_input
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -98,6 +109,15 @@ def test_page_caps():
     assert values(scanned.groupBy("load_id").count()) == list(enumerate(allowed.values()))
 
 
+def test_the_pages_of_some_runs_are_found_however_late_they_landed(spark, tmp_path):
+    landed = [page(1, 1), page(2, 1), page(2, 2, landed_at=day(9.5)), page(3, 1), page(20, 1)]
+    stored = read_input(spark, write_inputs(tmp_path, study_pages=landed), "study_pages")
+    found = pages.candidate_pages(stored, frame(LOAD_RUNS, [load_run(2)]))
+    assert values(found, "load_id", "page_no") == [(2, 1), (2, 2)]
+    assert "GreaterThanOrEqual(landed_at" in plan_of(found)
+    assert pages.candidate_pages(stored, frame(LOAD_RUNS, [load_run(4)])).isEmpty()
+
+
 def test_scanned_documents_are_whole_and_a_copied_page_counts_once():
     documents = [study("A", "é\n🧬", other={"x": [1.5, None]}), study("A"), None, "text"]
     landed = frame(STUDY_PAGES, [page(1, 1, *documents)] * 2)

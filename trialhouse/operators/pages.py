@@ -11,7 +11,7 @@ from trialhouse.functions.documents import (
     whole_document,
 )
 from trialhouse.functions.text import empty_as_null
-from trialhouse.operators.balance import broadcast_if_small, join_lookup
+from trialhouse.operators.balance import broadcast_if_small, join_lookup, prefilter, spread
 from trialhouse.schemas import KEY, LOADED_AT, STUDY_DOCUMENT
 
 STUDY_POSITION = ("load_id", "page_no", "study_no")
@@ -61,6 +61,19 @@ def explode_studies(parsed: DataFrame, keep_empty_pages: bool = False) -> DataFr
     return studies if keep_empty_pages else studies.where(F.col("study_no").isNotNull())
 
 
+def candidate_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """All pages of ``runs``, and as few others as can be left out without shuffling a body.
+
+    A pass over two narrow columns finds when these pages landed. Files are written as pages
+    arrive, so that period lets the scan skip nearly all the bodies of other days.
+    """
+    landed = F.unix_micros("landed_at")
+    spans = pages.groupBy("load_id").agg(F.min(landed).alias("first"), F.max(landed).alias("last"))
+    span = spans.join(runs, "load_id", "left_semi").agg(F.min("first"), F.max("last")).first()
+    in_span = F.col("landed_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
+    return spread(pages.where(in_span)).transform(prefilter(runs.select("load_id")))
+
+
 def page_cap() -> Column:
     """The last page that a run allows, at least 1; null unless ``max_pages`` is plain digits."""
     typed = F.col("max_pages")

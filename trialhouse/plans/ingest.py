@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trialhouse.functions.dates import utc_midnight
 from trialhouse.operators import loads
-from trialhouse.operators.balance import prefilter, spread
+from trialhouse.operators.pages import candidate_pages
 from trialhouse.plans.warehouse import Warehouse
 from trialhouse.schemas import KEY, LOADED_AT
 from trialhouse.scratch import cached
@@ -58,8 +58,7 @@ def run_daily_ingest(
 ) -> IngestResult:
     """Apply the loads of a period that are not in the ledger yet, and rebuild the snapshot.
 
-    ``landing_dir`` holds the input tables ``study_pages`` and ``load_runs``. Where they land in
-    daily folders, a glob over the recent ones spares reading the rest.
+    ``landing_dir`` holds the input tables ``study_pages`` and ``load_runs``.
     """
     warehouse.create_if_absent(initial_trials)
     outcomes = upsert_new_loads(warehouse, landing_dir, period)
@@ -78,7 +77,6 @@ def upsert_new_loads(warehouse: Warehouse, landing_dir: str, period: LoadPeriod)
 
 def _replace_batch(warehouse: Warehouse, landing_dir: str, period: LoadPeriod) -> None:
     """Flatten the pages of the loads that are due into the batch table."""
-    pages = spread(read_input(warehouse.spark, landing_dir, "study_pages"))
     runs = read_input(warehouse.spark, landing_dir, "load_runs")
     if period.first_day:
         runs = runs.where(_loaded_from(period.first_day))
@@ -86,8 +84,7 @@ def _replace_batch(warehouse: Warehouse, landing_dir: str, period: LoadPeriod) -
         runs = runs.where(~_loaded_from(period.last_day + timedelta(days=1)))
     new_runs = runs.join(warehouse.ledger.read(), "load_id", "left_anti")
     with cached(new_runs.select("load_id", "loaded_at", "max_pages")) as due:
-        # Pages of other loads that this lets through fall away after flattening.
-        pages = pages.transform(prefilter(due.select("load_id")))
+        pages = candidate_pages(read_input(warehouse.spark, landing_dir, "study_pages"), due)
         if period.wait_from:
             unfinished = loads.loads_missing_pages(pages, due.where(_loaded_from(period.wait_from)))
             due = due.join(unfinished, "load_id", "left_anti")
