@@ -87,6 +87,15 @@ def test_pages_are_logged_once_and_the_unusable_set_aside(spark, tmp_path):
     assert aside == [("null_key", 1, 2), ("unknown_load", 7, None), ("unreadable", 2, None)]
 
 
+def test_the_page_stream_accepts_repeated_json_keys(spark, configure, tmp_path):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    runs = input_path(write_inputs(tmp_path, load_runs=[load_run(1)]), "load_runs")
+    body = '{"studies": [], ' + page(1, 1, study("A"))["body"][1:]
+    job = PageIngest(spark, str(tmp_path / "state"), runs)
+    job.catch_up(land(tmp_path / "landing", STUDY_PAGES, [page(1, 1, body=body)]))
+    assert values(job.result(), "nct_id") == ["A"]
+
+
 def test_a_late_row_replaces_nothing_and_keyless_rows_are_set_aside(spark, tmp_path):
     job = TrialUpsert(spark, str(tmp_path))
     job.process(frame(LOAD_ROWS, [load_row(2, 1, "A"), load_row(2, 2, None)]), 0)

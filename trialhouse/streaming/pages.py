@@ -38,11 +38,13 @@ class PageIngest(StreamJob):
         self.snapshot = KeyedTable(spark, f"{path}/snapshot", _STUDIES, [KEY])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Read anew each time, since loads are registered while the stream runs.
-        runs = self.spark.read.schema(LOAD_RUNS).parquet(self.runs_path)
-        with cached(flatten_pages(spread(batch), runs, keep_empty_pages=True)) as rows:
+        with (
+            cached(batch.select("load_id", "page_no").distinct()) as landed,
+            cached(self._runs_of(landed)) as runs,
+            cached(flatten_pages(spread(batch), runs, keep_empty_pages=True)) as rows,
+        ):
             studies = rows.where(F.col(KEY).isNotNull())
-            unusable = _unusable(rows, batch, runs).hint("rebalance")
+            unusable = _unusable(rows, landed, runs).hint("rebalance")
             run_together(
                 self.spark,
                 lambda: self.log.append(studies, batch_id),
@@ -53,12 +55,17 @@ class PageIngest(StreamJob):
     def result(self) -> DataFrame:
         return self.snapshot.read().select(*TRIAL_COLUMNS)
 
+    def _runs_of(self, landed: DataFrame) -> DataFrame:
+        """The batch's few runs. They are read anew, as loads are registered while this job runs."""
+        runs = self.spark.read.schema(LOAD_RUNS).parquet(self.runs_path)
+        needed = runs.select("load_id", "loaded_at", "max_pages")
+        return needed.join(landed.select("load_id").distinct(), "load_id", "left_semi")
+
 
-def _unusable(flat: DataFrame, pages: DataFrame, runs: DataFrame) -> DataFrame:
+def _unusable(flat: DataFrame, landed: DataFrame, runs: DataFrame) -> DataFrame:
     keyless = F.col(KEY).isNull() & F.col("study_no").isNotNull()
     reason = F.when(~F.col("readable"), UNREADABLE).when(keyless, NULL_KEY)
     faulty = flat.withColumn("reason", reason).dropna(subset="reason")
-    landed = pages.select("load_id", "page_no").distinct()
     strays = join_lookup(landed, runs, "load_id", "left_anti")
     unknown = strays.withColumn("reason", F.lit(UNKNOWN_LOAD))
     return faulty.unionByName(unknown, allowMissingColumns=True)
