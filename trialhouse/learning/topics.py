@@ -76,13 +76,11 @@ def assign_topics(trials: DataFrame, model_dir: str) -> DataFrame:
 
 
 def _with_terms(trials: DataFrame) -> DataFrame:
-    stop_words = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *GENERIC_WORDS])
-    title, conditions = (
-        F.array_except(words(name), F.split(F.lit(stop_words), " "))
-        for name in ("brief_title", "condition")
-    )
-    terms = F.concat(title, F.flatten(F.array_repeat(conditions, _CONDITION_WEIGHT)))
-    return trials.select(KEY, F.filter(terms, lambda term: F.length(term) > 2).alias("terms"))
+    stop_words = [*StopWordsRemover.loadDefaultStopWords("english"), *GENERIC_WORDS]
+    conditions = F.array_repeat(F.array_distinct(words("condition")), _CONDITION_WEIGHT)
+    terms = F.concat(F.array_distinct(words("brief_title")), F.flatten(conditions))
+    telling = F.filter(terms, lambda term: (F.length(term) > 2) & ~term.isin(stop_words))
+    return trials.select(KEY, telling.alias("terms"))
 
 
 def _has_terms() -> Column:
