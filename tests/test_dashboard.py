@@ -139,6 +139,12 @@ def test_the_pivot_has_the_selected_statuses_or_else_those_present(trials):
     assert in_order(selected) == [(JANUARY, 0, 0), (MARCH, 1, 0)]
 
 
+def test_the_listing_is_the_same_from_more_tasks_than_merge_groups(spark):
+    rows = [trial(f"T{n:04}", start_date=f"2024-01-{n % 7 + 1:02}") for n in range(2000)]
+    listing = dashboard.recent_trials(frame(TRIALS, rows).repartition(300), k=3)
+    assert in_order(listing, "nct_id") == ["T0006", "T0013", "T0020"]
+
+
 def test_trailing_months_skip_gaps(spark):
     monthly = frame("month date, n int", [(MARCH, 1), (date(2001, 1, 1), 2), (date(2010, 1, 1), 3)])
     assert in_order(dashboard.trailing_months(monthly, 2), "n") == [3, 1]

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS_SETTING = "spark.trialhouse.maxBroadcastRows"
 _DEFAULT_MAX_BROADCAST_ROWS = "500000"
+_MERGE_GROUPS = 256
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -42,6 +43,14 @@ def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def merge_group() -> Column:
+    """One of 256 groups, the same for all rows of a task.
+
+    Merging per group first spares the last task of a global result from reading every other task's.
+    """
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Repartition a scan that has too few splits to occupy the cores; otherwise do nothing.
 

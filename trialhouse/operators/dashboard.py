@@ -12,6 +12,7 @@ from trialhouse.functions.dates import month_of, typed_date
 from trialhouse.functions.labels import status_label, type_label
 from trialhouse.functions.lists import country_pieces
 from trialhouse.functions.text import has_text
+from trialhouse.operators.balance import merge_group
 from trialhouse.operators.marts import explode_countries
 from trialhouse.schemas import KEY
 
@@ -59,7 +60,11 @@ def top_countries(trials: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
 def recent_trials(trials: DataFrame, k: int = LISTING_ROWS, per: Sequence[str] = ()) -> DataFrame:
     """The listing: the ``k`` latest starts among filtered trials, overall or ``per`` group."""
     labelled = trials.withColumns({"overall_status": status_label(), "study_type": type_label()})
-    return top_k(labelled.select(*per, *LISTING_COLUMNS), k, listing_order(), per)
+    rows = labelled.select(*per, *LISTING_COLUMNS)
+    if not per:
+        grouped = rows.withColumn("group", merge_group())
+        rows = top_k(grouped, k, listing_order(), ["group"]).drop("group")
+    return top_k(rows, k, listing_order(), per)
 
 
 def listing_order() -> list[Column]:

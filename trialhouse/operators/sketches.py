@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trialhouse.functions.dates import month_of, typed_date, utc_day
 from trialhouse.functions.labels import status_label
 from trialhouse.functions.lists import condition_names, country_pieces
+from trialhouse.operators.balance import merge_group
 from trialhouse.schemas import KEY, LOADED_AT
 
 COVERAGE_SCHEMA = "country string, month date, sketch binary"
@@ -18,7 +19,6 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A count from this many counters is off by under 0.04% of all mentions.
 _TRACKED_CONDITIONS = 10_000
 _COUNT_ERROR = 0.0005
-_MERGE_TASKS = 256
 
 
 def coverage_sketches(load_rows: DataFrame) -> DataFrame:
@@ -67,14 +67,13 @@ def frequent_conditions(load_rows: DataFrame, min_share: float = 0.005) -> DataF
     """Every condition with ``min_share`` of all mentions, and maybe some up to 0.1% short of it.
 
     Each task keeps a frequent-items sketch, so the long tail of rare spellings is never shuffled.
-    Sketches are merged in two levels, so that no task has to read those of all others.
     """
     threshold = min_share - _COUNT_ERROR
     if threshold < _COUNT_ERROR:
         raise ValueError(f"min_share must be at least {2 * _COUNT_ERROR}")
     partial = (
         load_rows.select(F.explode(condition_names()).alias("condition"))
-        .groupBy(F.spark_partition_id() % _MERGE_TASKS)
+        .groupBy(merge_group())
         .agg(
             F.expr(f"approx_top_k_accumulate(condition, {_TRACKED_CONDITIONS})").alias("sketch"),
             F.count("*").alias("mentions"),

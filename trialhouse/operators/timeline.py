@@ -142,6 +142,7 @@ class Timeline:
             carried[outside] = lookup.look(F.col(outside), across)
             answers[name] = lookup.combine(lookup.look(lookup.value, within), F.col(outside))
         per_slice = self.sliced.groupBy(self.key, _SLICE).agg(*summaries).withColumns(carried)
+        # There are at most two slices per cut, and _choose_cuts bounds the cuts.
         joined = self.sliced.join(F.broadcast(per_slice), [self.key, _SLICE], "left")
         return joined.withColumns(answers).drop(*carried)
 
