@@ -34,4 +34,4 @@ def area_under_roc(rows: DataFrame, probability: str, label: str) -> float | Non
 def report_metric(spark: SparkSession, model_dir: str, name: str, value: float | None) -> None:
     """Log a model's test result and store it beside the model."""
     _log.info("%s on the test rows: %s (%s)", name, value, model_dir)
-    Folder(spark, model_dir).create_text(METRICS_FILE, json.dumps({name: value}))
+    Folder(spark, model_dir).create_file(METRICS_FILE, json.dumps({name: value}).encode())

@@ -199,7 +199,7 @@ class Table:
         version = Version(
             number, folders, appended, progress, self.schema, self.key, self.partition_by
         )
-        self.folder.create_text(_manifest_name(number), json.dumps(asdict(version)))
+        self.folder.create_file(_manifest_name(number), json.dumps(asdict(version)).encode())
         return version
 
 
