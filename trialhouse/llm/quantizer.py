@@ -31,16 +31,21 @@ class Quantizer:
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_lists: int, min_cosine: float, recall: float) -> "Quantizer":
-        """Learn from unit vectors, and probe enough to find ``recall`` of the weakest links."""
+        """Learn from unit vectors, and probe enough to find ``recall`` of the weakest links.
+
+        Vectors lie unusually close to centroids that were fitted on them, so a part of the sample
+        is kept aside to choose the probes.
+        """
         random = np.random.default_rng(0)
+        sample, n_aside = random.permutation(sample), min(len(sample) // 4, _CALIBRATION_PAIRS)
         width = math.ceil(sample.shape[1] / _SUBSPACES) * _SUBSPACES
-        points = _pad(sample, width)
+        points = _pad(sample[n_aside:], width)
         centroids = _k_means(points, min(n_lists, len(points)), random)
         points = random.permutation(points)[: _CODEWORDS * _ROWS_PER_CODEWORD]
         residuals = points - centroids[_nearest(points, centroids)[:, 0]]
         codebooks = [_k_means(part, _CODEWORDS, random) for part in _subspaces(residuals)]
-        pairs = (_pad(side, width) for side in _pairs_at(min_cosine, sample, random))
-        probes = _probes_needed(centroids, *pairs, recall)
+        pairs = _pairs_at(min_cosine, sample[: n_aside or None], random)
+        probes = _probes_needed(centroids, *(_pad(side, width) for side in pairs), recall)
         return cls(centroids, np.array(codebooks), probes, sample.shape[1])
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
