@@ -21,7 +21,7 @@ _BYTE_CLASSES = (
     *map(str.encode, " \t\n" + string.punctuation),
     bytes(range(128, 256)),
 )
-_MEMBERSHIP = np.array([[byte in members for members in _BYTE_CLASSES] for byte in range(256)], float)
+_MEMBERSHIP = np.array([[byte in kind for kind in _BYTE_CLASSES] for byte in range(256)], float)
 _N_FEATURES = len(_BYTE_CLASSES) + 5
 _RIDGE = 1.0
 _TOLERANCE = 1e-8
@@ -70,8 +70,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from a sample of at most ``max_examples`` labels, where ``quality`` 1 means good.
 
-    Null labels and labels without a document are left out. The ridge penalty keeps the weights
-    finite if the classes can be separated or one is missing, and without examples they are zero.
+    Null labels and labels without a document are left out. A ridge penalty keeps the weights
+    finite if the classes can be separated. Unless there are examples of both, they are zero.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -92,8 +92,9 @@ def fit_quality_model(
 
 def _fit(features: np.ndarray, good: np.ndarray) -> QualityModel:
     """Newton's method on standardised features, halving any step that would raise the loss."""
-    if not len(good):
-        return QualityModel((0.0,) * _N_FEATURES, 0.0, 0.0)
+    prior = math.log((good.sum() + 1) / ((~good).sum() + 1))
+    if good.all() or not good.any():
+        return QualityModel((0.0,) * _N_FEATURES, prior, prior)
     mean, spread = features.mean(axis=0), features.std(axis=0) + 0.01
     x = np.column_stack([np.ones(len(good)), (features - mean) / spread])
 
@@ -109,5 +110,4 @@ def _fit(features: np.ndarray, good: np.ndarray) -> QualityModel:
             step /= 2
         w -= step
     weights = w[1:] / spread
-    prior = math.log((good.sum() + 1) / ((~good).sum() + 1))
     return QualityModel(tuple(weights.tolist()), float(w[0] - mean @ weights), prior)
