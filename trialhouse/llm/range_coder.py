@@ -16,21 +16,22 @@ import numpy as np
 BLOCK_IDS = 2048
 MAX_ALPHABET = 1 << 21
 
-_CLASSES = 256
+_CLASSES, _GROUP = 128, 4
 _REFRESH_STEPS = 128
 _PRIOR_WEIGHT = 128
-_COUNT_UNIT = 64
-_ORDER_0_MASS = 1 << 20
+_COUNT_UNIT = 4096
+_ORDER_0_MASS = (_PRIOR_WEIGHT + 2 * _REFRESH_STEPS) * _COUNT_UNIT
 _MAX_GUESS_MASS = 1 << 26
 
 # A context slot holds the guess, 8 check bits of the context, and the guess's run of 0 to 3.
-_SLOTS = 1 << 11
+_SLOTS = 1 << 10
 _CHECK_BITS, _RUN_BITS, _GUESS_SHIFT = 0x3FC, 0x3, 10
 _HASH_FACTOR = 0x2545F4914F6CDD1D
 # The weights that orders 0, 1 and 2 start with; for the last two, by run.
 _FIRST_WEIGHTS = 8.0, (0.0, 0.5, 1.5, 4.0), (0.0, 1.0, 4.0, 16.0)
 
 _FULL_RANGE, _LOW_RANGE, _WORD_MASK = 1 << 62, 1 << 30, (1 << 32) - 1
+_STRIP_ROWS = 32
 
 
 class CorruptBlock(ValueError):
@@ -60,8 +61,9 @@ def encode(ids: np.ndarray) -> CodedIds:
 
     blocks = [ids[start : start + BLOCK_IDS] for start in range(0, len(ids), BLOCK_IDS)]
     symbols = np.zeros((len(blocks), len(blocks[0])), np.int32)
-    symbols.ravel()[: len(ids)] = ranks[ids]
-    words, sizes = _encode_lanes(symbols, _Mixture(len(alphabet), class_counts, len(blocks)))
+    symbols.ravel()[: len(ids)] = ranks.take(ids)
+    model = _Mixture(len(alphabet), class_counts, len(blocks))
+    words, sizes = _encode_lanes(_transposed(symbols), model)
     parts = alphabet, class_counts, [*map(len, blocks)], sizes, [*map(zlib.crc32, blocks)], words
     return CodedIds(*(np.asarray(part, "<u4") for part in parts))
 
@@ -73,35 +75,45 @@ def decode(coded: CodedIds, blocks: slice = slice(None)) -> np.ndarray:
     offset = (words[position - 1].astype(np.int64) << 32) | words[position]
     span = np.full(len(sizes), _FULL_RANGE)
     model = _Mixture(len(coded.alphabet), coded.class_counts, len(sizes))
-    ids = np.empty((len(sizes), sizes[0]), "<u4")
+    ids = np.empty((sizes[0], len(sizes)), "<u4")
     for step in range(sizes[0]):
-        span //= model.predict()
-        symbol = model.find(offset // span)
+        span //= (total := model.predict())
+        # Only damaged words lead outside the total, and the checksum will tell.
+        symbol = model.find(np.minimum((offset // span).astype(np.int32) & 2**31 - 1, total - 1))
         low, width = model.observe(symbol)
-        ids[:, step] = coded.alphabet.take(symbol)
+        ids[step] = coded.alphabet.take(symbol)
         offset -= low * span
         span *= width
         narrow = np.flatnonzero(span < _LOW_RANGE)
         position[narrow] += 1
         offset[narrow] = (offset[narrow] << 32) | words.take(position[narrow], mode="clip")
         span[narrow] <<= 32
+    ids = _transposed(ids)
     for lane, number in enumerate(range(len(coded.checksums))[blocks]):
         if zlib.crc32(ids[lane, : sizes[lane]]) != coded.checksums[number]:
             raise CorruptBlock(f"block {number} fails its checksum")
     return ids.ravel()[: sizes.sum()]
 
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in strips that fit the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for start in range(0, len(matrix), _STRIP_ROWS):
+        result[:, start : start + _STRIP_ROWS] = matrix[start : start + _STRIP_ROWS].T
+    return result
+
+
 def _encode_lanes(symbols: np.ndarray, model: "_Mixture") -> tuple[np.ndarray, np.ndarray]:
     """Narrow each lane's range symbol by symbol. Returns all words, and how many each lane has.
 
     What is added to the range's low end is summed per 32-bit shift, and carried at the end.
     """
-    lanes, steps = symbols.shape
+    steps, lanes = symbols.shape
     sums = np.zeros((steps + 2) * lanes, np.int64)
     position, span = np.arange(lanes) + lanes, np.full(lanes, _FULL_RANGE)
-    for symbol in symbols.T:
+    for symbol in symbols:
         span //= model.predict()
-        low, width = model.observe(symbol.astype(np.int64))
+        low, width = model.observe(symbol)
         sums[position] += low * span
         span *= width
         narrow = span < _LOW_RANGE
@@ -121,42 +133,46 @@ def _class_starts(n_symbols: int) -> np.ndarray:
 
 
 class _Mixture:
-    """The models of all lanes. Each step calls :meth:`predict`, and then :meth:`observe`."""
+    """The models of all lanes. Each step calls :meth:`predict`, and then :meth:`observe`.
+
+    Every table has a column per lane, so the entries that most lanes need lie close together.
+    """
 
     def __init__(self, n_symbols: int, class_counts: np.ndarray, lanes: int):
-        self._starts = _class_starts(n_symbols)
-        self._sizes = np.diff(self._starts)
-        self._class_of = np.repeat(np.arange(_CLASSES), self._sizes)
-        self._place_of = np.arange(n_symbols) - self._starts[self._class_of]
-        counts = class_counts.astype(np.int64)
-        self._prior = counts * (_PRIOR_WEIGHT * _COUNT_UNIT) // counts.sum()
-        self._class_rows = np.arange(lanes) * _CLASSES
-        self._recent = np.zeros((lanes, _CLASSES), np.int64)
-        self._uncounted: list[np.ndarray] = []
+        self._lanes, self._lane = lanes, np.arange(lanes)
+        self._starts = _class_starts(n_symbols).astype(np.int32)
+        self._sizes = np.diff(self._starts)[:, None]
+        classes = np.repeat(np.arange(_CLASSES), self._sizes[:, 0])
+        self._row_of = classes * lanes
+        self._place_of = np.arange(n_symbols, dtype=np.int32) - self._starts[classes]
+        counts = class_counts.astype(np.int64)[:, None]
+        self._prior = (counts * (_PRIOR_WEIGHT * _COUNT_UNIT) // counts.sum()).astype(np.int32)
+        self._recent = np.zeros((_CLASSES, lanes), np.int32)
+        self._steps = 0
         self._scale_order_0()
 
         self._contexts = np.zeros((2, lanes), np.int64)
-        self._slot_rows = np.arange(2 * lanes).reshape(2, lanes) * _SLOTS
-        self._successors = np.zeros(2 * lanes * _SLOTS, np.int32)
+        self._first_slots = np.arange(2)[:, None] * (_SLOTS * lanes) + self._lane
+        self._successors = np.zeros(2 * _SLOTS * lanes, np.int32)
 
         order_0, order_1, order_2 = _FIRST_WEIGHTS
         first = np.array([(order_0, one, two) for one in order_1 for two in order_2])
-        self._weight_rows = np.arange(3 * lanes).reshape(3, lanes) * len(first)
-        self._weights = np.repeat(first.T, lanes, axis=0).ravel()
+        self._first_weights = np.arange(3)[:, None] * (len(first) * lanes) + self._lane
+        self._weights = np.repeat(first.T, lanes).astype(np.float32)
 
     def predict(self) -> np.ndarray:
         """Mix the three predictions for the next symbol, and return each lane's total mass."""
         hashed = (self._contexts * _HASH_FACTOR) >> 40
-        self._slots = self._slot_rows + ((hashed >> _GUESS_SHIFT) & (_SLOTS - 1))
-        self._checks = hashed & _CHECK_BITS
-        entries = self._successors.take(self._slots).astype(np.int64)
+        self._slots = self._first_slots + ((hashed >> _GUESS_SHIFT) & (_SLOTS - 1)) * self._lanes
+        self._checks = hashed.astype(np.int32) & _CHECK_BITS
+        entries = self._successors.take(self._slots)
         self._guesses = entries >> _GUESS_SHIFT
         self._runs = (entries & _RUN_BITS) * ((entries & _CHECK_BITS) == self._checks)
 
-        self._weight_cells = self._weight_rows + (self._runs[0] * 4 + self._runs[1])
+        self._weight_cells = self._first_weights + (self._runs[0] * 4 + self._runs[1]) * self._lanes
         self._chosen = self._weights.take(self._weight_cells)
         masses = self._chosen[1:] * (_ORDER_0_MASS / self._chosen[0])
-        self._masses = np.minimum(masses, _MAX_GUESS_MASS).astype(np.int64)
+        self._masses = np.minimum(masses, _MAX_GUESS_MASS).astype(np.int32)
         return self._totals + self._masses[0] + self._masses[1]
 
     def find(self, target: np.ndarray) -> np.ndarray:
@@ -168,12 +184,14 @@ class _Mixture:
         passed = np.minimum(np.maximum(target - lows, 0), self._masses)
         target = target - passed[0] - passed[1]
 
-        cells, stride = self._class_rows.copy(), _CLASSES
+        # The group of classes is found in one comparison, and then searched by halves.
+        group = (self._group_lows <= target).sum(axis=0, dtype=np.uint8)
+        cells, stride = self._lane + group * np.int64(_GROUP * self._lanes), _GROUP
         while stride := stride // 2:
-            cells += (self._lows[stride:].take(cells) <= target) * stride
+            ahead = stride * self._lanes
+            cells += (self._lows[ahead:].take(cells) <= target) * ahead
         place = (target - self._lows.take(cells)) // self._units.take(cells)
-        # Only damaged words lead outside the alphabet, and the checksum will tell.
-        return (self._starts.take(cells - self._class_rows) + place).clip(0, self._starts[-1] - 1)
+        return self._starts.take(cells // self._lanes) + place
 
     def observe(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the low end and the width of the symbol's interval, and learn from it."""
@@ -183,36 +201,35 @@ class _Mixture:
         width = unit + shares[0] + shares[1]
 
         # Each order gains the weight of its share in the probability of what came.
-        self._chosen[0] += unit / width
-        self._chosen[1:] += shares / width
+        whole = width.astype(np.float32)
+        self._chosen[0] += unit.astype(np.float32) / whole
+        self._chosen[1:] += shares.astype(np.float32) / whole
         self._weights[self._weight_cells] = self._chosen
         runs = np.minimum(self._runs * hits + 1, _RUN_BITS)
-        entries = (symbol << _GUESS_SHIFT) | self._checks | runs
-        self._successors[self._slots] = entries.astype(np.int32)
+        self._successors[self._slots] = (symbol << _GUESS_SHIFT) | self._checks | runs
         self._contexts[1] = self._contexts[0] * MAX_ALPHABET + symbol
         self._contexts[0] = symbol
         self._count(cells)
         return low + below[0] + below[1], width
 
     def _order_0(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        cells = self._class_rows + self._class_of.take(symbols)
+        symbols = symbols.astype(np.intp)
+        cells = self._lane + self._row_of.take(symbols)
         units = self._units.take(cells)
         return cells, self._lows.take(cells) + self._place_of.take(symbols) * units, units
 
     def _count(self, cells: np.ndarray) -> None:
         """Order 0 takes in new symbols at intervals, and lets its older counts fade."""
-        self._uncounted.append(cells)
-        if len(self._uncounted) == _REFRESH_STEPS:
-            self._recent -= self._recent >> 1
-            np.add.at(self._recent.ravel(), np.concatenate(self._uncounted), _COUNT_UNIT)
-            self._uncounted.clear()
+        self._recent.ravel()[cells] += _COUNT_UNIT
+        self._steps += 1
+        if self._steps % _REFRESH_STEPS == 0:
             self._scale_order_0()
+            self._recent >>= 1
 
     def _scale_order_0(self) -> None:
-        total = (_PRIOR_WEIGHT + 2 * _REFRESH_STEPS) * _COUNT_UNIT
-        factors = (_ORDER_0_MASS << 16) // (total * np.maximum(self._sizes, 1))
-        units = ((((self._recent + self._prior) * factors) >> 16) + 1).astype(np.int32)
-        masses = units * self._sizes.astype(np.int32)
-        ends = np.cumsum(masses, axis=1, dtype=np.int32)
-        self._units, self._lows = units.ravel(), (ends - masses).ravel()
-        self._totals = ends[:, -1].astype(np.int64)
+        units = (self._recent + self._prior) // np.maximum(self._sizes, 1) + 1
+        ends = np.zeros((_CLASSES + 1, self._lanes), np.int32)
+        for k, masses in enumerate(units * self._sizes):
+            np.add(ends[k], masses, out=ends[k + 1])
+        self._units, self._lows = units.ravel(), ends.ravel()
+        self._group_lows, self._totals = ends[_GROUP:-1:_GROUP], ends[-1]

@@ -1,6 +1,7 @@
 """Texts as token ids, held as binary values of little-endian unsigned 32-bit integers."""
 
 import os
+import string
 from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -25,8 +26,11 @@ _CACHED_WORDS = 900_000
 # A full cache forgets its newest words. Frequent words turn up early, so they stay.
 _KEPT_WORDS = 750_000
 
-_PROBE_WORDS = ("Word", "it's", "'s", "42", "3.", "(", "é", "́", "ΟΣ", "語", "")
-_PROBE_SPACES = " \t\n\v\f\r"
+_PROBE_WORDS = ("Word", "it's", "'s", "42", "3.", "(", "É", "\N{COMBINING TILDE}", "ΟΣ", "語", "")
+_PROBES = [
+    *map("".join, product(_PROBE_WORDS, string.whitespace, _PROBE_WORDS)),
+    *map("".join, product(("Word", "ÉA"), string.punctuation, ("", "."))),
+]
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,11 @@ def ids_column(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word once, where that gives the same ids."""
+    """A tokenizer that encodes each distinct word once, where that gives the same ids.
+
+    It does for tokenizers that drop white space, fold case and set punctuation apart. Probe texts
+    tell whether this is one; any other gets the whole texts.
+    """
 
     def __init__(self, definition: str):
         # Spark gives a task one core, so the library must not start threads for all of them.
@@ -77,29 +85,33 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words: dict[str, bytes] = {}
-        self.by_word = self._ignores_spaces()
+        self._by_word = self._by_words(pa.array(_PROBES)).to_pylist() == self._encode_each(_PROBES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's end."""
-        if self.by_word:
-            words = pc.ascii_split_whitespace(texts)
-            distinct = words.flatten().dictionary_encode()
-            known = pa.array(self._look_up(distinct.dictionary.to_pylist()), pa.large_binary())
-            encoded, ends = known.take(distinct.indices), words.offsets.to_numpy()[1:]
+        if self._by_word:
+            encoded = self._by_words(texts)
         else:
             encoded = pa.array(self._encode_each(texts.to_pylist()), pa.large_binary())
-            ends = np.arange(len(texts)) + 1
-        _, offsets, content = encoded.buffers()
-        ends = np.frombuffer(offsets, np.int64)[ends] // ID_TYPE.itemsize
-        return np.frombuffer(content, ID_TYPE, ends[-1]), ends
+        ends = _offsets(encoded)[1:] // ID_TYPE.itemsize
+        return np.frombuffer(encoded.buffers()[2], ID_TYPE, ends[-1]), ends
+
+    def _by_words(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        parts = _stems_and_marks(words.dictionary.cast(pa.large_string())).dictionary_encode()
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        of_parts = pa.array(self._look_up(distinct), pa.large_binary()).take(parts.indices)
+        of_words = _recut(of_parts, _offsets(of_parts)[::2]).take(words.indices)
+        return _recut(of_words, _offsets(of_words)[split.offsets.to_numpy()])
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         found = list(map(self._words.get, words))
-        missing = [k for k, ids in enumerate(found) if ids is None]
-        for k, ids in zip(missing, self._encode_each([words[k] for k in missing])):
+        missing = {words[k]: k for k, ids in enumerate(found) if ids is None}
+        for (word, k), ids in zip(missing.items(), self._encode_each(list(missing))):
             found[k] = ids
-            if len(words[k]) <= _LONGEST_CACHED_WORD:
-                self._words[words[k]] = ids
+            if len(word) <= _LONGEST_CACHED_WORD:
+                self._words[word] = ids
         if len(self._words) > _CACHED_WORDS:
             for _ in range(len(self._words) - _KEPT_WORDS):
                 self._words.popitem()
@@ -113,12 +125,26 @@ class _Encoder:
             for encoding in encode(texts[start : start + _CALL_TEXTS], add_special_tokens=False)
         ]
 
-    def _ignores_spaces(self) -> bool:
-        """Whether white space only separates, whatever kinds of characters it stands between."""
-        alone = dict(zip(_PROBE_WORDS, self._encode_each(list(_PROBE_WORDS))))
-        probes = list(product(_PROBE_WORDS, _PROBE_SPACES, _PROBE_WORDS))
-        together = self._encode_each(["".join(probe) for probe in probes])
-        return together == [alone[first] + alone[second] for first, _, second in probes]
+
+def _offsets(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(values.buffers()[1], np.int64, len(values) + 1)
+
+
+def _recut(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The same bytes, divided at other offsets."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets)), values.buffers()[2]]
+    return pa.Array.from_buffers(values.type, len(offsets) - 1, buffers)
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two parts per word: ``Word?!`` gives ``word`` and ``?!``. Any less plain word stays whole."""
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    ends_in_ascii = pc.string_is_ascii(pc.utf8_slice_codeunits(stems, -1))
+    is_plain = pc.and_(pc.utf8_is_alpha(stems), ends_in_ascii)
+    folded = pc.if_else(is_plain, pc.ascii_lower(words), words)
+    offsets = np.repeat(_offsets(folded), 2)[:-1]
+    offsets[1::2] += pc.if_else(is_plain, *map(pc.binary_length, (stems, words))).to_numpy()
+    return _recut(folded, offsets)
 
 
 @lru_cache(maxsize=1)
