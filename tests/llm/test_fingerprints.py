@@ -53,7 +53,7 @@ def test_block_tables_find_every_pair_within_the_radius_once(spark, radius, key_
     prints = sorted(clustered_fingerprints(radius, 400))
     distinct = frame("fingerprint bigint", zip(prints))
     pairs = fingerprints.near_pairs(distinct, radius, key_blocks, part_rows)
-    assert values(pairs) == [pair for pair in combinations(prints, 2) if bits_apart(*pair) <= radius]
+    assert values(pairs) == [two for two in combinations(prints, 2) if bits_apart(*two) <= radius]
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(pairs))
 
 

@@ -61,7 +61,8 @@ def test_odd_documents_are_judged_as_by_brute_force(profiles):
     verdicts = values(judged, "doc_id", "text", "lang_pred", "score")
     assert len(verdicts) == len(rows)
     assert all(row[2:] == plain_verdict(row[1], tied) for row in verdicts)
-    assert [row[2] for row in verdicts if row[0] in (0, 1, 2, 3, 8, 9)] == ["und"] * 4 + ["en", "de"]
+    assert [row[0] for row in verdicts if row[2] == "und"] == [0, 1, 2, 3]
+    assert [row[2] for row in verdicts if row[0] in (8, 9)] == ["en", "de"]
 
 
 def test_texts_of_no_known_language_go_and_the_others_stay_unchanged(profiles):

@@ -18,7 +18,7 @@ def plain_targets(sizes: dict) -> dict:
     targets = {}
     while True:
         level = (sum(sizes.values()) - sum(targets.values())) / sum(open_sources.values())
-        full = {s: 3 * sizes[s] for s, weight in open_sources.items() if weight * level > 3 * sizes[s]}
+        full = {s: 3 * sizes[s] for s, w in open_sources.items() if w * level > 3 * sizes[s]}
         if not full:
             return targets | {s: weight * level for s, weight in open_sources.items()}
         targets |= full
@@ -34,7 +34,8 @@ def assert_meets_targets(allocated, rows):
     targets, found = plain_targets(sizes), allocated.collect()
     assert sort((row.doc_id, row.size, row.source) for row in found) == sort(sized)
     for row in found:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken == row.copies * row.size and 0 <= row.copies <= 3
         assert abs(row.copies - row.target / max(row.source_size, 1)) < 1
         taken[row.source] += row.taken

@@ -60,7 +60,7 @@ def test_longest_first_fills_what_arrival_order_would_not(spark):
 
 
 def test_shards_share_repeated_rows_evenly_and_no_sequence(spark):
-    pieces = spark.range(800).selectExpr("1 AS doc_id", "0 AS piece", "5 AS length", "'x' AS offset")
+    pieces = spark.range(800).selectExpr("1 AS doc_id", "0 AS piece", "5 AS length", "9 AS offset")
     shards = [sequence >> 32 for sequence in filled(packing.pack_pieces(pieces, 4, capacity=10))]
     assert all(95 <= shards.count(shard) <= 105 for shard in range(4))
 

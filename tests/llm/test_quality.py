@@ -85,7 +85,7 @@ def test_no_documents_give_no_scores(model):
 
 
 def test_hosts_and_sections_of_urls(spark):
-    urls = ["https://WWW.Example.com:81/news/a/b?c=/d/", "http://m.example.org/top", "not a url", None]
+    urls = ["https://WWW.Example.com:81/news/a?c=/d/", "http://m.example.org/top", "no url", None]
     site = quality.url_host(F.col("url")), quality.url_section(F.col("url"))
     found = in_order(frame("url string", zip(urls)), *site)
     assert found == [("example.com", "news"), ("m.example.org", ""), (None, None), (None, None)]

@@ -82,7 +82,8 @@ def plan_mix(sized: DataFrame, mix: Mix) -> DataFrame:
 
     ranked = join_lookup(sized, quotas, "source").withColumn("rank", _pareto_rank(mix))
     ranks = ranked.dropna(subset="rank").groupBy("source", "rank", "remainder")
-    ranks = running_total(ranks.agg(F.sum(size).alias("size")), size, "before", ["rank"], ["source"])
+    ranks = ranks.agg(F.sum(size).alias("size"))
+    ranks = running_total(ranks, size, "before", order=["rank"], by=["source"])
     brings_closer = F.col("before") + size / 2 < F.col("remainder")
     cuts = ranks.where(brings_closer).groupBy("source").agg(F.max("rank").alias("last_rank"))
     return materialize(join_lookup(quotas, cuts, "source", "left"), "mix-plan")
