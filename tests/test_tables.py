@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import day, frame, plan_of, values
 from trialhouse import scratch
-from trialhouse.operators.keys import latest_per_key
+from trialhouse.operators.keys import latest_per_key, newer_rows
 from trialhouse.sources.tables import KeyedTable, Table, open_table, scan_table
 
 SCHEMA = "k string, v int"
@@ -20,9 +21,9 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "a table"), SCHEMA)
 
 
-@pytest.fixture
-def keyed(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["k"])
+@pytest.fixture(params=[None, "k"], ids=["plain", "bucketed"])
+def keyed(spark, tmp_path, request):
+    table = KeyedTable(spark, str(tmp_path / "it's keyed"), SCHEMA, ["k"], request.param)
     table.max_folders = 3
     return table
 
@@ -127,7 +128,21 @@ def test_reading_a_few_keys_does_not_shuffle_the_table(keyed):
     keyed.upsert(rows(("a", 2)))
     found = keyed.read_keys(rows(("a", None), ("b", None), ("z", None)))
     assert values(found) == [("a", 2), ("b", 1)]
-    assert "hashpartitioning" not in plan_of(found)
+    assert "ENSURE_REQUIREMENTS" not in plan_of(found)
+
+
+def test_a_bucketed_table_is_not_shuffled_even_if_nothing_is_broadcast(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "50"})
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], bucket_by="k")
+    for value in range(3):
+        table.upsert(rows(*((str(n), value) for n in range(value, 100))))
+    arriving = latest_per_key(rows(("1", 5), ("7", 0), ("new", 0)), ["k"], ["v"])
+    newer = newer_rows(table.read_keys(arriving), arriving, ["k"], ["v"])
+    assert values(newer, "k") == ["1", "new"]
+    for query in (newer, table.read()):
+        # Spark reports a scan as not bucketed if its rows go on to a shuffle anyway.
+        assert set(re.findall(r"Bucketed: (\w+)", plan_of(query))) == {"true"}
+    assert "Exchange" not in plan_of(table.read())
 
 
 def test_latest_per_key_takes_rows_whole_and_breaks_ties(spark):
@@ -142,7 +157,7 @@ def test_scan_table_reads_all_three_kinds_of_source(spark, keyed, tmp_path):
     keyed.upsert(rows(("a", 2)))
     rows(("a", 2)).write.parquet(str(tmp_path / "plain"))
     rows(("a", 2)).createOrReplaceTempView("some_view")
-    for source in (str(tmp_path / "keyed"), str(tmp_path / "plain"), "some_view"):
+    for source in (keyed.folder.path, str(tmp_path / "plain"), "some_view"):
         assert values(scan_table(spark, source, SCHEMA)) == [("a", 2)]
 
 

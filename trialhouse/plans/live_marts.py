@@ -21,17 +21,19 @@ NEEDED_COLUMNS = (KEY, *_COUNTED, *LOAD_ORDER)
 class LiveMarts:
     """Mart tables, and a table of what each trial currently counts as.
 
-    A row that changes a trial is stored together with the values it replaced. A mart catches up by
-    adding the one and subtracting the other, so its cost follows the changes and not the trials.
-    It remembers how far it has come, which makes it safe to stop or repeat a refresh at any point.
+    Arriving rows are compared with the stored trials of their own buckets only. A row that changes
+    a trial is stored together with the values it replaced, and a mart catches up by adding the one
+    and subtracting the other. It remembers how far it has come, which makes it safe to stop or
+    repeat a refresh at any point.
     """
 
     def __init__(self, spark: SparkSession, path: str, names: Iterable[str] = tuple(MARTS)):
         self.spark = spark
         counted = ", ".join(f"{name} string" for name in _COUNTED)
         schema = f"{KEY} string, {counted}, {LOAD_POSITION}, {REPLACED} struct<{counted}>"
-        self.trials = KeyedTable(spark, f"{path}/counted_trials", schema, [KEY])
+        self.trials = KeyedTable(spark, f"{path}/counted_trials", schema, [KEY], bucket_by=KEY)
         self.marts = {name: Table(spark, f"{path}/{name}", MARTS[name].schema) for name in names}
+        self.trials.followers = [mart.folder.path for mart in self.marts.values()]
 
     def create_if_absent(self, trials: DataFrame | None = None) -> None:
         """Start from ``trials``, unless the tables exist."""

@@ -13,6 +13,7 @@ retention job what may go. A table has one writer at a time.
 import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,9 @@ from pyspark.sql.types import StructType
 
 from trialhouse.operators.keys import latest_per_key, newer_rows, overwrite_keys
 from trialhouse.scratch import cached
+from trialhouse.sources.buckets import VERSION, Buckets, default_bucket_count
 from trialhouse.sources.files import Folder
 
-_VERSION = "version"
 _MANIFESTS = "_manifests"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A folder that is this many times as large as all later ones together is not merged with them.
@@ -35,7 +36,8 @@ class Version:
 
     ``progress`` is the writer's own mark of how far it had come: a stream's batch number, or the
     version of the table that this one is derived from. It commits together with the rows, which
-    is what lets a restarted job neither skip nor repeat work.
+    is what lets a restarted job neither skip nor repeat work. ``followers`` are the paths of the
+    tables that are kept current from this one's appends.
     """
 
     number: int = 0
@@ -45,10 +47,13 @@ class Version:
     schema: str = ""
     key: Sequence[str] = ()
     partition_by: str | None = None
+    bucket_by: str | None = None
+    buckets: int = 0
+    followers: Sequence[str] = ()
 
 
 class Table:
-    """Files under a declared schema, optionally divided by one integer column.
+    """Files under a declared schema, optionally divided by an integer column or into buckets.
 
     Writes match columns by name. Others are left out, and missing ones are stored as null. When
     appends have piled up over ``max_folders`` folders, the recent ones are merged.
@@ -57,15 +62,22 @@ class Table:
     file_format = "parquet"
     file_options: Mapping[str, str] = {}
     key: Sequence[str] = ()
+    followers: Sequence[str] = ()
     max_folders = 24
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        bucket_by: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = partition_by
+        self.bucket_by = bucket_by
 
     def head(self) -> Version:
         """The current version; number 0 if the table does not exist."""
@@ -85,21 +97,28 @@ class Table:
         version = self.head() if number is None else self.version(number)
         return self._rows(version.folders)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows of some keys or, in a bucketed table, of some values of the bucket column."""
+        return self._rows(self.head().folders, keys)
+
     def appended_since(self, number: int) -> DataFrame:
         """All rows that were appended after a version."""
-        later = range(number + 1, self.head().number + 1)
-        versions = [self.version(n) for n in later if self.folder.has(_manifest_name(n))]
-        return self._scan([v.folders[-1] for v in versions if v.appended]).drop(_VERSION)
+        return self._scan(self._folders_appended_since(number)).drop(VERSION)
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or with first rows. An existing table is left alone."""
         if self.exists():
             return
         if rows is None:
-            self._commit(Version(), self._next_number(Version()), [])
+            self.clear()
         else:
             self.replace(rows)
 
+    def clear(self) -> Version:
+        """Make the table empty."""
+        head = self.head()
+        return self._commit(head, self._next_number(head), [])
+
     def replace(self, rows: DataFrame, progress: int | None = None) -> Version:
         """Replace all rows. ``rows`` may be computed from this table."""
         head = self.head()
@@ -140,15 +159,32 @@ class Table:
         return [self.folder.child(folder) for folder in self.head().folders]
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier or failed writes that the current version does not need."""
+        """Folders of earlier or failed writes that neither this table nor a follower needs."""
         head = self.head()
-        used = {folder.split("/")[0] for folder in head.folders}
+        reached = (Table(self.spark, path, schema="").head().progress for path in head.followers)
+        unread = self._folders_appended_since(min(reached, default=head.number))
+        used = {folder.split("/")[0] for folder in (*head.folders, *unread)}
         return [
             self.folder.child(name)
-            for name in self.folder.names(f"{_VERSION}=*")
+            for name in self.folder.names(f"{VERSION}=*")
             if name not in used and name < _folder_name(head.number)
         ]
 
+    @cached_property
+    def _buckets(self) -> Buckets | None:
+        """The layout is fixed when the table is created."""
+        if not self.bucket_by:
+            return None
+        head = self.head()
+        count = head.buckets if head.number else default_bucket_count(self.spark)
+        layout = Buckets(self.spark, self.folder.path, self.schema, self.bucket_by, count)
+        return layout if count else None
+
+    def _folders_appended_since(self, number: int) -> list[str]:
+        later = range(number + 1, self.head().number + 1)
+        versions = [self.version(n) for n in later if self.folder.has(_manifest_name(n))]
+        return [version.folders[-1] for version in versions if version.appended]
+
     def _merge_recent(self, folders: Sequence[str]) -> Version:
         """Compact, but spare old folders that dwarf all that came after them."""
         sizes = [self.folder.size(folder) for folder in folders]
@@ -157,16 +193,22 @@ class Table:
             keep += 1
         return self.compact(keep)
 
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders).drop(_VERSION)
+    def _rows(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        return self._scan(folders, keys).drop(VERSION)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromDDL(f"{self.schema}, {_VERSION} int")
+    def _scan(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        schema = StructType.fromDDL(f"{self.schema}, {VERSION} int")
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.options(basePath=self.folder.path, **self.file_options)
         paths = [self.folder.child(folder) for folder in folders]
-        return reader.load(paths, self.file_format, schema).selectExpr(*schema.names)
+        if self._buckets:
+            rows = self._buckets.scan(dict(zip(map(_folder_number, folders), paths)), keys)
+        else:
+            reader = self.spark.read.options(basePath=self.folder.path, **self.file_options)
+            rows = reader.load(paths, self.file_format, schema)
+            if keys is not None:
+                rows = rows.join(keys, self.bucket_by or list(self.key), "left_semi")
+        return rows.selectExpr(*schema.names)
 
     def _partitions(self, folder: str) -> list[str]:
         if "/" in folder:
@@ -175,14 +217,18 @@ class Table:
 
     def _next_number(self, head: Version) -> int:
         # A failed write leaves a folder without a manifest; its number is skipped.
-        last_folder = self.folder.last_name(f"{_VERSION}=*") or _folder_name(0)
-        return max(head.number, int(last_folder.split("=")[1])) + 1
+        last_folder = self.folder.last_name(f"{VERSION}=*") or _folder_name(0)
+        return max(head.number, _folder_number(last_folder)) + 1
 
     def _write(self, head: Version, rows: DataFrame) -> int:
         number = self._next_number(head)
-        writer = rows.to(StructType.fromDDL(self.schema)).write.options(**self.file_options)
+        rows = rows.to(StructType.fromDDL(self.schema))
         path = self.folder.child(_folder_name(number))
-        writer.save(path, self.file_format, partitionBy=self.partition_by)
+        if self._buckets:
+            self._buckets.write(rows, path)
+        else:
+            writer = rows.write.options(**self.file_options)
+            writer.save(path, self.file_format, partitionBy=self.partition_by)
         return number
 
     def _commit(
@@ -196,8 +242,10 @@ class Table:
         if self.head().number != head.number:
             raise RuntimeError(f"another job wrote to {self.folder.path} in the meantime")
         progress = head.progress if progress is None else progress
+        layout = self.partition_by, self.bucket_by, self._buckets.count if self._buckets else 0
+        followers = sorted({*head.followers, *self.followers})
         version = Version(
-            number, folders, appended, progress, self.schema, self.key, self.partition_by
+            number, folders, appended, progress, self.schema, self.key, *layout, followers
         )
         self.folder.create_file(_manifest_name(number), json.dumps(asdict(version)).encode())
         return version
@@ -209,8 +257,15 @@ class KeyedTable(Table):
     An upsert stores only the incoming rows. They hide older rows of their keys on reading.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        bucket_by: str | None = None,
+    ):
+        super().__init__(spark, path, schema, bucket_by=bucket_by)
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, progress: int | None = None) -> Version:
@@ -239,22 +294,15 @@ class KeyedTable(Table):
             newer = newer_rows(rivals, arriving, self.key, order)
             return self.upsert(newer.hint("rebalance"), progress)
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows of some distinct keys. If these are few, the table is not shuffled."""
-        return self._rows(self.head().folders, keys.select(*self.key))
-
     def _rows(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
-        def scan(some: Sequence[str]) -> DataFrame:
-            rows = self._scan(some)
-            return rows if keys is None else rows.join(keys, self.key, "left_semi")
-
-        base = scan(folders[:1]).drop(_VERSION)
         if len(folders) <= 1:
-            return base
-        changes = scan(folders[1:])
+            return super()._rows(folders, keys)
+        if keys is not None and self._buckets:
+            return latest_per_key(self._scan(folders, keys), self.key, [VERSION]).drop(VERSION)
+        changes = self._scan(folders[1:], keys)
         if len(folders) > 2:
-            changes = latest_per_key(changes, self.key, [_VERSION])
-        return overwrite_keys(base, changes, self.key)
+            changes = latest_per_key(changes, self.key, [VERSION])
+        return overwrite_keys(super()._rows(folders[:1], keys), changes, self.key)
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
@@ -263,8 +311,8 @@ def open_table(spark: SparkSession, path: str) -> Table:
     if not head.number:
         raise FileNotFoundError(f"no stored table at {path}")
     if head.key:
-        return KeyedTable(spark, path, head.schema, head.key)
-    return Table(spark, path, head.schema, head.partition_by)
+        return KeyedTable(spark, path, head.schema, head.key, head.bucket_by)
+    return Table(spark, path, head.schema, head.partition_by, head.bucket_by)
 
 
 def scan_table(spark: SparkSession, source: str, schema: str) -> DataFrame:
@@ -278,7 +326,11 @@ def scan_table(spark: SparkSession, source: str, schema: str) -> DataFrame:
 
 
 def _folder_name(number: int) -> str:
-    return f"{_VERSION}={number:010d}"
+    return f"{VERSION}={number:010d}"
+
+
+def _folder_number(name: str) -> int:
+    return int(name.split("=")[1])
 
 
 def _manifest_name(number: int) -> str:

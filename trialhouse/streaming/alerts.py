@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trialhouse.operators.balance import spread
 from trialhouse.operators.saved_filters import match_saved_filters
-from trialhouse.schemas import FILTER_STATES, KEY
+from trialhouse.schemas import FILTER_STATES, KEY, STUDY_COLUMNS
 from trialhouse.sources.tables import KeyedTable
 from trialhouse.streaming.job import StreamJob
 
@@ -17,11 +17,13 @@ class FilterAlerts(StreamJob):
     one applies to the rows that arrive after it was saved.
     """
 
+    input_columns = (*STUDY_COLUMNS, "landed_at")
+
     def __init__(self, spark: SparkSession, path: str, filters_path: str):
         super().__init__(spark, path)
         self.filters_path = filters_path
         schema = f"filter_id bigint, {KEY} string, first_landed_at timestamp"
-        self.alerts = KeyedTable(spark, f"{path}/alerts", schema, ["filter_id", KEY])
+        self.alerts = KeyedTable(spark, f"{path}/alerts", schema, [KEY, "filter_id"], bucket_by=KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         filters = self.spark.read.schema(FILTER_STATES).parquet(self.filters_path)

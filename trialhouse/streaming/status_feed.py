@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialhouse.functions.dates import utc_day
-from trialhouse.operators.balance import prefilter
 from trialhouse.operators.history import status_sightings, with_previous_status
 from trialhouse.operators.keys import latest_per_key
 from trialhouse.schemas import KEY, LOAD_ORDER, LOAD_POSITION, LOADED_AT
@@ -21,16 +20,17 @@ class StatusFeed(StreamJob):
 
     ``log`` holds the status of every row. ``entries`` holds the rows that are or once were a
     trial's first or a change, with the status before them. A batch examines the log again only
-    from the day of its earliest row on, and writes only the entries that turn out different.
+    for its own trials and from the day of its earliest row on, and writes only the entries that
+    turn out different.
     """
 
     input_columns = (KEY, *LOAD_ORDER, "overall_status")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.log = Table(spark, f"{path}/log", _SIGHTING)
+        self.log = Table(spark, f"{path}/log", _SIGHTING, bucket_by=KEY)
         schema = f"{_SIGHTING}, from_status string"
-        self.entries = KeyedTable(spark, f"{path}/entries", schema, _ROW_ID)
+        self.entries = KeyedTable(spark, f"{path}/entries", schema, [KEY, *_ROW_ID], bucket_by=KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         statuses = status_sightings(batch.dropna(subset=KEY)).distinct()
@@ -39,8 +39,8 @@ class StatusFeed(StreamJob):
             if first_day is None:
                 return
             self.log.append(arrived, batch_id)
-            only_touched = prefilter(arrived.select(KEY).distinct())
-            log, entries = only_touched(self.log.read()), only_touched(self.entries.read())
+            touched = arrived.select(KEY).distinct()
+            log, entries = self.log.read_keys(touched), self.entries.read_keys(touched)
             self.entries.upsert(_corrections(log, entries, F.col("day") >= first_day), batch_id)
 
     def result(self) -> DataFrame:
