@@ -85,14 +85,13 @@ def test_conditions_are_linked_from_exactly_a_tenth_on():
     ]
 
 
-@pytest.mark.parametrize("max_local_edges", [0, 100])
-def test_pagerank_solves_its_equations(max_local_edges):
+def test_pagerank_solves_its_equations():
     edges = [(0, 1, 5), (0, 2, 1), (1, 2, 2), (2, 3, 1), (0, 3, 4), (1, 3, 3), (4, 5, 7)]
     weights = np.zeros((6, 6))
     for a, b, weight in edges:
         weights[a, b] = weights[b, a] = weight
     scores = np.linalg.solve(np.eye(6) - 0.85 * weights / weights.sum(0), np.full(6, 0.15 / 6))
-    ranked = graphs.weighted_pagerank(frame("a int, b int, weight bigint", edges), max_local_edges)
+    ranked = graphs.weighted_pagerank(frame("a int, b int, weight bigint", edges))
     expected = np.column_stack([range(6), (weights > 0).sum(0), weights.sum(0), scores])
     np.testing.assert_allclose(values(ranked), expected, rtol=1e-11)
 

@@ -2,8 +2,6 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from trialhouse.operators.balance import join_lookup
 from trialhouse.scratch import materialize
 
 DAMPING = 0.85
-MAX_LOCAL_EDGES = 100_000
 
 _TOLERANCE = 1e-13
 _MAX_STEPS = math.ceil(math.log(_TOLERANCE / 2, DAMPING))
@@ -58,38 +55,23 @@ def _are_stars(links: DataFrame) -> bool:
     return knots.where("is_knot").isEmpty()
 
 
-def weighted_pagerank(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def weighted_pagerank(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``partners``, its ``strength`` (sum of ``weight``) and its ``score``.
 
-    A graph of up to ``max_local_edges`` is iterated in memory, where a step takes microseconds. A
-    larger one is iterated with joins.
+    Every step shrinks the error by the damping factor, so the last possible one has converged.
     """
     edges = materialize(edges.select("a", "b", "weight"), "edges")
     arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, partner)", "weight")
     nodes = arcs.groupBy("node").agg(
         F.count("*").alias("partners"), F.sum("weight").alias("strength")
     )
-    if edges.count() <= max_local_edges:
-        return nodes.join(_scores_in_memory(arcs), "node")
-    return nodes.join(_scores_by_joins(arcs, nodes), "node")
+    return nodes.join(_scores(arcs, nodes), "node")
 
 
-def _scores_in_memory(arcs: DataFrame) -> DataFrame:
-    nodes, partners, weights = (column.to_numpy() for column in arcs.toArrow().columns)
-    names, source = np.unique(nodes, return_inverse=True)
-    target = np.searchsorted(names, partners)
-    share = weights / np.bincount(source, weights)[source]
-    scores = uniform = np.ones(len(names)) / len(names)
-    for _ in range(_MAX_STEPS):
-        scores = (1 - DAMPING) * uniform + DAMPING * np.bincount(target, scores[source] * share)
-    schema = arcs.select("node", F.lit(0.0).alias("score")).schema
-    return arcs.sparkSession.createDataFrame(pa.table({"node": names, "score": scores}), schema)
-
-
-def _scores_by_joins(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _scores(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
     share = (F.col("weight") / F.col("strength")).alias("share")
     shares = materialize(join_lookup(arcs, nodes, "node").select("node", "partner", share), "arcs")
-    uniform = 1 / nodes.count()
+    uniform = 1 / max(nodes.count(), 1)
     inflow = (1 - DAMPING) * uniform + DAMPING * F.sum(F.col("score") * F.col("share"))
     scores = nodes.select("node", F.lit(uniform).alias("score"))
     for _ in range(0, _MAX_STEPS, _STEPS_PER_WRITE):
