@@ -1,9 +1,11 @@
 import json
+import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
-from tests.builders import frame, trial, values
+from tests.builders import frame, in_order, trial, values
 from trialhouse.learning.early_stop import predict_early_stop, score_risk
 from trialhouse.learning.evaluation import METRICS_FILE, area_under_roc
 from trialhouse.learning.study_type import impute_study_type, suggest_study_type
@@ -28,7 +30,11 @@ def numbered(*attributes: dict):
     return frame(TRIALS, [trial(f"T{n:02}", **given) for n, given in enumerate(attributes)])
 
 
-def test_study_types_beat_the_commonest_held_out_label(sample_trials, tmp_path, model_dir):
+def metrics(model_dir: str) -> dict:
+    return json.loads(Path(model_dir, METRICS_FILE).read_text())
+
+
+def test_study_types_beat_the_commonest_held_out_label(sample_trials, model_dir):
     suggestions, accuracy = impute_study_type(sample_trials, model_dir, test_year=2024)
     rows = values(suggestions, "role", "label", "predicted_type", "confidence")
     held_out = [(label, predicted) for role, label, predicted, _ in rows if role == "test"]
@@ -37,7 +43,20 @@ def test_study_types_beat_the_commonest_held_out_label(sample_trials, tmp_path,
     assert all(1 / 3 <= row[3] <= 1 for row in rows)
     assert accuracy == pytest.approx(sum(a == b for a, b in held_out) / len(held_out))
     assert accuracy > commonest / len(held_out) + 0.1
-    assert json.loads((tmp_path / "model" / METRICS_FILE).read_text()) == {"accuracy": accuracy}
+    assert metrics(model_dir)["accuracy"] == accuracy and metrics(model_dir)["converged"]
+
+
+def test_a_word_in_one_of_two_thousand_rows_can_decide_a_prediction(spark, model_dir):
+    trials = spark.range(20_000).selectExpr(
+        "string(id) AS nct_id",
+        "CASE WHEN id < 10 THEN 'chordoma' WHEN id % 3 = 0 THEN 'registry' END AS condition",
+        "if(condition IS NULL, 'INTERVENTIONAL', 'OBSERVATIONAL') AS study_type",
+        "'A study' AS brief_title",
+        "'2020' AS start_date",
+    )
+    impute_study_type(trials, model_dir, test_year=2024)
+    new = suggest_study_type(numbered({"condition": "Chordoma"}, {"condition": "Other"}), model_dir)
+    assert in_order(new.orderBy("nct_id"), "predicted_type") == ["OBSERVATIONAL", "INTERVENTIONAL"]
 
 
 def test_held_out_labels_teach_nothing_and_the_stored_model_scores_new_trials(model_dir):
@@ -72,7 +91,7 @@ def test_risk_ranks_held_out_trials(sample_trials, model_dir):
     wins = sum((high > low) + (high == low) / 2 for high in stopped for low in completed)
     assert all(0 <= row[2] <= 1 for row in rows)
     assert area == pytest.approx(wins / len(stopped) / len(completed), abs=1e-3)
-    assert area >= 0.6
+    assert area >= 0.6 and metrics(model_dir)["converged"]
     by_status = numbered({"overall_status": "TERMINATED"}, {"overall_status": "COMPLETED"})
     assert len(set(values(score_risk(by_status, model_dir), "risk"))) == 1
 
@@ -108,6 +127,16 @@ def test_topics_recover_planted_groups_and_place_unseen_trials(model_dir):
     assert "lymphoma" in values(unseen, "topic")[0]
 
 
+def test_most_sample_trials_have_the_leading_word_of_their_topic(sample_trials, model_dir):
+    named = trial_topics(sample_trials, model_dir).dropna().join(sample_trials.fillna(""), "nct_id")
+    has_word = [
+        topic.split(", ")[0] in re.findall(r"[^\W_]+", f"{title} {condition}".lower())
+        for topic, title, condition in values(named, "topic", "brief_title", "condition")
+    ]
+    assert metrics(model_dir)["purity"] == pytest.approx(sum(has_word) / len(has_word), abs=0.01)
+    assert metrics(model_dir)["purity"] > 0.85 and metrics(model_dir)["converged"]
+
+
 def test_trials_that_no_word_tells_apart_have_no_topic(model_dir):
     same = numbered(*[{"condition": "Cancer"}] * 3)
     assert values(trial_topics(same, model_dir), "topic_id", "topic") == [(None, None)] * 3

@@ -1,29 +1,47 @@
 """Logistic regression on the presence of terms, shared by the supervised models.
 
 *Examples* have a ``role`` (``train``, ``test`` or ``unlabelled``), a ``label`` and ``terms``.
-The vocabulary and the weights come from the training rows alone.
+Every term is hashed into a feature, however rare it is. The penalty and the weights come from the
+training rows alone.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexerModel
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialhouse.functions.text import words
-from trialhouse.scratch import cached
+from trialhouse.learning.features import term_hasher
+from trialhouse.plans.concurrency import run_together
+from trialhouse.schemas import KEY
+from trialhouse.scratch import cached, materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
-_MIN_TERM_SHARE = 0.002
-_MAX_TERMS = 20_000
-_MAX_ITERATIONS = 15
+PENALTIES = (0.1, 0.03, 0.01, 0.003)
+
+_VALIDATION_ONE_IN = 5
+_TOLERANCE = 1e-3
+_MAX_ITERATIONS = 300
+_MIN_CHANCE = 1e-9
+
+
+class Fit(NamedTuple):
+    """The penalty that validation chose, and whether the final fit reached its tolerance."""
+
+    penalty: float
+    iterations: int
+    converged: bool
 
 
 def text_terms() -> Column:
-    """The words of title and conditions, and one fixed term so that no vocabulary is empty."""
-    return F.array_append(words(F.concat_ws(" ", "brief_title", "condition")), "<trial>")
+    """The words of title and conditions."""
+    return words(F.concat_ws(" ", "brief_title", "condition"))
 
 
 def role(is_test: Column) -> Column:
@@ -31,32 +49,49 @@ def role(is_test: Column) -> Column:
     return F.when(F.col("label").isNull(), UNLABELLED).when(is_test, TEST).otherwise(TRAIN)
 
 
-def train(examples: DataFrame, path: str, penalty: float, min_labels: int) -> bool:
-    """Fit a model and store it at ``path``. False if training has under ``min_labels`` labels."""
-    rows = examples.where(F.col("role") == TRAIN).select(F.col("label").cast("string"), "terms")
-    with cached(rows) as rows:
-        labels = sorted(row.label for row in rows.select("label").distinct().collect())
-        if len(labels) < min_labels:
-            return False
-        indexer = StringIndexerModel.from_labels(labels, "label", "label_no")
-        vectorizer = CountVectorizer(
-            inputCol="terms",
-            outputCol="features",
-            minDF=_MIN_TERM_SHARE,
-            vocabSize=_MAX_TERMS,
-            binary=True,
-        )
-        regression = LogisticRegression(
-            labelCol="label_no", maxIter=_MAX_ITERATIONS, regParam=penalty, elasticNetParam=0.5
-        )
-        Pipeline(stages=[indexer, vectorizer, regression]).fit(rows).save(path)
-    return True
+def train(examples: DataFrame, path: str, min_labels: int) -> Fit | None:
+    """Fit a model and store it at ``path``. None if training has under ``min_labels`` labels."""
+    validates = (F.pmod(F.xxhash64(KEY), F.lit(_VALIDATION_ONE_IN)) == 0).alias("validates")
+    rows = examples.where(F.col("role") == TRAIN)
+    rows = rows.select(F.col("label").cast("string"), "terms", validates)
+    # Every iteration runs a task per partition, so these are sized by their content.
+    rows = materialize(rows.hint("rebalance"), "examples")
+    labels = sorted(row.label for row in rows.select("label").distinct().collect())
+    if len(labels) < min_labels:
+        return None
+    indexer = StringIndexerModel.from_labels(labels, "label", "label_no")
+    stages = [indexer, term_hasher(rows, "features", binary=True)]
+    with cached(PipelineModel(stages).transform(rows).drop("label", "terms")) as vectors:
+        penalty = _choose_penalty(vectors)
+        regression = _fit(vectors, penalty)
+    PipelineModel([*stages, regression]).save(path)
+    iterations = regression.summary.totalIterations
+    return Fit(penalty, iterations, iterations < _MAX_ITERATIONS)
 
 
 def score(rows: DataFrame, path: str) -> DataFrame:
     """Add ``chances``, a map from each label of the stored model to its probability."""
-    indexer, vectorizer, regression = PipelineModel.load(path).stages
-    scored = regression.setRawPredictionCol("").transform(vectorizer.transform(rows))
+    indexer, hasher, regression = PipelineModel.load(path).stages
+    scored = regression.setRawPredictionCol("").transform(hasher.transform(rows))
     probabilities = F.slice(vector_to_array(F.col("probability")), 1, len(indexer.labels))
     chances = F.map_from_arrays(F.lit(indexer.labels), probabilities)
     return scored.select(*rows.columns, chances.alias("chances"))
+
+
+def _fit(vectors: DataFrame, penalty: float) -> LogisticRegressionModel:
+    regression = LogisticRegression(labelCol="label_no", regParam=penalty, elasticNetParam=0.5)
+    return regression.setTol(_TOLERANCE).setMaxIter(_MAX_ITERATIONS).fit(vectors)
+
+
+def _choose_penalty(vectors: DataFrame) -> float:
+    """The penalty with the least log loss on the training rows that were set aside to validate."""
+    fitting, validation = vectors.where("NOT validates"), vectors.where("validates")
+    if fitting.isEmpty() or validation.isEmpty():
+        return PENALTIES[0]
+    chance = vector_to_array(F.col("probability"))[F.col("label_no").cast("int")]
+    loss = F.avg(-F.log(F.greatest(chance, F.lit(_MIN_CHANCE))))
+
+    def judge(penalty: float) -> tuple[float, float]:
+        return _fit(fitting, penalty).transform(validation).agg(loss).first()[0], penalty
+
+    return min(run_together(vectors.sparkSession, *(partial(judge, p) for p in PENALTIES)))[1]

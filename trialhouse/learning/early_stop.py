@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trialhouse.functions.dates import typed_date
 from trialhouse.functions.lists import host_countries
 from trialhouse.learning import classifier
-from trialhouse.learning.evaluation import area_under_roc, report_metric
+from trialhouse.learning.evaluation import area_under_roc, report_metrics
 from trialhouse.operators.balance import spread
 from trialhouse.schemas import KEY
 
@@ -16,7 +16,6 @@ from trialhouse.schemas import KEY
 STOPPED = ("terminated", "withdrawn")
 COMPLETED = "completed"
 
-_PENALTY = 0.03
 _MANY_COUNTRIES = 5
 
 
@@ -37,12 +36,13 @@ def predict_early_stop(trials: DataFrame, model_dir: str, test_from_year: int) -
         .withColumns({"role": classifier.role(is_test), "terms": _terms()})
     )
     columns = (KEY, "role", "label", "risk")
-    if not classifier.train(examples, model_dir, _PENALTY, min_labels=2):
+    fit = classifier.train(examples, model_dir, min_labels=2)
+    if not fit:
         unscored = examples.withColumn("risk", F.lit(None).cast("double"))
         return RiskScores(unscored.select(*columns), None)
     risks = score_risk(examples, model_dir).select(*columns)
     area = area_under_roc(risks.where(F.col("role") == classifier.TEST), "risk", "label")
-    report_metric(trials.sparkSession, model_dir, "area_under_roc", area)
+    report_metrics(trials.sparkSession, model_dir, area_under_roc=area, **fit._asdict())
     return RiskScores(risks, area)
 
 

@@ -31,7 +31,8 @@ def area_under_roc(rows: DataFrame, probability: str, label: str) -> float | Non
     return wins / (all_positives * all_negatives) if all_positives and all_negatives else None
 
 
-def report_metric(spark: SparkSession, model_dir: str, name: str, value: float | None) -> None:
-    """Log a model's test result and store it beside the model."""
-    _log.info("%s on the test rows: %s (%s)", name, value, model_dir)
-    Folder(spark, model_dir).create_file(METRICS_FILE, json.dumps({name: value}).encode())
+def report_metrics(spark: SparkSession, model_dir: str, **metrics: float | bool | None) -> None:
+    """Log how a fit went and how good the model is, and store this beside the model."""
+    level = logging.INFO if metrics["converged"] else logging.WARNING
+    _log.log(level, "%s: %s", model_dir, metrics)
+    Folder(spark, model_dir).create_file(METRICS_FILE, json.dumps(metrics).encode())

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialhouse.learning import classifier
-from trialhouse.learning.evaluation import report_metric
+from trialhouse.learning.evaluation import report_metrics
 from trialhouse.operators.balance import spread
 from trialhouse.schemas import KEY
 
 # The study types that the registry knows.
 STUDY_TYPES = ("INTERVENTIONAL", "OBSERVATIONAL", "EXPANDED_ACCESS")
 
-_PENALTY = 0.01
-
 
 class Imputation(NamedTuple):
     """A suggestion for every trial, and the accuracy on the test rows if there are any."""
@@ -33,13 +31,14 @@ def impute_study_type(trials: DataFrame, model_dir: str, test_year: int) -> Impu
         .withColumns({"role": classifier.role(in_test_year), "terms": classifier.text_terms()})
     )
     columns = (KEY, "role", "label", "predicted_type", "confidence")
-    if not classifier.train(examples, model_dir, _PENALTY, min_labels=1):
+    fit = classifier.train(examples, model_dir, min_labels=1)
+    if not fit:
         nothing = {"predicted_type": F.expr("string(NULL)"), "confidence": F.expr("double(NULL)")}
         return Imputation(examples.withColumns(nothing).select(*columns), None)
     suggestions = suggest_study_type(examples, model_dir).select(*columns)
     is_right = (F.col("predicted_type") == F.col("label")).cast("int")
     accuracy = suggestions.where(F.col("role") == classifier.TEST).agg(F.avg(is_right)).first()[0]
-    report_metric(trials.sparkSession, model_dir, "accuracy", accuracy)
+    report_metrics(trials.sparkSession, model_dir, accuracy=accuracy, **fit._asdict())
     return Imputation(suggestions, accuracy)
 
 

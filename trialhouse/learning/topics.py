@@ -1,18 +1,25 @@
-"""Research topics: k-means over the TF-IDF vectors of titles and conditions."""
+"""Research topics: k-means over the hashed, weighted words of titles and conditions."""
+
+import json
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialhouse.functions.text import CANCER_SYNONYMS, words
+from trialhouse.learning.evaluation import report_metrics
+from trialhouse.learning.features import term_hasher
 from trialhouse.operators.balance import spread
+from trialhouse.operators.dashboard import top_k
 from trialhouse.schemas import KEY
 from trialhouse.scratch import cached
+from trialhouse.sources.files import Folder
 
-DEFAULT_TOPICS = 32
+DEFAULT_TOPICS = 48
 
 # Words for any cancer, its stage or any study, which do not say what is studied.
 GENERIC_WORDS = (
@@ -21,14 +28,17 @@ GENERIC_WORDS = (
     *("phase", "study", "trial"),
 )
 
-# A word is used if it is in between these shares of the trials.
-_MIN_TERM_SHARE, _MAX_TERM_SHARE = 0.002, 0.5
-_MAX_TERMS = 20_000
+_NAMES_FILE = "names.json"
+# Every task holds a dense centre for each topic.
+_FEATURE_BITS = 18
 # Titles mostly describe the design; conditions say what is studied and count this many times.
 _CONDITION_WEIGHT = 3
-_MAX_ITERATIONS = 12
-# A name has up to this many words, each with this share of the weight of the first.
-_NAME_WORDS, _MIN_NAME_WEIGHT = 3, 0.3
+# The weight of a word that no condition has, against one that only conditions have.
+_TITLE_WORD_WEIGHT = 0.2
+_TOLERANCE = 1e-2
+_MAX_ITERATIONS = 100
+# A name has up to this many words, each with this share of the mentions of the first.
+_NAME_WORDS, _MIN_NAME_SHARE = 3, 0.3
 
 
 def trial_topics(trials: DataFrame, model_dir: str, topics: int = DEFAULT_TOPICS) -> DataFrame:
@@ -40,53 +50,83 @@ def trial_topics(trials: DataFrame, model_dir: str, topics: int = DEFAULT_TOPICS
 
 
 def train_topics(trials: DataFrame, model_dir: str, topics: int = DEFAULT_TOPICS) -> bool:
-    """Fit the model and store it. False if no word tells trials apart."""
+    """Fit the model and store it. False if no trial has a word that says what it studies.
+
+    Its ``purity`` is stored with it: the share of trials that have their topic's leading word.
+    """
+    spark = trials.sparkSession
     with cached(_with_terms(trials).select("terms")) as documents:
+        documents = documents.where(F.size("terms") > 0)
         if documents.isEmpty():
             return False
-        vectorizer = CountVectorizer(
-            inputCol="terms",
-            outputCol="counts",
-            minDF=_MIN_TERM_SHARE,
-            maxDF=_MAX_TERM_SHARE,
-            vocabSize=_MAX_TERMS,
-        ).fit(documents)
-        if not vectorizer.vocabulary:
-            return False
-        idf = IDF(inputCol="counts", outputCol="weighted").fit(vectorizer.transform(documents))
-        stages = [vectorizer, idf, Normalizer(inputCol="weighted", outputCol="features")]
-        with cached(PipelineModel(stages).transform(documents).select("features")) as vectors:
-            clusters = KMeans(k=topics, maxIter=_MAX_ITERATIONS, seed=0)
-            PipelineModel([*stages, clusters.fit(vectors.where(_has_terms()))]).save(model_dir)
+        hasher = term_hasher(documents, "counts", binary=False, max_bits=_FEATURE_BITS)
+        scaler = Normalizer(inputCol="weighted", outputCol="features")
+        stages = [hasher, _word_weights(hasher, documents, trials), scaler]
+        with cached(PipelineModel(stages).transform(documents).select("terms", "features")) as rows:
+            clusters = KMeans(k=topics, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=0).fit(rows)
+            names, n_pure = _describe(clusters.transform(rows), topics)
+            purity = n_pure / rows.count()
+    PipelineModel([*stages, clusters]).save(model_dir)
+    Folder(spark, model_dir).create_file(_NAMES_FILE, json.dumps(names).encode())
+    iterations = clusters.summary.numIter
+    converged = iterations < _MAX_ITERATIONS
+    report_metrics(spark, model_dir, purity=purity, iterations=iterations, converged=converged)
     return True
 
 
 def assign_topics(trials: DataFrame, model_dir: str) -> DataFrame:
-    """Each trial's ``topic_id`` and, as ``topic``, the topic's most telling words.
+    """Each trial's ``topic_id`` and, as ``topic``, the words that the topic mentions most.
 
     Both are null for a trial that has none of the model's words.
     """
-    model = PipelineModel.load(model_dir)
-    vocabulary = np.array(model.stages[0].vocabulary)
-    names = [_name(center, vocabulary) for center in model.stages[-1].clusterCenters()]
-    assigned = model.transform(_with_terms(trials)).select(
-        KEY, F.when(_has_terms(), F.col("prediction")).alias("topic_id")
-    )
+    names = json.loads(Folder(trials.sparkSession, model_dir).read_text(_NAMES_FILE))
+    has_known_word = F.array_max(F.unwrap_udt("features")["values"]) > 0
+    assigned = PipelineModel.load(model_dir).transform(_with_terms(trials))
+    assigned = assigned.select(KEY, F.when(has_known_word, F.col("prediction")).alias("topic_id"))
     return assigned.withColumn("topic", F.get(F.lit(names), "topic_id"))
 
 
-def _with_terms(trials: DataFrame) -> DataFrame:
+def _telling_words(column: str) -> Column:
     stop_words = [*StopWordsRemover.loadDefaultStopWords("english"), *GENERIC_WORDS]
-    conditions = F.array_repeat(F.array_distinct(words("condition")), _CONDITION_WEIGHT)
-    terms = F.concat(F.array_distinct(words("brief_title")), F.flatten(conditions))
-    telling = F.filter(terms, lambda term: (F.length(term) > 2) & ~term.isin(stop_words))
-    return trials.select(KEY, telling.alias("terms"))
+    distinct = F.array_distinct(words(column))
+    return F.filter(distinct, lambda word: (F.length(word) > 2) & ~word.isin(stop_words))
 
 
-def _has_terms() -> Column:
-    return F.size(F.unwrap_udt("features")["values"]) > 0
+def _with_terms(trials: DataFrame) -> DataFrame:
+    conditions = F.flatten(F.array_repeat(_telling_words("condition"), _CONDITION_WEIGHT))
+    return trials.select(KEY, F.concat(_telling_words("brief_title"), conditions).alias("terms"))
 
 
-def _name(center: np.ndarray, vocabulary: np.ndarray) -> str:
-    heaviest = np.lexsort((vocabulary, -center))[:_NAME_WORDS]
-    return ", ".join(vocabulary[heaviest[center[heaviest] >= _MIN_NAME_WEIGHT * center.max()]])
+def _word_weights(hasher: HashingTF, documents: DataFrame, trials: DataFrame) -> ElementwiseProduct:
+    """A word weighs more the rarer it is, and the more often it stands in a trial's conditions."""
+    conditions = trials.select(_telling_words("condition").alias("terms"))
+    anywhere, listed = (
+        IDF(inputCol="counts").fit(hasher.transform(rows)) for rows in (documents, conditions)
+    )
+    # The counts follow from the IDF vectors, which leave the JVM in one piece.
+    n_anywhere, n_listed = (
+        np.round((fit.numDocs + 1) / np.exp(fit.idf.toArray()) - 1) for fit in (anywhere, listed)
+    )
+    listed_share = n_listed / np.maximum(n_anywhere, 1)
+    weights = (1 + anywhere.idf.toArray()) * np.maximum(listed_share, _TITLE_WORD_WEIGHT)
+    scale = Vectors.dense(weights * (n_anywhere > 0))
+    return ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="weighted")
+
+
+def _describe(assigned: DataFrame, topics: int) -> tuple[list[str], int]:
+    """The topics' names, and how many trials have the first word of their topic's name."""
+    mentions = F.size("terms") - F.size(F.array_remove("terms", F.col("word")))
+    counts = (
+        assigned.select("prediction", "terms", F.explode(F.array_distinct("terms")).alias("word"))
+        .groupBy("prediction", "word")
+        .agg(F.sum(mentions).alias("mentions"), F.count("*").alias("trials"))
+    )
+    leading = top_k(counts, _NAME_WORDS, [F.desc("mentions"), F.asc("word")], ["prediction"])
+    by_topic = [[] for _ in range(topics)]
+    for row in sorted(leading.collect(), key=lambda row: (-row.mentions, row.word)):
+        by_topic[row.prediction].append(row)
+    names = [
+        ", ".join(row.word for row in rows if row.mentions >= _MIN_NAME_SHARE * rows[0].mentions)
+        for rows in by_topic
+    ]
+    return names, sum(rows[0].trials for rows in by_topic if rows)

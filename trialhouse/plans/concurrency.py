@@ -7,9 +7,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run all steps in the caller's job group, wait for every one, then raise the first failure."""
+def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run all steps in the caller's job group, and give their results or the first failure."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]
