@@ -17,7 +17,9 @@ def places(spark):
     return frame(COUNTRY_PLACES, members)
 
 
-def test_a_cohort_takes_each_matching_row_once(places):
+@pytest.mark.parametrize("max_inline", [0, 10])
+def test_a_cohort_takes_each_matching_row_once(places, monkeypatch, max_inline):
+    monkeypatch.setattr(cohorts, "MAX_INLINE_COUNTRIES", max_inline)
     sites = ["Portugal|Spain", " Spain", "Spain,Peru", "Europe", "Peru", None]
     rows = [
         load_row(1, number, None, condition="PreCancerous", location_country=countries)
@@ -60,6 +62,12 @@ def test_search_expressions(places):
         ("cancer", "Europe"): "AC",
         ("cancer", "Peru OR Europe OR Korea, Republic of"): "ABC",
         ("cancer", "Korea"): "",
+        ("cancer", "(Peru OR Europe)"): "AC",
+        ("cancer", "Europe NOT Peru"): "C",
+        ("cancer", "Peru AND NOT Europe OR NOT Spain"): "BD",
+        ("cancer", '"Peru"'): "A",
+        ("oral (cancer) OR neck", ""): "AB",
+        ('("lung cancer" OR neck)', ""): "ABC",
     }
     asked = [*expected, ("oral", "")]
     searches = frame(SEARCHES, [(number, *pair) for number, pair in enumerate(asked)])
@@ -68,16 +76,20 @@ def test_search_expressions(places):
     assert found == [(number, key) for number, pair in enumerate(asked) for key in expected[pair]]
     sizes = values(cohorts.search_result_sizes(searches, replayed), "search_id", "n_trials")
     assert sizes == [(number, len(expected[pair])) for number, pair in enumerate(asked)]
-    assert values(replayed.where("n_searches > 1")) == [(0, 2, "oral", "", "A")]
+    assert values(replayed.where("n_searches > 1")) == [(0, 2, "oral", "", "A", "found")]
 
 
-def test_searches_that_cannot_be_replayed_have_no_size(places):
+def test_searches_that_cannot_be_replayed_say_so(places):
     islands = "Virgin Islands (U.S.)"
     trials = frame(TRIALS, [trial("A", condition="Lung (Left)", location_country=islands)])
-    asked = [("(lung OR neck) AND left", ""), ("", "Europe NOT Spain"), ("lung (left)", islands)]
+    asked = [("(lung OR neck) AND left", ""), ("", "Peru AND Spain"), ("lung (left)", islands)]
+    asked.append(('"lung" OR "HEAD AND NECK"', ""))
     searches = frame(SEARCHES, [(number, *pair) for number, pair in enumerate(asked)])
-    sizes = cohorts.search_result_sizes(searches, cohorts.replay_searches(searches, trials, places))
-    assert values(sizes, "search_id", "n_trials") == [(0, None), (1, None), (2, 1)]
+    replayed = cohorts.replay_searches(searches, trials, places)
+    answers = [(n, *(("A", "found") if n == 2 else (None, "unsupported"))) for n in range(4)]
+    assert values(replayed, "first_search_id", "nct_id", "status") == answers
+    sizes = cohorts.search_result_sizes(searches, replayed)
+    assert values(sizes, "search_id", "n_trials") == [(0, None), (1, None), (2, 1), (3, None)]
 
 
 def test_replayed_searches_equal_a_scan_of_the_sample_trials(spark, data_root):

@@ -16,8 +16,15 @@ DEFAULT_TERM = "cancer"
 DEFAULT_PLACES = ("Portugal", "Europe")
 
 EXPRESSIONS = ("query_condition", "query_location")
+FOUND, UNSUPPORTED = "found", "unsupported"
+MAX_INLINE_COUNTRIES = 1000
 
 _OR = r"\s+OR\s+"
+_NOT = r"(?:\A|\s+)(?:AND\s+)?NOT\s+"
+_OPERATOR = r"\b(?:OR|AND|NOT)\b"
+_OUTER_BRACKETS = r"\A\(\s*((?:[^()]++|\([^()]*+\))*+)\)\z"
+_BRACKETS_AS_TEXT = rf"\((?![^()]*{_OPERATOR})[^()]*\)"
+_QUOTED_OPERATOR = rf'\A[^"]*+(?:"[^"]*+"[^"]*+)*?"[^"]*{_OPERATOR}'
 _ANYWHERE = ""
 
 
@@ -33,12 +40,17 @@ def select_cohort(
     or a region of ``country_places``, and compares exactly.
     """
     members = country_places.where(F.col("place").isin(*places)).select("country").dropna()
-    named = F.explode(F.lit(list(places)).cast("array<string>")).alias("country")
-    wanted = members.union(load_rows.sparkSession.range(1, numPartitions=1).select(named))
     term = term.lower()
     on_topic = F.lower("condition").contains(term) | F.lower("brief_title").contains(term)
-    sites = load_rows.where(on_topic).withColumn("country", F.explode(stored_countries()))
-    in_place = join_lookup(sites, broadcast_if_small(wanted), "country", "left_semi")
+    names = [row.country for row in members.distinct().take(MAX_INLINE_COUNTRIES + 1)]
+    if len(names) <= MAX_INLINE_COUNTRIES:
+        has_site = F.exists(stored_countries(), lambda country: country.isin(*places, *names))
+        in_place = load_rows.where(has_site & on_topic)
+    else:
+        named = F.explode(F.lit(list(places)).cast("array<string>")).alias("country")
+        wanted = members.union(load_rows.sparkSession.range(1, numPartitions=1).select(named))
+        sites = load_rows.where(on_topic).withColumn("country", F.explode(stored_countries()))
+        in_place = join_lookup(sites, wanted, "country", "left_semi")
     return in_place.select("load_id", "row_no", *STUDY_COLUMNS).distinct()
 
 
@@ -59,31 +71,40 @@ def replay_searches(searches: DataFrame, trials: DataFrame, country_places: Data
     A condition is phrases joined by upper-case ``OR``, ``AND`` and ``NOT``, with ``OR`` binding
     weakest. A phrase matches whole consecutive words, in any case, within the title or one
     condition, and "cancer" and its synonyms match each other. A location is countries or regions
-    joined by ``OR``. A blank expression restricts nothing. A search that goes beyond this, by
-    grouping with parentheses for example, is left out rather than answered wrongly.
+    joined by ``OR`` and ``NOT``, which rules out a trial with any site there. A blank expression
+    restricts nothing. Quotes, and brackets around a whole expression, are ignored, and brackets
+    without an operator inside are text.
+
+    The rows have the ``status`` ``found``. A search that goes beyond the above, by grouping with
+    brackets for example, gets one row without a trial and with the status ``unsupported``.
 
     Searches that ask the same share their rows, which name the ``first_search_id`` and the number
     ``n_searches`` of them; otherwise the result would grow with searches times trials. Use
     :func:`trials_per_search` to spell it out.
     """
-    supported = searches.where(_is_supported())
-    distinct = supported.groupBy(*EXPRESSIONS).agg(
+    asked = searches.groupBy(*EXPRESSIONS).agg(
         F.min("search_id").alias("first_search_id"), F.count("*").alias("n_searches")
     )
-    distinct = materialize(distinct, "searches")
+    status = F.when(_is_supported(), FOUND).otherwise(UNSUPPORTED)
+    asked = materialize(asked.withColumn("status", status), "searches")
+    distinct = asked.where(F.col("status") == FOUND)
     on_topic = _match_conditions(trials, distinct.select("query_condition").distinct())
     names = country_pieces(lowered("location_country"), whole_names=True)
     countries = F.array_union(names, F.lit([_ANYWHERE]))
     site = F.struct("query_condition", "country").alias("site")
-    sites = on_topic.withColumn("country", F.explode(countries)).select(KEY, site)
-    wanted = _wanted_countries(distinct, country_places).select(*distinct.columns, site)
+    sites = on_topic.withColumn("countries", countries)
+    sites = sites.withColumn("country", F.explode("countries")).select(KEY, site, "countries")
+    wanted = _wanted_countries(distinct, country_places)
+    wanted = materialize(wanted.select(*distinct.columns, site, "ruled_out"), "wanted-countries")
     found = join_lookup(sites, broadcast_if_small(wanted), "site")
-    return found.select("first_search_id", "n_searches", *EXPRESSIONS, KEY).distinct()
+    found = found.where(~F.arrays_overlap("countries", "ruled_out"))
+    found = found.select("first_search_id", "n_searches", *EXPRESSIONS, KEY, "status").distinct()
+    return found.unionByName(asked.where(F.col("status") != FOUND), allowMissingColumns=True)
 
 
 def trials_per_search(searches: DataFrame, replayed: DataFrame) -> DataFrame:
     """One row of ``search_id, nct_id`` for each of ``searches`` and every trial that it finds."""
-    return replayed.join(searches, list(EXPRESSIONS)).select("search_id", KEY)
+    return replayed.dropna(subset=KEY).join(searches, list(EXPRESSIONS)).select("search_id", KEY)
 
 
 def search_result_sizes(searches: DataFrame, replayed: DataFrame) -> DataFrame:
@@ -95,10 +116,17 @@ def search_result_sizes(searches: DataFrame, replayed: DataFrame) -> DataFrame:
     )
 
 
+def _unwrapped(expression: str) -> Column:
+    return strip(F.regexp_replace(strip(expression), _OUTER_BRACKETS, "$1"))
+
+
 def _is_supported() -> Column:
-    condition, location = map(F.col, EXPRESSIONS)
-    is_grouped = condition.contains("(") & condition.rlike(r"\b(OR|AND|NOT)\b")
-    return ~is_grouped & ~location.rlike(r"\b(AND|NOT)\b|(\A|\bOR)\s*\(")
+    def is_flat(text: Column) -> Column:
+        has_group = F.regexp_replace(text, _BRACKETS_AS_TEXT, "").rlike("[()]")
+        return ~(has_group & text.rlike(_OPERATOR)) & ~text.rlike(_QUOTED_OPERATOR)
+
+    condition, location = map(_unwrapped, EXPRESSIONS)
+    return is_flat(condition) & is_flat(location) & ~location.rlike(r"\bAND\b(?!\s+NOT\s)")
 
 
 def _match_conditions(trials: DataFrame, conditions: DataFrame) -> DataFrame:
@@ -125,22 +153,29 @@ def _alternatives(conditions: DataFrame) -> DataFrame:
         spaced = F.transform(chosen, lambda term: _spaced(F.regexp_replace(term, r"\ANOT\s", "")))
         return F.array_remove(spaced, "  ")
 
+    sides = F.split(_unwrapped("query_condition"), _OR)
     return (
-        conditions.withColumn("alternative", F.explode(F.split("query_condition", _OR)))
+        conditions.withColumn("alternative", F.explode(sides))
         .withColumns({"required": phrases(negated=False), "excluded": phrases(negated=True)})
         .withColumn("word", longest(F.split(F.array_join("required", ""), " ")))
     )
 
 
 def _wanted_countries(searches: DataFrame, country_places: DataFrame) -> DataFrame:
-    """One row per search and lower-cased ``country`` that its location stands for."""
-    named = F.explode(F.split(strip("query_location"), _OR))
-    places = searches.withColumn("place", named).withColumn("place", F.lower("place"))
+    """Each lower-cased ``country`` that a search asks for, with the countries ``ruled_out``."""
+    sides = searches.withColumn("side", F.explode(F.split(_unwrapped("query_location"), _OR)))
+    places = sides.select("*", F.posexplode(F.split("side", _NOT)).alias("position", "place"))
+    places = places.withColumn("place", F.lower(F.btrim(_unwrapped("place"), F.lit('"'))))
     members = country_places.select(
         F.lower("place").alias("place"), F.lower("country").alias("country")
     ).where(F.col("country") != _ANYWHERE)
     in_regions = join_lookup(places, members.dropna(), "place").drop("place")
-    return places.withColumnRenamed("place", "country").unionByName(in_regions)
+    countries = places.withColumnRenamed("place", "country").unionByName(in_regions)
+    country, is_negated = F.col("country"), F.col("position") > 0
+    return countries.groupBy(*searches.columns, "side").agg(
+        F.collect_set(F.when(is_negated, country)).alias("ruled_out"),
+        F.explode(F.collect_set(F.when(~is_negated, country))).alias("country"),
+    )
 
 
 def _spaced(text: Column) -> Column:
