@@ -48,6 +48,19 @@ def country_facet(trials: DataFrame, k: int = COUNTRY_CHOICES) -> DataFrame:
     return top_countries(trials, k).select(F.col("country").alias("c"))
 
 
+def all_facets(trials: DataFrame, k: int = COUNTRY_CHOICES) -> DataFrame:
+    """The three lists of choices from one pass, as rows of ``facet``, ``label`` and its ``n``."""
+    status = F.when(has_text("overall_status"), F.lower("overall_status"))
+    study_type = F.when(has_text(type_label()), type_label())
+    labels = F.concat(F.array(status, study_type), F.coalesce(country_pieces(), F.array()))
+    facet = F.coalesce(F.get(F.lit(["s", "t"]), "position"), F.lit("c")).alias("facet")
+    entries = trials.select(F.posexplode_outer(labels).alias("position", "label")).dropna()
+    counts = entries.groupBy(facet, "label").agg(F.count("*").alias("n"))
+    # Only countries compete for a place; every other choice is a contest of its own.
+    counts = counts.withColumn("contest", F.when(F.col("facet") != "c", F.struct("facet", "label")))
+    return top_k(counts, k, [F.desc("n"), F.asc("label")], ["contest"]).drop("contest")
+
+
 def top_countries(trials: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
     """The ``k`` most listed countries with their count ``n``, most frequent first.
 

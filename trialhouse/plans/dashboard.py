@@ -12,6 +12,7 @@ from trialhouse.operators.balance import join_lookup
 from trialhouse.operators.filters import TrialFilter, filter_trials
 from trialhouse.operators.saved_filters import match_saved_filters
 from trialhouse.schemas import KEY
+from trialhouse.scratch import materialize
 from trialhouse.sources.csv_files import CsvTable
 from trialhouse.sources.tables import Table
 
@@ -23,7 +24,7 @@ _PANELS_SCHEMA = "filter_id bigint, panel string, month date, label string, n bi
 
 @dataclass(frozen=True)
 class DashboardView:
-    """The dashboard's tables, all over one snapshot. Each is computed when it is read."""
+    """The dashboard's tables, over one snapshot. Charts and listing are computed when read."""
 
     status_facet: DataFrame
     study_type_facet: DataFrame
@@ -55,16 +56,21 @@ def open_dashboard(
     the same as no test: blank values, and usually a missing status, are not on offer.
     """
     choice = choice or TrialFilter()
-    statuses, study_types = dashboard.status_facet(trials), dashboard.study_type_facet(trials)
+    facets = materialize(dashboard.all_facets(trials), "facets")
+
+    def facet(name: str, *order: Column) -> DataFrame:
+        choices = facets.where(F.col("facet") == name)
+        return (choices.orderBy(*order) if order else choices).select(F.col("label").alias(name))
+
     selected = filter_trials(trials, choice, today)
     if choice.statuses is None:
-        selected = _select_all(selected, status_label(), statuses)
+        selected = _select_all(selected, status_label(), facet("s"))
     if choice.study_types is None:
-        selected = _select_all(selected, type_label(), study_types)
+        selected = _select_all(selected, type_label(), facet("t"))
     return DashboardView(
-        statuses,
-        study_types,
-        dashboard.country_facet(trials),
+        facet("s"),
+        facet("t"),
+        facet("c", F.desc("n"), F.asc("label")),
         dashboard.chart_panels(selected),
         dashboard.recent_trials(selected),
     )
