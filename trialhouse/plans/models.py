@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,8 @@ from pyspark.sql import functions as F
 from trialhouse.functions.dates import FULL_DATE
 from trialhouse.functions.labels import UNKNOWN_STATUS
 from trialhouse.functions.lists import NO_COUNTRY, REPORT_SEPARATOR
-from trialhouse.operators.marts import DEFAULT_KEYWORD, MARTS
+from trialhouse.operators.marts import DEFAULT_KEYWORD
 from trialhouse.operators.quality import run_checks
-from trialhouse.operators.staging import stage_trials
 from trialhouse.schemas import KEY
 
 SNAPSHOT_VIEW = "trials_snapshot"
@@ -30,9 +30,16 @@ class ModelTestsFailed(RuntimeError):
 
 
 def build_models(trials: DataFrame) -> dict[str, DataFrame]:
-    """The five models over any table with the eight study columns, by name."""
-    staged = stage_trials(trials)
-    return {STAGING: staged, **{name: mart.compute(staged) for name, mart in MARTS.items()}}
+    """The five models over any table with the eight study columns, by name.
+
+    They are the views of :func:`publish_views`, so a test of them tests what SQL users query.
+    """
+    spark, prefix = trials.sparkSession, f"unpublished_{uuid4().hex}_"
+    trials.createTempView(prefix + SNAPSHOT_VIEW)
+    models = _create_views(spark, "TEMPORARY VIEW", prefix, prefix + SNAPSHOT_VIEW)
+    for name in reversed([SNAPSHOT_VIEW, *models]):
+        spark.catalog.dropTempView(prefix + name)
+    return models
 
 
 def publish_views(
@@ -44,10 +51,7 @@ def publish_views(
     the snapshot, so they follow each refresh. They are temporary unless a ``database`` is given.
     """
     kind, prefix = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
-    definitions = _view_definitions(snapshot, prefix + STAGING)
-    for name, definition in definitions.items():
-        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {definition}")
-    return {name: spark.table(prefix + name) for name in definitions}
+    return _create_views(spark, kind, prefix, snapshot)
 
 
 def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -70,6 +74,15 @@ def require_passed(verdicts: DataFrame) -> None:
         raise ModelTestsFailed("; ".join(failed))
 
 
+def _create_views(
+    spark: SparkSession, kind: str, prefix: str, snapshot: str
+) -> dict[str, DataFrame]:
+    definitions = _view_definitions(snapshot, prefix + STAGING)
+    for name, definition in definitions.items():
+        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {definition}")
+    return {name: spark.table(prefix + name) for name in definitions}
+
+
 def _view_definitions(snapshot: str, staged: str) -> dict[str, str]:
     status = f"lower(coalesce(overall_status, '{UNKNOWN_STATUS}')) AS overall_status"
     month = "trunc(start_date, 'month') AS month"
