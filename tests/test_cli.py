@@ -20,6 +20,7 @@ from trialhouse.plans.publish import read_published
 from trialhouse.plans.staged_by_year import StagedByYear
 from trialhouse.schemas import LOAD_ROWS, TRIALS
 from trialhouse.sources.jdbc import embedded_database
+from trialhouse.sources.tables import scan_table
 
 
 @pytest.fixture
@@ -29,7 +30,7 @@ def run(spark, tmp_path, capsys):
         tmp_path,
         trials=SIX_TRIALS,
         load_runs=[load_run(1), load_run(2), load_run(3)],
-        study_pages=[page(1, 1, study("P")), page(2, 1, study(None))],
+        study_pages=[page(1, 1, study("P", extra="found")), page(2, 1, study(None))],
         csv_lines=[(3, 1, "C,,,,,,,")],
         load_rows=[load_row(4, 1, "R")],
         filter_states=[saved_filter(1)],
@@ -54,6 +55,19 @@ def test_all_three_forms_load_into_one_warehouse_that_can_be_published(spark, ru
     assert keys == ["C", "E1", "E2", "E3", "E4", "E5", "E6", "P", "R"]
 
 
+def test_plain_files_load_like_the_tables(spark, run, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "1_1.json").write_text(page(1, 1, study("P"))["body"])
+    (tmp_path / "files" / "3.csv").write_text("C,,,,,,,\n")
+    for command in ("ingest", "load-csv"):
+        run(f"{command} --data-dir ~ --warehouse ~/a")
+        run(f"{command} --data-dir ~ --warehouse ~/b --files ~/files")
+    run("stream pages --json --landing ~/files --data-dir ~ --state ~/c")
+    a, b, c = (values(scan_table(spark, f"{tmp_path}/{name}/snapshot", TRIALS)) for name in "abc")
+    assert len(a) == 2 and b == a and c == a[1:]
+    assert "found" in run("widen --data-dir ~ --warehouse ~/a --field more extra string")
+
+
 def test_the_exit_status_tells_whether_the_model_tests_passed(run):
     assert "All model tests passed" in run("check-models --snapshot ~/trials.parquet")
     frame(TRIALS, [trial("A"), trial("A")]).createOrReplaceTempView("doubled")

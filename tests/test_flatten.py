@@ -2,8 +2,10 @@
 
 import json
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import (
     day,
@@ -19,7 +21,6 @@ from tests.builders import (
 from trialhouse.operators import flatten, pages
 from trialhouse.operators.csv_records import parse_csv_records
 from trialhouse.schemas import LOAD_RUNS, STUDY_COLUMNS, STUDY_PAGES
-from trialhouse.sources.csv_files import read_csv_batch
 from trialhouse.sources.inputs import read_input
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -95,7 +96,9 @@ def test_unreadable_pages_give_no_studies_and_are_reported():
     landed = [page(1, number, body=body) for number, body in enumerate(bodies, 3)]
     landed += [page(1, 1, study("A"), http_status=None), page(1, 2, study("A"), http_status=400)]
     inputs = frame(STUDY_PAGES, landed * 2), frame(LOAD_RUNS, [load_run(1)])
-    assert pages.scan_study_pages(*inputs).isEmpty()
+    scan = pages.scan_study_pages(*inputs)
+    assert scan.studies.isEmpty()
+    assert values(scan.unreadable) == values(pages.unreadable_pages(*inputs))
     problems = in_order(pages.unreadable_pages(*inputs).orderBy("page_no"), "problem")
     assert problems == ["no_response", "http_error"] + ["invalid_json"] * len(bodies)
 
@@ -105,27 +108,43 @@ def test_page_caps():
     runs = [load_run(load_id, max_pages=cap) for load_id, cap in enumerate(allowed)]
     with_unknown_load = range(len(runs) + 1)
     landed = [page(load, number, study("A")) for load in with_unknown_load for number in (1, 2, 3)]
-    scanned = pages.scan_study_pages(frame(STUDY_PAGES, landed), frame(LOAD_RUNS, runs))
+    scanned = pages.scan_study_pages(frame(STUDY_PAGES, landed), frame(LOAD_RUNS, runs)).studies
     assert values(scanned.groupBy("load_id").count()) == list(enumerate(allowed.values()))
 
 
 def test_the_pages_of_some_runs_are_found_however_late_they_landed(spark, tmp_path):
     landed = [page(1, 1), page(2, 1), page(2, 2, landed_at=day(9.5)), page(3, 1), page(20, 1)]
     stored = read_input(spark, write_inputs(tmp_path, study_pages=landed), "study_pages")
-    found = pages.candidate_pages(stored, frame(LOAD_RUNS, [load_run(2)]))
+    found = pages.pages_of(stored, pages.landed_runs(stored, frame(LOAD_RUNS, [load_run(2)])))
     assert values(found, "load_id", "page_no") == [(2, 1), (2, 2)]
     assert "GreaterThanOrEqual(landed_at" in plan_of(found)
-    assert pages.candidate_pages(stored, frame(LOAD_RUNS, [load_run(4)])).isEmpty()
+    without_pages = pages.landed_runs(stored, frame(LOAD_RUNS, [load_run(4)]))
+    assert pages.pages_of(stored, without_pages).isEmpty()
 
 
 def test_scanned_documents_are_whole_and_a_copied_page_counts_once():
     documents = [study("A", "é\n🧬", other={"x": [1.5, None]}), study("A"), None, "text"]
     landed = frame(STUDY_PAGES, [page(1, 1, *documents)] * 2)
-    scanned = pages.scan_study_pages(landed, frame(LOAD_RUNS, [load_run(1)])).orderBy("study_no")
+    scan = pages.scan_study_pages(landed, frame(LOAD_RUNS, [load_run(1)]))
+    scanned = scan.studies.orderBy("study_no")
     assert [json.loads(text) for text in in_order(scanned, "study")] == documents
     assert in_order(scanned, "nct_id") == ["A", "A", None, None]
 
 
+def test_a_scan_parses_each_counted_body_once_and_shuffles_only_copies(spark, monkeypatch):
+    n_parsed, parse = spark.sparkContext.accumulator(0), pages.parse_marked
+    counted = F.udf(lambda body: n_parsed.add(1) or body)
+    monkeypatch.setattr(pages, "parse_marked", lambda body: parse(counted(body)))
+    landed = [page(1, 1, study("A")), *[page(1, 2, body="{")] * 3, page(1, 3), page(2, 1)]
+    inputs = frame(STUDY_PAGES, landed), frame(LOAD_RUNS, [load_run(1, max_pages="2")])
+    scan = pages.scan_study_pages(*inputs)
+    assert (values(scan.studies, "nct_id"), values(scan.unreadable, "page_no")) == (["A"], [2])
+    assert n_parsed.value == 2
+    ordinary, copied = plan_of(pages.counted_pages(*inputs)).split("SortAggregate", 1)
+    assert "hashpartitioning" not in ordinary
+    assert re.search(r"hashpartitioning\(load_id#\w+, page_no#\w+, \d+\)", copied)
+
+
 def test_any_well_formed_csv_record_gives_its_fields_back():
     rng = random.Random(0)
     alphabet = ["a", '"', ",", "\n", "\r", " ", "\\", "#", "\t", "🧬", "'", chr(0xFEFF)] * 8
@@ -148,12 +167,3 @@ def test_malformed_csv_records_have_only_nulls():
     rest = ",b,c,d,e,f,g,h"
     texts = [None, "", "a,b", f"a{rest},i", f'"a{rest}', f'a"a{rest}', f'"a"a{rest}', f"a{rest}\n"]
     assert parse_csv(texts) == [(False, *(None,) * 8)] * len(texts)
-
-
-def test_csv_batch_files(spark, tmp_path):
-    (tmp_path / "good.csv").write_text('A,"x, ""y""\nz", padded ,"",,,a\\b,\n')
-    (tmp_path / "short.csv").write_text("A,b\n")
-    expected = ("A", 'x, "y"\nz', " padded ", None, None, None, "a\\b", None)
-    assert values(read_csv_batch(spark, str(tmp_path / "good.csv"))) == [expected]
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv_batch(spark, str(tmp_path / "short.csv")).collect()

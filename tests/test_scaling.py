@@ -34,13 +34,15 @@ def test_top_rows_need_no_global_sort(plan, name):
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
 
 
+def test_after_its_facets_the_dashboard_reads_the_snapshot_twice(plan):
+    assert plan("dashboard_refresh").count("trials.parquet") == 2
+
+
 def test_top_rows_per_group_are_picked_before_the_shuffle(plan):
     assert re.search("WindowGroupLimit.*Partial", plan("top_conditions_by_country"))
 
 
-@pytest.mark.parametrize(
-    "name", ["scan_study_pages", "flatten_studies", "page_chain_audit", "document_shape_audit"]
-)
+@pytest.mark.parametrize("name", ["flatten_studies", "page_chain_audit", "document_shape_audit"])
 def test_page_bodies_are_parsed_once(plan, name):
     assert plan(name).count("parseJson") == 1
 
@@ -101,7 +103,7 @@ def test_nothing_over_the_limit_is_broadcast(spark, configure, size, is_small):
     configure({balance.MAX_BROADCAST_ROWS_SETTING: "5"})
     rows, keys = spark.range(100), spark.range(size)
     assert ("Broadcast" in plan_of(rows.join(balance.broadcast_if_small(keys), "id"))) == is_small
-    assert balance.prefilter(keys)(rows).count() == (size if is_small else 100)
+    assert balance.prefilter(rows, keys, "id").count() == size
 
 
 def test_a_hot_key_is_sliced_evenly_although_all_its_rows_share_one_time(spark, configure):

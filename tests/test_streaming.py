@@ -16,6 +16,7 @@ from tests.builders import (
 from tests.comparison import run_sql, sorted_rows, sql_of
 from tests.samples import awkward_tables
 from trialhouse.schemas import LOAD_ROWS, STUDY_PAGES
+from trialhouse.sources.buckets import BUCKETS_SETTING
 from trialhouse.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from trialhouse.streaming.alerts import FilterAlerts
 from trialhouse.streaming.pages import PageIngest
@@ -84,7 +85,51 @@ def test_pages_are_logged_once_and_the_unusable_set_aside(spark, tmp_path):
     assert values(job.result(), "brief_title") == ["y"]
     assert values(job.log.read(), "brief_title") == ["x", "y"]
     aside = values(job.set_aside.read(), "reason", "page_no", "study_no")
-    assert aside == [("null_key", 1, 2), ("unknown_load", 7, None), ("unreadable", 2, None)]
+    assert aside == [("null_key", 1, 2), ("unreadable", 2, None)]
+    assert set(values(job.pending.read(), "load_id", "page_no")) == {(2, 7)}
+
+
+def test_a_page_that_lands_before_its_run_is_folded_in_once_that_is_registered(spark, tmp_path):
+    job = PageIngest(spark, str(tmp_path / "state"), input_path(tmp_path, "load_runs"))
+    steps = [
+        ([1], [page(1, 1, study("A")), page(2, 1, study("B")), page(4, 1, study("D"))], "A"),
+        ([1, 2, 3], [page(1, 1, study("A")), page(3, 1, study("C"))], "ABC"),
+        ([1, 2, 3, 4], [], "ABCD"),
+    ]
+    for registered, landed, expected in steps:
+        write_inputs(tmp_path, load_runs=map(load_run, registered))
+        if landed:
+            land(tmp_path / "landing", STUDY_PAGES, landed)
+        job.catch_up(str(tmp_path / "landing"))
+        assert values(job.result(), "nct_id") == values(job.log.read(), "nct_id") == list(expected)
+    assert job.pending.read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        ("stream_status_month_mart", ["counted_trials"]),
+        ("stream_status_changes", ["log", "entries"]),
+        ("stream_filter_alerts", ["alerts"]),
+    ],
+)
+def test_one_row_reads_under_a_tenth_of_the_stored_state(spark, configure, tmp_path, name, tables):
+    configure({BUCKETS_SETTING: "16"})
+    data_dir = write_inputs(tmp_path / "tables", filter_states=map(saved_filter, range(20)))
+    job = new_job(spark, name, str(tmp_path), data_dir)
+    stored = [load_row(1, n, f"K{n}", start_date="2024-05-09") for n in range(2000)]
+    job.process(frame(LOAD_ROWS, stored), 0)
+    bucket = spark.sql("SELECT pmod(hash('K7'), 16)").first()[0]
+    for table in tables:
+        files = tmp_path.glob(f"{table}/*/part*")
+        sizes = {file: pq.read_metadata(file).num_rows for file in files}
+        others = [file for file in sizes if f"_{bucket:05d}." not in file.name]
+        assert sum(sizes[file] for file in others) > 0.9 * sum(sizes.values())
+        for file in others:
+            # Damaged on purpose: reading it would fail.
+            file.write_text("not Parquet")
+    changed = load_row(0, 1, "K7", start_date="2024-06-01", overall_status="x")
+    job.process(frame(LOAD_ROWS, [changed]), 1)
 
 
 def test_the_page_stream_accepts_repeated_json_keys(spark, configure, tmp_path):

@@ -6,7 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +20,17 @@ from trialhouse.plans.dashboard import (
     open_dashboard,
     store_filter_panels,
 )
-from trialhouse.plans.ingest import IngestResult, LoadPeriod, run_daily_ingest
+from trialhouse.plans.ingest import (
+    IngestResult,
+    LoadPeriod,
+    ingest_response_files,
+    run_daily_ingest,
+)
 from trialhouse.plans.live_marts import LiveMarts
-from trialhouse.plans.publish import DEFAULT_TABLE, publish_snapshot
+from trialhouse.plans.publish import DEFAULT_TABLE, merge_loads, publish_snapshot
 from trialhouse.plans.staged_by_year import StagedByYear
 from trialhouse.plans.warehouse import Warehouse
+from trialhouse.plans.widen import StudyField, widen_snapshot
 from trialhouse.queries.catalog import all_queries
 from trialhouse.schemas import FILTER_STATES, LOAD_ROWS, TRIALS
 from trialhouse.scratch import cached
@@ -35,7 +41,7 @@ from trialhouse.sources.jdbc import Database
 from trialhouse.sources.tables import open_table, scan_table
 from trialhouse.streaming.alerts import FilterAlerts
 from trialhouse.streaming.job import StreamJob
-from trialhouse.streaming.pages import PageIngest
+from trialhouse.streaming.pages import PageIngest, ResponseIngest
 from trialhouse.streaming.status_feed import StatusFeed
 from trialhouse.streaming.trials import StatusMonthMart, TrialUpsert
 from trialhouse.streaming.volume import LoadVolume
@@ -57,7 +63,11 @@ _STREAMS = {
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Apply newly landed page loads and rebuild the snapshot."""
     warehouse, trials = Warehouse(spark, args.warehouse), _initial_trials(spark, args)
-    _report_loads(run_daily_ingest(warehouse, args.data_dir, _period(args), trials))
+    if args.files:
+        runs = read_input(spark, args.data_dir, "load_runs").where(_period(args).includes_run())
+        _report_loads(ingest_response_files(warehouse, args.files, runs, trials))
+    else:
+        _report_loads(run_daily_ingest(warehouse, args.data_dir, _period(args), trials))
 
 
 def daily(spark: SparkSession, args: Arguments) -> None:
@@ -69,11 +79,16 @@ def daily(spark: SparkSession, args: Arguments) -> None:
 
 
 def load_csv(spark: SparkSession, args: Arguments) -> None:
-    """Merge the valid loads of csv_lines and rebuild the snapshot."""
-    warehouse = Warehouse(spark, args.warehouse)
-    lines, runs = (read_input(spark, args.data_dir, name) for name in ("csv_lines", "load_runs"))
-    rejected = bulk_load.load_csv(warehouse, lines, runs, _initial_trials(spark, args))
+    """Merge the valid loads of csv_lines, or of CSV files, and rebuild the snapshot."""
+    warehouse, trials = Warehouse(spark, args.warehouse), _initial_trials(spark, args)
+    runs = read_input(spark, args.data_dir, "load_runs")
+    if args.files:
+        outcomes = bulk_load.import_csv_files(warehouse, args.files, runs, trials)
+        _show("Records and refused files", outcomes.groupBy("outcome").count().orderBy("outcome"))
+    else:
+        bulk_load.load_csv(warehouse, read_input(spark, args.data_dir, "csv_lines"), runs, trials)
     warehouse.refresh_snapshot()
+    rejected = warehouse.rejections.read()
     _show("Rejected loads (all are in the rejections table)", rejected.orderBy("load_id"))
 
 
@@ -86,6 +101,13 @@ def load_rows(spark: SparkSession, args: Arguments) -> None:
     _show("Rejected loads (all are in the rejections table)", rejected.orderBy("load_id"))
 
 
+def widen(spark: SparkSession, args: Arguments) -> None:
+    """Add fields of the kept responses to the snapshot as new columns."""
+    pages, runs = (read_input(spark, args.data_dir, name) for name in ("study_pages", "load_runs"))
+    added = [StudyField(*field) for field in args.field]
+    _show("Snapshot", widen_snapshot(Warehouse(spark, args.warehouse), pages, runs, added))
+
+
 def build_models(spark: SparkSession, args: Arguments) -> None:
     """Publish the staging model and the four marts as views of a catalog database."""
     published = models.publish_views(spark, args.snapshot, args.database)
@@ -139,15 +161,23 @@ def export(spark: SparkSession, args: Arguments) -> None:
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Replace the rows of a relational table by the snapshot."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = Database(args.url, properties, args.connections)
-    publish_snapshot(scan_table(spark, args.snapshot, TRIALS), database, args.table)
+    publish_snapshot(scan_table(spark, args.snapshot, TRIALS), _database(args), args.table)
+
+
+def merge(spark: SparkSession, args: Arguments) -> None:
+    """Merge the valid loads of flat rows into a relational table, and refresh its snapshot."""
+    rows = scan_table(spark, args.rows, LOAD_ROWS)
+    rejected = merge_loads(rows, _database(args), args.current_table, args.table)
+    _deliver("Rejected loads", rejected.orderBy("load_id"), args.rejections)
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over a landing folder, resuming from its saved progress."""
     job = _stream_job(spark, args)
-    job.start(args.landing, args.interval, args.max_batch_bytes).awaitTermination()
+    if args.interval:
+        job.start(args.landing, args.interval, args.max_batch_bytes).awaitTermination()
+    else:
+        job.catch_up(args.landing, args.max_batch_bytes)
     _show(args.job, job.result())
 
 
@@ -194,9 +224,19 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument("--initial-trials", help=f"for a new warehouse: {_TABLE_HELP}")
         if run in (ingest, daily):
             _add_period_options(loading)
+        if run in (ingest, load_csv):
+            name = "LOAD_PAGE.json" if run is ingest else "LOAD.csv"
+            loading.add_argument("--files", help=f"read this folder of files named {name} instead")
         if run is daily:
             loading.add_argument("--database", help="the catalog database for lasting views")
 
+    widening = command(widen)
+    widening.add_argument("--data-dir", required=True, help="the folder of the landed tables")
+    widening.add_argument("--warehouse", required=True, help="the folder of the stored tables")
+    widening.add_argument(
+        "--field", required=True, action="append", nargs=3, metavar=("NAME", "PATH", "TYPE")
+    )
+
     building = command(build_models)
     building.add_argument("--snapshot", required=True, help="a table or view in the catalog")
     building.add_argument("--database", required=True)
@@ -218,10 +258,13 @@ def _parser() -> argparse.ArgumentParser:
 
     publishing = command(publish)
     publishing.add_argument("--snapshot", required=True, help=_TABLE_HELP)
-    publishing.add_argument("--url", required=True, help="a JDBC address")
-    publishing.add_argument("--properties", type=Path, help="a JSON file with user and password")
-    publishing.add_argument("--table", default=DEFAULT_TABLE)
-    publishing.add_argument("--connections", type=int, default=Database.connections)
+    _add_database_options(publishing)
+
+    merging = command(merge)
+    merging.add_argument("--rows", required=True, help=_TABLE_HELP)
+    merging.add_argument("--current-table", required=True, help="the table to merge into")
+    merging.add_argument("--rejections", help="a new folder for the list of rejected loads")
+    _add_database_options(merging)
 
     streaming = command(stream)
     streaming.add_argument("job", choices=_STREAMS)
@@ -229,6 +272,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--state", required=True, help="the folder of the job's own tables")
     streaming.add_argument("--data-dir", help="the folder with load_runs or filter_states")
     streaming.add_argument("--initial-trials", help=f"for a new job: {_TABLE_HELP}")
+    streaming.add_argument("--json", action="store_true", help="pages land as LOAD_PAGE.json")
     streaming.add_argument("--interval", help="keep running, with a batch every e.g. '5 minutes'")
     streaming.add_argument("--max-batch-bytes", type=int)
 
@@ -248,10 +292,20 @@ def _add_period_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--first-day", type=date.fromisoformat, help="a UTC day")
     parser.add_argument("--last-day", type=date.fromisoformat, help="a UTC day, included")
     parser.add_argument(
-        "--wait-from", type=date.fromisoformat, help="loads from this day on wait for missing pages"
+        "--lateness-days",
+        type=int,
+        default=LoadPeriod.lateness.days,
+        help="how long a load in study_pages waits for missing pages; 0 takes all as they are",
     )
 
 
+def _add_database_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--url", required=True, help="a JDBC address")
+    parser.add_argument("--properties", type=Path, help="a JSON file with user and password")
+    parser.add_argument("--table", default=DEFAULT_TABLE, help="the snapshot's table")
+    parser.add_argument("--connections", type=int, default=Database.connections)
+
+
 def _add_filter_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--today", type=date.fromisoformat, default=date.today())
     parser.add_argument("--start-month", type=date.fromisoformat, help="any day of the month")
@@ -272,6 +326,8 @@ def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
     side_input = "load_runs" if job is PageIngest else "filter_states"
     if not args.data_dir:
         raise SystemExit(f"the {args.job} stream needs --data-dir, the folder with {side_input}")
+    if job is PageIngest and args.json:
+        job = ResponseIngest
     return job(spark, args.state, input_path(args.data_dir, side_input))
 
 
@@ -281,7 +337,12 @@ def _dashboard_view(spark: SparkSession, args: Arguments) -> DashboardView:
 
 
 def _period(args: Arguments) -> LoadPeriod:
-    return LoadPeriod(args.first_day, args.last_day, args.wait_from)
+    return LoadPeriod(args.first_day, args.last_day, timedelta(args.lateness_days) or None)
+
+
+def _database(args: Arguments) -> Database:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return Database(args.url, properties, args.connections)
 
 
 def _initial_trials(spark: SparkSession, args: Arguments) -> DataFrame | None:
@@ -291,6 +352,7 @@ def _initial_trials(spark: SparkSession, args: Arguments) -> DataFrame | None:
 def _report_loads(result: IngestResult) -> None:
     _show("Loads by outcome", result.outcomes.groupBy("outcome").count().orderBy("outcome"))
     _show("Rejected loads (all are in the ledger table)", result.rejections().orderBy("load_id"))
+    _show("Loads that miss pages (all are in the waiting table)", result.waiting.orderBy("load_id"))
 
 
 def _deliver(title: str, rows: DataFrame, output: str | None) -> None:

@@ -1,12 +1,11 @@
 """Joins and scans that keep work evenly spread over the cluster."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS_SETTING = "spark.trialhouse.maxBroadcastRows"
 _DEFAULT_MAX_BROADCAST_ROWS = "500000"
+_MAX_BROADCAST_BYTES = 64 << 20
 _MERGE_GROUPS = 256
 
 
@@ -23,24 +22,29 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Count a table and tell whether it is within the limit for a broadcast."""
+    """Measure a table and tell whether its rows and its bytes are few enough for a broadcast."""
     limit = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, _DEFAULT_MAX_BROADCAST_ROWS)
-    return rows.count() <= int(limit)
+    if rows.count() > int(limit):
+        return False
+    as_text = F.octet_length(F.struct("*").cast("string"))
+    return (rows.agg(F.sum(as_text)).first()[0] or 0) <= _MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it :func:`is_small`; otherwise leave the join to Spark."""
-    return F.broadcast(lookup) if is_small(lookup) else lookup
+    """Mark a table for broadcast if it :func:`is_small`; otherwise leave the join to Spark.
 
+    One that Spark knows to be under its own threshold needs neither the mark nor the measuring.
+    """
+    known_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
+    if known_bytes <= settings.autoBroadcastJoinThreshold():
+        return lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
-def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A step that drops the rows not among ``keys`` if those are few enough to broadcast.
 
-    With more keys it keeps all rows, so it suits only jobs in which the others do no harm.
-    """
-    if not is_small(keys):
-        return lambda rows: rows
-    return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
+def prefilter(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is among ``keys``. If those are few, the rows are not shuffled."""
+    return join_lookup(rows, broadcast_if_small(keys.select(key)), key, "left_semi")
 
 
 def merge_group() -> Column:

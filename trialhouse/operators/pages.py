@@ -1,5 +1,7 @@
 """Landed registry responses: parsing them and taking out their study documents."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from trialhouse.functions.documents import (
 from trialhouse.functions.text import empty_as_null
 from trialhouse.operators.balance import broadcast_if_small, join_lookup, prefilter, spread
 from trialhouse.schemas import KEY, LOADED_AT, STUDY_DOCUMENT
+from trialhouse.scratch import materialize
 
-STUDY_POSITION = ("load_id", "page_no", "study_no")
+PAGE_POSITION = ("load_id", "page_no")
+STUDY_POSITION = (*PAGE_POSITION, "study_no")
 
 # Study schemas that keep all of a document, and none of it.
 WHOLE_STUDIES = "variant"
@@ -24,6 +28,13 @@ _FIRST_ERROR_STATUS = 400
 _KEY_PATH = "$.protocolSection.identificationModule.nctId"
 
 
+class PageScan(NamedTuple):
+    """The study documents of some pages, and the pages among them that could not be read."""
+
+    studies: DataFrame
+    unreadable: DataFrame
+
+
 def parse_pages(pages: DataFrame, study_schema: str = STUDY_DOCUMENT) -> DataFrame:
     """Replace each page's ``body`` by ``readable``, ``studies``, ``next_token``, ``total_count``.
 
@@ -52,26 +63,49 @@ def parse_pages(pages: DataFrame, study_schema: str = STUDY_DOCUMENT) -> DataFra
 def explode_studies(parsed: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
     """One row per ``study`` of each parsed page, numbered from 1 in ``study_no``.
 
-    With ``keep_empty_pages``, a page without studies keeps one row in which both are null.
+    With ``keep_empty_pages``, a page without studies keeps one row in which both are null. Each
+    row also tells whether its page is ``readable``, and in ``has_next`` if it announces another.
     """
     # An inner explode would add a filter on the array, and that filter would parse the body again.
     studies = parsed.select(
-        "load_id", "page_no", "readable", F.posexplode_outer("studies").alias("study_no", "study")
+        *PAGE_POSITION,
+        "http_status",
+        "readable",
+        F.col("next_token").isNotNull().alias("has_next"),
+        F.posexplode_outer("studies").alias("study_no", "study"),
     ).withColumn("study_no", F.col("study_no") + 1)
     return studies if keep_empty_pages else studies.where(F.col("study_no").isNotNull())
 
 
-def candidate_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """All pages of ``runs``, and as few others as can be left out without shuffling a body.
+def study_key() -> Column:
+    """The key of a ``study`` that was parsed whole."""
+    return empty_as_null(F.try_variant_get("study", _KEY_PATH, "string")).alias(KEY)
+
+
+def landed_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs with a page within their cap: ``n_pages``, and when the first and last landed.
+
+    No body is read for this.
+    """
+    landed, settings = F.unix_micros("landed_at"), ("load_id", "loaded_at", "max_pages")
+    places = pages.select(*PAGE_POSITION, "landed_at")
+    counted = join_lookup(places, runs.select(*settings), "load_id").where(_is_within(page_cap()))
+    return counted.groupBy(*settings).agg(
+        F.count_distinct("page_no").alias("n_pages"),
+        F.min(landed).alias("first_landed"),
+        F.max(landed).alias("last_landed"),
+    )
+
+
+def pages_of(pages: DataFrame, due: DataFrame) -> DataFrame:
+    """The pages of some :func:`landed_runs`.
 
-    A pass over two narrow columns finds when these pages landed. Files are written as pages
-    arrive, so that period lets the scan skip nearly all the bodies of other days.
+    Files are written as pages arrive, so the period in which these landed lets the scan skip
+    nearly all the bodies of other days.
     """
-    landed = F.unix_micros("landed_at")
-    spans = pages.groupBy("load_id").agg(F.min(landed).alias("first"), F.max(landed).alias("last"))
-    span = spans.join(runs, "load_id", "left_semi").agg(F.min("first"), F.max("last")).first()
+    span = due.agg(F.min("first_landed"), F.max("last_landed")).first()
     in_span = F.col("landed_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
-    return spread(pages.where(in_span)).transform(prefilter(runs.select("load_id")))
+    return prefilter(spread(pages.where(in_span)), due, "load_id")
 
 
 def page_cap() -> Column:
@@ -84,28 +118,55 @@ def page_cap() -> Column:
 def within_page_cap(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows of known loads up to each run's page cap, with the run's time as ``_loaded_at``."""
     loads = runs.select("load_id", F.col("loaded_at").alias(LOADED_AT), page_cap().alias("cap"))
-    allowed = F.col("cap").isNull() | (F.col("page_no") <= F.col("cap"))
-    return join_lookup(rows, broadcast_if_small(loads), "load_id").where(allowed).drop("cap")
+    capped = join_lookup(rows, broadcast_if_small(loads), "load_id")
+    return capped.where(_is_within(F.col("cap"))).drop("cap")
 
 
-def scan_study_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every study document of the readable pages within the caps, as JSON text, with its key."""
-    studies = explode_studies(parse_pages(pages, WHOLE_STUDIES)).select(
-        *STUDY_POSITION,
-        empty_as_null(F.try_variant_get("study", _KEY_PATH, "string")).alias(KEY),
-        F.to_json("study").alias("study"),
-    )
-    return within_page_cap(studies, runs).drop(LOADED_AT).distinct()
+def counted_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The pages of known loads within the caps, each once.
+
+    Two narrow columns tell the exceptions: pages that do not count or were stored twice. Only the
+    copies pass through a deduplication.
+    """
+    place = F.struct(*PAGE_POSITION).alias("place")
+    caps = runs.select("load_id", page_cap().alias("cap"), F.lit(True).alias("is_known"))
+    copies = join_lookup(pages.groupBy(*PAGE_POSITION).count(), caps, "load_id", "left")
+    counts = (F.col("is_known").isNotNull() & _is_within(F.col("cap"))).alias("counts")
+    exceptions = copies.where(~counts | (F.col("count") > 1)).select(place, counts)
+    exceptions = broadcast_if_small(materialize(exceptions, "page-exceptions"))
+    placed = pages.withColumn("place", place)
+    ordinary = join_lookup(placed, exceptions, "place", "left_anti")
+    copied = join_lookup(placed, exceptions.where("counts"), "place", "left_semi")
+    return ordinary.union(copied.dropDuplicates(list(PAGE_POSITION))).drop("place")
+
+
+def scan_study_pages(pages: DataFrame, runs: DataFrame) -> PageScan:
+    """Every study document of the counted pages, as JSON text with its key, and the bad pages.
+
+    Both come from one stored pass, in which each body is parsed once.
+    """
+    parsed = parse_pages(counted_pages(pages, runs), WHOLE_STUDIES)
+    rows = explode_studies(parsed, keep_empty_pages=True)
+    rows = materialize(rows.withColumns({KEY: study_key(), "study": F.to_json("study")}), "studies")
+    studies = rows.dropna(subset="study_no").select(*STUDY_POSITION, KEY, "study")
+    return PageScan(studies, _problems(rows))
 
 
 def unreadable_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """The pages within the caps that cannot be read, and the ``problem`` with each."""
+    report = _problems(parse_pages(pages, SKIP_STUDIES))
+    return within_page_cap(report, runs).drop(LOADED_AT).distinct()
+
+
+def _is_within(cap: Column) -> Column:
+    return cap.isNull() | (F.col("page_no") <= cap)
+
+
+def _problems(parsed: DataFrame) -> DataFrame:
     status = F.col("http_status")
     problem = (
         F.when(status.isNull(), "no_response")
         .when(status >= _FIRST_ERROR_STATUS, "http_error")
         .otherwise("invalid_json")
     )
-    unreadable = parse_pages(pages, SKIP_STUDIES).where(~F.col("readable"))
-    report = unreadable.select("load_id", "page_no", "http_status", problem.alias("problem"))
-    return within_page_cap(report, runs).drop(LOADED_AT).distinct()
+    return parsed.where(~F.col("readable")).select(*PAGE_POSITION, status, problem.alias("problem"))

@@ -59,9 +59,14 @@ def max_before(value: Column) -> Lookup:
     return Lookup(value, look, lambda v, _: F.max(v), F.greatest)
 
 
+def sum_before(value: Column) -> Lookup:
+    """The sum of a never-null value over the earlier rows."""
+    return _summing(value, lambda v, window: _sum_until(v, window, Window.currentRow) - v)
+
+
 def rows_before() -> Lookup:
     """The number of earlier rows."""
-    return _counting(lambda ones, window: _sum_until(ones, window, Window.currentRow) - ones)
+    return sum_before(F.lit(1))
 
 
 def rows_after() -> Lookup:
@@ -72,11 +77,11 @@ def rows_after() -> Lookup:
         total = _sum_until(ones, window, Window.unboundedFollowing)
         return total - _sum_until(ones, window, Window.currentRow)
 
-    return _counting(look)
+    return _summing(F.lit(1), look)
 
 
-def _counting(look: Callable[[Column, WindowSpec], Column]) -> Lookup:
-    return Lookup(F.lit(1), look, lambda v, _: F.sum(v), lambda own, others: own + others)
+def _summing(value: Column, look: Callable[[Column, WindowSpec], Column]) -> Lookup:
+    return Lookup(value, look, lambda v, _: F.sum(v), lambda own, others: own + others)
 
 
 def _sum_until(values: Column, window: WindowSpec, end: int) -> Column:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from trialhouse.operators import loads
 from trialhouse.plans.warehouse import Warehouse
+from trialhouse.schemas import KEY
+from trialhouse.sources.landed_files import read_csv_files
 
 
 def load_csv(
@@ -15,6 +17,16 @@ def load_csv(
     return _merge(warehouse, warehouse.batch.read())
 
 
+def import_csv_files(
+    warehouse: Warehouse, folder: str, runs: DataFrame, initial_trials: DataFrame | None = None
+) -> DataFrame:
+    """Merge the valid files of a folder. Returns what became of each record and refused file."""
+    warehouse.create_if_absent(initial_trials)
+    known = warehouse.current.read().select(KEY)
+    rejected = load_csv(warehouse, read_csv_files(warehouse.spark, folder), runs)
+    return loads.record_outcomes(warehouse.batch.read(), rejected, known)
+
+
 def load_flat_rows(
     warehouse: Warehouse, load_rows: DataFrame, initial_trials: DataFrame | None = None
 ) -> DataFrame:

@@ -1,9 +1,9 @@
 """The daily job: from landed registry pages to a fresh snapshot.
 
-It writes four tables in a fixed order: batch, ledger, current, snapshot. Ledger and current table
-each record the last batch that they reflect, and the snapshot its version of the current table.
-Wherever a run stops, the next one sees from the tables alone what is left to do, so no load is lost
-or applied twice.
+It writes five tables in a fixed order: batch, changes, ledger, current, snapshot. Ledger and
+current table each record the last changes that they reflect, and the snapshot its version of the
+current table. Wherever a run stops, the next one sees from the tables alone what is left to do, so
+no load is lost or applied twice.
 """
 
 from dataclasses import dataclass
@@ -15,35 +15,51 @@ from pyspark.sql import functions as F
 
 from trialhouse.functions.dates import utc_midnight
 from trialhouse.operators import loads
-from trialhouse.operators.pages import candidate_pages
+from trialhouse.operators.balance import join_lookup
+from trialhouse.operators.keys import overwrite_keys
+from trialhouse.operators.pages import landed_runs, pages_of
+from trialhouse.operators.reconcile import LOADED, ledger_changes, trial_changes
 from trialhouse.plans.warehouse import Warehouse
 from trialhouse.schemas import KEY, LOADED_AT
-from trialhouse.scratch import cached
+from trialhouse.scratch import cached, materialize
 from trialhouse.sources.inputs import read_input
+from trialhouse.sources.landed_files import read_response_files
 
 
 @dataclass(frozen=True)
 class LoadPeriod:
-    """The UTC days whose loads a run takes up; by default all.
+    """The UTC days whose loads a run takes up, by default all, and how long it waits for pages.
 
-    Pages may land days late, and a load is validated only once. Loads from ``wait_from`` on are
-    therefore left for a later run while some of their pages are missing. Earlier ones are taken
-    as they are.
+    A load that misses a page is held back until anything has landed ``lateness`` after the load's
+    time. Then, or at once if ``lateness`` is None, it is taken as it is. Should a page still come,
+    the load is judged again, and undone if it has become faulty.
     """
 
     first_day: date | None = None
     last_day: date | None = None
-    wait_from: date | None = None
+    lateness: timedelta | None = timedelta(days=14)
+
+    def includes_run(self) -> Column:
+        """Whether a row of ``load_runs`` lies in the period."""
+        included, loaded_at = F.lit(True), F.col("loaded_at")
+        if self.first_day:
+            included &= loaded_at >= utc_midnight(self.first_day)
+        if self.last_day:
+            included &= loaded_at < utc_midnight(self.last_day + timedelta(days=1))
+        return included
 
 
 ALL_DAYS = LoadPeriod()
+# For a landing folder to which nothing more will come.
+BACKFILL = LoadPeriod(lateness=None)
 
 
 class IngestResult(NamedTuple):
-    """The snapshot after a run, and the ledger rows that the run added."""
+    """The snapshot after a run, the ledger rows that it wrote, and the loads that it held back."""
 
     snapshot: DataFrame
     outcomes: DataFrame
+    waiting: DataFrame
 
     def rejections(self) -> DataFrame:
         """The loads that the run refused, and why."""
@@ -56,64 +72,114 @@ def run_daily_ingest(
     period: LoadPeriod = ALL_DAYS,
     initial_trials: DataFrame | None = None,
 ) -> IngestResult:
-    """Apply the loads of a period that are not in the ledger yet, and rebuild the snapshot.
+    """Apply the loads of a period that are new or have new pages, and rebuild the snapshot.
 
     ``landing_dir`` holds the input tables ``study_pages`` and ``load_runs``.
     """
     warehouse.create_if_absent(initial_trials)
     outcomes = upsert_new_loads(warehouse, landing_dir, period)
-    return IngestResult(warehouse.refresh_snapshot(), outcomes)
+    return IngestResult(warehouse.refresh_snapshot(), outcomes, warehouse.waiting.read())
 
 
 def upsert_new_loads(warehouse: Warehouse, landing_dir: str, period: LoadPeriod) -> DataFrame:
-    """The first half of the job, up to the current table. Returns the new ledger rows."""
-    _apply_recorded_batch(warehouse)
+    """The first half of the job, up to the current table. Returns the ledger rows written."""
+    _apply_recorded_changes(warehouse)
     ledger_before = warehouse.ledger.head().number
-    _replace_batch(warehouse, landing_dir, period)
-    _record_batch(warehouse)
-    _apply_recorded_batch(warehouse)
+    pages = read_input(warehouse.spark, landing_dir, "study_pages")
+    runs = read_input(warehouse.spark, landing_dir, "load_runs")
+    recorded = warehouse.ledger.read().selectExpr("load_id", "n_pages AS n_recorded")
+    landed = landed_runs(pages, runs.where(period.includes_run())).join(recorded, "load_id", "left")
+    with cached(landed.where(F.col("n_pages") > F.zeroifnull("n_recorded"))) as due:
+        warehouse.batch.replace(loads.batch_from_pages(pages_of(pages, due), due))
+        _hold_back(warehouse, pages, due, period.lateness)
+        reopens_loads = not due.dropna(subset="n_recorded").isEmpty()
+    ready = join_lookup(warehouse.batch.read(), warehouse.waiting.read(), "load_id", "left_anti")
+    undone = None
+    if reopens_loads:
+        ready, undone = _with_loads_to_redo(warehouse, ready, pages, runs)
+    _merge(warehouse, ready, undone)
     return warehouse.ledger.appended_since(ledger_before)
 
 
-def _replace_batch(warehouse: Warehouse, landing_dir: str, period: LoadPeriod) -> None:
-    """Flatten the pages of the loads that are due into the batch table."""
-    runs = read_input(warehouse.spark, landing_dir, "load_runs")
-    if period.first_day:
-        runs = runs.where(_loaded_from(period.first_day))
-    if period.last_day:
-        runs = runs.where(~_loaded_from(period.last_day + timedelta(days=1)))
-    new_runs = runs.join(warehouse.ledger.read(), "load_id", "left_anti")
-    with cached(new_runs.select("load_id", "loaded_at", "max_pages")) as due:
-        pages = candidate_pages(read_input(warehouse.spark, landing_dir, "study_pages"), due)
-        if period.wait_from:
-            unfinished = loads.loads_missing_pages(pages, due.where(_loaded_from(period.wait_from)))
-            due = due.join(unfinished, "load_id", "left_anti")
-        warehouse.batch.replace(loads.batch_from_pages(pages, due))
+def ingest_response_files(
+    warehouse: Warehouse, folder: str, runs: DataFrame, initial_trials: DataFrame | None = None
+) -> IngestResult:
+    """Apply the new loads whose saved JSON responses are complete, and rebuild the snapshot.
 
+    A failed request leaves no file, and a file may be half written. So a load waits, for as long as
+    it takes, until it has a valid file for every page up to its last. Other files are ignored.
+    """
+    warehouse.create_if_absent(initial_trials)
+    _apply_recorded_changes(warehouse)
+    ledger_before = warehouse.ledger.head().number
+    pages = read_response_files(warehouse.spark, folder)
+    new_runs = runs.join(warehouse.ledger.read(), "load_id", "left_anti")
+    with cached(landed_runs(pages, new_runs)) as due:
+        warehouse.batch.replace(loads.batch_from_pages(pages_of(pages, due), due))
+        complete = materialize(loads.complete_loads(warehouse.batch.read(), due), "complete-loads")
+        warehouse.waiting.replace(due.join(complete, "load_id", "left_anti"))
+    ready = join_lookup(warehouse.batch.read(), complete, "load_id")
+    _merge(warehouse, ready.where(F.col("part_no").between(1, F.col("last_page"))))
+    outcomes = warehouse.ledger.appended_since(ledger_before)
+    return IngestResult(warehouse.refresh_snapshot(), outcomes, warehouse.waiting.read())
+
+
+def _hold_back(
+    warehouse: Warehouse, pages: DataFrame, due: DataFrame, lateness: timedelta | None
+) -> None:
+    """List the batch's loads that miss pages which may still come.
+
+    Time is told by the newest page, so an outage of the fetcher makes no load overdue.
+    """
+    if lateness is None:
+        warehouse.waiting.clear()
+        return
+    now = F.timestamp_micros(F.lit(pages.agg(F.max(F.unix_micros("landed_at"))).first()[0]))
+    recent = due.where(F.col("loaded_at") + lateness > now)
+    warehouse.waiting.replace(loads.loads_missing_pages(warehouse.batch.read(), recent))
 
-def _loaded_from(day: date) -> Column:
-    return F.col("loaded_at") >= utc_midnight(day)
 
+def _with_loads_to_redo(
+    warehouse: Warehouse, batch: DataFrame, pages: DataFrame, runs: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """If an applied load has become faulty: the batch with all loads of its keys, and those keys.
 
-def _record_batch(warehouse: Warehouse) -> None:
-    """Validate the stored batch, and record what applying it will do to the current table."""
-    version = warehouse.batch.head().number
-    batch = warehouse.batch.read(version)
+    This reads every landed page again, which waiting for late pages makes a rare event.
+    """
+    applied = warehouse.ledger.read().where(F.col("outcome") == LOADED)
+    faulty = loads.rejected_loads(batch).join(applied, "load_id", "left_semi")
+    keys = join_lookup(batch, faulty, "load_id", "left_semi").select(KEY).dropna().distinct()
+    keys = materialize(keys, "undone-keys")
+    if keys.isEmpty():
+        return batch, None
+    standing = runs.join(applied, "load_id", "left_semi")
+    standing = standing.join(batch.select("load_id").distinct(), "load_id", "left_anti")
+    others = materialize(loads.batch_from_pages(pages, standing), "applied-loads")
+    sharing = join_lookup(others, keys, KEY, "left_semi").select("load_id").distinct()
+    redone = join_lookup(others, sharing, "load_id", "left_semi").select(*batch.columns)
+    return materialize(batch.union(redone), "redone-loads"), keys
+
+
+def _merge(warehouse: Warehouse, batch: DataFrame, undone: DataFrame | None = None) -> None:
+    """Validate a batch, record what it does to the current table, and then do it."""
     if batch.isEmpty():
         return
     with cached(loads.rejected_loads(batch)) as rejected:
-        known = warehouse.current.read_keys(batch.select(KEY).distinct())
-        outcomes = loads.load_outcomes(batch, rejected, known)
-        warehouse.ledger.append(outcomes, progress=version)
+        stored = warehouse.current.read_keys(batch.select(KEY).distinct())
+        version = warehouse.changes.replace(trial_changes(batch, rejected, stored, undone)).number
+        rows = ledger_changes(batch, rejected, warehouse.changes.read(), warehouse.ledger.read())
+        warehouse.ledger.upsert(rows, progress=version)
+    _apply_recorded_changes(warehouse)
 
 
-def _apply_recorded_batch(warehouse: Warehouse) -> None:
-    """Merge the batch that the ledger recorded last, unless that has been done."""
-    recorded = warehouse.ledger.head().progress
-    if warehouse.current.head().progress >= recorded:
+def _apply_recorded_changes(warehouse: Warehouse) -> None:
+    """Write the changes that the ledger recorded last, unless that has been done."""
+    current, recorded = warehouse.current, warehouse.ledger.head().progress
+    if current.head().progress >= recorded:
         return
-    rejected = warehouse.ledger.read().where(F.col("reason").isNotNull())
-    rows = loads.accepted_rows(warehouse.batch.read(recorded), rejected)
-    # Any load replaces an initial row, but one that comes late does not replace a later load.
-    order = [F.col("load_id").isNotNull(), *loads.APPLY_ORDER]
-    warehouse.current.upsert_newer(rows, order, progress=recorded, prune_by=LOADED_AT)
+    changes = warehouse.changes.read(recorded)
+    if changes.where(F.col(LOADED_AT).isNull()).isEmpty():
+        current.upsert(changes, recorded)
+    else:
+        remaining = overwrite_keys(current.read(), changes, [KEY]).dropna(subset=LOADED_AT)
+        current.replace(remaining, recorded)

@@ -13,11 +13,11 @@ def _kind(path: str) -> str:
     return f"json_type(study, '$.protocolSection.{path}')"
 
 
-def _date_text(path: str) -> str:
+def _string(path: str) -> str:
     return f"CASE WHEN {_kind(path)} = 'VARCHAR' THEN nullif({_text(path)}, '') END"
 
 
-def _bad_keys(batch: str) -> str:
+def bad_keys(batch: str) -> str:
     return f"""
     SELECT load_id, if(count(nct_id) < count(*), 'null_key', 'repeated_key') AS reason
     FROM {batch} GROUP BY load_id HAVING count(DISTINCT nct_id) < count(*)"""
@@ -26,10 +26,10 @@ def _bad_keys(batch: str) -> str:
 def _rejected(batch: str, unreadable: str) -> str:
     return f"""
     SELECT DISTINCT load_id, 'unreadable' AS reason FROM ({unreadable})
-    UNION ALL SELECT * FROM ({_bad_keys(batch)}) WHERE load_id NOT IN ({unreadable})"""
+    UNION ALL SELECT * FROM ({bad_keys(batch)}) WHERE load_id NOT IN ({unreadable})"""
 
 
-def _upserted(batch: str, rejected: str) -> str:
+def upserted(batch: str, rejected: str) -> str:
     return f"""
     SELECT {TRIAL} FROM (
         SELECT {TRIAL}, NULL AS load_id FROM trials
@@ -62,10 +62,10 @@ flat AS (
         nullif({_text("identificationModule.briefTitle")}, '') AS brief_title,
         nullif({_text("statusModule.overallStatus")}, '') AS overall_status,
         nullif({_text("designModule.studyType")}, '') AS study_type,
-        {_date_text("statusModule.startDateStruct.date")} AS start_date,
+        {_string("statusModule.startDateStruct.date")} AS start_date,
         nullif(array_to_string(list_sort(list_distinct(
             [nullif({stripped("site")}, '') FOR site IN sites])), '|'), '') AS location_country,
-        {_date_text("statusModule.lastUpdateSubmitDate")} AS last_update_post_date
+        {_string("statusModule.lastUpdateSubmitDate")} AS last_update_post_date
     FROM scanned
 ),
 rejected_pages AS ({_rejected("flat", "SELECT load_id FROM counted WHERE NOT readable")})"""
@@ -76,7 +76,7 @@ _CSV_FIELDS = ", ".join(
                '') AS {name}"""
     for name in STUDY_COLUMNS
 )
-_CSV_LOADS = f"""
+CSV_LOADS = f"""
 records AS (
     SELECT load_id, line_no,
            coalesce(regexp_matches(csv_text, '{_RECORD}'), false) AS well_formed, {_CSV_FIELDS}
@@ -98,13 +98,13 @@ FROM counted WHERE NOT readable"""
 
 FLATTEN_STUDIES = f"WITH {PAGE_LOADS} SELECT load_id, page_no, study_no, {STUDY} FROM flat"
 
-LOAD_CSV_BATCH = f"WITH {_CSV_LOADS} SELECT * FROM records"
+LOAD_CSV_BATCH = f"WITH {CSV_LOADS} SELECT * FROM records"
 
 REJECTED_LOADS = f"""
-WITH {PAGE_LOADS}, {_CSV_LOADS}
+WITH {PAGE_LOADS}, {CSV_LOADS}
 SELECT 'pages' AS form, * FROM rejected_pages
 UNION ALL SELECT 'csv', * FROM rejected_csv
-UNION ALL SELECT 'rows', * FROM ({_bad_keys("(SELECT DISTINCT * FROM load_rows)")})"""
+UNION ALL SELECT 'rows', * FROM ({bad_keys("(SELECT DISTINCT * FROM load_rows)")})"""
 
 SEARCH_HEALTH = f"""
 SELECT search_id, count(*) AS n_loads, count(*) FILTER (attempt > 1) AS n_retries,
@@ -113,7 +113,20 @@ SELECT search_id, count(*) AS n_loads, count(*) FILTER (attempt > 1) AS n_retrie
 FROM (SELECT *, load_id IN (SELECT load_id FROM ({REJECTED_LOADS})) AS refused FROM load_runs)
 GROUP BY search_id"""
 
-DAILY_INGEST = f"WITH {PAGE_LOADS} {_upserted('flat', 'rejected_pages')}"
+DAILY_INGEST = f"WITH {PAGE_LOADS} {upserted('flat', 'rejected_pages')}"
+
+_COUNT = "designModule.enrollmentInfo.count"
+BACKFILL_STUDY_FIELDS = f"""
+WITH {PAGE_LOADS},
+sources AS (
+    SELECT nct_id, {_string("statusModule.startDateStruct.type")} AS start_date_type,
+        {_string("sponsorCollaboratorsModule.leadSponsor.name")} AS lead_sponsor,
+        CASE WHEN {_kind(_COUNT)} IN ('BIGINT', 'UBIGINT')
+             THEN try_cast({_text(_COUNT)} AS BIGINT) END AS enrollment
+    FROM scanned ANTI JOIN rejected_pages USING (load_id)
+    QUALIFY row_number() OVER (PARTITION BY nct_id ORDER BY _loaded_at DESC, load_id DESC) = 1
+)
+SELECT * FROM ({upserted("flat", "rejected_pages")}) LEFT JOIN sources USING (nct_id)"""
 
 INGEST_TO_MARTS = f"WITH ingested AS ({DAILY_INGEST}) {stacked_marts('ingested')}"
 
@@ -136,11 +149,11 @@ SELECT load_id, n_pages, n_studies,
        inserted, if(reason IS NULL, n_studies - inserted, 0) AS updated
 FROM sizes LEFT JOIN rejected_pages USING (load_id)"""
 
-CSV_LOAD_UPSERT = f"WITH {_CSV_LOADS} {_upserted('timed', 'rejected_csv')}"
+CSV_LOAD_UPSERT = f"WITH {CSV_LOADS} {upserted('timed', 'rejected_csv')}"
 
 BATCH_UPSERT = f"""
-WITH batch AS (SELECT DISTINCT * FROM load_rows), rejected AS ({_bad_keys("batch")})
-{_upserted("batch", "rejected")}"""
+WITH batch AS (SELECT DISTINCT * FROM load_rows), rejected AS ({bad_keys("batch")})
+{upserted("batch", "rejected")}"""
 
 SNAPSHOT_REBUILD = f"WITH {SIGHTINGS} SELECT * FROM latest"
 WAREHOUSE_PUBLISH = SNAPSHOT_REBUILD

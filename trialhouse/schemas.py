@@ -56,4 +56,12 @@ STUDY_DOCUMENT = """struct<protocolSection: struct<
 
 # A load of any form, ready to be validated. A part is a page, a CSV line or a flat row. A part
 # without studies keeps one row with a null study_no, so that its load is still accounted for.
-BATCH = f"load_id bigint, part_no int, readable boolean, study_no int, {TRIALS}"
+BATCH = f"load_id bigint, part_no int, readable boolean, has_next boolean, study_no int, {TRIALS}"
+
+# A trial as loads are merged into it. Page loads can come late or turn out faulty, so their rows
+# also hold the load that brought the key first, or else the row that was there before any of them.
+WRITTEN_TRIAL = f"{TRIALS}, load_id bigint"
+CURRENT_TRIAL = (
+    f"{WRITTEN_TRIAL}, inserted_by struct<{LOADED_AT} timestamp, load_id bigint>, "
+    f"original struct<{WRITTEN_TRIAL}>"
+)

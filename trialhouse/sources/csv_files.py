@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialhouse.operators.flatten import blank_to_null
-from trialhouse.schemas import STUDY
 from trialhouse.scratch import cached
 from trialhouse.sources.files import Folder
 from trialhouse.sources.tables import Table
@@ -44,9 +42,3 @@ def export_csv(listing: DataFrame, folder: str) -> str | None:
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read exported files. Null and empty text both come back as null."""
     return spark.read.options(**CSV_OPTIONS).csv(path, schema)
-
-
-def read_csv_batch(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless files of the eight study columns; a wrong number of fields fails the read."""
-    options = {**CSV_OPTIONS, "header": "false"}
-    return blank_to_null(spark.read.options(**options).csv(path, STUDY))

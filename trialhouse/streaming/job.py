@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from trialhouse.schemas import LOAD_ROWS
 
@@ -35,16 +35,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def read(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        """The landed rows as a stream."""
+        return reader.schema(self.input_schema).parquet(landing)
+
     def start(
         self, landing: str, interval: str | None = None, max_batch_bytes: int | None = None
     ) -> StreamingQuery:
         """Resume from saved progress. Without an ``interval``, stop once all files are read."""
-        reader = self.spark.readStream.schema(self.input_schema)
+        reader = self.spark.readStream
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            reader.parquet(landing)
+            self.read(reader, landing)
             .select(*self.input_columns)
             .writeStream.foreachBatch(self.process)
             .queryName(f"{type(self).__name__} {self.path}")
@@ -62,10 +66,13 @@ class StreamJob(ABC):
 
         At each of ``stops`` the stream is ended, and resumed once the next rows have landed.
         """
-        for stop in sorted(stops):
-            log.where(F.col("landed_at") < stop).write.mode("append").parquet(landing)
+
+        def land(rows: DataFrame) -> None:
+            rows.select(*self.input_columns).write.mode("append").parquet(landing)
             self.catch_up(landing)
+
+        for stop in sorted(stops):
+            land(log.where(F.col("landed_at") < stop))
             log = log.where(F.col("landed_at") >= stop)
-        log.write.mode("append").parquet(landing)
-        self.catch_up(landing)
+        land(log)
         return self.result()

@@ -2,30 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from trialhouse.operators.balance import join_lookup, spread
 from trialhouse.operators.flatten import flatten_pages
 from trialhouse.operators.loads import UNREADABLE
-from trialhouse.operators.pages import STUDY_POSITION
+from trialhouse.operators.pages import PAGE_POSITION, STUDY_POSITION
 from trialhouse.operators.quality import NULL_KEY
 from trialhouse.plans.concurrency import run_together
 from trialhouse.schemas import KEY, LOAD_RUNS, LOADED_AT, STUDY_PAGES, TRIAL_COLUMNS, TRIALS
-from trialhouse.scratch import cached
+from trialhouse.scratch import cached, materialize
+from trialhouse.sources.landed_files import response_pages
 from trialhouse.sources.tables import KeyedTable, Table
 from trialhouse.streaming.job import StreamJob
 
-UNKNOWN_LOAD = "unknown_load"
-
 _STUDIES = f"load_id bigint, page_no int, study_no int, {TRIALS}"
 _ORDER = (LOADED_AT, *STUDY_POSITION)
 
 
 class PageIngest(StreamJob):
-    """Folds pages into a snapshot as they land, however late.
+    """Folds pages into a snapshot as they land, however early or late.
 
     Unlike the daily job it never waits for a whole load, so it rejects none. Every study with a
-    key goes to ``log``. The other studies, unreadable pages and the pages of loads that are not
-    registered go to ``set_aside``.
+    key goes to ``log``, and the other studies and unreadable pages to ``set_aside``. A page whose
+    run is not registered yet is kept whole in ``pending``, and tried again with every batch. All
+    steps skip what is already stored, so pages and batches may come any number of times.
     """
 
     input_schema = STUDY_PAGES
@@ -35,37 +36,69 @@ class PageIngest(StreamJob):
         self.runs_path = runs_path
         self.log = Table(spark, f"{path}/log", _STUDIES)
         self.set_aside = Table(spark, f"{path}/set_aside", f"reason string, {_STUDIES}")
+        self.pending = Table(spark, f"{path}/pending", STUDY_PAGES)
         self.snapshot = KeyedTable(spark, f"{path}/snapshot", _STUDIES, [KEY])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.retry_pending()
         with (
-            cached(batch.select("load_id", "page_no").distinct()) as landed,
+            cached(batch.select("load_id").distinct()) as landed,
             cached(self._runs_of(landed)) as runs,
-            cached(flatten_pages(spread(batch), runs, keep_empty_pages=True)) as rows,
         ):
+            self._fold_in(spread(batch), runs)
+            if not landed.join(runs, "load_id", "left_anti").isEmpty():
+                self.pending.append(join_lookup(batch, runs, "load_id", "left_anti"))
+
+    def retry_pending(self) -> None:
+        """Fold in the pending pages whose runs have been registered since."""
+        if not self.pending.exists():
+            return
+        pages = self.pending.read()
+        runs = materialize(self._runs_of(pages.select("load_id").distinct()), "registered-runs")
+        if not runs.isEmpty():
+            self._fold_in(join_lookup(pages, runs, "load_id", "left_semi"), runs)
+            self.pending.replace(join_lookup(pages, runs, "load_id", "left_anti"))
+
+    def catch_up(self, landing: str, max_batch_bytes: int | None = None) -> None:
+        super().catch_up(landing, max_batch_bytes)
+        self.retry_pending()
+
+    def result(self) -> DataFrame:
+        return self.snapshot.read().select(*TRIAL_COLUMNS)
+
+    def _runs_of(self, loads: DataFrame) -> DataFrame:
+        """The runs of a few loads. They are read anew, as more are registered while this runs."""
+        runs = self.spark.read.schema(LOAD_RUNS).parquet(self.runs_path)
+        return runs.select("load_id", "loaded_at", "max_pages").join(loads, "load_id", "left_semi")
+
+    def _fold_in(self, pages: DataFrame, runs: DataFrame) -> None:
+        with cached(flatten_pages(pages, runs, keep_empty_pages=True)) as rows:
             studies = rows.where(F.col(KEY).isNotNull())
-            unusable = _unusable(rows, landed, runs).hint("rebalance")
             run_together(
                 self.spark,
-                lambda: self.log.append(studies, batch_id),
-                lambda: self.set_aside.append(unusable, batch_id),
-                lambda: self.snapshot.upsert_newer(studies, _ORDER, batch_id, prune_by=LOADED_AT),
+                lambda: _append_new_pages(self.log, studies),
+                lambda: _append_new_pages(self.set_aside, _unusable(rows).hint("rebalance")),
+                lambda: self.snapshot.upsert_newer(studies, _ORDER, prune_by=LOADED_AT),
             )
 
-    def result(self) -> DataFrame:
-        return self.snapshot.read().select(*TRIAL_COLUMNS)
 
-    def _runs_of(self, landed: DataFrame) -> DataFrame:
-        """The batch's few runs. They are read anew, as loads are registered while this job runs."""
-        runs = self.spark.read.schema(LOAD_RUNS).parquet(self.runs_path)
-        needed = runs.select("load_id", "loaded_at", "max_pages")
-        return needed.join(landed.select("load_id").distinct(), "load_id", "left_semi")
+class ResponseIngest(PageIngest):
+    """:class:`PageIngest` for a folder of JSON files, each of which must appear there whole."""
 
+    def read(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        return response_pages(reader, landing)
 
-def _unusable(flat: DataFrame, landed: DataFrame, runs: DataFrame) -> DataFrame:
+
+def _unusable(flat: DataFrame) -> DataFrame:
     keyless = F.col(KEY).isNull() & F.col("study_no").isNotNull()
     reason = F.when(~F.col("readable"), UNREADABLE).when(keyless, NULL_KEY)
-    faulty = flat.withColumn("reason", reason).dropna(subset="reason")
-    strays = join_lookup(landed, runs, "load_id", "left_anti")
-    unknown = strays.withColumn("reason", F.lit(UNKNOWN_LOAD))
-    return faulty.unionByName(unknown, allowMissingColumns=True)
+    return flat.withColumn("reason", reason).dropna(subset="reason")
+
+
+def _append_new_pages(table: Table, rows: DataFrame) -> None:
+    """Append the rows of pages that the table lacks. Files of older loads are not read for this."""
+    if table.exists():
+        earliest = rows.agg(F.min(F.unix_micros(LOADED_AT))).first()[0]
+        recent = table.read().where(F.col(LOADED_AT) >= F.timestamp_micros(F.lit(earliest)))
+        rows = rows.join(recent.select(*PAGE_POSITION).distinct(), list(PAGE_POSITION), "left_anti")
+    table.append(rows)
