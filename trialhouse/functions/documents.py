@@ -19,6 +19,7 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of an object's repeated keys hold, instead of refusing the document.
 
     Spark offers this only as a session setting, which must still be in force when the query runs.
+    ``build_session`` starts with it; any other session gets it here, and keeps it.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 

@@ -4,8 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These settings affect speed and the sizes of files, not results.
+# The first lets the last of a JSON object's repeated keys hold. The others do not affect results.
 DEFAULT_SETTINGS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
