@@ -73,6 +73,12 @@ def test_of_the_odd_documents_only_the_copy_changes(spark):
     assert values(cleaned, "doc_id", "text", "n_removed", "key") == sort(expected)
 
 
+def test_very_many_short_lines_are_aligned_whole(spark):
+    lines = [str(n % 30_000) for n in range(100_000)]
+    docs = documents([(1, text(*lines)), (2, text("new", *lines[50_000:], *lines[:50_000]))])
+    assert values(line_dedup.dedup_lines(docs).where("doc_id = 2"), "text") == ["new"]
+
+
 def test_no_documents_give_no_rows(spark):
     assert values(line_dedup.dedup_lines(documents([]))) == []
 

@@ -35,9 +35,10 @@ def dedup_lines(
     Blocks of fewer than ``min_block_chars`` characters are taken for chance and stay, and so do
     repeats within one document. Only the deleted lines change.
 
-    Null and blank texts stay as they are, and a full copy becomes blank. Rows with equal ids are
-    not earlier than each other, and rows with a null id take no part. Other columns are kept, but
-    one named ``n_removed`` is replaced. No rows give no rows.
+    Texts of any length are aligned whole. Null and blank ones stay as they are, and a full copy
+    becomes blank. Repeated rows, like all with equal ids, are not earlier than each other, and rows
+    with a null id take no part. Other columns are kept, but one named ``n_removed`` is replaced.
+    No rows give no rows.
     """
     outlines = materialize(_outlines(docs), "outlines")
     pairs = overlapping_pairs(outlines, min_block_chars, rare_holders)
@@ -101,7 +102,8 @@ def _outlines(docs: DataFrame) -> DataFrame:
 def _probes(min_chars: int) -> Column:
     """Each line's hash. One too short to be a block takes in the next lines until it could be."""
 
-    def extend(run: Column, line: Column) -> Column:
+    def extend(run: Column, position: Column) -> Column:
+        line = F.get("lines", position)
         longer = run.withField("hash", F.xxhash64(run["hash"], line["hash"]))
         longer = longer.withField("chars", run["chars"] + line["chars"])
         return F.when(run["chars"] < min_chars, longer).otherwise(run)
@@ -110,7 +112,8 @@ def _probes(min_chars: int) -> Column:
         return F.when(run["chars"] >= min_chars, run["hash"])
 
     def probe(line: Column, k: Column) -> Column:
-        following = F.slice("lines", k + 2, min_chars)
+        # Positions rather than a slice, for which Spark would copy the whole array every time.
+        following = F.sequence(k + 1, k + min_chars)
         return F.coalesce(finish(line), F.aggregate(following, line, extend, finish))
 
     return F.transform("lines", probe)
