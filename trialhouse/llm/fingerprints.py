@@ -30,7 +30,8 @@ def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> Dat
     into this, so fingerprints of different runs and corpora compare.
 
     A bit on which the votes tie is 0, so null and blank texts give zero. Rows of one key, null
-    being one, vote together; a repeated row therefore changes nothing. Other columns are ignored.
+    being one, vote together; a repeated row therefore changes nothing. The counters hold a gigabyte
+    of text per key. Other columns are ignored, and no rows give no rows.
     """
     words, word, follower = F.col("words"), F.col("term.word"), F.col("term.follower")
     split = F.array_remove(F.split(F.lower("text"), r"\s+"), "")

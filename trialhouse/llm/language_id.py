@@ -53,7 +53,9 @@ def identify_language(
 
     The score is 1 less the out-of-place distance as a share of the largest possible. On a tie the
     language that sorts first wins. A text that is null or has no letter is ``und`` with score 0,
-    and so is every text if there are no profiles. Columns of the two new names are replaced.
+    and so is every text if there are no profiles. Long texts are counted to their end, and repeated
+    rows get equal results. Other columns are kept, null or not, but those of the two new names are
+    replaced. No rows give no rows.
     """
     ship_library(docs.sparkSession)
 

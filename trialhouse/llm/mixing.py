@@ -48,9 +48,10 @@ def allocate_copies(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row's ``size``, its source's ``source_size`` and ``target``, ``copies`` and ``taken``.
 
     Null is a source like any other. A null or blank text has size 0 and gets only whole copies; a
-    source without words has target 0 and gets none. Every row counts, and repeated rows share
-    their draw, so they are taken or left together. Other columns do not matter, and no rows give
-    no rows. The result depends on the rows and the seed, not on their order or partitions.
+    source without words has target 0 and gets none. No document is cut, however long. Every row
+    counts, and rows of equal id, null being one, and equal size tie in their draw, so repeated rows
+    are taken or left together. Other columns do not matter, and no rows give no rows. The result
+    depends on the rows and the seed, not on their order or partitions.
     """
     sized = materialize(_measure(docs, mix).drop("row"), "sizes")
     allocated = _with_copies(sized, plan_mix(sized, mix), mix)

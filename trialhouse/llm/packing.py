@@ -34,8 +34,8 @@ def cut_pieces(
     """Encode every whole text, and cut only documents of more than ``capacity`` ids.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (in the document), ``length`` and ``ids``.
-    Every row is a document, also with a null or repeated id. A null text gives only the end id,
-    and other columns are ignored.
+    Every row is a document, also with a null or repeated id. A null or empty text gives only the
+    end id, other columns are ignored, and no rows give no rows.
     """
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return map_batches(texts_of(docs), partial(_cut, vocabulary, capacity), schema)

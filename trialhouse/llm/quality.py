@@ -43,7 +43,8 @@ def score_quality(
     Also returns ``doc_id``, ``host``, ``path``, the ``text_quality`` that the text alone gives,
     and the ``host_prior`` and ``path_prior``. A null host has the prior of the corpus, and a null
     path that of its host. A null or blank text has quality 0 and says nothing about its site.
-    Repeated rows count again, other columns are ignored, and no rows give no rows.
+    Long texts are judged whole, and a quality of exactly ``min_quality`` is kept. Repeated rows and
+    null ids count like any others, other columns are ignored, and no rows give no rows.
     """
     ship_library(docs.sparkSession)
     evidence, own = F.col("evidence"), F.col("text_quality")

@@ -42,9 +42,10 @@ def simhash_classes(
     """Each row's ``doc_id``, hexadecimal ``fingerprint`` and ``component_id``.
 
     Fingerprints link at ``radius`` or fewer differing bits, and ``component_id`` is the smallest
-    id that links reach. Null and blank texts have the fingerprint zero and link like any other.
-    Repeated rows each get a row. A null id links too, but names a class only if it has no other
-    id. Other columns are ignored, and no rows give no rows.
+    id that links reach. Every shingle of a text votes, however long the text is, and a tied bit is
+    0. Null and blank texts have the fingerprint zero and link like any other. Repeated rows each
+    get a row. A null id links too, but names a class only if it has no other id. Other columns are
+    ignored, and no rows give no rows.
     """
     digits = hex_digits("fingerprint").alias("fingerprint")
     return _classify(docs, shingle_words, radius).select("key.doc_id", digits, "component_id")

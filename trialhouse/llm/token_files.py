@@ -42,9 +42,9 @@ def write_token_files(
 ) -> None:
     """Encode every whole text, and write files of about ``file_ids`` ids into a new folder.
 
-    Every row is a document, repeated ones too. A null text gives only the end id. Null ids come
-    first and equal ids go by text. A long document makes its file larger, an empty table gives an
-    empty index, and columns other than ``doc_id`` and ``text`` are ignored.
+    Every row is a document, repeated ones too. A null or empty text gives only the end id. Null
+    ids come first and equal ids go by text. A long document makes its file larger, an empty table
+    gives an empty index, and columns other than ``doc_id`` and ``text`` are ignored.
     """
     folder = new_folder(docs.sparkSession, path)
     texts = docs.select("doc_id", "text")

@@ -41,7 +41,8 @@ def write_warc(
 
     A null ``html`` is an empty payload, a null ``url`` becomes ``about:blank``, and white space or
     control characters in one become ``%20``. Rows that tie for the smallest id, and rows with a
-    null id, are all responses. Other columns are ignored, and no rows give no archives.
+    null id, are all responses. Nothing is cut, however long. Other columns are ignored, and no rows
+    give no archives.
     """
     folder = new_folder(pages.sparkSession, path)
     payload = F.coalesce("html", F.lit("")).cast("binary")
