@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 
 Each stage's result is written as Parquet and read back by the next, so a lost executor costs only
-its own tasks. All stages but the last return the columns that they were given.
+its own tasks. All stages but the last return the columns that they were given, extra ones too.
+Every stage reads whole texts, and gives no rows for no rows. The operators' docstrings have the
+rules for ties and repeated rows.
 """
 
 import argparse
