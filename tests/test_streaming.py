@@ -9,6 +9,7 @@ from tests.builders import (
     load_row,
     load_run,
     page,
+    saved_filter,
     study,
     values,
     write_inputs,
