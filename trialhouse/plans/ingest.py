@@ -1,7 +1,7 @@
 """The daily job: from landed registry pages to a fresh snapshot.
 
 It writes five tables in a fixed order: batch, changes, ledger, current, snapshot. Ledger and
-current table each record the last changes that they reflect, and the snapshot its version of the
+current table each record the last batch that they reflect, and the snapshot its version of the
 current table. Wherever a run stops, the next one sees from the tables alone what is left to do, so
 no load is lost or applied twice.
 """
@@ -166,18 +166,18 @@ def _merge(warehouse: Warehouse, batch: DataFrame, undone: DataFrame | None = No
         return
     with cached(loads.rejected_loads(batch)) as rejected:
         stored = warehouse.current.read_keys(batch.select(KEY).distinct())
-        version = warehouse.changes.replace(trial_changes(batch, rejected, stored, undone)).number
+        warehouse.changes.replace(trial_changes(batch, rejected, stored, undone))
         rows = ledger_changes(batch, rejected, warehouse.changes.read(), warehouse.ledger.read())
-        warehouse.ledger.upsert(rows, progress=version)
+        warehouse.ledger.upsert(rows, progress=warehouse.batch.head().number)
     _apply_recorded_changes(warehouse)
 
 
 def _apply_recorded_changes(warehouse: Warehouse) -> None:
-    """Write the changes that the ledger recorded last, unless that has been done."""
+    """Write the changes of the batch that the ledger recorded last, unless that has been done."""
     current, recorded = warehouse.current, warehouse.ledger.head().progress
     if current.head().progress >= recorded:
         return
-    changes = warehouse.changes.read(recorded)
+    changes = warehouse.changes.read()
     if changes.where(F.col(LOADED_AT).isNull()).isEmpty():
         current.upsert(changes, recorded)
     else:

@@ -9,6 +9,7 @@ whenever it is missing.
 from collections.abc import Mapping
 from dataclasses import dataclass
 from hashlib import sha256
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ VERSION = "version"
 
 _MIN_BUCKETS = 16
 _BUCKET_IN_FILE_NAME = r"_(\d+)\."
+# CREATE TABLE IF NOT EXISTS can fail if another thread creates the table at the same moment.
+_CATALOG_ACCESS = Lock()
 
 
 def default_bucket_count(spark: SparkSession) -> int:
@@ -47,7 +50,8 @@ class Buckets:
 
     def scan(self, folders: Mapping[int, str], keys: DataFrame | None = None) -> DataFrame:
         """The rows of some folders with their ``version``; only those of ``keys``, if given."""
-        rows = self._register(folders).where(F.col(VERSION).isin(*folders))
+        with _CATALOG_ACCESS:
+            rows = self._register(folders).where(F.col(VERSION).isin(*folders))
         if keys is None:
             return rows
         touched = [row[0] for row in keys.select(self._number()).distinct().collect()]
