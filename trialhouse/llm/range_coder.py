@@ -9,6 +9,7 @@ learned as the block goes on, apart for each degree of confidence in the two gue
 """
 
 import zlib
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,21 +17,24 @@ import numpy as np
 BLOCK_IDS = 2048
 MAX_ALPHABET = 1 << 21
 
-_CLASSES, _GROUP = 128, 4
+_CLASSES, _GROUP = 128, 8
 _REFRESH_STEPS = 128
 _PRIOR_WEIGHT = 128
 _COUNT_UNIT = 4096
 _ORDER_0_MASS = (_PRIOR_WEIGHT + 2 * _REFRESH_STEPS) * _COUNT_UNIT
-_MAX_GUESS_MASS = 1 << 26
 
 # A context slot holds the guess, 8 check bits of the context, and the guess's run of 0 to 3.
 _SLOTS = 1 << 10
 _CHECK_BITS, _RUN_BITS, _GUESS_SHIFT = 0x3FC, 0x3, 10
-_HASH_FACTOR = 0x2545F4914F6CDD1D
-# The weights that orders 0, 1 and 2 start with; for the last two, by run.
-_FIRST_WEIGHTS = 8.0, (0.0, 0.5, 1.5, 4.0), (0.0, 1.0, 4.0, 16.0)
+_HASH_FACTOR = 0x2545F491
+# The masses that the guesses of orders 1 and 2 start with, by run, as shares of that of order 0.
+_FIRST_MASSES = (0, 1 / 16, 3 / 16, 1 / 2), (0, 1 / 8, 1 / 2, 2)
+# A step adds at most this fraction of order 0's mass, so a block's total stays below 2**28.
+_LEARNING_SHIFT = 5
+_LEAST_MASS = _ORDER_0_MASS >> 9
 
 _FULL_RANGE, _LOW_RANGE, _WORD_MASK = 1 << 62, 1 << 30, (1 << 32) - 1
+_NO_SIGN = (1 << 31) - 1
 _STRIP_ROWS = 32
 
 
@@ -61,7 +65,8 @@ def encode(ids: np.ndarray) -> CodedIds:
 
     blocks = [ids[start : start + BLOCK_IDS] for start in range(0, len(ids), BLOCK_IDS)]
     symbols = np.zeros((len(blocks), len(blocks[0])), np.int32)
-    symbols.ravel()[: len(ids)] = ranks.take(ids)
+    for row, block in zip(symbols, blocks):
+        row[: len(block)] = ranks.take(block)
     model = _Mixture(len(alphabet), class_counts, len(blocks))
     words, sizes = _encode_lanes(_transposed(symbols), model)
     parts = alphabet, class_counts, [*map(len, blocks)], sizes, [*map(zlib.crc32, blocks)], words
@@ -79,12 +84,12 @@ def decode(coded: CodedIds, blocks: slice = slice(None)) -> np.ndarray:
     for step in range(sizes[0]):
         span //= (total := model.predict())
         # Only damaged words lead outside the total, and the checksum will tell.
-        symbol = model.find(np.minimum((offset // span).astype(np.int32) & 2**31 - 1, total - 1))
+        symbol = model.find(np.minimum((offset // span).astype(np.int32) & _NO_SIGN, total - 1))
         low, width = model.observe(symbol)
         ids[step] = coded.alphabet.take(symbol)
         offset -= low * span
         span *= width
-        narrow = np.flatnonzero(span < _LOW_RANGE)
+        narrow = (span < _LOW_RANGE).nonzero()
         position[narrow] += 1
         offset[narrow] = (offset[narrow] << 32) | words.take(position[narrow], mode="clip")
         span[narrow] <<= 32
@@ -109,16 +114,18 @@ def _encode_lanes(symbols: np.ndarray, model: "_Mixture") -> tuple[np.ndarray, n
     What is added to the range's low end is summed per 32-bit shift, and carried at the end.
     """
     steps, lanes = symbols.shape
-    sums = np.zeros((steps + 2) * lanes, np.int64)
+    sums, added = np.zeros((steps + 2) * lanes, np.int64), np.zeros(lanes, np.int64)
     position, span = np.arange(lanes) + lanes, np.full(lanes, _FULL_RANGE)
     for symbol in symbols:
         span //= model.predict()
         low, width = model.observe(symbol)
-        sums[position] += low * span
+        added += low * span
         span *= width
-        narrow = span < _LOW_RANGE
-        position += narrow * lanes
-        span <<= narrow * 32
+        narrow = (span < _LOW_RANGE).nonzero()
+        at = position[narrow]
+        sums[at], added[narrow], position[narrow] = added[narrow], 0, at + lanes
+        span[narrow] <<= 32
+    sums[position] = added
     sizes = position // lanes + 1
     sums = sums.reshape(-1, lanes)[: sizes.max()]
     for k in range(len(sums) - 1, 0, -1):
@@ -148,32 +155,31 @@ class _Mixture:
         counts = class_counts.astype(np.int64)[:, None]
         self._prior = (counts * (_PRIOR_WEIGHT * _COUNT_UNIT) // counts.sum()).astype(np.int32)
         self._recent = np.zeros((_CLASSES, lanes), np.int32)
-        self._steps = 0
+        self._uncounted: list[np.ndarray] = []
         self._scale_order_0()
 
-        self._contexts = np.zeros((2, lanes), np.int64)
-        self._first_slots = np.arange(2)[:, None] * (_SLOTS * lanes) + self._lane
+        self._contexts = np.zeros((2, lanes), np.int32)
+        self._first_slots = np.int32([self._lane, self._lane + _SLOTS * lanes])
         self._successors = np.zeros(2 * _SLOTS * lanes, np.int32)
 
-        order_0, order_1, order_2 = _FIRST_WEIGHTS
-        first = np.array([(order_0, one, two) for one in order_1 for two in order_2])
-        self._first_weights = np.arange(3)[:, None] * (len(first) * lanes) + self._lane
-        self._weights = np.repeat(first.T, lanes).astype(np.float32)
+        first = np.int32(np.array(list(product(*_FIRST_MASSES))) * _ORDER_0_MASS)
+        self._first_cells = np.array([self._lane, self._lane + len(first) * lanes])
+        self._learned_masses = np.repeat(first.T, lanes)
 
     def predict(self) -> np.ndarray:
         """Mix the three predictions for the next symbol, and return each lane's total mass."""
-        hashed = (self._contexts * _HASH_FACTOR) >> 40
-        self._slots = self._first_slots + ((hashed >> _GUESS_SHIFT) & (_SLOTS - 1)) * self._lanes
-        self._checks = hashed.astype(np.int32) & _CHECK_BITS
+        slots = (self._contexts & (_SLOTS - 1)) * self._lanes
+        self._slots = (slots + self._first_slots).astype(np.intp)
+        self._checks = (self._contexts >> 8) & _CHECK_BITS
         entries = self._successors.take(self._slots)
         self._guesses = entries >> _GUESS_SHIFT
         self._runs = (entries & _RUN_BITS) * ((entries & _CHECK_BITS) == self._checks)
 
-        self._weight_cells = self._first_weights + (self._runs[0] * 4 + self._runs[1]) * self._lanes
-        self._chosen = self._weights.take(self._weight_cells)
-        masses = self._chosen[1:] * (_ORDER_0_MASS / self._chosen[0])
-        self._masses = np.minimum(masses, _MAX_GUESS_MASS).astype(np.int32)
-        return self._totals + self._masses[0] + self._masses[1]
+        confidence = (self._runs[0] * 4 + self._runs[1]) * self._lanes
+        self._mass_cells = self._first_cells + confidence.astype(np.intp)
+        self._masses = self._learned_masses.take(self._mass_cells)
+        self._total = self._totals + self._masses[0] + self._masses[1]
+        return self._total
 
     def find(self, target: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds ``target``."""
@@ -181,7 +187,7 @@ class _Mixture:
         second_is_first = self._guesses[1] < self._guesses[0]
         lows[0] += self._masses[1] * second_is_first
         lows[1] += self._masses[0] * ~second_is_first
-        passed = np.minimum(np.maximum(target - lows, 0), self._masses)
+        passed = np.minimum(np.maximum(target, lows) - lows, self._masses)
         target = target - passed[0] - passed[1]
 
         # The group of classes is found in one comparison, and then searched by halves.
@@ -200,14 +206,16 @@ class _Mixture:
         below, shares = self._masses * (self._guesses < symbol), self._masses * hits
         width = unit + shares[0] + shares[1]
 
-        # Each order gains the weight of its share in the probability of what came.
-        whole = width.astype(np.float32)
-        self._chosen[0] += unit.astype(np.float32) / whole
-        self._chosen[1:] += shares.astype(np.float32) / whole
-        self._weights[self._weight_cells] = self._chosen
-        runs = np.minimum(self._runs * hits + 1, _RUN_BITS)
-        self._successors[self._slots] = (symbol << _GUESS_SHIFT) | self._checks | runs
-        self._contexts[1] = self._contexts[0] * MAX_ALPHABET + symbol
+        # Each guess's mass moves toward its share in the probability of what came.
+        shares = (shares >> 8) * (self._total // ((width >> 8) + 1))
+        shares += _LEAST_MASS - self._masses
+        learned = self._masses + (shares >> _LEARNING_SHIFT)
+        self._learned_masses[self._mass_cells.ravel()] = learned.ravel()
+        runs = self._runs * hits + 1
+        runs -= runs >> 2
+        entries = (symbol << _GUESS_SHIFT) | self._checks | runs
+        self._successors[self._slots.ravel()] = entries.ravel()
+        self._contexts[1] = self._contexts[0] * _HASH_FACTOR + symbol
         self._contexts[0] = symbol
         self._count(cells)
         return low + below[0] + below[1], width
@@ -220,9 +228,11 @@ class _Mixture:
 
     def _count(self, cells: np.ndarray) -> None:
         """Order 0 takes in new symbols at intervals, and lets its older counts fade."""
-        self._recent.ravel()[cells] += _COUNT_UNIT
-        self._steps += 1
-        if self._steps % _REFRESH_STEPS == 0:
+        self._uncounted.append(cells)
+        if len(self._uncounted) == _REFRESH_STEPS:
+            for seen in self._uncounted:
+                np.add.at(self._recent.ravel(), seen, np.int32(_COUNT_UNIT))
+            self._uncounted.clear()
             self._scale_order_0()
             self._recent >>= 1
 
