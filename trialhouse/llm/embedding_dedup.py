@@ -59,13 +59,13 @@ def embedding_classes(vectors: DataFrame, search: Search = Search()) -> DataFram
     """
     content = F.when(_is_comparable(), _content()).alias("content")
     rows = vectors.select("vec_id", "label", "embedding", content)
-    distinct = rows.dropna(subset="content").groupBy("content", "label", "embedding")
-    distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    comparable = rows.dropna(subset="content")
+    quantizer = _fit_quantizer(comparable, search)
+    index = materialize(_index(comparable, quantizer), "vector-index")
 
-    found = materialize(_search(distinct, search), "vector-links")
+    found = materialize(_search(index, quantizer, search), "vector-links")
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    nodes = distinct.drop("label", "embedding").join(counts, "node", "left")
+    nodes = index.select("node", "content", "first_id", "copies").join(counts, "node", "left")
     classes = with_component_ids(nodes, found.selectExpr("node AS a", "root AS b"))
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     component_id = F.coalesce("component_id", "vec_id")
@@ -88,40 +88,48 @@ def _content() -> Column:
     return F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in "ab"))
 
 
-def _search(distinct: DataFrame, search: Search) -> DataFrame:
-    """For each tile, its linked vectors as ``node``, their ``root`` there, and ``n_links``."""
-    spark, schema = distinct.sparkSession, "node bigint, root bigint, n_links bigint"
-    n_vectors, usual_length = distinct.agg(F.count("*"), F.mode(F.size("embedding"), True)).first()
-    if not n_vectors:
-        return spark.createDataFrame([], schema)
-    width = min(usual_length, _MAX_INDEXED_DIMENSIONS)
-    quantizer = _fit_quantizer(distinct, n_vectors, width, search)
-    ship_library(spark)
+def _fit_quantizer(rows: DataFrame, search: Search) -> Quantizer:
+    sizes = F.approx_count_distinct("content.a"), F.mode(F.size("embedding"), deterministic=True)
+    n_vectors, usual_length = rows.agg(*sizes).first()
+    width = min(usual_length or 1, _MAX_INDEXED_DIMENSIONS)
+    cut = rows.select("content", F.slice("embedding", 1, width).alias("embedding")).distinct()
+    sample = bounded_sample(cut, "content", search.max_sample_rows, n_vectors).toArrow()
+    points = _unit_vectors(sample["embedding"].combine_chunks(), width) if n_vectors else np.eye(1)
+    n_lists = max(1, min(math.isqrt(n_vectors), len(points) // _SAMPLE_ROWS_PER_LIST))
+    return Quantizer.fit(points, n_lists, search.min_cosine, search.recall)
+
+
+def _index(rows: DataFrame, quantizer: Quantizer) -> DataFrame:
+    """Each distinct vector as a ``node``, with its ``copies``, its ``lists`` and its ``codes``."""
+    ship_library(rows.sparkSession)
 
     @F.arrow_udf("lists array<int>, codes array<tinyint>, error float")
     def encode(embeddings: pa.Array) -> pa.Array:
-        lists, codes, error = quantizer.encode(_unit_vectors(embeddings, width))
+        lists, codes, error = quantizer.encode(_unit_vectors(embeddings, quantizer.dimensions))
         columns = [_list_column(lists.astype(np.int32)), _list_column(codes.astype(np.int8)), error]
         return pa.StructArray.from_arrays(columns, ["lists", "codes", "error"])
 
-    index = distinct.withColumn("coded", encode("embedding"))
-    entries = index.select("node", "label", "copies", "embedding", "coded.*")
-    entries = entries.withColumn("list_no", F.explode_outer("lists"))
-    entries = entries.withColumn("length", F.size("embedding"))
+    distinct = rows.groupBy("content", "label", "embedding").agg(
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
+    )
+    coded = distinct.withColumn("coded", encode("embedding"))
+    return coded.select(*distinct.columns, "coded.*", F.monotonically_increasing_id().alias("node"))
+
+
+def _search(index: DataFrame, quantizer: Quantizer, search: Search) -> DataFrame:
+    """For each tile, its linked vectors as ``node``, their ``root`` there, and ``n_links``."""
     group = ["label", "length", "list_no"]
-    entries = entries.withColumn("bucket", F.xxhash64(*group))
+    entries = (
+        index.drop("content", "first_id")
+        .withColumn("length", F.size("embedding"))
+        .withColumn("list_no", F.explode("lists"))
+        .withColumn("bucket", F.xxhash64(*group))
+    )
     tiles = split_into_tiles(entries, "node", search.part_rows).groupBy(*group, "tile")
+    schema = "node bigint, root bigint, n_links bigint"
     return tiles.applyInArrow(lambda tile: _link_tile(quantizer, search.min_cosine, tile), schema)
 
 
-def _fit_quantizer(distinct: DataFrame, n_vectors: int, width: int, search: Search) -> Quantizer:
-    cut = distinct.select("content", F.slice("embedding", 1, width).alias("embedding"))
-    sample = bounded_sample(cut, "content", search.max_sample_rows, n_vectors).toArrow()
-    points = _unit_vectors(sample["embedding"].combine_chunks(), width)
-    n_lists = max(1, min(math.isqrt(n_vectors), len(points) // _SAMPLE_ROWS_PER_LIST))
-    return Quantizer.fit(points, n_lists, search.min_cosine, search.recall)
-
-
 def _unit_vectors(embeddings: pa.Array, width: int) -> np.ndarray:
     """The first ``width`` components of each vector after scaling it to length 1."""
     lengths = embeddings.value_lengths().to_numpy()
