@@ -17,7 +17,8 @@ _SYLLABLES = {
 _CLASHING = """
     a b bucket component_id content copies count evidence fingerprint first_id held_out host ids
     importance key lang_pred length lines n n_links n_removed n_tokens node offset path payload
-    piece quality rank root row score sequence_id size start target term tile weight words _lookup"""
+    piece quality rank root row score sequence_id size start target term tile weight words
+    _lookup"""
 
 
 def prose(seed: int, n_words: int, lang: str = "en") -> str:

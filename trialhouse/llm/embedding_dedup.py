@@ -164,32 +164,23 @@ def _link_tile(quantizer: Quantizer, min_cosine: float, tile: pa.Table) -> pa.Ta
         queries = np.arange(start, min(start + step, len(tile)))
         close = quantizer.distances(units[queries], list_no, codes[members]) <= reach
         close &= (side[queries, None] == -side[members]) & (queries[:, None] != members)
-        a, b = _rerank(vectors, norms, queries, members, close, min_cosine)
-        # If both vectors probe each other's list, the link counts where the smaller is the query.
-        mutual = np.zeros(len(a), bool)
-        for probed in lists.T:
-            mutual |= probed[b] == lists[a, 0]
-        counted = ~mutual | (nodes[a] < nodes[b])
-        a, b = a[counted], b[counted]
-        np.add.at(n_links, a, copies[b])
-        np.add.at(n_links, b, copies[a])
-        unite(roots, a, b)
+        rows, columns = close.any(axis=1), close.any(axis=0)
+        a, b = queries[rows], members[columns]
+        cosines = vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b])
+        links = close[rows][:, columns] & (cosines >= min_cosine) & _counts_here(nodes, lists, a, b)
+        n_links[a] += links @ copies[b]
+        n_links[b] += copies[a] @ links
+        i, j = np.nonzero(links & (roots[a, None] != roots[b]))
+        unite(roots, a[i], b[j])
     linked = np.flatnonzero(n_links)
-    columns = [nodes[linked], nodes[roots[linked]], n_links[linked]]
-    return pa.table(columns, ["node", "root", "n_links"])
-
-
-def _rerank(
-    vectors: np.ndarray,
-    norms: np.ndarray,
-    queries: np.ndarray,
-    members: np.ndarray,
-    close: np.ndarray,
-    min_cosine: float,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of query and member marked ``close`` whose exact cosine is high enough."""
-    rows, columns = close.any(axis=1), close.any(axis=0)
-    queries, members = queries[rows], members[columns]
-    cosines = vectors[queries] @ vectors[members].T / np.outer(norms[queries], norms[members])
-    a, b = np.nonzero(close[rows][:, columns] & (cosines >= min_cosine))
-    return queries[a], members[b]
+    found = {"node": nodes[linked], "root": nodes[roots[linked]], "n_links": n_links[linked]}
+    return pa.table(found)
+
+
+def _counts_here(
+    nodes: np.ndarray, lists: np.ndarray, queries: np.ndarray, members: np.ndarray
+) -> np.ndarray:
+    """If two vectors probe each other's list, their link counts where the smaller is the query."""
+    homes, home_of = np.unique(lists[queries, 0], return_inverse=True)
+    is_mutual = (lists[members] == homes[:, None, None]).any(axis=2)[home_of]
+    return ~is_mutual | (nodes[queries, None] < nodes[members])
