@@ -81,6 +81,6 @@ def _scores(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
             scores = flows.groupBy(F.col("partner").alias("node")).agg(inflow.alias("score"))
         scores = materialize(scores, "scores")
         moved = scores.join(before, "node").agg(F.sum(F.abs(F.col("score") - F.col("before"))))
-        if moved.first()[0] < _TOLERANCE:
+        if (moved.first()[0] or 0) < _TOLERANCE:
             break
     return scores
