@@ -89,7 +89,9 @@ def near_pairs(
     )
     is_near = (a < b) & (hamming_distance(a, b) <= radius)
     is_first_meeting = (F.col("table") == first_shared_table) & (F.expr("a_side + b_side") == 0)
-    return left.join(right, ["table", "tile"]).where(is_near & is_first_meeting).select(a, b)
+    # Spark's size estimate ignores the copies for each table, and would broadcast far too much.
+    meetings = left.join(right.hint("merge"), ["table", "tile"])
+    return meetings.where(is_near & is_first_meeting).select(a, b)
 
 
 def with_near_counts(printed: DataFrame, radius: int = RADIUS) -> DataFrame:
