@@ -59,8 +59,9 @@ def drop_near_duplicates(
     leading = classes.where(F.col("key.doc_id").eqNullSafe(F.col("component_id")))
     key = unused_name()
     winners = materialize(leading.groupBy("root").agg(F.min("key").alias(key)).drop("root"), "kept")
-    kept = docs.withColumn(key, document_key()).join(winners, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    # Unless the key has the stored type, the join casts it and the texts are shuffled twice.
+    keyed = docs.withColumn(key, document_key().cast(winners.schema[key].dataType))
+    return keyed.join(winners, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def spanning_links(fingerprints: DataFrame, radius: int, part_rows: int = PART_ROWS) -> DataFrame:
