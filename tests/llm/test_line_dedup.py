@@ -53,7 +53,7 @@ def test_a_passage_in_every_document_goes_at_a_linear_cost(spark, monkeypatch):
     find_pairs, pairs = line_dedup.overlapping_pairs, []
 
     def record_pairs(*arguments):
-        pairs.extend(values(found := find_pairs(*arguments)))
+        pairs.extend((found := find_pairs(*arguments)).collect())
         return found
 
     monkeypatch.setattr(line_dedup, "overlapping_pairs", record_pairs)
@@ -79,6 +79,14 @@ def test_very_many_short_lines_are_aligned_whole(spark):
     assert values(line_dedup.dedup_lines(docs).where("doc_id = 2"), "text") == ["new"]
 
 
+def test_a_long_collection_is_aligned_with_each_of_its_many_sources(spark):
+    sources = [text("Hi.", 2 * k, 2 * k + 1, "Bye.") for k in range(600)]
+    docs = documents([*enumerate(sources[:300]), (300, text(*sources))])
+    docs = docs.union(documents([(301 + k, source) for k, source in enumerate(sources[300:])]))
+    cleaned = [row[1] for row in values(line_dedup.dedup_lines(docs), "doc_id", "text")]
+    assert cleaned == [*sources[:300], text(*sources[300:]), *[""] * 300]
+
+
 def test_no_documents_give_no_rows(spark):
     assert values(line_dedup.dedup_lines(documents([]))) == []
 

@@ -1,6 +1,7 @@
 """Line deduplication by pairwise alignment: what an earlier document says, a later one loses.
 
-1. Each document becomes an *outline*: the hashes of its non-blank lines.
+1. Each document becomes an *outline*: the hashes of its non-blank lines. A long one is cut into
+   overlapping *sections*, so that no pair is costly however many partners a document has.
 2. Shared hashes name the pairs of documents that overlap.
 3. Each pair's outlines are aligned with patience diff.
 4. The common blocks are deleted from the document with the larger ``doc_id``.
@@ -23,6 +24,7 @@ from trialhouse.scratch import materialize
 MIN_BLOCK_CHARS = 20
 RARE_HOLDERS = 8
 
+_SECTION_LINES = 256
 _PADDING = " \t\v\f\r"
 
 
@@ -40,10 +42,10 @@ def dedup_lines(
     with a null id take no part. Other columns are kept, but one named ``n_removed`` is replaced.
     No rows give no rows.
     """
-    outlines = materialize(_outlines(docs), "outlines")
+    outlines = materialize(_outlines(docs, min_block_chars), "outlines")
     pairs = overlapping_pairs(outlines, min_block_chars, rare_holders)
-    later = outlines.select(F.col("key.doc_id").alias("later"), "key", "lines")
-    earlier = outlines.selectExpr("key.doc_id AS earlier", "lines.hash AS old")
+    later = outlines.selectExpr("section AS later", "key", "lines")
+    earlier = outlines.selectExpr("section AS earlier", "lines.hash AS old")
     # The earlier side comes last: that of a much-copied document is then never shuffled per pair.
     both = join_lookup(join_lookup(pairs, later, "later"), earlier, "earlier")
     align = partial(_align, min_block_chars)
@@ -63,22 +65,21 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def overlapping_pairs(outlines: DataFrame, min_block_chars: int, rare_holders: int) -> DataFrame:
-    """The ids ``earlier`` and ``later`` of the documents to align.
+    """The sections to align: one of an ``earlier`` document and one of a ``later``.
 
-    A rare hash, held by at most ``rare_holders`` documents, pairs each with those before it. A
+    A rare hash, held by at most ``rare_holders`` sections, pairs each with those before it. A
     frequent one pairs each only with its first holder, which finds the same line at a cost that
     grows with the holders and not with their square.
     """
     probe = F.explode_outer(F.array_distinct(_probes(min_block_chars))).alias("probe")
-    held = outlines.select(F.col("key.doc_id").alias("later"), probe).where("probe IS NOT NULL")
-    shared = held.groupBy("probe").agg(F.min("later").alias("earlier"), F.count("*").alias("n"))
-    shared = materialize(shared.where(F.col("n") > 1), "shared-lines")
+    held = outlines.select(F.col("section").alias("later"), probe).where("probe IS NOT NULL")
+    shared = materialize(held.groupBy("probe").count().where("count > 1"), "shared-lines")
     holders = materialize(join_lookup(held, shared, "probe"), "line-holders")
-    frequent = holders.where(F.col("n") > rare_holders)
-    rare = holders.where(F.col("n") <= rare_holders).select("probe", "later")
-    rare = rare.join(rare.withColumnRenamed("later", "earlier"), "probe")
-    pairs = rare.select("earlier", "later").union(frequent.select("earlier", "later"))
-    return pairs.where(F.col("earlier") < F.col("later")).distinct()
+    is_rare = F.col("count") <= rare_holders
+    firsts = holders.where(~is_rare).groupBy("probe").agg(F.min("later").alias("earlier"))
+    partners = firsts.union(holders.where(is_rare).select("probe", "later"))
+    pairs = join_lookup(holders, partners, "probe").select("earlier", "later")
+    return pairs.where(F.col("earlier.doc_id") < F.col("later.doc_id")).distinct()
 
 
 def _other_columns(docs: DataFrame) -> Column:
@@ -86,16 +87,26 @@ def _other_columns(docs: DataFrame) -> Column:
     return F.struct(docs["*"]).withField("text", F.lit(""))
 
 
-def _outlines(docs: DataFrame) -> DataFrame:
+def _outlines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """A section overlaps the next by enough lines to complete any block that starts in it."""
+
     def describe(line: Column, number: Column) -> Column:
         return F.struct(
             number.alias("number"), F.xxhash64(line).alias("hash"), F.length(line).alias("chars")
         )
 
+    def section_from(start: Column) -> Column:
+        stop = F.least(start + _SECTION_LINES + 2 * min_chars, F.array_size("lines"))
+        return F.array_compact(F.transform(F.sequence(start, stop), lambda k: F.get("lines", k)))
+
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     lines = F.filter(F.transform(trimmed, describe), lambda line: line["chars"] > 0)
-    return docs.dropna(subset=["doc_id", "text"]).select(
-        document_key().alias("key"), lines.alias("lines")
+    starts = F.sequence(F.lit(0), F.array_size("lines"), F.lit(_SECTION_LINES))
+    return (
+        docs.dropna(subset=["doc_id", "text"])
+        .select(document_key().alias("key"), lines.alias("lines"))
+        .select("key", F.posexplode(F.transform(starts, section_from)).alias("part", "lines"))
+        .select(F.struct("key.doc_id", "part").alias("section"), "key", "lines")
     )
 
 
@@ -114,7 +125,8 @@ def _probes(min_chars: int) -> Column:
     def probe(line: Column, k: Column) -> Column:
         # Positions rather than a slice, for which Spark would copy the whole array every time.
         following = F.sequence(k + 1, k + min_chars)
-        return F.coalesce(finish(line), F.aggregate(following, line, extend, finish))
+        run = F.coalesce(finish(line), F.aggregate(following, line, extend, finish))
+        return F.when(k < _SECTION_LINES, run)
 
     return F.transform("lines", probe)
 

@@ -32,9 +32,9 @@ def common_blocks(old: Sequence[int], new: Sequence[int]) -> Iterator[range]:
     """
     matches = patience_matches(old, new)
     first_at = {line: i for i, line in reversed(list(enumerate(old)))}
-    stop = 0
+    stop = shift = 0
     for j, line in enumerate(new):
-        if j < stop or line not in first_at:
+        if line not in first_at or (j < stop and matches.get(j, j + shift) == j + shift):
             continue
         shift = matches.get(j, first_at[line]) - j
         start = stop = j
@@ -42,8 +42,6 @@ def common_blocks(old: Sequence[int], new: Sequence[int]) -> Iterator[range]:
             start -= 1
         while stop < min(len(new), len(old) - shift) and new[stop] == old[stop + shift]:
             stop += 1
-            if matches.get(stop, stop + shift) != stop + shift:
-                break
         yield range(start, stop)
 
 
