@@ -43,6 +43,21 @@ def test_table_lookups_are_within_the_stored_error_of_true_distances():
     assert quantizer.probes < 8
 
 
+def test_codes_of_different_lists_are_looked_up_together():
+    vectors = unit(np.random.default_rng(3).standard_normal((300, 50)))
+    quantizer = Quantizer.fit(vectors, n_lists=8, min_cosine=0.93, recall=0.98)
+    lists, codes, errors = quantizer.encode(vectors)
+    looked_up = np.sqrt(quantizer.distances(vectors, lists[:, 0], codes))
+    exact = np.linalg.norm(vectors[:, None] - vectors, axis=2)
+    assert (np.abs(looked_up - exact) <= errors + 1e-4).all()
+    assert np.diagonal(looked_up) == pytest.approx(errors, abs=1e-4)
+
+
+def test_vectors_without_any_near_copy_are_all_kept(spark):
+    vectors = np.random.default_rng(4).standard_normal((200, 64))
+    assert classes(vectors, [0] * 200) == [(k, 0, k, True) for k in range(200)]
+
+
 def test_most_links_just_above_the_threshold_are_found_and_none_below(spark):
     random = np.random.default_rng(1)
     firsts = unit(random.standard_normal((1500, 64)))

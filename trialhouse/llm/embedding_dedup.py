@@ -1,12 +1,19 @@
 """Near-duplicate classes of embeddings, by product quantisation with an exact rerank.
 
-Exact copies are collapsed first. Every distinct vector is a member of its nearest inverted list and
-a query in a few lists. Within a list, table lookups on the members' codes rule out most pairs, and
-the exact cosine decides the rest. The lookup allows for each code's known error, so a link is lost
-only if neither vector probes the other's list. Links are counted and merged where they are found.
+Exact copies are collapsed first. Every distinct vector is at *home* in its nearest inverted list,
+and probes that list and a few more.
+
+1. *Screen.* A list gets its own vectors whole, but of those that probe it only the codes, so a
+   further probe costs a few bytes. Table lookups shortlist the vectors that may have a link there.
+2. *Rerank.* Only the shortlisted vectors travel whole, and the exact cosine decides. Links are
+   counted and merged where they are found, so neither step lists pairs.
+
+The lookup allows for each code's known error, so a link is lost only if neither vector probes the
+other's list.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +31,9 @@ from trialhouse.scratch import materialize
 _MAX_INDEXED_DIMENSIONS = 1024
 _SAMPLE_ROWS_PER_LIST = 8
 _PAIRS_AT_ONCE = 1 << 20
-_QUERIES_AT_ONCE = 1024
+_ROWS_AT_ONCE = 1024
 _ROUNDING = 1e-3
+_LIST = ("label", "length", "list_no")
 
 
 @dataclass(frozen=True)
@@ -63,7 +71,8 @@ def embedding_classes(vectors: DataFrame, search: Search = Search()) -> DataFram
     quantizer = _fit_quantizer(comparable, search)
     index = materialize(_index(comparable, quantizer), "vector-index")
 
-    found = materialize(_search(index, quantizer, search), "vector-links")
+    shortlist = materialize(_screen(index, quantizer, search), "vector-shortlist")
+    found = materialize(_rerank(index.join(shortlist, "node"), search), "vector-links")
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     nodes = index.select("node", "content", "first_id", "copies").join(counts, "node", "left")
     classes = with_component_ids(nodes, found.selectExpr("node AS a", "root AS b"))
@@ -113,21 +122,38 @@ def _index(rows: DataFrame, quantizer: Quantizer) -> DataFrame:
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
     )
     coded = distinct.withColumn("coded", encode("embedding"))
-    return coded.select(*distinct.columns, "coded.*", F.monotonically_increasing_id().alias("node"))
+    return coded.select(*distinct.columns, "coded.*").withColumns(
+        {"length": F.size("embedding"), "node": F.monotonically_increasing_id()}
+    )
 
 
-def _search(index: DataFrame, quantizer: Quantizer, search: Search) -> DataFrame:
+def _screen(index: DataFrame, quantizer: Quantizer, search: Search) -> DataFrame:
+    """Each ``node`` that may have a link, with the ``promising`` lists in which it may."""
+    home = F.col("lists")[0]
+    whole = F.when(home == F.col("list_no"), F.col("embedding")).alias("embedding")
+    entries = _tiles(index, "lists", search).select(
+        "tile", "list_no", "node", home.alias("home"), "codes", "error", whole
+    )
+    passed = entries.groupBy("tile").applyInArrow(
+        lambda tile: _screen_tile(quantizer, search.min_cosine, tile), "node bigint, list_no int"
+    )
+    return passed.groupBy("node").agg(F.collect_set("list_no").alias("promising"))
+
+
+def _rerank(shortlisted: DataFrame, search: Search) -> DataFrame:
     """For each tile, its linked vectors as ``node``, their ``root`` there, and ``n_links``."""
-    group = ["label", "length", "list_no"]
-    entries = (
-        index.drop("content", "first_id")
-        .withColumn("length", F.size("embedding"))
-        .withColumn("list_no", F.explode("lists"))
-        .withColumn("bucket", F.xxhash64(*group))
+    entries = _tiles(shortlisted, "promising", search).select(
+        *_LIST, "tile", "side", "node", "copies", "lists", "embedding"
     )
-    tiles = split_into_tiles(entries, "node", search.part_rows).groupBy(*group, "tile")
-    schema = "node bigint, root bigint, n_links bigint"
-    return tiles.applyInArrow(lambda tile: _link_tile(quantizer, search.min_cosine, tile), schema)
+    return entries.groupBy(*_LIST, "tile").applyInArrow(
+        lambda tile: _link_tile(search.min_cosine, tile), "node bigint, root bigint, n_links bigint"
+    )
+
+
+def _tiles(vectors: DataFrame, lists: str, search: Search) -> DataFrame:
+    entries = vectors.withColumn("list_no", F.explode(lists))
+    entries = entries.withColumn("bucket", F.xxhash64(*_LIST))
+    return split_into_tiles(entries, "node", search.part_rows)
 
 
 def _unit_vectors(embeddings: pa.Array, width: int) -> np.ndarray:
@@ -146,28 +172,40 @@ def _list_column(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _link_tile(quantizer: Quantizer, min_cosine: float, tile: pa.Table) -> pa.Table:
-    nodes, copies, side, error = (tile[c].to_numpy() for c in ("node", "copies", "side", "error"))
-    vectors, lists, codes = (
-        tile[name].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        for name in ("embedding", "lists", "codes")
-    )
-    vectors, list_no = vectors.astype(np.float64), tile["list_no"][0].as_py()
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+
+
+def _blocks(rows: np.ndarray, n_partners: int) -> Iterator[np.ndarray]:
+    """``rows`` in portions whose comparison with all partners takes bounded memory."""
+    step = min(_ROWS_AT_ONCE, math.ceil(_PAIRS_AT_ONCE / max(n_partners, 1)))
+    return (rows[start : start + step] for start in range(0, len(rows), step))
+
+
+def _screen_tile(quantizer: Quantizer, min_cosine: float, tile: pa.Table) -> pa.Table:
+    homes, codes = tile["home"].to_numpy(), _matrix(tile["codes"])
+    reach = np.square(math.sqrt(2 - 2 * min_cosine) + tile["error"].to_numpy()) + _ROUNDING
+    embeddings, passed = tile["embedding"].combine_chunks(), np.zeros(len(tile), bool)
+    for members in _blocks(np.flatnonzero(homes == tile["list_no"].to_numpy()), len(tile)):
+        units = _unit_vectors(embeddings.take(members), quantizer.dimensions)
+        close = quantizer.distances(units, homes, codes) <= reach
+        close[np.arange(len(members)), members] = False
+        passed[members] |= close.any(axis=1)
+        passed |= close.any(axis=0)
+    return tile.select(["node", "list_no"]).filter(passed)
+
+
+def _link_tile(min_cosine: float, tile: pa.Table) -> pa.Table:
+    nodes, copies, side = (tile[name].to_numpy() for name in ("node", "copies", "side"))
+    vectors, lists = _matrix(tile["embedding"]).astype(np.float64), _matrix(tile["lists"])
     norms = np.linalg.norm(vectors, axis=1)
-    units = vectors[:, : quantizer.dimensions] / norms[:, None]
-    members = np.flatnonzero(lists[:, 0] == list_no)
-    reach = np.square(math.sqrt(2 - 2 * min_cosine) + error[members]) + _ROUNDING
+    b = np.flatnonzero(lists[:, 0] == tile["list_no"][0].as_py())
+    members = vectors[b].T
 
     roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    step = min(_QUERIES_AT_ONCE, math.ceil(_PAIRS_AT_ONCE / max(len(members), 1)))
-    for start in range(0, len(tile), step):
-        queries = np.arange(start, min(start + step, len(tile)))
-        close = quantizer.distances(units[queries], list_no, codes[members]) <= reach
-        close &= (side[queries, None] == -side[members]) & (queries[:, None] != members)
-        rows, columns = close.any(axis=1), close.any(axis=0)
-        a, b = queries[rows], members[columns]
-        cosines = vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b])
-        links = close[rows][:, columns] & (cosines >= min_cosine) & _counts_here(nodes, lists, a, b)
+    for a in _blocks(np.arange(len(tile)), len(b)):
+        links = vectors[a] @ members / np.outer(norms[a], norms[b]) >= min_cosine
+        links &= (side[a, None] == -side[b]) & _counts_here(nodes, lists, a, b)
         n_links[a] += links @ copies[b]
         n_links[b] += copies[a] @ links
         i, j = np.nonzero(links & (roots[a, None] != roots[b]))

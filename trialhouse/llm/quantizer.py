@@ -57,11 +57,22 @@ class Quantizer:
         decoded = np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return lists, codes.T, np.sqrt(np.square(parts - decoded).sum(axis=(0, 2)))
 
-    def distances(self, queries: np.ndarray, list_no: int, codes: np.ndarray) -> np.ndarray:
-        """Squared distances from exact queries to the coded members of a list, by table lookup."""
-        parts = _subspaces(_pad(queries, self.centroids.shape[1]) - self.centroids[list_no])
-        tables = _squared_distances(self.codebooks, parts)
-        return sum(table[column] for table, column in zip(tables, codes.T)).T
+    def distances(
+        self, queries: np.ndarray, homes: np.ndarray | int, codes: np.ndarray
+    ) -> np.ndarray:
+        """Squared distances from exact queries to vectors coded in the lists ``homes``.
+
+        A query's products with all codewords are tabled once, and each code looks its own up.
+        """
+        points = _pad(queries, self.centroids.shape[1])
+        lists, list_of = np.unique(np.broadcast_to(homes, len(codes)), return_inverse=True)
+        centroids = self.centroids[lists]
+        products = (centroids @ points.T)[list_of]
+        for table, column in zip(self.codebooks @ _subspaces(points).swapaxes(1, 2), codes.T):
+            products += table[column]
+        residuals = self.codebooks[np.arange(_SUBSPACES), codes].reshape(-1, points.shape[1])
+        coded_squares = np.square(centroids[list_of] + residuals).sum(axis=1)
+        return np.square(points).sum(axis=1)[:, None] + coded_squares - 2 * products.T
 
 
 def _pad(vectors: np.ndarray, width: int) -> np.ndarray:
