@@ -19,6 +19,7 @@ from tests.samples import awkward_tables
 from trialhouse.schemas import LOAD_ROWS, STUDY_PAGES
 from trialhouse.sources.buckets import BUCKETS_SETTING
 from trialhouse.sources.inputs import INPUT_SCHEMAS, input_path, read_input
+from trialhouse.sources.tables import Table
 from trialhouse.streaming.alerts import FilterAlerts
 from trialhouse.streaming.pages import PageIngest
 from trialhouse.streaming.status_feed import StatusFeed
@@ -133,6 +134,29 @@ def test_one_row_reads_under_a_tenth_of_the_stored_state(spark, configure, tmp_p
     job.process(frame(LOAD_ROWS, [changed]), 1)
 
 
+def test_the_volume_monitor_opens_only_the_days_of_a_batch(spark, tmp_path):
+    job = LoadVolume(spark, str(tmp_path))
+    job.process(frame(LOAD_ROWS, [load_row(load, 1, "A") for load in range(5)]), 0)
+    days = sorted(tmp_path.glob("seen/*/day=*"))
+    assert len(days) == 5
+    for file in (file for folder in days[1:-1] for file in folder.glob("part*")):
+        # Damaged on purpose: reading it would fail.
+        file.write_text("not Parquet")
+    job.process(frame(LOAD_ROWS, [load_row(0, 2, "B", landed=4), load_row(4, 1, "A")]), 1)
+    counted = values(job.result(), "hour_start", "n_rows", "late_rows")
+    assert [row[1:] for row in counted] == [(2, 1), (1, 0), (1, 0), (1, 0), (1, 0)]
+
+
+def test_the_volume_monitor_takes_over_a_state_without_days(spark, tmp_path):
+    earlier = LoadVolume(spark, str(tmp_path / "earlier"))
+    earlier.process(frame(LOAD_ROWS, [load_row(1, 1, "A")]), 0)
+    undivided = Table(spark, f"{tmp_path}/seen", earlier.seen.schema.removesuffix(", day int"))
+    undivided.append(earlier.seen.read(), 0)
+    job = LoadVolume(spark, str(tmp_path))
+    job.process(frame(LOAD_ROWS, [load_row(1, 2, "B")]), 1)
+    assert values(job.result(), "n_rows") == [2]
+
+
 def test_the_page_stream_accepts_repeated_json_keys(spark, configure, tmp_path):
     configure({"spark.sql.variant.allowDuplicateKeys": "false"})
     runs = input_path(write_inputs(tmp_path, load_runs=[load_run(1)]), "load_runs")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialhouse.functions.dates import SECONDS_PER_HOUR, hour_number
+from trialhouse.operators.balance import prefilter
 from trialhouse.schemas import KEY, LOAD_ORDER, LOADED_AT
 from trialhouse.scratch import cached
 from trialhouse.sources.tables import KeyedTable, Table
@@ -19,32 +20,44 @@ class LoadVolume(StreamJob):
     """Counts the rows, loads, missing keys and late arrivals of each UTC hour of loading.
 
     To count a row once however often and late it comes, ``seen`` remembers it as one bit of a
-    64-bit word of its load. Setting a bit twice changes nothing. A batch recounts only the span
-    of hours that it touches.
+    64-bit word of its load. Setting a bit twice changes nothing. The table is divided by day, so a
+    batch opens only the days that it touches, however far apart, and recounts only its own hours.
     """
 
     input_columns = (KEY, *LOAD_ORDER, "landed_at")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        seen_schema = f"hour bigint, load_id bigint, word int, {_MASK_SCHEMA}"
-        self.seen = Table(spark, f"{path}/seen", seen_schema)
+        seen_schema = f"hour bigint, load_id bigint, word int, {_MASK_SCHEMA}, day int"
+        self.seen = Table(spark, f"{path}/seen", seen_schema, partition_by="day")
         counts_schema = f"hour bigint, n_loads bigint, {_MASK_SCHEMA}"
         self.counts = KeyedTable(spark, f"{path}/counts", counts_schema, ["hour"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_as_bits(batch)) as words:
-            first_hour, last_hour = words.agg(F.min("hour"), F.max("hour")).first()
-            if first_hour is None:
+        self._divide_by_day()
+        with cached(_by_day(_as_bits(batch))) as words:
+            days = [row.day for row in words.select("day").distinct().collect()]
+            if not days:
                 return
             self.seen.append(words, batch_id)
-        touched = self.seen.read().where(F.col("hour").between(first_hour, last_hour))
-        self.counts.upsert(_count_bits(touched), batch_id)
+            seen = self.seen.read().where(F.col("day").isin(days))
+            touched = prefilter(seen, words.select("hour").distinct(), "hour")
+            self.counts.upsert(_count_bits(touched), batch_id)
 
     def result(self) -> DataFrame:
         hour_start = F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR).alias("hour_start")
         return self.counts.read().select(hour_start, "n_rows", "n_loads", "keyless", "late_rows")
 
+    def _divide_by_day(self) -> None:
+        """Rewrite, once, a state that was stored without days."""
+        head = self.seen.head()
+        if head.folders and not head.partition_by:
+            self.seen.replace(_by_day(self.seen.read()))
+
+
+def _by_day(words: DataFrame) -> DataFrame:
+    return words.withColumn("day", F.floor(F.col("hour") / 24).cast("int")).hint("rebalance", "day")
+
 
 def _as_bits(rows: DataFrame) -> DataFrame:
     word, bit = F.expr("shiftright(row_no, 6)"), F.expr("shiftleft(1L, row_no & 63)")
