@@ -15,12 +15,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from trialhouse.scratch import cached
+
 MIN_SLICE_ROWS_SETTING = "spark.trialhouse.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = "20000"
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 # At most twice as many cuts are collected, and four times as many summaries are broadcast.
 _MAX_SLICES = 50_000
+# Spark adds the partition number to a seed, so the seeds of two samples must lie far apart.
+_THINNING_SEED = 1 << 40
 
 _SLICE = "_slice"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
@@ -153,23 +157,28 @@ class Timeline:
 
 
 def _choose_cuts(positions: DataFrame, key: str, order: Sequence[str]) -> list[dict]:
-    """Sorted positions about a slice apart. A key with less than a slice of rows gets none."""
+    """Sorted positions about a slice apart. A key with less than a slice of rows gets none.
+
+    The input is read once, for a sample that suits the smallest slices. Its size tells how large
+    they can be instead, and it is thinned to match.
+    """
     conf = positions.sparkSession.conf
-    total = positions.count()
     slices = min(int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, _MAX_SLICES)
-    slice_rows = max(total / slices, int(conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS)))
-    if total <= slice_rows:
-        return []
-    step = min(_SAMPLES_PER_SLICE, int(slice_rows))
+    min_rows = max(int(conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS)), 1)
+    step = min(_SAMPLES_PER_SLICE, min_rows)
     number = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    cuts = (
-        positions.sample(step / slice_rows, seed=0)
-        .select(F.struct(key, *order).alias("cut"), number.alias("number"))
-        .where(F.col("number") % step == 0)
-        .orderBy("cut")
-        .limit(2 * slices)
-    )
-    return [json.loads(row[0]) for row in cuts.select(F.to_json("cut", _EXACT_TIMES)).collect()]
+    with cached(positions.sample(step / min_rows, seed=0)) as sample:
+        n_sampled = sample.count()
+        if n_sampled <= step:
+            return []
+        cuts = (
+            sample.sample(min(step * slices / n_sampled, 1.0), seed=_THINNING_SEED)
+            .select(F.struct(key, *order).alias("cut"), number.alias("number"))
+            .where(F.col("number") % step == 0)
+            .orderBy("cut")
+            .limit(2 * slices)
+        )
+        return [json.loads(row[0]) for row in cuts.select(F.to_json("cut", _EXACT_TIMES)).collect()]
 
 
 def _number_slices(rows: DataFrame, cuts: list[dict], position_type: StructType) -> DataFrame:
