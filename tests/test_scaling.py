@@ -106,8 +106,11 @@ def test_nothing_over_the_limit_is_broadcast(spark, configure, size, is_small):
     assert balance.prefilter(rows, keys, "id").count() == size
 
 
-def test_a_hot_key_is_sliced_evenly_although_all_its_rows_share_one_time(spark, configure):
-    configure({timeline.MIN_SLICE_ROWS_SETTING: "1000"})
+@pytest.mark.parametrize("min_rows", ["1000", "50"], ids=["whole sample", "thinned sample"])
+def test_a_hot_key_is_sliced_evenly_although_all_its_rows_share_one_time(
+    spark, configure, min_rows
+):
+    configure({timeline.MIN_SLICE_ROWS_SETTING: min_rows})
     rows = spark.range(96_000).selectExpr(
         "if(id % 3 = 0, 'hot', string(id % 999)) AS k", "timestamp_micros(7) AS at", "id"
     )

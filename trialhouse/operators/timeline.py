@@ -20,7 +20,7 @@ from trialhouse.scratch import cached
 MIN_SLICE_ROWS_SETTING = "spark.trialhouse.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = "20000"
 _SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 16
+_MIN_SAMPLES_PER_SLICE, _MAX_SAMPLES_PER_SLICE = 16, 64
 # At most twice as many cuts are collected, and four times as many summaries are broadcast.
 _MAX_SLICES = 50_000
 # Spark adds the partition number to a seed, so the seeds of two samples must lie far apart.
@@ -159,22 +159,23 @@ class Timeline:
 def _choose_cuts(positions: DataFrame, key: str, order: Sequence[str]) -> list[dict]:
     """Sorted positions about a slice apart. A key with less than a slice of rows gets none.
 
-    The input is read once, for a sample that suits the smallest slices. Its size tells how large
-    they can be instead, and it is thinned to match.
+    The input is read once, for a sample that suits the smallest slices. Larger slices get more of
+    it, which makes them more even, and it is thinned so that no task sorts more than a bound.
     """
     conf = positions.sparkSession.conf
     slices = min(int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, _MAX_SLICES)
     min_rows = max(int(conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS)), 1)
-    step = min(_SAMPLES_PER_SLICE, min_rows)
+    step = min(_MIN_SAMPLES_PER_SLICE, min_rows)
     number = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     with cached(positions.sample(step / min_rows, seed=0)) as sample:
         n_sampled = sample.count()
         if n_sampled <= step:
             return []
+        n_kept = min(n_sampled, _MAX_SAMPLES_PER_SLICE * slices)
         cuts = (
-            sample.sample(min(step * slices / n_sampled, 1.0), seed=_THINNING_SEED)
+            sample.sample(n_kept / n_sampled, seed=_THINNING_SEED)
             .select(F.struct(key, *order).alias("cut"), number.alias("number"))
-            .where(F.col("number") % step == 0)
+            .where(F.col("number") % max(step, n_kept // slices) == 0)
             .orderBy("cut")
             .limit(2 * slices)
         )
