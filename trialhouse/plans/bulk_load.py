@@ -12,8 +12,12 @@ def load_csv(
     warehouse: Warehouse, lines: DataFrame, runs: DataFrame, initial_trials: DataFrame | None = None
 ) -> DataFrame:
     """Parse CSV loads into the batch table and merge the valid ones. Returns the rejected loads."""
-    warehouse.create_if_absent(initial_trials)
-    warehouse.batch.replace(loads.batch_from_csv(lines, runs))
+
+    def parse_and_validate() -> None:
+        warehouse.batch.replace(loads.batch_from_csv(lines, runs))
+        _validate(warehouse, warehouse.batch.read())
+
+    warehouse.create_while(parse_and_validate, initial_trials)
     return _merge(warehouse, warehouse.batch.read())
 
 
@@ -31,12 +35,16 @@ def load_flat_rows(
     warehouse: Warehouse, load_rows: DataFrame, initial_trials: DataFrame | None = None
 ) -> DataFrame:
     """Merge the valid loads among flat rows. Returns the rejected loads."""
-    warehouse.create_if_absent(initial_trials)
-    return _merge(warehouse, loads.batch_from_rows(load_rows))
+    batch = loads.batch_from_rows(load_rows)
+    warehouse.create_while(lambda: _validate(warehouse, batch), initial_trials)
+    return _merge(warehouse, batch)
 
 
-def _merge(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+def _validate(warehouse: Warehouse, batch: DataFrame) -> None:
     warehouse.rejections.replace(loads.rejected_loads(batch))
+
+
+def _merge(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     rejected = warehouse.rejections.read()
     warehouse.current.upsert(loads.last_accepted_rows(batch, rejected))
     return rejected

@@ -8,6 +8,7 @@ no load is lost or applied twice.
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -76,23 +77,23 @@ def run_daily_ingest(
 
     ``landing_dir`` holds the input tables ``study_pages`` and ``load_runs``.
     """
-    warehouse.create_if_absent(initial_trials)
-    outcomes = upsert_new_loads(warehouse, landing_dir, period)
+    outcomes = upsert_new_loads(warehouse, landing_dir, period, initial_trials)
     return IngestResult(warehouse.refresh_snapshot(), outcomes, warehouse.waiting.read())
 
 
-def upsert_new_loads(warehouse: Warehouse, landing_dir: str, period: LoadPeriod) -> DataFrame:
+def upsert_new_loads(
+    warehouse: Warehouse,
+    landing_dir: str,
+    period: LoadPeriod,
+    initial_trials: DataFrame | None = None,
+) -> DataFrame:
     """The first half of the job, up to the current table. Returns the ledger rows written."""
     _apply_recorded_changes(warehouse)
     ledger_before = warehouse.ledger.head().number
     pages = read_input(warehouse.spark, landing_dir, "study_pages")
     runs = read_input(warehouse.spark, landing_dir, "load_runs")
-    recorded = warehouse.ledger.read().selectExpr("load_id", "n_pages AS n_recorded")
-    landed = landed_runs(pages, runs.where(period.includes_run())).join(recorded, "load_id", "left")
-    with cached(landed.where(F.col("n_pages") > F.zeroifnull("n_recorded"))) as due:
-        warehouse.batch.replace(loads.batch_from_pages(pages_of(pages, due), due))
-        _hold_back(warehouse, pages, due, period.lateness)
-        reopens_loads = not due.dropna(subset="n_recorded").isEmpty()
+    stage = partial(_stage_due_loads, warehouse, pages, runs, period)
+    reopens_loads = warehouse.create_while(stage, initial_trials)
     ready = join_lookup(warehouse.batch.read(), warehouse.waiting.read(), "load_id", "left_anti")
     undone = None
     if reopens_loads:
@@ -124,6 +125,18 @@ def ingest_response_files(
     return IngestResult(warehouse.refresh_snapshot(), outcomes, warehouse.waiting.read())
 
 
+def _stage_due_loads(
+    warehouse: Warehouse, pages: DataFrame, runs: DataFrame, period: LoadPeriod
+) -> bool:
+    """Flatten the loads with new pages into the batch table. Tells if any was judged before."""
+    recorded = warehouse.ledger.read().selectExpr("load_id", "n_pages AS n_recorded")
+    landed = landed_runs(pages, runs.where(period.includes_run())).join(recorded, "load_id", "left")
+    with cached(landed.where(F.col("n_pages") > F.zeroifnull("n_recorded"))) as due:
+        warehouse.batch.replace(loads.batch_from_pages(pages_of(pages, due), due))
+        _hold_back(warehouse, pages, due, period.lateness)
+        return not due.dropna(subset="n_recorded").isEmpty()
+
+
 def _hold_back(
     warehouse: Warehouse, pages: DataFrame, due: DataFrame, lateness: timedelta | None
 ) -> None:
