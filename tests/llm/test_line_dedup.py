@@ -63,6 +63,21 @@ def test_a_passage_in_every_document_goes_at_a_linear_cost(spark, monkeypatch):
     assert len(pairs) == 499
 
 
+def test_rows_that_share_their_ids_are_aligned_once_each(spark, monkeypatch):
+    map_batches, alignments = line_dedup.map_batches, []
+
+    def count_alignments(pairs, *arguments):
+        alignments.append(pairs.count())
+        return map_batches(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "map_batches", count_alignments)
+    repeated = [(1, text(1, 2))] * 200
+    docs = documents(repeated + [(2, text(1000 + k, 1, 2)) for k in range(300)])
+    expected = repeated + [(2, text(1000 + k)) for k in range(300)]
+    assert values(line_dedup.dedup_lines(docs), "doc_id", "text") == sort(expected)
+    assert alignments == [300]
+
+
 def test_of_the_odd_documents_only_the_copy_changes(spark):
     rows = [*ODD_DOCUMENTS, (None, prose(1, 40)), (9, ODD_DOCUMENTS[6][1] + "\nThe end.")]
     docs = with_clashing_columns(documents(rows))

@@ -88,7 +88,11 @@ def _other_columns(docs: DataFrame) -> Column:
 
 
 def _outlines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """A section overlaps the next by enough lines to complete any block that starts in it."""
+    """A section overlaps the next by enough lines to complete any block that starts in it.
+
+    Sections are numbered in the order of the input, so that a pair names two rows even if many
+    share their ids. The numbers hold only once the outlines are stored.
+    """
 
     def describe(line: Column, number: Column) -> Column:
         return F.struct(
@@ -102,11 +106,12 @@ def _outlines(docs: DataFrame, min_chars: int) -> DataFrame:
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     lines = F.filter(F.transform(trimmed, describe), lambda line: line["chars"] > 0)
     starts = F.sequence(F.lit(0), F.array_size("lines"), F.lit(_SECTION_LINES))
+    section = F.struct("key.doc_id", F.monotonically_increasing_id().alias("number"))
     return (
         docs.dropna(subset=["doc_id", "text"])
         .select(document_key().alias("key"), lines.alias("lines"))
-        .select("key", F.posexplode(F.transform(starts, section_from)).alias("part", "lines"))
-        .select(F.struct("key.doc_id", "part").alias("section"), "key", "lines")
+        .select("key", F.explode(F.transform(starts, section_from)).alias("lines"))
+        .select(section.alias("section"), "key", "lines")
     )
 
 
