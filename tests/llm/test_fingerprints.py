@@ -15,6 +15,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from trialhouse.llm import fingerprints
+from trialhouse.llm.linking import cheapest_key_blocks
 
 
 def plain_fingerprint(*texts: str | None) -> int:
@@ -57,6 +58,11 @@ def test_block_tables_find_every_pair_within_the_radius_once(spark, radius, key_
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(pairs))
 
 
+def test_keys_get_longer_as_the_corpus_or_the_radius_grows():
+    assert [cheapest_key_blocks(n, 3) for n in (0, 10**9, 10**11, 10**13)] == [2, 2, 3, 5]
+    assert [cheapest_key_blocks(10**8, radius) for radius in (0, 3, 6)] == [2, 2, 3]
+
+
 def test_copies_count_as_near(spark):
     prints = clustered_fingerprints(2, 80) + [0] * 40
     counted = fingerprints.with_near_counts(frame("fingerprint bigint", zip(prints)))

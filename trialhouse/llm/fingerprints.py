@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialhouse.llm.linking import block_masks, block_tables, split_into_tiles
+from trialhouse.llm.linking import block_masks, block_tables, cheapest_key_blocks, split_into_tiles
 from trialhouse.operators.balance import join_lookup
 from trialhouse.scratch import materialize
 
@@ -101,7 +101,8 @@ def with_near_counts(printed: DataFrame, radius: int = RADIUS) -> DataFrame:
     """
     printed = printed.drop("n_near")
     copies = materialize(printed.groupBy("fingerprint").count(), "distinct-fingerprints")
-    ends = near_pairs(copies, radius).selectExpr("stack(2, a, b, b, a) AS (own, fingerprint)")
+    pairs = near_pairs(copies, radius, cheapest_key_blocks(copies.count(), radius))
+    ends = pairs.selectExpr("stack(2, a, b, b, a) AS (own, fingerprint)")
     others = join_lookup(ends, copies, "fingerprint").selectExpr("own AS fingerprint", "count")
     counts = copies.union(others).groupBy("fingerprint").agg((F.sum("count") - 1).alias("n_near"))
     return join_lookup(printed, counts, "fingerprint")

@@ -1,5 +1,6 @@
 """What the near-duplicate operators share: bounded buckets, and classes from links."""
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +11,24 @@ from trialhouse.operators.balance import join_lookup
 from trialhouse.operators.graphs import connected_components
 from trialhouse.scratch import materialize
 
+# Shuffling and sorting one entry of a table is taken to cost as much as this many comparisons.
+_ENTRY_COST = 64
+
+
+def cheapest_key_blocks(n_fingerprints: int, radius: int) -> int:
+    """The key blocks, two or more, for which a search of so many fingerprints does the least work.
+
+    More of them mean more tables with smaller buckets. The pairs that are found stay the same.
+    """
+
+    def work(key_blocks: int) -> float:
+        bucket_rows = n_fingerprints / 2 ** (64 * key_blocks / (radius + key_blocks))
+        return math.comb(radius + key_blocks, key_blocks) * (_ENTRY_COST + bucket_rows)
+
+    if not 0 <= radius <= 62:
+        raise ValueError(f"a radius of {radius} is not between 0 and 62")
+    return min(range(2, 65 - radius), key=work)
+
 
 def block_masks(radius: int, key_blocks: int) -> list[int]:
     """The key bits of each table of a Hamming search, as signed 64-bit numbers.

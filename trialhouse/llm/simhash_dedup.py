@@ -19,6 +19,7 @@ from trialhouse.llm.frames import document_key, unused_name
 from trialhouse.llm.linking import (
     block_masks,
     block_tables,
+    cheapest_key_blocks,
     split_into_tiles,
     unite,
     with_component_ids,
@@ -32,7 +33,6 @@ RADIUS = 3
 PART_ROWS = 8192
 
 _SEED = 42
-_KEY_BLOCKS = 2
 _VOTES_AT_ONCE = np.iinfo(np.uint16).max
 
 
@@ -66,7 +66,8 @@ def drop_near_duplicates(
 
 def spanning_links(fingerprints: DataFrame, radius: int, part_rows: int = PART_ROWS) -> DataFrame:
     """Links ``a``-``b`` that connect distinct fingerprints just as all their close pairs would."""
-    entries = block_tables(fingerprints, block_masks(radius, _KEY_BLOCKS))
+    key_blocks = cheapest_key_blocks(fingerprints.count(), radius)
+    entries = block_tables(fingerprints, block_masks(radius, key_blocks))
     tiles = split_into_tiles(entries, "fingerprint", part_rows).select("tile", "fingerprint")
     ordered = tiles.repartition("tile").sortWithinPartitions("tile")
     return map_batches(ordered, partial(_link_tiles, radius), "a bigint, b bigint")
