@@ -73,3 +73,11 @@ def test_the_sample_needs_hardly_more_sequences_than_its_tokens_do(spark, sample
     tokens = filled(packing_layout(spark, sample_dir)).values()
     assert max(tokens) == 4096
     assert len(tokens) <= math.ceil(sum(tokens) / 4096) + 1
+
+
+def test_beyond_the_most_shards_every_document_is_still_packed(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 2)
+    monkeypatch.setattr(packing, "MAX_SHARDS", 3)
+    packed = packing.pack_documents(documents([(k, "a word") for k in range(100)]), vocabulary)
+    assert values(packed, "doc_id") == list(range(100))
+    assert len(filled(packed)) == 3

@@ -19,6 +19,7 @@ from trialhouse.llm.tokens import Vocabulary, ids_column, texts_of
 
 SEQUENCE_TOKENS = 4096
 SHARD_DOCUMENTS = 16_384
+MAX_SHARDS = 1 << 17
 
 
 def pack_documents(
@@ -42,8 +43,12 @@ def cut_pieces(
 
 
 def count_shards(docs: DataFrame) -> int:
-    """So many shards that each fills thousands of sequences, and leaves about one unfilled."""
-    return max(1, math.ceil(docs.count() / SHARD_DOCUMENTS))
+    """So many shards that each fills thousands of sequences, and leaves about one unfilled.
+
+    Beyond ``MAX_SHARDS`` the shards grow instead, as Spark must track each one for every task that
+    feeds it. A shard streams its pieces and holds only a number for each open sequence.
+    """
+    return min(max(1, math.ceil(docs.count() / SHARD_DOCUMENTS)), MAX_SHARDS)
 
 
 def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
