@@ -81,6 +81,36 @@ def test_a_crowd_with_copies_is_counted_and_classed_as_by_brute_force(spark, par
     assert classes(vectors, labels, Search(recall=1.0, part_rows=part_rows)) == expected
 
 
+@pytest.mark.parametrize("mutual_cosine", [0.95, 0.91])
+def test_a_group_of_a_third_of_the_rows_keeps_all_its_links(spark, mutual_cosine):
+    random = np.random.default_rng(5)
+    others = unit(random.standard_normal((4000, 64)))
+    group = turned(others[[0] * 2000], np.full(2000, math.sqrt(mutual_cosine)), random)
+    vectors, labels = np.vstack([others, group]), [0] * 6000
+    found = np.array([row[1] for row in classes(vectors, labels)])
+    degrees = true_links(vectors, labels).sum(axis=1)
+    assert found.sum() / degrees.sum() == 1
+    assert (found == degrees).all()
+
+
+def test_a_dense_band_over_many_lists_has_each_link_counted_once(spark):
+    random = np.random.default_rng(6)
+    band = unit(random.standard_normal((3000, 3))) @ np.eye(3, 64)
+    vectors, labels = band + 0.005 * random.standard_normal(band.shape), [0] * 3000
+    found = np.array([row[1] for row in classes(vectors, labels)])
+    assert (found == true_links(vectors, labels).sum(axis=1)).all()
+
+
+def test_a_dominant_group_leaves_the_other_vectors_enough_probes():
+    random = np.random.default_rng(7)
+    others = unit(random.standard_normal((2000, 64)))
+    group = turned(others[[0] * 9000], np.full(9000, math.sqrt(0.95)), random)
+    quantizer = Quantizer.fit(np.vstack([others[:1000], group]), 200, min_cosine=0.93, recall=0.98)
+    pairs = others[1000:], turned(others[1000:], np.full(1000, 0.93), random)
+    a, b = (quantizer.encode(side)[0] for side in pairs)
+    assert ((a == b[:, :1]).any(axis=1) | (b == a[:, :1]).any(axis=1)).mean() >= 0.97
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf]] * 2
     rows = [(k, vector, 1) for k, vector in enumerate(unusable)]

@@ -1,7 +1,7 @@
 """Near-duplicate classes of embeddings, by product quantisation with an exact rerank.
 
 Exact copies are collapsed first. Every distinct vector is at *home* in its nearest inverted list,
-and probes that list and a few more.
+and probes that list and those near it. A dense group shares a list, which is searched in tiles.
 
 1. *Screen.* A list gets its own vectors whole, but of those that probe it only the codes, so a
    further probe costs a few bytes. Table lookups shortlist the vectors that may have a link there.
@@ -9,7 +9,7 @@ and probes that list and a few more.
    counted and merged where they are found, so neither step lists pairs.
 
 The lookup allows for each code's known error, so a link is lost only if neither vector probes the
-other's list.
+other's list. That cannot happen if either lies within the link radius of its own centroid.
 """
 
 import math
@@ -18,12 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialhouse.llm.frames import bounded_sample
 from trialhouse.llm.linking import split_into_tiles, unite, with_component_ids
-from trialhouse.llm.quantizer import Quantizer
+from trialhouse.llm.quantizer import NO_LIST, Quantizer
 from trialhouse.llm.tasks import count_within, ship_library
 from trialhouse.operators.balance import join_lookup
 from trialhouse.scratch import materialize
@@ -115,7 +116,7 @@ def _index(rows: DataFrame, quantizer: Quantizer) -> DataFrame:
     @F.arrow_udf("lists array<int>, codes array<tinyint>, error float")
     def encode(embeddings: pa.Array) -> pa.Array:
         lists, codes, error = quantizer.encode(_unit_vectors(embeddings, quantizer.dimensions))
-        columns = [_list_column(lists.astype(np.int32)), _list_column(codes.astype(np.int8)), error]
+        columns = [_probed_column(lists), _list_column(codes.astype(np.int8)), error]
         return pa.StructArray.from_arrays(columns, ["lists", "codes", "error"])
 
     distinct = rows.groupBy("content", "label", "embedding").agg(
@@ -172,6 +173,12 @@ def _list_column(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def _probed_column(lists: np.ndarray) -> pa.Array:
+    probed = lists != NO_LIST
+    offsets = np.append(0, probed.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, lists[probed])
+
+
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 
@@ -197,15 +204,18 @@ def _screen_tile(quantizer: Quantizer, min_cosine: float, tile: pa.Table) -> pa.
 
 def _link_tile(min_cosine: float, tile: pa.Table) -> pa.Table:
     nodes, copies, side = (tile[name].to_numpy() for name in ("node", "copies", "side"))
-    vectors, lists = _matrix(tile["embedding"]).astype(np.float64), _matrix(tile["lists"])
+    vectors, lists = _matrix(tile["embedding"]).astype(np.float64), tile["lists"].combine_chunks()
     norms = np.linalg.norm(vectors, axis=1)
-    b = np.flatnonzero(lists[:, 0] == tile["list_no"][0].as_py())
-    members = vectors[b].T
+    homes, home_of = np.unique(pc.list_element(lists, 0).to_numpy(), return_inverse=True)
+    b = np.flatnonzero(homes[home_of] == tile["list_no"][0].as_py())
+    members, is_probed = vectors[b].T, _is_probed(homes, lists.take(b))
 
     roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     for a in _blocks(np.arange(len(tile)), len(b)):
         links = vectors[a] @ members / np.outer(norms[a], norms[b]) >= min_cosine
-        links &= (side[a, None] == -side[b]) & _counts_here(nodes, lists, a, b)
+        # If two vectors probe each other's list, their link counts where the smaller is the query.
+        counts_here = ~is_probed[home_of[a]] | (nodes[a, None] < nodes[b])
+        links &= (side[a, None] == -side[b]) & counts_here
         n_links[a] += links @ copies[b]
         n_links[b] += copies[a] @ links
         i, j = np.nonzero(links & (roots[a, None] != roots[b]))
@@ -215,10 +225,9 @@ def _link_tile(min_cosine: float, tile: pa.Table) -> pa.Table:
     return pa.table(found)
 
 
-def _counts_here(
-    nodes: np.ndarray, lists: np.ndarray, queries: np.ndarray, members: np.ndarray
-) -> np.ndarray:
-    """If two vectors probe each other's list, their link counts where the smaller is the query."""
-    homes, home_of = np.unique(lists[queries, 0], return_inverse=True)
-    is_mutual = (lists[members] == homes[:, None, None]).any(axis=2)[home_of]
-    return ~is_mutual | (nodes[queries, None] < nodes[members])
+def _is_probed(homes: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """For each of the sorted ``homes``, which rows of ``lists`` hold it."""
+    probed, row = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    matrix, is_home = np.zeros((len(homes), len(lists)), bool), np.isin(probed, homes)
+    matrix[np.searchsorted(homes, probed[is_home]), row[is_home]] = True
+    return matrix

@@ -8,17 +8,25 @@ from dataclasses import dataclass
 
 import numpy as np
 
+NO_LIST = -1
+
 _SUBSPACES = 16
 _CODEWORDS = 64
 _ROWS_PER_CODEWORD = 64
 _LLOYD_STEPS = 8
 _CALIBRATION_PAIRS = 4096
 _BLOCK_ROWS = 1024
+_ROUNDING = 1e-3
 
 
 @dataclass(frozen=True)
 class Quantizer:
-    """Coarse ``centroids``, a codebook per subspace, and how many lists a vector ``probes``.
+    """Coarse ``centroids``, a codebook per subspace, and the rule for which lists to probe.
+
+    Linked vectors are at most ``radius`` apart. A vector within that of its centroid is *central*,
+    as those of a dense group are. Every vector probes all centroids within twice the radius, so
+    all partners of a central vector reach its list. The other vectors also probe their nearest
+    ``probes`` lists.
 
     It takes the first ``dimensions`` components of a vector, or all if there are fewer. Cutting
     vectors never moves them further apart.
@@ -28,32 +36,39 @@ class Quantizer:
     codebooks: np.ndarray
     probes: int
     dimensions: int
+    radius: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_lists: int, min_cosine: float, recall: float) -> "Quantizer":
         """Learn from unit vectors, and probe enough to find ``recall`` of the weakest links.
 
         Vectors lie unusually close to centroids that were fitted on them, so a part of the sample
-        is kept aside to choose the probes.
+        is kept aside to choose the probes. Central vectors need none, and so have no say in that.
         """
         random = np.random.default_rng(0)
         sample, n_aside = random.permutation(sample), min(len(sample) // 4, _CALIBRATION_PAIRS)
         width = math.ceil(sample.shape[1] / _SUBSPACES) * _SUBSPACES
         points = _pad(sample[n_aside:], width)
-        centroids = _k_means(points, min(n_lists, len(points)), random)
+        centroids = _merge_linked(_k_means(points, min(n_lists, len(points)), random), min_cosine)
         points = random.permutation(points)[: _CODEWORDS * _ROWS_PER_CODEWORD]
-        residuals = points - centroids[_nearest(points, centroids)[:, 0]]
+        residuals = points - centroids[_nearest(points, centroids)]
         codebooks = [_k_means(part, _CODEWORDS, random) for part in _subspaces(residuals)]
-        pairs = _pairs_at(min_cosine, sample[: n_aside or None], random)
+        radius, aside = math.sqrt(2 - 2 * min_cosine), sample[: n_aside or None]
+        points = _pad(aside, width)
+        outlying = np.linalg.norm(points - centroids[_nearest(points, centroids)], axis=1) > radius
+        pairs = _pairs_at(min_cosine, aside[outlying] if outlying.any() else aside, random)
         probes = _probes_needed(centroids, *(_pad(side, width) for side in pairs), recall)
-        return cls(centroids, np.array(codebooks), probes, sample.shape[1])
+        return cls(centroids, np.array(codebooks), probes, sample.shape[1], radius)
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's lists (its own first), its codes, and its distance from what they say."""
+        """Each vector's lists (its own first), its codes, and its distance from what they say.
+
+        Vectors differ in their number of lists, so the rows are filled up with ``NO_LIST``.
+        """
         points = _pad(vectors, self.centroids.shape[1])
-        lists = _nearest(points, self.centroids, self.probes)
+        lists = self._lists(points)
         parts = _subspaces(points - self.centroids[lists[:, 0]])
-        codes = np.array([_nearest(part, book)[:, 0] for part, book in zip(parts, self.codebooks)])
+        codes = np.array([_nearest(part, book) for part, book in zip(parts, self.codebooks)])
         decoded = np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return lists, codes.T, np.sqrt(np.square(parts - decoded).sum(axis=(0, 2)))
 
@@ -74,6 +89,19 @@ class Quantizer:
         coded_squares = np.square(centroids[list_of] + residuals).sum(axis=1)
         return np.square(points).sum(axis=1)[:, None] + coded_squares - 2 * products.T
 
+    def _lists(self, points: np.ndarray) -> np.ndarray:
+        found, counts = [], []
+        for start in range(0, len(points), _BLOCK_ROWS):
+            distances = _squared_distances(points[start : start + _BLOCK_ROWS], self.centroids)
+            in_reach = (distances <= (2 * self.radius) ** 2 + _ROUNDING).sum(axis=1)
+            is_central = distances.min(axis=1) <= self.radius**2
+            counts.append(np.where(is_central, in_reach, np.maximum(in_reach, self.probes)))
+            found.append(distances.argsort()[np.arange(len(self.centroids)) < counts[-1][:, None]])
+        counts = np.concatenate(counts)
+        lists = np.full((len(points), counts.max()), NO_LIST, np.int32)
+        lists[np.arange(counts.max()) < counts[:, None]] = np.concatenate(found)
+        return lists
+
 
 def _pad(vectors: np.ndarray, width: int) -> np.ndarray:
     padded = np.zeros((len(vectors), width), np.float32)
@@ -92,24 +120,39 @@ def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return distances
 
 
-def _nearest(points: np.ndarray, centroids: np.ndarray, k: int = 1) -> np.ndarray:
+def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     found = []
     for start in range(0, len(points), _BLOCK_ROWS):
         distances = _squared_distances(points[start : start + _BLOCK_ROWS], centroids)
-        found.append(distances.argmin(1, keepdims=True) if k == 1 else distances.argsort()[:, :k])
+        found.append(distances.argmin(1))
     return np.concatenate(found)
 
 
 def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     centroids = random.choice(points, k, replace=k > len(points))
     for _ in range(_LLOYD_STEPS):
-        owners = _nearest(points, centroids)[:, 0]
+        owners = _nearest(points, centroids)
         sums = np.column_stack([np.bincount(owners, column, k) for column in points.T])
         sizes = np.bincount(owners, minlength=k)
         centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
     return centroids
 
 
+def _merge_linked(centroids: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Replace centroids that are near copies of one by their mean.
+
+    K-means cuts a dense group into many lists, and each of its vectors would travel to them all.
+    """
+    merged = []
+    while len(centroids):
+        norms = np.linalg.norm(centroids, axis=1)
+        linked = centroids @ centroids[0] >= min_cosine * norms * norms[0]
+        linked[0] = True
+        merged.append(centroids[linked].mean(axis=0))
+        centroids = centroids[~linked]
+    return np.array(merged)
+
+
 def _pairs_at(cosine: float, sample: np.ndarray, random: np.random.Generator) -> tuple:
     """Sample vectors, and each turned in a random direction until it barely links."""
     a = random.choice(sample, _CALIBRATION_PAIRS)
