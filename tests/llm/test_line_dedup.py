@@ -1,3 +1,4 @@
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -63,6 +64,16 @@ def test_a_passage_in_every_document_goes_at_a_linear_cost(spark, monkeypatch):
     assert len(pairs) == 499
 
 
+def test_a_short_line_goes_once_many_documents_hold_it(spark):
+    rare = line_dedup.RARE_HOLDERS
+    footed = [(k, text(k, " Back to top")) for k in range(rare + 1)]
+    chance = [(100 + k, text("Yes.", 100 + k, "Yes.")) for k in range(rare)] * 2
+    one_holder = [(200, text(*["Again."] * 3000)), (201, text(201, "Again."))]
+    expected = [footed[0], *[(k, text(k)) for k in range(1, rare + 1)], *chance, *one_holder]
+    cleaned = line_dedup.dedup_lines(documents(footed + chance + one_holder))
+    assert values(cleaned, "doc_id", "text") == sort(expected)
+
+
 def test_rows_that_share_their_ids_are_aligned_once_each(spark, monkeypatch):
     map_batches, alignments = line_dedup.map_batches, []
 
@@ -94,12 +105,15 @@ def test_very_many_short_lines_are_aligned_whole(spark):
     assert values(line_dedup.dedup_lines(docs).where("doc_id = 2"), "text") == ["new"]
 
 
-def test_a_long_collection_is_aligned_with_each_of_its_many_sources(spark):
-    sources = [text("Hi.", 2 * k, 2 * k + 1, "Bye.") for k in range(600)]
+@pytest.mark.parametrize("same_greetings", [False, True])
+def test_a_long_collection_is_aligned_with_each_of_its_many_sources(spark, same_greetings):
+    names = ["" if same_greetings else f" {k}" for k in range(600)]
+    sources = [text(f"Hi{name}.", 2 * k, 2 * k + 1, f"Bye{name}.") for k, name in enumerate(names)]
+    kept = [text(2 * k, 2 * k + 1) if k and same_greetings else sources[k] for k in range(600)]
     docs = documents([*enumerate(sources[:300]), (300, text(*sources))])
     docs = docs.union(documents([(301 + k, source) for k, source in enumerate(sources[300:])]))
     cleaned = [row[1] for row in values(line_dedup.dedup_lines(docs), "doc_id", "text")]
-    assert cleaned == [*sources[:300], text(*sources[300:]), *[""] * 300]
+    assert cleaned == [*kept[:300], text(*kept[300:]), *[""] * 300]
 
 
 def test_no_documents_give_no_rows(spark):

@@ -4,7 +4,8 @@
    overlapping *sections*, so that no pair is costly however many partners a document has.
 2. Shared hashes name the pairs of documents that overlap.
 3. Each pair's outlines are aligned with patience diff.
-4. The common blocks are deleted from the document with the larger ``doc_id``.
+4. The common blocks are deleted from the document with the larger ``doc_id``. So is
+   *boilerplate*: a line too short to be a block, but held by too many documents to be chance.
 
 Texts take part only in the first and last step.
 """
@@ -34,8 +35,9 @@ def dedup_lines(
     """Every row with the repeated blocks deleted from its ``text``, and ``n_removed`` lines.
 
     A block is a run of lines that an earlier document also has, apart from padding and blank lines.
-    Blocks of fewer than ``min_block_chars`` characters are taken for chance and stay, and so do
-    repeats within one document. Only the deleted lines change.
+    Blocks of fewer than ``min_block_chars`` characters are taken for chance and stay, but a line of
+    any length that more than ``rare_holders`` ids hold stays only under the first. Repeats within
+    one document stay. Only the deleted lines change.
 
     Texts of any length are aligned whole. Null and blank ones stay as they are, and a full copy
     becomes blank. Repeated rows, like all with equal ids, are not earlier than each other, and rows
@@ -52,6 +54,7 @@ def dedup_lines(
     schema = f"key {outlines.schema['key'].dataType.simpleString()}, first int, last int"
     blocks = map_batches(both.select("key", "lines", "old"), align, schema)
     lines = blocks.select("key", F.explode(F.sequence("first", "last")).alias("line"))
+    lines = lines.union(_boilerplate(outlines, min_block_chars, rare_holders))
     removals = lines.groupBy("key").agg(F.collect_set("line").alias("lines"))
     return annotate(docs, document_key(), materialize(removals, "removals"), _without_lines)
 
@@ -82,6 +85,18 @@ def overlapping_pairs(outlines: DataFrame, min_block_chars: int, rare_holders: i
     return pairs.where(F.col("earlier.doc_id") < F.col("later.doc_id")).distinct()
 
 
+def _boilerplate(outlines: DataFrame, min_chars: int, rare_holders: int) -> DataFrame:
+    """The ``key`` and ``line`` of each repeat of a frequent short line; it needs no alignment."""
+    short = F.inline(F.filter("lines", lambda line: line["chars"] < min_chars))
+    held = materialize(outlines.select("key", short), "short-lines")
+    holders = held.groupBy("hash").agg(
+        F.count_distinct("key.doc_id").alias("count"), F.min("key.doc_id").alias("first_id")
+    )
+    frequent = materialize(holders.where(F.col("count") > rare_holders), "boilerplate")
+    repeats = join_lookup(held, frequent, "hash").where(F.col("key.doc_id") > F.col("first_id"))
+    return repeats.select("key", F.col("number").alias("line"))
+
+
 def _other_columns(docs: DataFrame) -> Column:
     """The whole row with its text blanked, so that no text is carried twice."""
     return F.struct(docs["*"]).withField("text", F.lit(""))
