@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialhouse.llm.inputs import read_spread
-from trialhouse.llm.language_id import keep_known_languages, learn_profiles
+from trialhouse.llm.language_id import keep_known_languages, learn_profiles, learn_thresholds
 from trialhouse.llm.line_dedup import drop_repeated_lines
 from trialhouse.llm.mixing import mix_documents
 from trialhouse.llm.packing import assemble_sequences, pack_documents
@@ -26,8 +26,9 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Drop texts that are null, have no letter, or resemble none of the labelled languages.
 
     The languages are learned from the rows with a ``lang``; if there are none, nothing is kept.
+    How closely a text must resemble one is learned from a held-out part of those rows.
     """
-    return keep_known_languages(docs, learn_profiles(docs))
+    return keep_known_languages(docs, learn_profiles(docs), thresholds=learn_thresholds(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,3 +1,6 @@
+import base64
+import random
+import string
 from collections import Counter
 
 import pytest
@@ -5,6 +8,7 @@ import pytest
 import corpus_pipeline
 from tests.builders import values
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashing_columns
+from trialhouse.llm.inputs import read_table
 from trialhouse.scratch import materialize
 
 
@@ -43,6 +47,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, plain_ids):
     assert dict(values(packed.groupBy("doc_id").sum("length"))) == tokens
 
 
+def test_unlearned_languages_and_letter_noise_go_while_clean_documents_stay(spark, sample_dir):
+    # The foreign sentences and the noise are made up for the test.
+    rng = random.Random(0)
+    strange = [
+        "Huomenna aamulla lähdemme yhdessä järvelle kalastamaan, jos sää pysyy kauniina.",
+        "Besok pagi kami akan pergi ke pasar untuk membeli sayuran dan buah yang masih segar.",
+        " ".join("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(300)),
+        base64.b64encode(rng.randbytes(1500)).decode(),
+    ]
+    clean = read_table(spark, sample_dir, "documents")
+    docs = clean.unionByName(documents([(-1 - k, text) for k, text in enumerate(strange)]))
+    kept = corpus_pipeline.filter_languages(spark, docs, "unused")
+    assert values(kept, "doc_id") == values(clean, "doc_id")
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents([]).write.parquet(str(tmp_path / "documents.parquet"))
     assert values(corpus_pipeline.run(spark, str(tmp_path))) == []

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialhouse.llm import ngrams
-from trialhouse.llm.frames import unused_name
+from trialhouse.llm.frames import is_held_out, unused_name
 from trialhouse.llm.tasks import Batches, map_batches, ship_library, text_slices
 
 UNDETERMINED = "und"
@@ -21,6 +21,8 @@ LANGUAGE_NGRAMS = 1000
 DOCUMENT_NGRAMS = 300
 MAX_PROFILE_ROWS = 500_000
 MIN_SCORE = 0.25
+# Foreign text and noise in a language's own script reach about 0.4 of its usual score.
+SHARE_OF_USUAL_SCORE = 0.55
 
 _CHUNK_BYTES = 1 << 17
 
@@ -72,12 +74,39 @@ def identify_language(
     return docs.withColumn(match, verdict).withColumns(columns).drop(match)
 
 
+def learn_thresholds(docs: DataFrame) -> dict[str, float]:
+    """For each ``lang``, the score below which a text is not taken to be written in it.
+
+    It is a share of the median score of the language's held-out documents, under profiles learned
+    from the others. Languages differ in their usual score, and a minority of wrong labels hardly
+    moves a median. A language with no recognised held-out document has no entry.
+    """
+    profiles = learn_profiles(docs.where(~is_held_out()))
+    held_out = docs.where(is_held_out() & F.col("lang").isNotNull()).select("lang", "text")
+    recognised = identify_language(held_out, profiles).where(F.col("lang_pred") == F.col("lang"))
+    # Rounding bounds the distinct values that an exact median keeps.
+    medians = recognised.groupBy("lang").agg(F.median(F.round("score", 3)))
+    return {lang: SHARE_OF_USUAL_SCORE * median for lang, median in medians.collect()}
+
+
 def keep_known_languages(
-    docs: DataFrame, profiles: Profiles, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    profiles: Profiles,
+    min_score: float = MIN_SCORE,
+    thresholds: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, whose text has letters and resembles one of the profiles."""
+    """The rows, unchanged, whose text has letters and resembles one of the profiles.
+
+    A text must reach both ``min_score`` and its nearest language's entry in ``thresholds``. A
+    language without an entry takes the lowest of the others.
+    """
+    needed = F.lit(min_score)
+    if thresholds:
+        table = F.create_map(*(F.lit(part) for entry in thresholds.items() for part in entry))
+        own = F.try_element_at(table, F.col("lang_pred"))
+        needed = F.greatest(needed, F.coalesce(own, F.lit(min(thresholds.values()))))
     judged = identify_language(docs.select(F.struct("*").alias("row"), "text"), profiles)
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= needed)
     return judged.where(is_known).select("row.*")
 
 
