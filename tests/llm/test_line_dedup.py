@@ -74,6 +74,15 @@ def test_a_short_line_goes_once_many_documents_hold_it(spark):
     assert values(cleaned, "doc_id", "text") == sort(expected)
 
 
+@pytest.mark.parametrize("n_before", [0, 255])
+def test_a_short_last_line_goes_with_the_frequent_line_before_it(spark, n_before):
+    own = range(2000, 2000 + n_before)
+    rows = [(0, text("Thing.", 1)), *[(k, text(1, 1000 + k)) for k in range(1, 12)]]
+    rows += [(20, text(1, "Thing.", 2)), (21, text(*own, 1, "Thing.", 3))]
+    cleaned = dict(values(line_dedup.dedup_lines(documents(rows)), "doc_id", "text"))
+    assert (cleaned[20], cleaned[21]) == (text("Thing.", 2), text(*own, 3))
+
+
 def test_rows_that_share_their_ids_are_aligned_once_each(spark, monkeypatch):
     map_batches, alignments = line_dedup.map_batches, []
 

@@ -131,24 +131,34 @@ def _outlines(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _probes(min_chars: int) -> Column:
-    """Each line's hash. One too short to be a block takes in the next lines until it could be."""
+    """Each line's hash. One too short to be a block takes in its neighbours until it could be.
 
-    def extend(run: Column, position: Column) -> Column:
+    It does so once forwards and once backwards, since it may begin a block or end one.
+    """
+
+    def extend(step: int, run: Column, position: Column) -> Column:
         line = F.get("lines", position)
-        longer = run.withField("hash", F.xxhash64(run["hash"], line["hash"]))
+        longer = run.withField("hash", F.xxhash64(run["hash"], line["hash"], F.lit(step)))
         longer = longer.withField("chars", run["chars"] + line["chars"])
         return F.when(run["chars"] < min_chars, longer).otherwise(run)
 
     def finish(run: Column) -> Column:
         return F.when(run["chars"] >= min_chars, run["hash"])
 
-    def probe(line: Column, k: Column) -> Column:
+    def probe(line: Column, k: Column, step: int) -> Column:
         # Positions rather than a slice, for which Spark would copy the whole array every time.
-        following = F.sequence(k + 1, k + min_chars)
-        run = F.coalesce(finish(line), F.aggregate(following, line, extend, finish))
-        return F.when(k < _SECTION_LINES, run)
+        neighbours = F.sequence(k + step, k + step * min_chars)
+        return F.aggregate(neighbours, line, partial(extend, step), finish)
+
+    def forwards(line: Column, k: Column) -> Column:
+        return F.when(k < _SECTION_LINES, F.coalesce(finish(line), probe(line, k, 1)))
+
+    def backwards(line: Column, k: Column) -> Column:
+        # The next section cannot look back from its first lines, so this one does it for them.
+        is_due = (line["chars"] < min_chars) & (k < _SECTION_LINES + min_chars)
+        return F.when(is_due, probe(line, k, -1))
 
-    return F.transform("lines", probe)
+    return F.concat(F.transform("lines", forwards), F.transform("lines", backwards))
 
 
 def _align(min_chars: int, batches: Batches) -> Batches:
