@@ -120,6 +120,17 @@ def test_a_hot_key_is_sliced_evenly_although_all_its_rows_share_one_time(
     assert max(sizes) < 6_000
 
 
+@pytest.mark.parametrize("key", ["if(id % 3 = 0, -1, id % 9999)", "id % 9999"], ids=["hot", "even"])
+def test_the_rows_that_a_timeline_sorts_in_one_task_are_bounded(spark, configure, key):
+    configure({balance.TASK_ROWS_SETTING: "3000", timeline.MIN_SLICE_ROWS_SETTING: "500"})
+    rows = spark.range(96_000).selectExpr(f"{key} AS k", "id")
+    numbered = timeline.Timeline.of(rows, "k", ["id"]).annotate(n=timeline.rows_before()).rows()
+    tasks = numbered.select("n", F.spark_partition_id().alias("task")).groupBy("task")
+    sizes = [row[1] for row in tasks.agg(F.count_if(F.col("n") >= 0)).collect()]
+    assert sum(sizes) == 96_000
+    assert max(sizes) < 6_000
+
+
 def test_a_scan_with_enough_splits_is_not_repartitioned(spark):
     rows = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism)
     assert balance.spread(rows) is rows

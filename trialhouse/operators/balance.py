@@ -1,6 +1,8 @@
 """Joins and scans that keep work evenly spread over the cluster."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS_SETTING = "spark.trialhouse.maxBroadcastRows"
@@ -8,6 +10,9 @@ _DEFAULT_MAX_BROADCAST_ROWS = "500000"
 _MAX_BROADCAST_BYTES = 64 << 20
 _MERGE_GROUPS = 256
 
+TASK_ROWS_SETTING = "spark.trialhouse.taskRows"
+_DEFAULT_TASK_ROWS = "150000"
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, of which one key may hold a large share, to a table without null keys.
@@ -62,3 +67,8 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *by) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """How many tasks a step needs in which each task holds its rows, to sort or to cache them."""
+    return math.ceil(n_rows / max(int(spark.conf.get(TASK_ROWS_SETTING, _DEFAULT_TASK_ROWS)), 1))

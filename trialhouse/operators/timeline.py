@@ -4,6 +4,9 @@ A window partitioned by key sends all rows of a key to one task. Here a small sa
 that are too large for that and picks positions at which to cut them into slices. Windows run within
 each slice, and what a row needs from other slices comes from a table of one summary per slice.
 The sample decides only how work is divided, never the result. All other keys use a plain window.
+
+The tasks are counted from the rows. Adaptive execution goes by compressed bytes, and the rows of
+one key are so much alike that it would put all its slices back into one task.
 """
 
 import json
@@ -11,10 +14,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from trialhouse.operators.balance import tasks_for
 from trialhouse.scratch import cached
 
 MIN_SLICE_ROWS_SETTING = "spark.trialhouse.minSliceRows"
@@ -110,12 +114,16 @@ class Timeline:
         ``sample_from`` may name a table that is cheaper to read and distributed like ``rows``.
         """
         positions = (rows if sample_from is None else sample_from).select(key, *order)
-        cuts = _choose_cuts(positions, key, order)
+        cuts, tasks = _choose_cuts(positions, key, order)
         sliced = None
         if cuts:
             is_large = F.col(key).isin(sorted({cut[key] for cut in cuts}))
             sliced = _number_slices(rows.where(is_large).distinct(), cuts, positions.schema)
+            sliced = sliced.repartition(len(cuts) + 1, key, _SLICE)
             rows = rows.where(~is_large)
+        spark = rows.sparkSession
+        if tasks > min(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+            rows = rows.repartition(tasks, key)
         # An ordinary key's copies are few and lie side by side, so they need no extra shuffle.
         window = Window.partitionBy(key).orderBy(*order)
         is_first = F.row_number().over(window) == F.rank().over(window)
@@ -156,21 +164,28 @@ class Timeline:
         return joined.withColumns(answers).drop(*carried)
 
 
-def _choose_cuts(positions: DataFrame, key: str, order: Sequence[str]) -> list[dict]:
-    """Sorted positions about a slice apart. A key with less than a slice of rows gets none.
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _choose_cuts(positions: DataFrame, key: str, order: Sequence[str]) -> tuple[list[dict], int]:
+    """Sorted positions about a slice apart, and the number of tasks that all the rows call for.
+
+    A key with less than a slice of rows gets no position.
 
     The input is read once, for a sample that suits the smallest slices. Larger slices get more of
     it, which makes them more even, and it is thinned so that no task sorts more than a bound.
     """
-    conf = positions.sparkSession.conf
-    slices = min(int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, _MAX_SLICES)
-    min_rows = max(int(conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS)), 1)
+    spark = positions.sparkSession
+    min_rows = max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS)), 1)
     step = min(_MIN_SAMPLES_PER_SLICE, min_rows)
     number = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     with cached(positions.sample(step / min_rows, seed=0)) as sample:
         n_sampled = sample.count()
+        tasks = tasks_for(spark, n_sampled * min_rows / step)
         if n_sampled <= step:
-            return []
+            return [], tasks
+        slices = min(max(_shuffle_partitions(spark), tasks) * _SLICES_PER_PARTITION, _MAX_SLICES)
         n_kept = min(n_sampled, _MAX_SAMPLES_PER_SLICE * slices)
         cuts = (
             sample.sample(n_kept / n_sampled, seed=_THINNING_SEED)
@@ -179,7 +194,8 @@ def _choose_cuts(positions: DataFrame, key: str, order: Sequence[str]) -> list[d
             .orderBy("cut")
             .limit(2 * slices)
         )
-        return [json.loads(row[0]) for row in cuts.select(F.to_json("cut", _EXACT_TIMES)).collect()]
+        texts = cuts.select(F.to_json("cut", _EXACT_TIMES)).collect()
+        return [json.loads(row[0]) for row in texts], tasks
 
 
 def _number_slices(rows: DataFrame, cuts: list[dict], position_type: StructType) -> DataFrame:
