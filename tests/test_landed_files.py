@@ -60,6 +60,20 @@ def test_a_load_of_response_files_waits_until_its_chain_is_whole(warehouse, tmp_
     assert warehouse.snapshot.head() == version
 
 
+def test_small_response_files_share_their_tasks(spark, configure, warehouse, tmp_path):
+    configure({"spark.sql.files.minPartitionNum": "4"})
+    files = {f"1_{n}.json": response(study(f"K{n}"), token="t") for n in range(1, 3201)}
+    folder = save(tmp_path / "files", files)
+    runs = frame(LOAD_RUNS, [load_run(1, max_pages="3200")]).coalesce(1)
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert ingest_response_files(warehouse, folder, runs).snapshot.count() == 3201
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(number) for job in jobs for number in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 100
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_records_with_line_breaks_survive_the_splitting_of_their_file(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "500", MIN_SLICE_ROWS_SETTING: "50"})
     records = [f'K{n},"a ""b""{"\r\n\n" * (n % 4)}é", {n} ,,,,,' for n in range(200)] + [""]

@@ -24,7 +24,7 @@ from trialhouse.plans.warehouse import Warehouse
 from trialhouse.schemas import KEY, LOADED_AT
 from trialhouse.scratch import cached, materialize
 from trialhouse.sources.inputs import read_input
-from trialhouse.sources.landed_files import read_response_files
+from trialhouse.sources.landed_files import many_files_per_task, read_response_files
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ def ingest_response_files(
     ledger_before = warehouse.ledger.head().number
     pages = read_response_files(warehouse.spark, folder)
     new_runs = runs.join(warehouse.ledger.read(), "load_id", "left_anti")
-    with cached(landed_runs(pages, new_runs)) as due:
+    with many_files_per_task(warehouse.spark), cached(landed_runs(pages, new_runs)) as due:
         warehouse.batch.replace(loads.batch_from_pages(pages_of(pages, due), due))
         complete = materialize(loads.complete_loads(warehouse.batch.read(), due), "complete-loads")
         warehouse.waiting.replace(due.join(complete, "load_id", "left_anti"))

@@ -3,6 +3,9 @@
 Both are read in the shape of the input table for their form. Files of other names are ignored.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -14,6 +17,24 @@ from trialhouse.scratch import materialize
 _RESPONSE_NAME = r"/(-?[0-9]+)_([0-9]+)\.json\z"
 _CSV_NAME = r"\A(-?[0-9]+)\.csv\z"
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+_OPEN_COST_BYTES = 64 << 10
+
+
+@contextmanager
+def many_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """Let the scans of a block fill their tasks with small files, unless the session says how.
+
+    By default Spark counts a file as 4 MB at least, and so starts a task for every 32 of them.
+    """
+    if spark.conf.get(_OPEN_COST_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_COST_SETTING, _OPEN_COST_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_COST_SETTING)
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +70,8 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
         text.alias("csv_text"),
         (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))).alias("quotes"),
     )
-    lines = materialize(lines.dropna(subset="load_id").hint("rebalance"), "csv-lines")
+    with many_files_per_task(spark):
+        lines = materialize(lines.dropna(subset="load_id").hint("rebalance"), "csv-lines")
     unclosed = lines.groupBy("load_id").agg(F.sum("quotes").alias("n")).where(_is_odd(F.col("n")))
     unclosed = materialize(unclosed.selectExpr("load_id", "1 AS line_no"), "unclosed-files")
     records = _join_lines(join_lookup(lines, unclosed, "load_id", "left_anti"))

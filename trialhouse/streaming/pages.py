@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from trialhouse.operators.balance import join_lookup, spread
 from trialhouse.operators.flatten import flatten_pages
@@ -12,7 +12,7 @@ from trialhouse.operators.quality import NULL_KEY
 from trialhouse.plans.concurrency import run_together
 from trialhouse.schemas import KEY, LOAD_RUNS, LOADED_AT, STUDY_PAGES, TRIAL_COLUMNS, TRIALS
 from trialhouse.scratch import cached, materialize
-from trialhouse.sources.landed_files import response_pages
+from trialhouse.sources.landed_files import many_files_per_task, response_pages
 from trialhouse.sources.tables import KeyedTable, Table
 from trialhouse.streaming.job import StreamJob
 
@@ -88,6 +88,13 @@ class ResponseIngest(PageIngest):
     def read(self, reader: DataStreamReader, landing: str) -> DataFrame:
         return response_pages(reader, landing)
 
+    def start(
+        self, landing: str, interval: str | None = None, max_batch_bytes: int | None = None
+    ) -> StreamingQuery:
+        # A stream keeps the settings that it starts with.
+        with many_files_per_task(self.spark):
+            return super().start(landing, interval, max_batch_bytes)
+
 
 def _unusable(flat: DataFrame) -> DataFrame:
     keyless = F.col(KEY).isNull() & F.col("study_no").isNotNull()
