@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests.builders import frame, in_order, trial, values
 from trialhouse.learning.early_stop import predict_early_stop, score_risk
@@ -59,6 +60,21 @@ def test_a_word_in_one_of_two_thousand_rows_can_decide_a_prediction(spark, model
     assert in_order(new.orderBy("nct_id"), "predicted_type") == ["OBSERVATIONAL", "INTERVENTIONAL"]
 
 
+def test_only_features_that_occur_in_training_get_weights(spark, model_dir):
+    trials = spark.range(3_000).selectExpr(
+        "string(id) AS nct_id",
+        "if(id % 3 = 0, 'registry', 'dose') AS condition",
+        "if(id % 3 = 0, 'OBSERVATIONAL', 'INTERVENTIONAL') AS study_type",
+        "concat('drug', id) AS brief_title",
+        "'2020' AS start_date",
+    )
+    impute_study_type(trials, model_dir, test_year=2024)
+    assert 2_400 < PipelineModel.load(model_dir).stages[-1].numFeatures <= 3_002
+    new = numbered({"condition": "Registry", "brief_title": "unseen"}, {"condition": "Dose"})
+    suggested = suggest_study_type(new, model_dir).orderBy("nct_id")
+    assert in_order(suggested, "predicted_type") == ["OBSERVATIONAL", "INTERVENTIONAL"]
+
+
 def test_held_out_labels_teach_nothing_and_the_stored_model_scores_new_trials(model_dir):
     trials = numbered(
         *[{"brief_title": "dose", "study_type": " interventional "}] * 5,

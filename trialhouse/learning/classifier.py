@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialhouse.functions.text import words
-from trialhouse.learning.features import term_hasher
+from trialhouse.learning.features import presence_stages, with_presence
 from trialhouse.plans.concurrency import run_together
 from trialhouse.schemas import KEY
 from trialhouse.scratch import cached, materialize
@@ -60,19 +60,19 @@ def train(examples: DataFrame, path: str, min_labels: int) -> Fit | None:
     if len(labels) < min_labels:
         return None
     indexer = StringIndexerModel.from_labels(labels, "label", "label_no")
-    stages = [indexer, term_hasher(rows, "features", binary=True)]
-    with cached(PipelineModel(stages).transform(rows).drop("label", "terms")) as vectors:
+    stages = presence_stages(rows, "features")
+    with cached(with_presence(indexer.transform(rows), *stages).drop("label", "terms")) as vectors:
         penalty = _choose_penalty(vectors)
         regression = _fit(vectors, penalty)
-    PipelineModel([*stages, regression]).save(path)
+    PipelineModel([indexer, *stages, regression]).save(path)
     iterations = regression.summary.totalIterations
     return Fit(penalty, iterations, iterations < _MAX_ITERATIONS)
 
 
 def score(rows: DataFrame, path: str) -> DataFrame:
     """Add ``chances``, a map from each label of the stored model to its probability."""
-    indexer, hasher, regression = PipelineModel.load(path).stages
-    scored = regression.setRawPredictionCol("").transform(hasher.transform(rows))
+    indexer, *stages, regression = PipelineModel.load(path).stages
+    scored = regression.setRawPredictionCol("").transform(with_presence(rows, *stages))
     probabilities = F.slice(vector_to_array(F.col("probability")), 1, len(indexer.labels))
     chances = F.map_from_arrays(F.lit(indexer.labels), probabilities)
     return scored.select(*rows.columns, chances.alias("chances"))

@@ -1,10 +1,11 @@
 """Terms as feature vectors, without a vocabulary that would have to leave rare ones out."""
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MIN_BITS, _MAX_BITS = 12, 20
+_HASHES = "_hashes"
 
 
 def term_hasher(rows: DataFrame, output: str, binary: bool, max_bits: int = _MAX_BITS) -> HashingTF:
@@ -16,3 +17,31 @@ def term_hasher(rows: DataFrame, output: str, binary: bool, max_bits: int = _MAX
     distinct = terms.agg(F.approx_count_distinct("term")).first()[0]
     bits = min(max(distinct.bit_length() + 1, _MIN_BITS), max_bits)
     return HashingTF(inputCol="terms", outputCol=output, numFeatures=1 << bits, binary=binary)
+
+
+def presence_stages(rows: DataFrame, output: str) -> list[HashingTF | CountVectorizerModel]:
+    """What :func:`with_presence` needs: a hasher and, unless that is small, a packer.
+
+    Most hashed features occur in no row and could only get a weight of zero, yet every step of a
+    fit would send their gradient to the driver. The packer numbers all the others without gaps.
+    """
+    hasher = term_hasher(rows, output, binary=True)
+    if hasher.getNumFeatures() == 1 << _MIN_BITS:
+        return [hasher]
+    packer = CountVectorizer(inputCol=_HASHES, outputCol=output, vocabSize=hasher.getNumFeatures())
+    return [hasher, packer.fit(_with_hashes(rows, hasher))]
+
+
+def with_presence(
+    rows: DataFrame, hasher: HashingTF, packer: CountVectorizerModel | None = None
+) -> DataFrame:
+    """Add the vector that tells which features the ``terms`` of a row have."""
+    if packer is None:
+        return hasher.transform(rows)
+    return packer.transform(_with_hashes(rows, hasher)).drop(_HASHES)
+
+
+def _with_hashes(rows: DataFrame, hasher: HashingTF) -> DataFrame:
+    vector = hasher.getOutputCol()
+    hashes = F.unwrap_udt(vector)["indices"].cast("array<string>")
+    return hasher.transform(rows).withColumn(_HASHES, hashes).drop(vector)
