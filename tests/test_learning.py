@@ -5,12 +5,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
 from tests.builders import frame, in_order, trial, values
 from trialhouse.learning.early_stop import predict_early_stop, score_risk
 from trialhouse.learning.evaluation import METRICS_FILE, area_under_roc
 from trialhouse.learning.study_type import impute_study_type, suggest_study_type
 from trialhouse.learning.topics import assign_topics, trial_topics
+from trialhouse.operators.balance import TASK_ROWS_SETTING
 from trialhouse.schemas import TRIALS
 from trialhouse.sources.inputs import read_input
 
@@ -153,6 +156,25 @@ def test_most_sample_trials_have_the_leading_word_of_their_topic(sample_trials,
     assert metrics(model_dir)["purity"] > 0.85 and metrics(model_dir)["converged"]
 
 
+def test_the_trials_that_one_task_clusters_are_bounded(spark, configure, monkeypatch, model_dir):
+    configure({TASK_ROWS_SETTING: "100"})
+    splits, sizes, fit = spark.sparkContext.defaultParallelism, [], KMeans.fit
+
+    def measured_fit(self, rows):
+        sizes.extend(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return fit(self, rows)
+
+    monkeypatch.setattr(KMeans, "fit", measured_fit)
+    trials = spark.range(300 * splits, numPartitions=splits).selectExpr(
+        "string(id) AS nct_id",
+        "if(id % 2 = 0, 'Melanoma', 'Lymphoma') AS condition",
+        "'A study' AS brief_title",
+    )
+    named = trial_topics(trials, model_dir, topics=2)
+    assert Counter(values(named, "topic")) == {"lymphoma": 150 * splits, "melanoma": 150 * splits}
+    assert sum(sizes) == 300 * splits and max(sizes) < 150
+
+
 def test_trials_that_no_word_tells_apart_have_no_topic(model_dir):
     same = numbered(*[{"condition": "Cancer"}] * 3)
     assert values(trial_topics(same, model_dir), "topic_id", "topic") == [(None, None)] * 3

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trialhouse.functions.text import CANCER_SYNONYMS, words
 from trialhouse.learning.evaluation import report_metrics
 from trialhouse.learning.features import term_hasher
-from trialhouse.operators.balance import spread
+from trialhouse.operators.balance import spread, tasks_for
 from trialhouse.operators.dashboard import top_k
 from trialhouse.schemas import KEY
 from trialhouse.scratch import cached
@@ -55,7 +55,7 @@ def train_topics(trials: DataFrame, model_dir: str, topics: int = DEFAULT_TOPICS
     Its ``purity`` is stored with it: the share of trials that have their topic's leading word.
     """
     spark = trials.sparkSession
-    with cached(_with_terms(trials).select("terms")) as documents:
+    with cached(_with_terms(_in_bounded_parts(trials)).select("terms")) as documents:
         documents = documents.where(F.size("terms") > 0)
         if documents.isEmpty():
             return False
@@ -86,6 +86,17 @@ def assign_topics(trials: DataFrame, model_dir: str) -> DataFrame:
     return assigned.withColumn("topic", F.get(F.lit(names), "topic_id"))
 
 
+def _in_bounded_parts(trials: DataFrame) -> DataFrame:
+    """Divide a scan further if its splits hold too many rows to be cached as terms and vectors.
+
+    Those are many times as large as the files. Sorting lets a rerun start from the same centres.
+    """
+    tasks = tasks_for(trials.sparkSession, trials.count())
+    if tasks <= trials.rdd.getNumPartitions():
+        return trials
+    return trials.repartition(tasks).sortWithinPartitions(KEY, "brief_title", "condition")
+
+
 def _telling_words(column: str) -> Column:
     stop_words = [*StopWordsRemover.loadDefaultStopWords("english"), *GENERIC_WORDS]
     distinct = F.array_distinct(words(column))
