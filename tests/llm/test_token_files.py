@@ -1,5 +1,5 @@
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.builders import sort, values
 from tests.llm.corpus import ODD_DOCUMENTS, documents, with_clashing_columns
-from trialhouse.llm import range_coder, token_files
+from trialhouse.llm import range_coder, token_files, tokens
 from trialhouse.llm.inputs import read_table
 from trialhouse.llm.queries import token_file_contents
 from trialhouse.llm.tokens import Vocabulary
@@ -43,6 +43,26 @@ def test_ids_equal_those_of_the_library_for_any_text(name):
     check()
 
 
+def test_new_words_are_encoded_many_to_a_text(monkeypatch, vocabulary, plain_ids):
+    encoder, asked = tokens._Encoder(vocabulary.definition), []
+    encode = encoder._encode_each
+    monkeypatch.setattr(encoder, "_encode_each", lambda texts: asked.extend(texts) or encode(texts))
+    text = " ".join(map("".join, product("abéqxz", repeat=5)))
+    assert encoder.encode(pa.array([text]))[0].tobytes() == plain_ids(text)[:-4]
+    assert len(asked) < 100
+
+
+def test_ids_stay_right_while_the_cache_overflows(monkeypatch, vocabulary, plain_ids):
+    for name, limit in {"_CACHED_WORDS": 300, "_KEPT_WORDS": 200, "_CACHE_CHUNKS": 3}.items():
+        monkeypatch.setattr(tokens, name, limit)
+    encoder, random = tokens._Encoder(vocabulary.definition), np.random.default_rng(2)
+    words = [*map("".join, product("aBé7'", repeat=4)), "long" * 10]
+    for _ in range(30):
+        text = " ".join(random.choice(words, 80))
+        assert encoder.encode(pa.array([text]))[0].tobytes() == plain_ids(text)[:-4]
+        assert len(encoder._cache) <= 300
+
+
 @pytest.mark.parametrize(
     "ids",
     [

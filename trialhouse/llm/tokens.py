@@ -25,6 +25,8 @@ _LONGEST_CACHED_WORD = 32
 _CACHED_WORDS = 900_000
 # A full cache forgets its newest words. Frequent words turn up early, so they stay.
 _KEPT_WORDS = 750_000
+_CACHE_CHUNKS = 256
+_JOINED_WORDS = 256
 
 _PROBE_WORDS = ("Word", "it's", "'s", "42", "3.", "(", "É", "\N{COMBINING TILDE}", "ΟΣ", "語", "")
 _PROBES = [
@@ -84,15 +86,13 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words: dict[str, bytes] = {}
+        self._ends_word = _word_ends(self._tokenizer)
+        self._cache = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}).empty_table()
         self._by_word = self._by_words(pa.array(_PROBES)).to_pylist() == self._encode_each(_PROBES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's end."""
-        if self._by_word:
-            encoded = self._by_words(texts)
-        else:
-            encoded = pa.array(self._encode_each(texts.to_pylist()), pa.large_binary())
+        encoded = self._by_words(texts) if self._by_word else self._encode_apart(texts)
         ends = _offsets(encoded)[1:] // ID_TYPE.itemsize
         return np.frombuffer(encoded.buffers()[2], ID_TYPE, ends[-1]), ends
 
@@ -100,22 +100,55 @@ class _Encoder:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         parts = _stems_and_marks(words.dictionary.cast(pa.large_string())).dictionary_encode()
-        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        of_parts = pa.array(self._look_up(distinct), pa.large_binary()).take(parts.indices)
+        of_parts = self._look_up(parts.dictionary).take(parts.indices)
         of_words = _recut(of_parts, _offsets(of_parts)[::2]).take(words.indices)
         return _recut(of_words, _offsets(of_words)[split.offsets.to_numpy()])
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._words.get, words))
-        missing = {words[k]: k for k, ids in enumerate(found) if ids is None}
-        for (word, k), ids in zip(missing.items(), self._encode_each(list(missing))):
-            found[k] = ids
-            if len(word) <= _LONGEST_CACHED_WORD:
-                self._words[word] = ids
-        if len(self._words) > _CACHED_WORDS:
-            for _ in range(len(self._words) - _KEPT_WORDS):
-                self._words.popitem()
-        return found
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The cache is Arrow's, as Python objects would dwarf them."""
+        cached_at = pc.index_in(self._cache["word"], value_set=words)
+        found = self._cache["ids"].filter(cached_at.is_valid()).chunks
+        places = [cached_at.drop_null().to_numpy()]
+        missing = np.delete(np.arange(len(words)), places[0])
+        is_alpha = pc.utf8_is_alpha(words.take(missing)).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((is_alpha, self._encode_joined), (~is_alpha, self._encode_apart)):
+            if chosen.any():
+                places.append(missing[chosen])
+                new = words.take(places[-1])
+                found.append(encode(new))
+                self._remember(new, found[-1])
+        order = np.empty(len(words), np.int64)
+        order[np.hstack(places)] = np.arange(len(words))
+        return pa.concat_arrays(found).take(order)
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        is_short = pc.less_equal(pc.utf8_length(words), _LONGEST_CACHED_WORD)
+        new = pa.table({"word": words, "ids": ids}).filter(is_short)
+        self._cache = pa.concat_tables([self._cache, new])
+        if len(self._cache) > _CACHED_WORDS:
+            self._cache = self._cache[:_KEPT_WORDS]
+        if self._cache["word"].num_chunks > _CACHE_CHUNKS:
+            self._cache = self._cache.combine_chunks()
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """Encode words of letters many to a text, which spares the library's cost for each text.
+
+        The ids are divided where the tokenizer marks an end, if it marks one for every word.
+        """
+        if not self._ends_word.any():
+            return self._encode_apart(words)
+        starts = np.append(np.arange(0, len(words), _JOINED_WORDS), len(words))
+        groups = pa.LargeListArray.from_arrays(starts, words)
+        texts = pc.binary_join(groups, pa.scalar(" ", words.type)).to_pylist()
+        encoded = b"".join(self._encode_each([text])[0] for text in texts)
+        ends = np.flatnonzero(self._ends_word[np.frombuffer(encoded, ID_TYPE)]) + 1
+        if len(ends) != len(words):
+            return self._encode_apart(words)
+        buffers = [None, pa.py_buffer(np.append(0, ends) * ID_TYPE.itemsize), pa.py_buffer(encoded)]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+    def _encode_apart(self, texts: pa.Array) -> pa.Array:
+        return pa.array(self._encode_each(texts.to_pylist()), pa.large_binary())
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         encode = self._tokenizer.encode_batch_fast
@@ -126,6 +159,14 @@ class _Encoder:
         ]
 
 
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether its token bears the model's mark for the end of a word."""
+    mark, tokens = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    ends = np.zeros(max(tokens.values()) + 1, bool)
+    ends[[number for token, number in tokens.items() if mark and token.endswith(mark)]] = True
+    return ends
+
+
 def _offsets(values: pa.Array) -> np.ndarray:
     return np.frombuffer(values.buffers()[1], np.int64, len(values) + 1)
 
